@@ -1,0 +1,92 @@
+"""Feeding a stored table to a streaming job in arrival order, as for a backfill. No row is changed."""
+
+import math
+import uuid
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillwatch.functions.values import column, flag
+from tillwatch.operators.skew import estimated_bytes
+from tillwatch.sources import files
+from tillwatch.sources.feeds import folder_stream
+from tillwatch.sources.scratch import new_folder
+from tillwatch.sources.store import Store
+
+DELIVERY_BYTES = 64 * 2**30
+MIN_DELIVERIES = 2
+MAX_DELIVERIES = 64
+
+
+class Replay:
+    """A table, cut at values of ``order``, that iteration delivers into :attr:`folder` piece by piece.
+
+    A table's own files promise no order, so it is copied once, without a shuffle. ``cuts`` are the ascending
+    values at which a new delivery begins; by default :func:`cut_points` chooses them. A replay that is given the
+    ``root`` of an earlier one goes on where that stopped, and adds only the rows that the table has gained.
+    """
+
+    def __init__(
+        self, rows: DataFrame, order: Column | str, cuts: Sequence[int] | None = None, root: str | None = None
+    ):
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        saved = Store(self._spark, root or new_folder(self._spark, "replay"))
+        if (through := saved.notes.get("through")) is not None:
+            rows = rows.where(column(order) > through)
+        self.cuts = cut_points(rows, order) if cuts is None else list(cuts)
+        self.folder = f"{saved.root}/delivered"
+
+        waiting, seen = f"{saved.root}/waiting-{uuid.uuid4().hex}", Observation()
+        delivery = len(self.cuts) - sum((flag(column(order) < cut) for cut in self.cuts), F.lit(0))
+        numbered = rows.observe(seen, F.max(order).alias("last")).withColumn("delivery", delivery)
+        numbered.write.partitionBy("delivery").parquet(waiting)
+        files.make_folder(self._spark, self.folder)
+
+        self._deliveries = saved.notes.setdefault("deliveries", [])
+        self._deliveries += [f"{waiting}/delivery={number}" for number in range(len(self.cuts) + 1)]
+        if seen.get["last"] is not None:
+            saved.notes["through"] = seen.get["last"]
+        saved.commit()
+
+    @property
+    def stream(self) -> DataFrame:
+        """The delivered rows as a stream."""
+        return folder_stream(self._spark, self.folder, self._schema)
+
+    def runs(self) -> Iterator[DataFrame]:
+        """Yield the stream after each delivery, and once if none is left, for a run that was cut short."""
+        deliveries = iter(self)
+        next(deliveries, None)
+        yield self.stream
+        for _ in deliveries:
+            yield self.stream
+
+    def deliver(self, number: int) -> DataFrame | None:
+        """Deliver one piece, all its files at once, and return its rows; ``None`` if it is empty or gone."""
+        if number >= len(self) or not files.exists(self._spark, self._deliveries[number]):
+            return None
+        delivered = f"{self.folder}/{number:06d}"
+        files.touch_all(self._spark, self._deliveries[number])
+        files.rename(self._spark, self._deliveries[number], delivered)
+        return self._spark.read.schema(self._schema).parquet(delivered)
+
+    def __len__(self) -> int:
+        return len(self._deliveries)
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return (rows for rows in map(self.deliver, range(len(self))) if rows is not None)
+
+
+def cut_points(rows: DataFrame, order: Column | str, at_least: int = MIN_DELIVERIES) -> list[int]:
+    """Values of ``order`` that cut a table into similar pieces, between its batches if it has any."""
+    pieces = min(max(math.ceil(estimated_bytes(rows) / DELIVERY_BYTES), at_least), MAX_DELIVERIES)
+    if pieces < 2:
+        return []
+    if "batch_id" in rows.columns:
+        starts = rows.groupBy("batch_id").agg(F.min(order).alias("start"))
+    else:
+        starts = rows.select(column(order).alias("start"))
+    quantiles = starts.agg(F.percentile_approx("start", [index / pieces for index in range(1, pieces)])).first()[0]
+    return sorted(set(quantiles or []))
