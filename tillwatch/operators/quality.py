@@ -16,7 +16,7 @@ from tillwatch.sources.scratch import materialize
 
 def out_of_domain(events: DataFrame, places: DataFrame) -> DataFrame:
     """One row per event and failed check of its currency, device, payment method and place."""
-    allowed_places = places.select("country", "city", F.lit(True).alias("known_place"))
+    allowed_places = places.select("country", "city", F.lit(True).alias("known_place")).distinct()
     checks = [
         ("currency", F.col("currency"), F.col("currency").isin(*CURRENCIES)),
         ("device_type", F.col("device_type"), F.col("device_type").isin(*DEVICE_TYPES)),
