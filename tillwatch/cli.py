@@ -158,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_settings(parser: argparse.ArgumentParser, *kinds: type) -> None:
     for setting in (setting for kind in kinds for setting in fields(kind)):
-        parser.add_argument(f"--{setting.name.replace('_', '-')}", type=setting.type, help=f"default: {setting.default}")
+        option = f"--{setting.name.replace('_', '-')}"
+        parser.add_argument(option, type=setting.type, help=f"default: {setting.default}")
 
 
 def _settings(kind: type, options: argparse.Namespace):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.config import Rules
 from tillwatch.functions import signals
 from tillwatch.functions.values import clamp, finite, flag, or_else
-from tillwatch.operators.enrich import with_merchant_risk, with_user_profile
+from tillwatch.operators.enrich import with_profiles
 from tillwatch.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def anomaly_scores(scored: DataFrame, users: DataFrame, merchants: DataFrame, ru
         )
     )
     habits = materialize(_habits(payments, users))
-    profiled = with_merchant_risk(with_user_profile(payments, habits, *habits.columns[1:]), merchants)
+    profiled = with_profiles(payments, habits, merchants, *habits.columns[1:])
 
     traits = _traits(rules)
     binned = materialize(profiled.select("transaction_id", "user_id", F.array(*traits).alias("bins")))

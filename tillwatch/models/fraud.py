@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from tillwatch.config import DEFAULT_RISK, Rules
 from tillwatch.functions import signals
 from tillwatch.functions.values import clamp, finite, or_else
-from tillwatch.operators.enrich import with_merchant_risk, with_user_profile
-from tillwatch.sources.scratch import materialize
+from tillwatch.operators.enrich import with_profiles
+from tillwatch.operators.scoring import score
+from tillwatch.sources.scratch import materialize_with
 from tillwatch.sources.store import Store
 
 
-def with_model_inputs(scored: DataFrame, users: DataFrame, merchants: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add ``inputs``, a struct of bounded numbers that are never null, whatever is missing in the row."""
+def with_model_inputs(
+    transactions: DataFrame, users: DataFrame, merchants: DataFrame, rules: Rules = Rules()
+) -> DataFrame:
+    """Add the rule flags and ``inputs``, a struct of bounded numbers that are never null, whatever is missing."""
 
     def risk(name: str) -> Column:
         return clamp(or_else(finite(name), DEFAULT_RISK), 0.0, 1.0)
@@ -43,9 +46,11 @@ def with_model_inputs(scored: DataFrame, users: DataFrame, merchants: DataFrame,
         "merchant_risk": risk("merchant_risk"),
         "risky_merchant": signals.risky_merchant(rules),
     }
-    profiled = with_user_profile(scored, users, "avg_amount", "home_country", "normal_devices", "user_risk")
+    scored = score(transactions, rules)
+    user_columns = "avg_amount", "home_country", "normal_devices", "user_risk"
+    profiled = with_profiles(scored, users, merchants, *user_columns, like=transactions)
     numbers = (or_else(value.cast("double"), 0.0).alias(name) for name, value in inputs.items())
-    return with_merchant_risk(profiled, merchants).select(*scored.columns, F.struct(*numbers).alias("inputs"))
+    return profiled.select(*scored.columns, F.struct(*numbers).alias("inputs"))
 
 
 @dataclass(frozen=True)
@@ -61,8 +66,12 @@ class FraudModel:
     def train(cls, labeled: DataFrame, penalty: float = 0.001) -> Self:
         """Fit to rows with ``inputs`` and ``label``. Unless both labels occur, only the base rate is learned."""
         names = labeled.schema["inputs"].dataType.names
-        rows = materialize(labeled.select("label", F.array(*(f"inputs.{name}" for name in names)).alias("values")))
-        examples, frauds = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        rows, counts = materialize_with(
+            labeled.select("label", F.array(*(f"inputs.{name}" for name in names)).alias("values")),
+            examples=F.count("*"),
+            frauds=F.count_if(F.col("label") == 1),
+        )
+        examples, frauds = counts["examples"], counts["frauds"]
         if not 0 < frauds < examples:
             return cls(intercept=math.log((frauds + 1) / (examples - frauds + 1)), examples=examples)
         fitted = LogisticRegression(regParam=penalty).fit(rows.withColumn("features", array_to_vector("values")))

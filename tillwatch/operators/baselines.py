@@ -9,32 +9,35 @@ from tillwatch.config import Rules
 from tillwatch.functions.moments import moments, outlier_limit, sample_std
 from tillwatch.functions.values import is_finite
 from tillwatch.operators.skew import lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_with
 
 
 def clipped_baselines(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each user's mean and spread after removing high outliers again and again until none is left.
 
-    Users drop out of the loop as soon as they have no outlier, so each pass reads fewer rows than the last.
+    A user's limit only ever falls, so a pass needs nothing but the amounts and the latest limits. Users drop out
+    as soon as they have no outlier, and the amounts are rewritten whenever half of them are no longer needed.
     """
-    remaining = materialize(
-        transactions.where(is_finite("amount")).select("user_id", "message_id", "amount", F.lit(0).alias("total"))
-    )
+    finite_amounts = transactions.where(is_finite("amount")).select("user_id", "message_id", "amount")
+    stored, sizes = materialize_with(finite_amounts, rows=F.count("*"))
     amounts, limit = F.col("amounts"), F.col("limit")
-    settled = []
+    remaining, stored_rows, settled = stored.withColumn("total", F.lit(0)), sizes["rows"], []
     while True:
-        users = materialize(
+        users, sizes = materialize_with(
             remaining.groupBy("user_id")
             .agg(moments("amount").alias("amounts"), F.greatest(F.max("total"), F.count("*")).alias("total"))
             .withColumn("limit", outlier_limit(amounts, rules.outlier_z))
-            .withColumn("limit", F.when(amounts["high"] > limit, limit))
+            .withColumn("limit", F.when(amounts["high"] > limit, limit)),
+            rows=F.sum(F.when(limit.isNotNull(), amounts["n"])),
         )
         settled.append(users.where(limit.isNull()).withColumn("rounds", F.lit(len(settled))))
-        spiky = users.where(limit.isNotNull()).select("user_id", "total", limit)
-        if spiky.isEmpty():
+        if not sizes["rows"]:
             break
-        clipped = lookup(remaining.drop("total"), spiky, ["user_id"], ["message_id"], "inner")
-        remaining = materialize(clipped.where(F.col("amount") <= limit).drop("limit"))
+        spiky = users.where(limit.isNotNull()).select("user_id", "total", limit)
+        remaining = lookup(stored, spiky, ["user_id"], ["message_id"], "inner").where(F.col("amount") <= limit)
+        if 2 * sizes["rows"] <= stored_rows:
+            remaining = materialize(remaining.drop("limit"))
+            stored, stored_rows = remaining.drop("total"), sizes["rows"]
 
     return reduce(DataFrame.unionByName, settled).select(
         "user_id",

@@ -1,12 +1,11 @@
 """How the stored profiles compare with what users and merchants really do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_RISK, UPDATED_RISK
 from tillwatch.functions.measures import max_of, min_of, sum_of
 from tillwatch.functions.values import finite, flag, or_else, ratio
-from tillwatch.operators.enrich import with_user_profile
 from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import lookup, with_totals
 from tillwatch.sources.scratch import materialize
@@ -95,35 +94,49 @@ def against_evolving_profiles(transactions: DataFrame, users: DataFrame) -> Data
     """Judge each transaction against its user's profile as the earlier batches had left it.
 
     Nothing is replayed batch by batch. A batch's update depends on that batch alone, so all updates are computed
-    at once, sorted in behind their batch's transactions, and each transaction takes the last one before it.
+    at once, sorted in behind their batch's transactions, and each transaction takes the last one before it. The
+    stored profile is an update without a batch, which sorts first.
     """
     payments = materialize(
         transactions.select("transaction_id", "user_id", "batch_id", "message_id", "country", "device_type", "amount")
     ).withColumn("amount", finite("amount"))
-    update = F.struct("batch_id", F.avg("amount").alias("mean"), F.min_by("country", "message_id").alias("country"))
-    updates = (
+
+    def update(batch: Column, mean: Column, country: Column, risk: Column) -> Column:
+        fields = batch.alias("batch"), mean.alias("mean"), country.alias("country"), risk.alias("risk")
+        return F.struct(*fields).alias("update")
+
+    no_batch, stored_risk = F.lit(None).cast("bigint"), or_else(finite("risk_score"), DEFAULT_RISK)
+    stored = users.select("user_id", update(no_batch, F.col("avg_amount"), F.col("home_country"), stored_risk))
+    batch_updates = (
         payments.groupBy("user_id", "batch_id")
-        .agg(update.alias("update"), F.min("message_id").alias("message_id"), F.count("device_type").alias("devices"))
+        .agg(
+            update(F.col("batch_id"), F.avg("amount"), F.min_by("country", "message_id"), F.lit(UPDATED_RISK)),
+            F.min("message_id").alias("message_id"),
+            F.count("device_type").alias("devices"),
+        )
         .where(F.col("devices") > 0)
     )
-    timeline = payments.unionByName(updates, allowMissingColumns=True).withColumn("is_update", F.isnotnull("update"))
+    timeline = (
+        payments.unionByName(stored, allowMissingColumns=True)
+        .unionByName(batch_updates, allowMissingColumns=True)
+        .withColumn("is_update", F.isnotnull("update"))
+    )
     placed = with_running(
-        timeline, ["user_id"], ["batch_id", "is_update", "message_id"], before={"source": max_of("update")}
-    ).where(~F.col("is_update"))
-
-    source = F.col("source")
-    as_stored = source.isNull()
-    mean = finite(F.when(as_stored, F.col("avg_amount")).otherwise(source["mean"]))
-    country = F.when(as_stored, F.col("home_country")).otherwise(source["country"])
-    risk = F.when(as_stored, or_else(finite("user_risk"), DEFAULT_RISK)).otherwise(UPDATED_RISK)
-    return with_user_profile(placed, users, "avg_amount", "home_country", "user_risk").select(
+        timeline,
+        ["user_id"],
+        ["batch_id", "is_update", "message_id"],
+        before={"profile": max_of("update")},
+        like=payments.withColumn("is_update", F.lit(False)),
+    )
+    mean = finite("profile.mean")
+    return placed.where(~F.col("is_update")).select(
         "transaction_id",
         "user_id",
         "batch_id",
-        source["batch_id"].alias("source_batch"),
+        F.col("profile.batch").alias("source_batch"),
         mean.alias("profile_avg"),
-        country.alias("profile_country"),
-        risk.alias("profile_risk"),
+        F.col("profile.country").alias("profile_country"),
+        or_else("profile.risk", DEFAULT_RISK).alias("profile_risk"),
         ratio("amount", mean).alias("amount_ratio"),
-        flag(F.col("country") != country).alias("geo_changed"),
+        flag(F.col("country") != F.col("profile.country")).alias("geo_changed"),
     )

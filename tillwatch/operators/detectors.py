@@ -8,7 +8,7 @@ from tillwatch.functions import signals
 from tillwatch.functions.measures import Measure, count_of, sum_of
 from tillwatch.functions.times import seconds_between
 from tillwatch.functions.values import finite, flag, names_where
-from tillwatch.operators.enrich import with_merchant_risk, with_user_profile
+from tillwatch.operators.enrich import with_profiles, with_user_profile
 from tillwatch.operators.sequences import with_lookback, with_trailing
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import PAYMENT_ORDER
@@ -39,8 +39,8 @@ def with_geo_device_change(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def at_risky_merchants(events: DataFrame, merchants: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The payments at high-risk merchants, with the merchant's category and risk score."""
-    risky = merchants.where(signals.risky_merchant(rules, "risk_score"))
-    return lookup(events, risky.select("merchant_id", "category", "risk_score"), ["merchant_id"], ["message_id"], "inner")
+    risky = merchants.where(signals.risky_merchant(rules, "risk_score")).select("merchant_id", "category", "risk_score")
+    return lookup(events, risky, ["merchant_id"], ["message_id"], "inner")
 
 
 def profile_anomalies(
@@ -52,9 +52,8 @@ def profile_anomalies(
         "GEO_DEVICE_CHANGE": signals.away_from_home() | signals.unknown_device(),
         "HIGH_RISK_MERCHANT": signals.risky_merchant(rules),
     }
-    profiled = with_user_profile(transactions, users, "avg_amount", "home_country", "normal_devices")
     return (
-        with_merchant_risk(profiled, merchants)
+        with_profiles(transactions, users, merchants, "avg_amount", "home_country", "normal_devices")
         .withColumn("flag_count", sum(map(flag, reasons.values())))
         .where(F.col("flag_count") > 0)
         .select("transaction_id", "user_id", "merchant_id", names_where(reasons).alias("flags"), "flag_count")

@@ -1,4 +1,7 @@
-"""Attaching stored profiles to payments. No payment is lost or multiplied; unknown ids get nulls."""
+"""Attaching stored profiles to payments. No payment is lost or multiplied; unknown ids get nulls.
+
+See :func:`~tillwatch.operators.skew.lookup` for how hot ids are joined, and for the argument ``like``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,16 +10,20 @@ from tillwatch.functions.signals import location, risk_or_default
 from tillwatch.operators.skew import lookup
 
 
-def with_user_profile(events: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
+def with_user_profile(events: DataFrame, users: DataFrame, *columns: str, like: DataFrame | None = None) -> DataFrame:
     """Add columns of the user's profile. Its risk score is asked for as ``user_risk``."""
     profile = users.withColumnRenamed("risk_score", "user_risk").select("user_id", *columns)
-    return lookup(events, profile, ["user_id"], ["message_id"])
+    return lookup(events, profile, ["user_id"], ["message_id"], like=like)
 
 
-def with_merchant_risk(events: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add the merchant's stored risk score as ``merchant_risk``."""
-    profile = merchants.select("merchant_id", F.col("risk_score").alias("merchant_risk"))
-    return lookup(events, profile, ["merchant_id"], ["message_id"])
+def with_profiles(
+    events: DataFrame, users: DataFrame, merchants: DataFrame, *user_columns: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add columns of the user's profile, and the merchant's stored risk score as ``merchant_risk``."""
+    like = events if like is None else like
+    risks = merchants.select("merchant_id", F.col("risk_score").alias("merchant_risk"))
+    profiled = with_user_profile(events, users, *user_columns, like=like)
+    return lookup(profiled, risks, ["merchant_id"], ["message_id"], like=like)
 
 
 def with_display_columns(events: DataFrame) -> DataFrame:
@@ -24,10 +31,11 @@ def with_display_columns(events: DataFrame) -> DataFrame:
     return events.withColumns({"merchant": F.col("merchant_id"), "location": location()})
 
 
-def with_risk_scores(events: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
+def with_risk_scores(
+    events: DataFrame, users: DataFrame, merchants: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``risk_score_user`` and ``risk_score_merchant``, with the default where none is stored."""
-    joined = with_merchant_risk(with_user_profile(events, users, "user_risk"), merchants)
-    return joined.select(
+    return with_profiles(events, users, merchants, "user_risk", like=like).select(
         *events.columns,
         risk_or_default("user_risk").alias("risk_score_user"),
         risk_or_default("merchant_risk").alias("risk_score_merchant"),

@@ -9,6 +9,7 @@ from tillwatch.functions.values import finite, or_else, ratio
 from tillwatch.operators.dedup import top_rows
 from tillwatch.operators.sequences import with_lookback, with_running
 from tillwatch.schemas import PAYMENT_ORDER
+from tillwatch.sources.scratch import materialize
 
 
 def with_rolling_amounts(transactions: DataFrame, depth: int = 9) -> DataFrame:
@@ -33,11 +34,13 @@ def with_previous_payments(transactions: DataFrame, depth: int = 5) -> DataFrame
     return with_lookback(transactions, ["user_id"], PAYMENT_ORDER, depth, lists)
 
 
-def with_historical_risk(scored: DataFrame) -> DataFrame:
-    """Add how many payments the user made before, how many of them were flagged, and that share."""
+def historical_risk(scored: DataFrame) -> DataFrame:
+    """Per payment: how many the user made before, how many of those were flagged, and that share."""
+    verdicts = materialize(scored.select("user_id", *PAYMENT_ORDER, "is_fraud"))
     counts = {"prior_count": count_of(), "prior_flagged": count_of(F.col("is_fraud") == 1)}
-    counted = with_running(scored, ["user_id"], PAYMENT_ORDER, before=counts)
-    return counted.withColumn("historical_risk", ratio("prior_flagged", "prior_count"))
+    return with_running(verdicts, ["user_id"], PAYMENT_ORDER, before=counts).select(
+        "transaction_id", "user_id", "is_fraud", *counts, ratio("prior_flagged", "prior_count").alias("historical_risk")
+    )
 
 
 def latest_merchant_payments(transactions: DataFrame, depth: int = 10) -> DataFrame:

@@ -1,6 +1,6 @@
 """Between topic payloads and typed transactions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.config import MINIMUM_AMOUNT
@@ -14,20 +14,18 @@ from tillwatch.schemas import REQUIRED_FIELDS, TRANSACTION
 def decode(messages: DataFrame) -> DataFrame:
     """Add the transaction fields held in each message's ``value``. What cannot be read is null.
 
+    Only a message that lacks a required field keeps its bytes, for the quarantine; the others travel without.
     The fields come out of a generator, which keeps Spark from copying the parser into every later filter.
     """
     parsed = messages.select("*", F.inline(F.array(parse_payload(F.col("value")))))
-    return parsed.withColumn("timestamp", parse_wire_time(F.col("timestamp")))
+    typed = parsed.withColumn("timestamp", parse_wire_time(F.col("timestamp")))
+    return typed.withColumn("value", F.when(~is_complete(), F.col("value")))
 
 
-def bad_fields() -> Column:
-    """The names of the required fields that a row lacks."""
-    return names_where({name: F.isnull(name) for name in REQUIRED_FIELDS})
-
-
-def quarantined(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that cannot be stored, with the reason and their original bytes."""
-    return decoded.where(~is_complete()).withColumn("bad_fields", bad_fields()).drop(*TRANSACTION)
+def quarantined(events: DataFrame) -> DataFrame:
+    """The rows that cannot be stored, with the required fields that they lack as ``bad_fields``."""
+    lacking = names_where({name: F.isnull(name) for name in REQUIRED_FIELDS})
+    return events.where(~is_complete()).withColumn("bad_fields", lacking)
 
 
 def passed(decoded: DataFrame) -> DataFrame:

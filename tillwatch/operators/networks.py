@@ -6,14 +6,14 @@ step at most.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_RISK
 from tillwatch.functions.measures import count_of, min_of, sum_of
-from tillwatch.functions.values import or_else
-from tillwatch.operators.skew import lookup, with_totals
-from tillwatch.sources.scratch import materialize
+from tillwatch.functions.values import clamp, or_else
+from tillwatch.operators.skew import repeated_lookup, with_totals
+from tillwatch.sources.scratch import materialize, materialize_with
 
 # What senders put in place of an address they do not know.
 PLACEHOLDER_ADDRESSES = ("", "0.0.0.0")
@@ -79,40 +79,64 @@ def propagate_risk(
 ) -> DataFrame:
     """Risk scores that each mix the stored score with, to the part ``pull``, the mean score of the partners.
 
-    A sweep derives the users from the merchants and the merchants from the users. The graph has two sides, so
-    the best over-relaxation factor is known in advance (Young, 1950); it halves the number of sweeps.
+    Users follow from merchants, so only the merchants are iterated: a sweep averages their scores per user, and
+    those means per merchant. The eigenvalues of a sweep lie between 0 and 1, which fixes the best step length and
+    momentum in advance (Polyak, 1964) and halves the number of sweeps.
     """
-    ties = materialize(transactions.groupBy("user_id", "merchant_id").agg(F.count("*").alias("weight")))
+    pair = ["user_id", "merchant_id"]
+    ties = materialize(transactions.groupBy(*pair).agg(F.count("*").alias("weight")))
     relaxation = 2 / (1 + math.sqrt(1 - pull**2))
-    risk = F.col("risk")
-
-    def start(key: str, profiles: DataFrame) -> DataFrame:
-        base = F.when(F.col("risk_score").between(0, 1), F.col("risk_score")).otherwise(DEFAULT_RISK)
-        active = ties.select(key).distinct().join(profiles, key, "left")
-        return materialize(active.select(key, base.alias("base_risk"), base.alias("risk")))
-
-    def relax(side: DataFrame, key: str, partners: DataFrame, partner_key: str) -> DataFrame:
-        pulls = (
-            lookup(ties, partners.select(partner_key, risk), [partner_key], [key, partner_key])
-            .groupBy(key)
-            .agg((F.sum(risk * F.col("weight")) / F.sum("weight")).alias("partner_risk"))
-        )
-        change = (1 - pull) * F.col("base_risk") + pull * F.col("partner_risk") - risk
-        moved = (risk + relaxation * change).alias("risk")
-        return materialize(side.join(pulls, key).select(key, "base_risk", moved, F.abs(change).alias("change")))
-
-    user_side, merchant_side = start("user_id", users), start("merchant_id", merchants)
-    for _ in range(_MAX_SWEEPS):
-        user_side = relax(user_side, "user_id", merchant_side, "merchant_id")
-        merchant_side = relax(merchant_side, "merchant_id", user_side, "user_id")
-        scores = _as_entities(user_side, "user").unionByName(_as_entities(merchant_side, "merchant"))
-        change, low, high = scores.agg(F.max("change"), F.min("base_risk"), F.max("base_risk")).first()
-        if change is None or change <= tolerance:
-            # Over-relaxation may overshoot the range of the stored scores by up to the tolerance.
-            settled = F.least(F.greatest(risk, F.lit(low)), F.lit(high))
-            return scores.select("entity", "entity_id", "base_risk", settled.alias("risk"))
-    raise ArithmeticError(f"risk did not settle to {tolerance} in {_MAX_SWEEPS} sweeps")
-
-
-def _as_entities(side: DataFrame, entity: str) -> DataFrame:
-    return side.withColumnRenamed(f"{entity}_id", "entity_id").withColumn("entity", F.lit(entity))
+    base, risk, partners, gap = map(F.col, ("base_risk", "risk", "partner_risk", "gap"))
+
+    def base_risks(key: str, profiles: DataFrame) -> tuple[DataFrame, dict]:
+        stored = F.when(F.col("risk_score").between(0, 1), F.col("risk_score")).otherwise(DEFAULT_RISK)
+        active = ties.select(key).distinct().join(profiles, key, "left").select(key, stored.alias("base_risk"))
+        return materialize_with(active, low=or_else(F.min(base), 0.0), high=or_else(F.max(base), 1.0))
+
+    user_bases, user_range = base_risks("user_id", users)
+    merchant_bases, merchant_range = base_risks("merchant_id", merchants)
+    with (
+        repeated_lookup(ties, ["user_id"], pair) as ties_of_users,
+        repeated_lookup(ties, ["merchant_id"], pair) as ties_of_merchants,
+    ):
+
+        def per_user(scores: DataFrame, score: Column) -> DataFrame:
+            return _partner_mean(ties_of_merchants(scores.select("merchant_id", score)), "user_id", score)
+
+        def per_merchant(scores: DataFrame, score: Column) -> DataFrame:
+            return _partner_mean(ties_of_users(scores.select("user_id", score)), "merchant_id", score)
+
+        # The part of a merchant's risk that comes from stored scores: its own and those of its users.
+        anchor = (1 - pull) * (base + pull * partners)
+        start = {"anchor": anchor, "risk": anchor / (1 - pull**2), "step": F.lit(0.0)}
+        anchored = merchant_bases.join(per_merchant(user_bases, base), "merchant_id").withColumns(start)
+        state = materialize(anchored.drop("partner_risk"))
+        for _ in range(_MAX_SWEEPS):
+            state, progress = materialize_with(
+                state.join(per_merchant(per_user(state, risk), partners), "merchant_id")
+                .withColumn("gap", F.col("anchor") + pull**2 * partners - risk)
+                .withColumn("step", relaxation**2 * gap + (relaxation - 1) ** 2 * F.col("step"))
+                .withColumn("risk", risk + F.col("step"))
+                .drop("partner_risk"),
+                unsettled=F.count_if(F.abs(gap) > tolerance),
+            )
+            if not progress["unsettled"]:
+                break
+        else:
+            raise ArithmeticError(f"risk did not settle to {tolerance} in {_MAX_SWEEPS} sweeps")
+        pulled = materialize(user_bases.join(per_user(state, risk), "user_id"))
+
+    user_risks = _as_entities(pulled, "user", (1 - pull) * base + pull * partners)
+    # Momentum may overshoot the range of the stored scores by up to the tolerance.
+    bounds = [*user_range.values(), *merchant_range.values()]
+    scores = user_risks.unionByName(_as_entities(state, "merchant", risk))
+    return scores.withColumn("risk", clamp(risk, min(bounds), max(bounds)))
+
+
+def _partner_mean(ties: DataFrame, key: str, score: Column) -> DataFrame:
+    return ties.groupBy(key).agg((F.sum(score * F.col("weight")) / F.sum("weight")).alias("partner_risk"))
+
+
+def _as_entities(side: DataFrame, entity: str, risk: Column) -> DataFrame:
+    names = F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id")
+    return side.select(*names, "base_risk", risk.alias("risk"))

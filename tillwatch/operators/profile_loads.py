@@ -17,7 +17,7 @@ def merge_staged_users(store: Store, staged: DataFrame, load_id: str, initial: D
     stored = store.read("user_profiles") if "user_profiles" in store else initial
     pending = staged if store.claim(load_id) else empty_table(store.spark, USER_PROFILE)
     merged = profiles.upsert_users(stored, profiles.compact_user_updates(pending))
-    store.replace("user_profiles", merged.select(*USER_PROFILE))
+    store.replace(user_profiles=merged.select(*USER_PROFILE))
     return merged
 
 
@@ -26,7 +26,7 @@ def merge_staged_merchants(store: Store, staged: DataFrame, load_id: str, initia
     stored = store.read("merchant_profiles") if "merchant_profiles" in store else initial
     pending = staged if store.claim(load_id) else empty_table(store.spark, MERCHANT_PROFILE)
     merged = profiles.upsert_merchants(stored, profiles.compact_merchant_updates(pending))
-    store.replace("merchant_profiles", merged.select(*MERCHANT_PROFILE))
+    store.replace(merchant_profiles=merged.select(*MERCHANT_PROFILE))
     return merged
 
 

@@ -44,15 +44,11 @@ def lists_devices() -> Column:
 
 
 def compact_user_updates(staged: DataFrame) -> DataFrame:
-    """One update per user, with the number of ``staged_rows``. A row weighs as much as it lists devices."""
-
-    def weighted_mean(name: str) -> Column:
-        return F.avg(name).alias(name)
-
+    """One update per user, with the number of ``staged_rows``. A row counts once for each device it lists."""
     entries = staged.where(F.isnotnull("user_id")).select("*", F.posexplode("normal_devices").alias("place", "entry"))
     return entries.groupBy("user_id").agg(
         *(F.max(name).alias(name) for name in ("home_country", "last_transaction")),
-        *map(weighted_mean, ("avg_amount", "std_amount", "risk_score")),
+        *(F.avg(name).alias(name) for name in ("avg_amount", "std_amount", "risk_score")),
         distinct_sorted("entry").alias("normal_devices"),
         F.count_if(F.col("place") == 0).alias("staged_rows"),
     )

@@ -70,11 +70,12 @@ def user_overview(scored: DataFrame, labels: DataFrame, users: DataFrame, alert_
         .groupBy("user_id")
         .agg(F.count_distinct("transaction_id").alias("past_alerts"), F.max("created_at").alias("last_alert"))
     )
+    totals = "txn_count", "flagged", "confirmed", "total_amount", "past_alerts"
     sides = [activity, past, users.select("user_id", "risk_score")]
     return reduce(lambda left, right: left.join(right, "user_id", "full"), sides).select(
         "user_id",
         risk_or_default("risk_score").alias("risk_score"),
-        *(or_else(name, 0).alias(name) for name in ("txn_count", "flagged", "confirmed", "total_amount", "past_alerts")),
+        *(or_else(name, 0).alias(name) for name in totals),
         "last_transaction",
         "last_alert",
     )

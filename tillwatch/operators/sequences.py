@@ -19,6 +19,7 @@ from tillwatch.functions.times import SECOND, seconds_between
 from tillwatch.functions.values import floor_div, or_else
 from tillwatch.operators.skew import is_hot, key_hash, sample_hot_keys
 
+_HOT = "_hot"
 _PIECE = "_piece"
 _CUT_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -29,11 +30,15 @@ def with_running(
     order: Sequence[str],
     before: Mapping[str, Measure] | None = None,
     after: Mapping[str, Measure] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add measures over all rows of the same key strictly ``before`` and strictly ``after`` each row."""
+    """Add measures over all rows of the same key strictly ``before`` and strictly ``after`` each row.
+
+    ``like`` stands in for the rows when they are sampled, if it has similar keys and is cheaper to read.
+    """
     measures = [(name, measure, F.asc) for name, measure in (before or {}).items()]
     measures += [(name, measure, F.desc) for name, measure in (after or {}).items()]
-    pieces = _cut(rows, keys, order)
+    pieces = _cut(rows, keys, order, like)
     if pieces is None:
         return rows.withColumns({name: m.of_rows(_earlier(keys, order, way)) for name, m, way in measures})
 
@@ -41,7 +46,7 @@ def with_running(
     outside = [m.of_pieces(F.col(name), _earlier(keys, [_PIECE], way)).alias(name) for name, m, way in measures]
     # One row per piece of a hot key: the size of the sample bounds this table.
     carried = (
-        pieces.where(F.isnotnull(_PIECE))
+        pieces.where(_HOT)
         .groupBy(*keys, _PIECE)
         .agg(*(m.of_rows(None).alias(name) for name, m, _ in measures))
         .select(F.struct(*keys, _PIECE).alias("_into"), F.struct(*outside).alias("_carried"))
@@ -50,7 +55,7 @@ def with_running(
         pieces.withColumns(within)
         .join(F.broadcast(carried), F.struct(*keys, _PIECE) == F.col("_into"), "left")
         .withColumns({name: m.merge(F.col("_carried")[name], F.col(name)) for name, m, _ in measures})
-        .drop(_PIECE, "_into", "_carried")
+        .drop(_HOT, _PIECE, "_into", "_carried")
     )
 
 
@@ -72,7 +77,7 @@ def with_lookback(
     in_piece = Window.partitionBy(*keys, _PIECE)
     following = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1, depth)
     lent = (
-        pieces.where(F.isnotnull(_PIECE))
+        pieces.where(_HOT)
         .withColumn("_from_end", F.row_number().over(in_piece.orderBy(*map(F.desc, order))))
         .where(F.col("_from_end") <= depth)
         .withColumn("_borrowers", F.array_remove(F.collect_set(_PIECE).over(following), F.col(_PIECE)))
@@ -82,7 +87,7 @@ def with_lookback(
         pieces.unionByName(lent, allowMissingColumns=True)
         .withColumns(columns(in_piece.orderBy(*order)))
         .where(F.isnull("_lent"))
-        .drop(_PIECE, "_lent")
+        .drop(_HOT, _PIECE, "_lent")
     )
 
 
@@ -134,10 +139,14 @@ def _earlier(keys: Sequence[str], order: Sequence[str], way: Callable[[str], Col
     return Window.partitionBy(*keys).orderBy(*map(way, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Number the pieces of hot keys in order, leaving null for other keys; ``None`` if no key is hot."""
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> DataFrame | None:
+    """Mark the rows of hot keys and number their pieces in order; ``None`` if no key is hot.
+
+    The sampled positions travel as JSON, which holds any column type exactly. Spark folds them into one sorted
+    constant, and a row finds its piece in it by binary search.
+    """
     position = F.struct(key_hash(keys).alias("_key"), *order)
-    hot = sample_hot_keys(rows, keys, order[-1:], F.to_json(position, _CUT_FORMAT))
+    hot = sample_hot_keys(rows if like is None else like, keys, order[-1:], F.to_json(position, _CUT_FORMAT))
     if not hot:
         return None
 
@@ -149,5 +158,9 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
         return F.when(F.get(cuts, passed + step - 1) <= F.col("_position"), passed + step).otherwise(passed)
 
     steps = F.lit([2**power for power in reversed(range(len(sampled).bit_length()))])
-    piece = F.when(F.isnotnull("_position"), F.aggregate(steps, F.lit(0), bisect))
-    return rows.withColumn("_position", F.when(is_hot(keys, hot), position)).withColumn(_PIECE, piece).drop("_position")
+    return (
+        rows.withColumn(_HOT, is_hot(keys, hot))
+        .withColumn("_position", F.when(F.col(_HOT), position))
+        .withColumn(_PIECE, F.when(F.isnotnull("_position"), F.aggregate(steps, F.lit(0), bisect)))
+        .drop("_position")
+    )

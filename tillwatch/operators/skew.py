@@ -6,46 +6,56 @@ sample shows. Without hot keys, the operators fall back to the plain join or win
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import Measure
+from tillwatch.sources.scratch import cached
 
 # Session setting: one row in this many is a candidate for the sample.
 SAMPLE_EVERY = "spark.tillwatch.skew.sampleEvery"
 
+_SALT = "_salt"
 _DEFAULT_SAMPLE_EVERY = 256
 _MAX_SPREAD = 4096
-_MAX_STREAM_SPREAD = 32
 # With 16 samples per shuffle partition, a key that is drawn 4 times fills about a quarter of a partition.
 _SAMPLES_PER_PARTITION = 16
 _HOT_SAMPLES = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; ``how`` is ``left`` or ``inner``.
 
     A table under the session's broadcast threshold is left to Spark to broadcast. Otherwise the rows of hot
-    keys, null included, are scattered by ``row_id``, and only those keys' table rows are repeated to meet
-    them. A stream cannot be sampled, so there every key is scattered, over fewer tasks.
+    keys, null included, are scattered by ``row_id``, and only those keys' table rows are repeated to meet them.
+
+    Sampling the output of a window would compute all of it. In that case pass the window's input as ``like``.
     """
-    if _fits_broadcast(table):
-        return rows.join(table, list(keys), how)
-    if rows.isStreaming:
-        salts = F.lit(min(_spread(rows), _MAX_STREAM_SPREAD))
-    elif hot := sample_hot_keys(rows, keys, row_id):
-        salts = F.when(is_hot(keys, hot), _spread(rows)).otherwise(1)
-    else:
+    hot = {} if _fits_broadcast(table) else sample_hot_keys(rows if like is None else like, keys, row_id)
+    if not hot:
         return rows.join(table, list(keys), how)
+    return _join_scattered(_scatter(rows, keys, row_id, hot), table, keys, hot, how)
 
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
-    same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` for use in a loop: the rows are sampled and shuffled once, and only tables move."""
+    hot = sample_hot_keys(rows, keys, row_id)
+    placed = _scatter(rows, keys, row_id, hot).repartition(_partitions(rows), *keys, _SALT)
+    with cached(placed.sortWithinPartitions(*keys, _SALT)) as scattered:
+        yield lambda table: _join_scattered(scattered, table, keys, hot, "inner")
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -116,10 +126,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _scatter(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], hot: Collection[int]) -> DataFrame:
+    return rows.withColumn(_SALT, F.when(is_hot(keys, hot), F.pmod(F.hash(*row_id), _spread(rows))).otherwise(0))
+
+
+def _join_scattered(
+    scattered: DataFrame, table: DataFrame, keys: Sequence[str], hot: Collection[int], how: str
+) -> DataFrame:
+    # Equal keys have equal hashes only if they have the same type.
+    same_types = table.withColumns({key: F.col(key).cast(scattered.schema[key].dataType) for key in keys})
+    salts = F.sequence(F.lit(0), F.when(is_hot(keys, hot), _spread(scattered) - 1).otherwise(0))
+    return scattered.join(same_types.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how).drop(_SALT)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= threshold
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _spread(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SPREAD)
+    return min(_partitions(rows), _MAX_SPREAD)

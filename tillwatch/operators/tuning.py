@@ -11,8 +11,10 @@ from tillwatch.functions import signals
 from tillwatch.functions.times import utc_day
 from tillwatch.functions.values import flag, or_else, ratio
 from tillwatch.operators.detectors import with_velocity
-from tillwatch.operators.enrich import with_merchant_risk, with_user_profile
+from tillwatch.operators.enrich import with_profiles
 from tillwatch.operators.scoring import score
+from tillwatch.schemas import PAYMENT_ORDER
+from tillwatch.sources.scratch import materialize
 
 SIGNALS = ("high_amount", "rapid", "geo_change", "risky_merchant")
 
@@ -22,7 +24,7 @@ def signal_outcomes(
 ) -> DataFrame:
     """For each of the 16 combinations of :data:`SIGNALS` that occurs, its ``fraud`` and ``genuine`` payments."""
     labeled = score(transactions, rules).join(labels, "transaction_id")
-    profiled = with_merchant_risk(with_user_profile(labeled, users, "home_country"), merchants)
+    profiled = with_profiles(labeled, users, merchants, "home_country", like=transactions)
     return profiled.groupBy(
         F.col("fraud_high_amount").alias("high_amount"),
         F.col("fraud_rapid_txn").alias("rapid"),
@@ -95,8 +97,9 @@ def threshold_sweep(
 def compare_rapid_rules(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per day, how many payments the per-batch rapid rule and its event-time form each call rapid."""
     by_batch, by_time = F.col("fraud_rapid_txn") == 1, F.col("is_rapid") == 1
+    scored = materialize(score(transactions, rules).select("user_id", *PAYMENT_ORDER, "amount", "fraud_rapid_txn"))
     return (
-        with_velocity(score(transactions, rules), rules)
+        with_velocity(scored, rules)
         .groupBy(utc_day("timestamp").alias("day"))
         .agg(
             F.count_if(by_batch & by_time).alias("both_rules"),

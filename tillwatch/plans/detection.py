@@ -17,9 +17,9 @@ def backfill_scored_transactions(
     events = Tables(spark, data_dir)["txn_events"]
     scored = scoring.score(dedup.accept_transactions(events), rules)
     store = Store(spark, output)
-    store.replace("quarantine", events.where(~dedup.is_complete()).withColumn("bad_fields", ingest.bad_fields()))
-    transactions = store.replace("transactions", scored.select(*SCORED_TRANSACTION, *ENVELOPE))
-    store.replace("alerts", scoring.raise_alerts(transactions))
+    store.replace(transactions=scored.select(*SCORED_TRANSACTION, *ENVELOPE), quarantine=ingest.quarantined(events))
+    transactions = store.read("transactions")
+    store.replace(alerts=scoring.raise_alerts(transactions))
     store.commit()
     return transactions.select(*SCORED_TRANSACTION)
 

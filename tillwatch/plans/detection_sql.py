@@ -22,7 +22,8 @@ FROM txn_events LEFT JOIN user_profiles USING (user_id)
 
 AMOUNT_Z_SCORES = f"""
 SELECT message_id, transaction_id,
-    CASE WHEN {finite("std_amount")} > 0 THEN ({finite("amount")} - {finite("avg_amount")}) / std_amount END AS amount_z,
+    CASE WHEN {finite("std_amount")} > 0 THEN ({finite("amount")} - {finite("avg_amount")}) / std_amount END
+        AS amount_z,
     coalesce(amount_z > 3, false)::INT AS is_outlier
 FROM txn_events LEFT JOIN user_profiles USING (user_id)
 """

@@ -22,9 +22,9 @@ def health_monitor(
         "probe_id", "topic", "check_ts", "lag", "gap_sec", "issues", "healthy"
     )
     store = Store(spark, output)
-    checks = store.replace("health_checks", verdicts)
-    store.replace("health_notices", health.health_notices(checks))
-    store.replace("restart_requests", health.restart_requests(checks))
+    store.replace(health_checks=verdicts)
+    checks = store.read("health_checks")
+    store.replace(health_notices=health.health_notices(checks), restart_requests=health.restart_requests(checks))
     store.commit()
     return checks
 
@@ -34,8 +34,9 @@ def restart_breaker(
 ) -> DataFrame:
     """Count failed restarts since each topic's last healthy check; write ``critical_notices`` for each trip."""
     store = Store(spark, output)
-    states = store.replace("breaker_states", health.breaker_states(_judged(spark, data_dir, limits), limits))
-    store.replace("critical_notices", health.trip_notices(states))
+    store.replace(breaker_states=health.breaker_states(_judged(spark, data_dir, limits), limits))
+    states = store.read("breaker_states")
+    store.replace(critical_notices=health.trip_notices(states))
     store.commit()
     return states
 

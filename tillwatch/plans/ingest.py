@@ -18,11 +18,10 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
     """Split the messages into the tables ``clean`` and ``quarantine``, and list the latter with the reasons."""
     decoded = ingest.decode(Tables(spark, data_dir)["txn_messages"])
     store = Store(spark, output)
-    store.replace("clean", ingest.passed(decoded))
-    quarantine = store.replace("quarantine", ingest.quarantined(decoded))
+    store.replace(clean=ingest.passed(decoded), quarantine=ingest.quarantined(decoded))
     store.commit()
     size = F.octet_length("value").cast("bigint")
-    return quarantine.select("message_id", "batch_id", "bad_fields", size.alias("value_bytes"))
+    return store.read("quarantine").select("message_id", "batch_id", "bad_fields", size.alias("value_bytes"))
 
 
 def encode_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,11 +47,12 @@ def reject_duplicate_transactions(spark: SparkSession, data_dir: str, output: st
     """Split a bulk load into ``accepted`` and ``duplicates``, and tell harmless retries from conflicts."""
     events = Tables(spark, data_dir)["txn_events"]
     store = Store(spark, output)
-    accepted = store.replace("accepted", dedup.accept_transactions(events))
-    duplicates = store.replace("duplicates", dedup.rejected_copies(events, accepted))
+    store.replace(accepted=dedup.accept_transactions(events))
+    accepted = store.read("accepted")
+    store.replace(duplicates=dedup.rejected_copies(events, accepted))
     store.commit()
     kept = ["transaction_id", "message_id", "batch_id", "user_id", "merchant_id", "amount", "timestamp"]
-    return dedup.with_copy_counts(accepted, duplicates).select(*kept, "copies", "conflicting")
+    return dedup.with_copy_counts(accepted, store.read("duplicates")).select(*kept, "copies", "conflicting")
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def stream_model_scored_alerts(
     if not FraudModel.load(models).version:
         _train(_with_inputs(tables), tables.labels, cutoff, models)
     job = ModelScoringJob(spark, models.root, *tables.profiles, alerts_from=cutoff, output=output)
-    job.replay(tables["txn_events"])
+    job.consume(tables, "txn_events")
     return job.alerts().select("transaction_id", "severity", "model_score")
 
 
@@ -73,7 +73,7 @@ def user_behavior_segments(spark: SparkSession, data_dir: str, count: int = 5) -
 
 
 def _with_inputs(tables: Tables) -> DataFrame:
-    return with_model_inputs(score(tables.transactions), *tables.profiles)
+    return with_model_inputs(tables.transactions, *tables.profiles)
 
 
 def _train(transactions: DataFrame, labels: DataFrame, cutoff: datetime, models: Store) -> Store:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.config import Rules
 from tillwatch.operators import baselines, behavior, profile_loads, profiles
 from tillwatch.schemas import USER_TOTALS
+from tillwatch.session import side_by_side
 from tillwatch.sources.replay import Replay, cut_points
 from tillwatch.sources.store import Store, publish
 from tillwatch.sources.tables import Tables
@@ -40,9 +41,9 @@ def upsert_merchant_profiles(spark: SparkSession, data_dir: str, output: str | N
 def merge_staged_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge both staging tables into the profiles in one commit, and report what happened to each profile."""
     store, tables = Store(spark, output), Tables(spark, data_dir)
-    report = profiles.merge_report(_merge_users(store, tables), _merge_merchants(store, tables))
+    merged = side_by_side(spark, lambda: _merge_users(store, tables), lambda: _merge_merchants(store, tables))
     store.commit()
-    return report
+    return profiles.merge_report(*merged)
 
 
 def incremental_user_profiles(
@@ -93,7 +94,9 @@ def robust_user_baselines(spark: SparkSession, data_dir: str, rules: Rules = Rul
 
 def _merge_users(store: Store, tables: Tables) -> DataFrame:
     staging = "user_profiles_staging"
-    return profile_loads.merge_staged_users(store, tables[staging], tables.fingerprint(staging), tables["user_profiles"])
+    return profile_loads.merge_staged_users(
+        store, tables[staging], tables.fingerprint(staging), tables["user_profiles"]
+    )
 
 
 def _merge_merchants(store: Store, tables: Tables) -> DataFrame:

@@ -29,7 +29,9 @@ activity AS (
         sum(money) AS total, max(timestamp) AS newest
     FROM txn LEFT JOIN verdicts USING (transaction_id) GROUP BY user_id
 ),
-past AS (SELECT user_id, count(DISTINCT transaction_id) AS raised, max(created_at) AS last_alert FROM alert_log GROUP BY 1),
+past AS (
+    SELECT user_id, count(DISTINCT transaction_id) AS raised, max(created_at) AS last_alert FROM alert_log GROUP BY 1
+),
 everyone AS (SELECT user_id FROM txn UNION SELECT user_id FROM user_profiles UNION SELECT user_id FROM alert_log)
 SELECT user_id, {risk_or_default("risk_score")} AS risk_score, coalesce(n, 0) AS txn_count,
     coalesce(hits, 0) AS flagged, coalesce(frauds, 0) AS confirmed, coalesce(total, 0) AS total_amount,

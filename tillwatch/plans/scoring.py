@@ -13,6 +13,8 @@ from tillwatch.streaming.drill import RecoveryDrill, reconcile
 from tillwatch.streaming.live import lag_report, score_live
 from tillwatch.streaming.scoring import ScoringJob
 
+# The fewest pieces in which the stored topic reaches the jobs that are about repeated runs, and the live ones.
+RUNS = 2
 LIVE_DELIVERIES = 3
 
 
@@ -21,7 +23,7 @@ def stream_score_transactions(
 ) -> DataFrame:
     """Score the payment topic, writing transactions, alerts and both profile tables; returns the transactions."""
     tables = Tables(spark, data_dir)
-    return ScoringJob(spark, output, progress, rules, *tables.profiles).replay(tables["txn_messages"])
+    return ScoringJob(spark, output, progress, rules, *tables.profiles).consume(tables, "txn_messages")
 
 
 def stream_raise_alerts(
@@ -29,7 +31,7 @@ def stream_raise_alerts(
 ) -> DataFrame:
     """Turn the payment topic into the table of classified fraud alerts that analysts work from."""
     job = ScoringJob(spark, output, progress, rules)
-    job.replay(Tables(spark, data_dir)["txn_messages"])
+    job.consume(Tables(spark, data_dir), "txn_messages")
     return job.alerts()
 
 
@@ -39,7 +41,7 @@ def stream_user_profiles(
     """Keep the user profiles current from the payment topic: each batch replaces the profiles of its users."""
     tables = Tables(spark, data_dir)
     job = ScoringJob(spark, output, progress, users=tables["user_profiles"])
-    job.replay(tables["txn_messages"])
+    job.consume(tables, "txn_messages")
     return job.profiles("user_profiles")
 
 
@@ -49,7 +51,7 @@ def stream_merchant_profiles(
     """Keep the merchant profiles current from the payment topic: the last batch sets the mean, counts add up."""
     tables = Tables(spark, data_dir)
     job = ScoringJob(spark, output, progress, merchants=tables["merchant_profiles"])
-    job.replay(tables["txn_messages"])
+    job.consume(tables, "txn_messages")
     return job.profiles("merchant_profiles")
 
 
@@ -59,7 +61,8 @@ def stream_restart_recovery(
     """Crash and restart the scoring job, then reconcile its tables to show that nothing was lost or doubled."""
     tables = Tables(spark, data_dir)
     job = RecoveryDrill(spark, output, progress, Rules(), *tables.profiles)
-    job.replay(tables["txn_messages"])
+    for messages in _topic(job, tables, RUNS).runs():
+        job.run(messages)
     return reconcile(job)
 
 
@@ -68,7 +71,7 @@ def scheduled_scoring_runs(
 ) -> DataFrame:
     """Score the topic in bounded runs, each followed by a check for data; returns the ledger of the batches."""
     job = ScoringJob(spark, output, progress, rules)
-    for messages in job.feed(Tables(spark, data_dir)["txn_messages"]).runs():
+    for messages in _topic(job, Tables(spark, data_dir), RUNS).runs():
         job.run_and_check(messages)
     return job.ledger()
 
@@ -79,18 +82,18 @@ def live_clock_scoring(
     """Score the topic live, from its newest message and in batches cut by the clock, for a limited time."""
     tables = Tables(spark, data_dir)
     job = ScoringJob(spark, output, None, rules, *tables.profiles)
-    score_live(job, _live_topic(job, tables), stop_after=stop_after)
+    score_live(job, _topic(job, tables, LIVE_DELIVERIES), stop_after=stop_after)
     return job.result()
 
 
 def live_stream_lag(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the backlog, throughput and end-to-end delay of the live scoring job, trigger by trigger."""
     job = ScoringJob(spark, output)
-    topic = _live_topic(job, Tables(spark, data_dir))
+    topic = _topic(job, Tables(spark, data_dir), LIVE_DELIVERIES)
     score_live(job, topic, stop_after=float("inf"))
     return lag_report(job.tables(), folder_arrivals(spark, topic.folder))
 
 
-def _live_topic(job: ScoringJob, tables: Tables) -> Replay:
+def _topic(job: ScoringJob, tables: Tables, deliveries: int) -> Replay:
     messages = tables["txn_messages"]
-    return job.feed(messages, cut_points(messages, "message_id", LIVE_DELIVERIES))
+    return job.feed(messages, cut_points(messages, "message_id", deliveries))

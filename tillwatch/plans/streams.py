@@ -1,60 +1,61 @@
-"""Stateful streaming jobs, fed from the stored events and alerts in arrival order.
+"""Stateful streaming jobs that follow the stored events and alerts.
 
-Run again with the same ``output``, a job resumes where it stopped and takes only the rows that are new.
+Run again with the same ``output``, a job resumes where it stopped and takes only what the table has gained.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.tables import Tables
+from tillwatch.streaming.dashboard import HourlyDashboardJob
 from tillwatch.streaming.firsts import DedupJob, HighSeverityFeedJob, NewDeviceJob
 from tillwatch.streaming.notices import ThrottledNoticesJob
 from tillwatch.streaming.user_stats import UserStatsJob
-from tillwatch.streaming.windows import HourlyDashboardJob, RapidWindowsJob, SessionsJob
+from tillwatch.streaming.windows import RapidWindowsJob, SessionsJob
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each transaction on once, however often and however late senders retry it."""
-    return DedupJob(spark, output).replay(Tables(spark, data_dir)["txn_events"])
+    return DedupJob(spark, output).consume(Tables(spark, data_dir), "txn_events")
 
 
 def stream_rapid_tumbling(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect rapid activity in fixed event-time windows of one day."""
     job = RapidWindowsJob(spark, "1 day", output=output)
-    return job.replay(Tables(spark, data_dir)["txn_events"]).drop("max_amount")
+    return job.consume(Tables(spark, data_dir), "txn_events").drop("max_amount")
 
 
 def stream_rapid_sliding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect rapid activity in overlapping one-day windows, which catch the bursts that cross midnight."""
-    return RapidWindowsJob(spark, "1 day", "12 hours", output=output).replay(Tables(spark, data_dir)["txn_events"])
+    return RapidWindowsJob(spark, "1 day", "12 hours", output=output).consume(Tables(spark, data_dir), "txn_events")
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each user's payments into bursts separated by 30 quiet minutes, and mark the rapid ones."""
-    return SessionsJob(spark, output=output).replay(Tables(spark, data_dir)["txn_events"])
+    return SessionsJob(spark, output=output).consume(Tables(spark, data_dir), "txn_events")
 
 
 def stream_running_user_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep amount statistics per user, and count the payments that broke the pattern known when they arrived."""
-    return UserStatsJob(spark, output).replay(Tables(spark, data_dir)["txn_events"])
+    return UserStatsJob(spark, output).consume(Tables(spark, data_dir), "txn_events")
 
 
 def stream_new_device_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert once when a known user first pays from a device outside their profile."""
     tables = Tables(spark, data_dir)
-    return NewDeviceJob(spark, tables["user_profiles"], output).replay(tables["txn_events"])
+    return NewDeviceJob(spark, tables["user_profiles"], output).consume(tables, "txn_events")
 
 
 def stream_high_severity_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the alerts table and publish each high-severity alert once, for the notification service."""
-    return HighSeverityFeedJob(spark, output).replay(Tables(spark, data_dir)["alert_log"])
+    return HighSeverityFeedJob(spark, output).consume(Tables(spark, data_dir), "alert_log")
 
 
 def stream_throttled_notices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Notify users of high-severity alerts at most once an hour, counting what each notice stands for."""
-    return ThrottledNoticesJob(spark, output).replay(Tables(spark, data_dir)["alert_log"])
+    return ThrottledNoticesJob(spark, output).consume(Tables(spark, data_dir), "alert_log")
 
 
 def stream_dashboard_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the hourly traffic and risk figures per country and payment method current, late rows included."""
     tables = Tables(spark, data_dir)
-    return HourlyDashboardJob(spark, tables["merchant_profiles"], output=output).replay(tables["txn_events"])
+    return HourlyDashboardJob(spark, tables["merchant_profiles"], output=output).consume(tables, "txn_events")

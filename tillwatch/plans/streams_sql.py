@@ -27,7 +27,8 @@ GROUP BY user_id, window_start HAVING count(*) > 3
 SESSIONS = f"""
 WITH {_DATED},
 pauses AS (
-    SELECT *, {seconds("lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp)", "timestamp")} AS pause FROM dated
+    SELECT *, {seconds("lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp)", "timestamp")} AS pause
+    FROM dated
 )
 SELECT user_id, min(timestamp) AS first_ts, max(timestamp) AS last_ts, count(*) AS txn_count,
     sum(money) AS total_amount, (count(*) > 3)::INT AS is_rapid

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern."""
     system, location = _resolve(spark, pattern)

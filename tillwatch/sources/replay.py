@@ -4,19 +4,21 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.values import column, flag
+from tillwatch.functions.values import column
 from tillwatch.operators.skew import estimated_bytes
 from tillwatch.sources import files
 from tillwatch.sources.feeds import folder_stream
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import Store
 
-DELIVERY_BYTES = 64 * 2**30
-MIN_DELIVERIES = 2
-MAX_DELIVERIES = 64
+# Session setting: how many bytes of a stored table one trigger should take.
+TRIGGER_BYTES = "spark.tillwatch.triggerBytes"
+
+_BYTES_PER_SHUFFLE_PARTITION = 128 * 2**20
+_MAX_DELIVERIES = 128
 
 
 class Replay:
@@ -39,7 +41,8 @@ class Replay:
         self.folder = f"{saved.root}/delivered"
 
         waiting, seen = f"{saved.root}/waiting-{uuid.uuid4().hex}", Observation()
-        delivery = len(self.cuts) - sum((flag(column(order) < cut) for cut in self.cuts), F.lit(0))
+        before_cuts = (F.when(column(order) < cut, number) for number, cut in enumerate(self.cuts))
+        delivery = F.coalesce(*before_cuts, F.lit(len(self.cuts)))
         numbered = rows.observe(seen, F.max(order).alias("last")).withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(waiting)
         files.make_folder(self._spark, self.folder)
@@ -79,14 +82,21 @@ class Replay:
         return (rows for rows in map(self.deliver, range(len(self))) if rows is not None)
 
 
-def cut_points(rows: DataFrame, order: Column | str, at_least: int = MIN_DELIVERIES) -> list[int]:
-    """Values of ``order`` that cut a table into similar pieces, between its batches if it has any."""
-    pieces = min(max(math.ceil(estimated_bytes(rows) / DELIVERY_BYTES), at_least), MAX_DELIVERIES)
+def trigger_bytes(spark: SparkSession) -> int:
+    """The :data:`TRIGGER_BYTES` setting. By default it grows with the session's number of shuffle partitions."""
+    default = _BYTES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(TRIGGER_BYTES, str(default)))
+
+
+def cut_points(rows: DataFrame, order: Column | str, at_least: int = 1) -> list[int]:
+    """Values of ``order`` that cut a table into pieces of a trigger's size, between its batches if it has any."""
+    pieces = min(max(math.ceil(estimated_bytes(rows) / trigger_bytes(rows.sparkSession)), at_least), _MAX_DELIVERIES)
     if pieces < 2:
         return []
     if "batch_id" in rows.columns:
         starts = rows.groupBy("batch_id").agg(F.min(order).alias("start"))
     else:
         starts = rows.select(column(order).alias("start"))
-    quantiles = starts.agg(F.percentile_approx("start", [index / pieces for index in range(1, pieces)])).first()[0]
-    return sorted(set(quantiles or []))
+    # Counting from the end makes the second of two batches a cut; a cut at the first would divide nothing.
+    quantiles = F.percentile_approx(-F.col("start"), [index / pieces for index in range(1, pieces)])
+    return sorted({-value for value in starts.agg(quantiles).first()[0] or []})

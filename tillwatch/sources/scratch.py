@@ -1,9 +1,11 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Intermediate results: cached, or written to the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -24,6 +26,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and the values of some aggregates over the rows, taken in the same pass."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, *(figure.alias(name) for name, figure in figures.items())))
+    return written, seen.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors for the length of a ``with`` block. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():

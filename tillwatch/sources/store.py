@@ -8,6 +8,7 @@ A crash leaves at most some folders that no commit lists. Nothing is ever overwr
 import json
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.dedup import first_rows
 from tillwatch.schemas import ddl
+from tillwatch.session import side_by_side
 from tillwatch.sources import files
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.tables import empty_table
@@ -29,14 +31,14 @@ class Store:
     """The tables under ``root`` as of the newest commit, plus this object's own writes.
 
     Others see those writes after :meth:`commit`. There is one writer at a time: a commit fails if another was
-    made since the store was opened. ``notes`` holds whatever small JSON values a job wants saved with its
-    tables, such as how far it has come.
+    made since the store was opened. Its threads may write different tables at once. ``notes`` holds whatever
+    small JSON values a job wants saved with its tables, such as how far it has come.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "output")
-        newest = files.last_match(spark, f"{self.root}/commits/*.json")
+        newest = root and files.last_match(spark, f"{root}/commits/*.json")
         saved = json.loads(files.read_text(spark, newest)) if newest else {}
         self.version: int = saved.get("version", 0)
         self.notes: dict = saved.get("notes", {})
@@ -51,45 +53,61 @@ class Store:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table now."""
-        return [self._folder(name, part) for part in self._live_parts(name)]
+        """The Parquet folders that a table still needs. Any others under its name are left over."""
+        return [self._folder(name, part) for part in self._tables[name]["parts"]]
 
     def read(self, name: str, if_missing: dict[str, str] | None = None) -> DataFrame:
         """A table's rows. One that was never written is empty, with the layout ``if_missing``."""
         if name not in self and if_missing is not None:
             return empty_table(self.spark, if_missing)
-        parts, key = self._live_parts(name), self._tables[name]["key"]
-        if key and len(parts) > 1:
-            return first_rows(self._scan(name, parts), key, [F.desc(_REVISION)]).drop(_REVISION)
-        return self._scan(name, parts).drop(_REVISION)
+        return self._merged(name, self._tables[name]["parts"]).drop(_REVISION)
+
+    def changes(self, name: str, since: int) -> DataFrame | None:
+        """At least the rows written after the version ``since``, as they are now; ``None`` if there are none."""
+        parts = [part for part in self._tables[name]["parts"] if part["version"] > since] if name in self else []
+        return self._merged(name, parts).drop(_REVISION) if parts else None
 
     def append(self, name: str, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Add rows to a table and return them as written. See :meth:`retract` for ``mark``."""
-        return self._write(name, rows, mark=mark)
+        return self._add(name, rows, mark=mark)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table and return them as written."""
-        self._tables.pop(name, None)
-        return self._write(name, rows)
+    def replace(self, **tables: DataFrame) -> None:
+        """Make these rows the whole of their tables. Several tables are written side by side."""
+        for name in tables:
+            self._tables.pop(name, None)
+        side_by_side(self.spark, *(partial(self._add, name, rows) for name, rows in tables.items()))
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str], mark: int | None = None) -> None:
         """Insert or replace rows by key. Only the changes are written; readers take the newest row of a key."""
-        self._write(name, changes, key, mark)
-        if len(self._live_parts(name)) > MAX_MERGED_PARTS:
-            self._write(name, self.read(name), key, mark, whole=True)
+        self._add(name, changes, key, mark)
+        if len(_current(self._tables[name]["parts"])) > MAX_MERGED_PARTS:
+            self._add(name, self.read(name), key, mark, whole=True)
 
     def retract(self, mark: int) -> dict[str, DataFrame]:
         """Undo the writes that were made with this ``mark`` or a higher one, and return their rows by table."""
         retracted = {}
         for name, table in list(self._tables.items()):
-            undone = [part for part in table["parts"] if part["mark"] is not None and part["mark"] >= mark]
+            table["parts"], undone = _split(table["parts"], mark)
             if undone:
                 retracted[name] = self._scan(name, undone).drop(_REVISION)
-                table["parts"] = [part for part in table["parts"] if part not in undone]
             if not table["parts"]:
                 del self._tables[name]
         return retracted
 
+    def compact(self) -> None:
+        """Rewrite the many small parts that were added since the last compaction as one part per table.
+
+        The writes with the highest mark stay as they are, and only they can still be retracted afterwards.
+        """
+        marks = [part["mark"] for table in self._tables.values() for part in table["parts"]]
+        highest = max((mark for mark in marks if mark is not None), default=0)
+        for name, table in self._tables.items():
+            final, retractable = _split(table["parts"], highest)
+            done = [] if table["key"] else [part for part in final if part.get("compacted")]
+            if len(small := final[len(done) :]) > 1:
+                part = self._write(name, self._merged(name, small).hint("rebalance"), small[-1]["version"])
+                table["parts"] = [*done, {**part, "compacted": True}, *retractable]
+
     def claim(self, load_id: str) -> bool:
         """Note a load as applied. False if it was before, in which case the caller must skip it."""
         applied = self.notes.setdefault("loads", [])
@@ -111,31 +129,49 @@ class Store:
         commits = self.spark.read.schema(f"version bigint, notes struct<{ddl(layout)}>").json(f"{self.root}/commits")
         return commits.select("version", "notes.*")
 
-    def _write(
+    def _add(
         self, name: str, rows: DataFrame, key: Sequence[str] = (), mark: int | None = None, whole: bool = False
     ) -> DataFrame:
-        parts = self._tables[name]["parts"] if name in self else []
-        part = {"id": f"{self.version + 1}-{uuid.uuid4().hex[:12]}", "mark": mark, "whole": whole}
-        stamped = rows.withColumn(_REVISION, F.lit(len(parts))) if key else rows
-        stamped.write.parquet(self._folder(name, part))
-        self._tables[name] = {"schema": stamped.schema.jsonValue(), "key": list(key), "parts": [*parts, part]}
+        table = self._tables.get(name, {"parts": [], "revision": 0})
+        revision = table["revision"] + 1
+        stamped = rows.withColumn(_REVISION, F.lit(revision)) if key else rows
+        part = {**self._write(name, stamped, self.version + 1), "mark": mark, "whole": whole}
+        layout = {"schema": stamped.schema.jsonValue(), "key": list(key)}
+        self._tables[name] = {**layout, "revision": revision, "parts": [*table["parts"], part]}
         return self._scan(name, [part]).drop(_REVISION)
 
-    def _live_parts(self, name: str) -> list[dict]:
-        parts = self._tables[name]["parts"]
-        return parts[max((index for index, part in enumerate(parts) if part["whole"]), default=0) :]
+    def _write(self, name: str, rows: DataFrame, version: int) -> dict:
+        part = {"version": version, "id": uuid.uuid4().hex[:12], "mark": None, "whole": False}
+        rows.write.parquet(self._folder(name, part))
+        return part
+
+    def _merged(self, name: str, parts: list[dict]) -> DataFrame:
+        parts, key = _current(parts), self._tables[name]["key"]
+        rows = self._scan(name, parts)
+        return first_rows(rows, key, [F.desc(_REVISION)]) if key and len(parts) > 1 else rows
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*(self._folder(name, part) for part in parts))
 
     def _folder(self, name: str, part: dict) -> str:
-        return f"{self.root}/{name}/{part['id']}"
+        return f"{self.root}/{name}/{part['version']}-{part['id']}"
 
 
 def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:
     """Replace one table of a store, and return it as written."""
     store = Store(rows.sparkSession, root)
-    written = store.replace(name, rows)
+    store.replace(**{name: rows})
     store.commit()
-    return written
+    return store.read(name)
+
+
+def _current(parts: list[dict]) -> list[dict]:
+    """The parts from the last one that holds the whole table."""
+    return parts[max((index for index, part in enumerate(parts) if part["whole"]), default=0) :]
+
+
+def _split(parts: list[dict], mark: int) -> tuple[list[dict], list[dict]]:
+    """The parts without a mark or below this one, and the others."""
+    marked = [part for part in parts if part["mark"] is not None and part["mark"] >= mark]
+    return [part for part in parts if part not in marked], marked

@@ -20,6 +20,14 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self._path(name))
 
+    def stream(self, name: str, **options: str) -> DataFrame:
+        """A table as a stream of its files, read where they lie. ``options`` go to Spark's file source."""
+        path = self._path(name)
+        if files.is_file(self._spark, path):
+            # The file source takes a folder or a pattern, but not the name of one file.
+            path = f"{self._data_dir}/{{{name}.parquet}}"
+        return self._spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options).parquet(path)
+
     @property
     def transactions(self) -> DataFrame:
         """The archive's transactions: complete, and each once."""

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
 from tillwatch.operators.dedup import is_complete
-from tillwatch.operators.ingest import bad_fields
+from tillwatch.operators.ingest import quarantined
 from tillwatch.schemas import ALERT, ENVELOPE, EVENT
+from tillwatch.session import side_by_side
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
 from tillwatch.streaming.arrivals import resolve_marks, with_first_marks
-from tillwatch.streaming.job import StreamJob, cached
+from tillwatch.streaming.job import StreamJob
 
 
 class BatchScoringJob(StreamJob):
@@ -38,9 +40,15 @@ class BatchScoringJob(StreamJob):
     def write(self, rows: DataFrame, store: Store) -> None:
         with cached(resolve_marks(rows)) as events:
             summary = _summarize(events)
-            _set_aside(events, summary, store)
-            if summary.first_batch is not None:
-                self._score_whole(events.where("accepted").select(*EVENT), summary, store)
+            reopened = {} if summary.first_batch is None else store.retract(summary.first_batch)
+            accepted = events.where("accepted").select(*EVENT)
+            duplicates = events.where(is_complete() & ~F.col("accepted")).select(*ENVELOPE, "transaction_id")
+            side_by_side(
+                self.spark,
+                lambda: self._score_whole(accepted, reopened.get("transactions"), summary, store),
+                lambda: _set_aside("quarantine", quarantined(events.drop("accepted")), summary, store),
+                lambda: _set_aside("duplicates", duplicates, summary, store),
+            )
         total = store.notes.get("total_messages", 0) + summary.messages
         store.notes.update(messages=summary.messages, total_messages=total, oldest_arrival=summary.oldest_arrival)
 
@@ -48,8 +56,9 @@ class BatchScoringJob(StreamJob):
         """The alerts table as it stands."""
         return self.tables().read("alerts", if_missing=ALERT).select(*ALERT)
 
-    def _score_whole(self, accepted: DataFrame, summary: Row, store: Store) -> None:
-        reopened = store.retract(summary.first_batch).get("transactions")
+    def _score_whole(self, accepted: DataFrame, reopened: DataFrame | None, summary: Row, store: Store) -> None:
+        if summary.last_batch is None:
+            return
         if reopened is None:
             self.score(accepted, store, summary.last_batch)
             return
@@ -75,18 +84,14 @@ def _summarize(events: DataFrame) -> Row:
     ).first()
 
 
-def _set_aside(events: DataFrame, summary: Row, store: Store) -> None:
-    """Write the rejected messages. Only a trigger that reaches back in the feed can hold some a second time."""
-    rejects = {
-        "quarantine": events.where(~is_complete()).withColumn("bad_fields", bad_fields()).drop("accepted"),
-        "duplicates": events.where(is_complete() & ~F.col("accepted")).select(*ENVELOPE, "transaction_id"),
-    }
-    newest = store.notes.setdefault("newest_rejected", {})
-    for name, rejected in rejects.items():
-        if not summary[name]:
-            continue
-        if name in newest and summary.first_message <= newest[name]:
-            known = store.read(name).where(F.col("message_id") >= summary.first_message)
-            rejected = rejected.join(known, "message_id", "left_anti")
-        store.append(name, rejected)
-        newest[name] = max(summary.last_message, newest.get(name, summary.last_message))
+def _set_aside(name: str, rejected: DataFrame, summary: Row, store: Store) -> None:
+    """Write rejected messages. Only a trigger that reaches back in the feed can hold some a second time."""
+    if not summary[name]:
+        return
+    note = f"{name}_through"
+    newest = store.notes.get(note, summary.last_message)
+    if name in store and summary.first_message <= newest:
+        known = store.read(name).where(F.col("message_id") >= summary.first_message)
+        rejected = rejected.join(known, "message_id", "left_anti")
+    store.append(name, rejected.hint("rebalance"))
+    store.notes[note] = max(newest, summary.last_message)

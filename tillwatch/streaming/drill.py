@@ -15,15 +15,15 @@ class PlannedCrash(RuntimeError):
 class RecoveryDrill(ScoringJob):
     """The scoring job, made to crash twice and restarted from its saved progress each time.
 
-    The first crash comes after a batch's transactions and alerts are written and before its profiles are. The
+    The first crash comes after a batch's transactions are written and before its alerts and profiles are. The
     second comes after a commit but before Spark has noted it, so Spark delivers that finished batch again.
     """
 
     crashes: tuple[str, ...] = ()
 
-    def update_profiles(self, transactions: DataFrame, store: Store, mark: int) -> None:
+    def follow_up(self, transactions: DataFrame, store: Store, mark: int) -> None:
         self._crash_once("between writes")
-        super().update_profiles(transactions, store, mark)
+        super().follow_up(transactions, store, mark)
 
     def handle(self, rows: DataFrame, trigger: int) -> None:
         super().handle(rows, trigger)

@@ -8,9 +8,10 @@ from tillwatch.operators.dedup import alert_identity, is_complete
 from tillwatch.operators.enrich import with_user_profile
 from tillwatch.operators.skew import narrowed
 from tillwatch.schemas import EVENT, LOGGED_ALERT, TRANSACTION, pick
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
 from tillwatch.streaming.arrivals import first_arrivals, resolve_marks, with_first_marks
-from tillwatch.streaming.job import StreamJob, cached
+from tillwatch.streaming.job import StreamJob
 
 
 class DedupJob(StreamJob):

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.operators.skew import estimated_bytes
 from tillwatch.session import overridden
 from tillwatch.sources import files
-from tillwatch.sources.replay import Replay
+from tillwatch.sources.replay import Replay, trigger_bytes
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import Store
+from tillwatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +42,22 @@ class StreamJob(ABC):
 
     After a failure Spark repeats the last trigger with the same rows. The trigger's number is saved in the same
     commit as its tables, so a trigger that had been committed is skipped and any other is done again in full.
+
+    Attributes:
+        ARRIVAL_ORDER: the SQL expression that orders the input rows as they arrived.
+        NEEDS_ORDER: whether the result depends on triggers following that order.
+        COMPACT_EVERY: after this many triggers, the small files that they wrote are merged.
     """
 
     ARRIVAL_ORDER = "message_id"
+    NEEDS_ORDER = True
+    COMPACT_EVERY = 256
 
     def __init__(self, spark: SparkSession, output: str | None = None, progress: str | None = None):
         self.spark = spark
         self.output = output or new_folder(spark, "output")
         self.progress = progress or f"{self.output}/progress"
+        self._last_commit: Store | None = None
 
     @abstractmethod
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -67,6 +77,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It triggers at the interval ``every``; without one, it takes what is there and ends."""
+        self._last_commit = None
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(stream).writeStream.outputMode("update").trigger(**trigger).foreachBatch(self.handle)
         unset = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
@@ -87,19 +98,34 @@ class StreamJob(ABC):
         with self.running(stream, every) as query:
             query.awaitTermination(stop_after)
 
+    def consume(self, tables: Tables, name: str) -> DataFrame:
+        """Stream a stored table through the job and return the result. A later call takes only what is new.
+
+        The table is read where it lies, with one exception. Its files promise no order, so a job that needs
+        order gets a table that is too large for one trigger as a :meth:`replay`, and keeps to that from then on.
+        """
+        if not self.NEEDS_ORDER:
+            self.run(tables.stream(name, maxBytesPerTrigger=str(trigger_bytes(self.spark))))
+        elif self._needs_replay(tables[name]):
+            self.replay(tables[name])
+        else:
+            self.run(tables.stream(name))
+        return self.result()
+
     def feed(self, rows: DataFrame, cuts: Sequence[int] | None = None) -> Replay:
         """A replay of a stored table that is kept with the job's progress, so that the two resume together."""
         return Replay(rows, F.expr(self.ARRIVAL_ORDER), cuts, f"{self.progress}/replay")
 
     def replay(self, rows: DataFrame, cuts: Sequence[int] | None = None) -> DataFrame:
-        """Stream a stored table through the job, one resumed run per delivery, and return the result."""
+        """Deliver rows to the job in arrival order, with one resumed run per delivery, and return the result."""
         for stream in self.feed(rows, cuts).runs():
             self.run(stream)
         return self.result()
 
     def handle(self, rows: DataFrame, trigger: int) -> None:
         """Write and commit one trigger, unless that was done before."""
-        store = self.tables()
+        # A trigger that fails leaves its writes in the store object, so only a committed one is used again.
+        store, self._last_commit = self._last_commit or self.tables(), None
         stream_id = json.loads(files.read_text(self.spark, f"{self.progress}/metadata"))["id"]
         last = store.notes.get("trigger", -1)
         if store.notes.get("stream_id", stream_id) != stream_id or trigger not in (last, last + 1):
@@ -114,8 +140,16 @@ class StreamJob(ABC):
         # Spark switches adaptive execution off for the stateful part; the batch work after it can have it.
         with overridden(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
             self.write(rows, store)
+        if (trigger + 1) % self.COMPACT_EVERY == 0:
+            store.compact()
         store.notes.update(stream_id=stream_id, trigger=trigger, started_at=started_at, finished_at=time.time())
         store.commit()
+        self._last_commit = store
+
+    def _needs_replay(self, rows: DataFrame) -> bool:
+        if files.exists(self.spark, f"{self.progress}/metadata"):
+            return files.exists(self.spark, f"{self.progress}/replay")
+        return estimated_bytes(rows) > trigger_bytes(self.spark)
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -125,12 +159,3 @@ def catch_up(query: StreamingQuery) -> None:
     """
     query.processAllAvailable()
     query.processAllAvailable()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors for the length of a ``with`` block. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -43,7 +43,7 @@ class ModelScoringJob(BatchScoringJob):
     def score(self, batches: DataFrame, store: Store, mark: int) -> None:
         model = FraudModel.load(Store(self.spark, self.models))
         users, merchants = narrowed(self.users, batches, "user_id"), narrowed(self.merchants, batches, "merchant_id")
-        scored = with_model_inputs(scoring.score(batches, self.rules), users, merchants, self.rules).select(
+        scored = with_model_inputs(batches, users, merchants, self.rules).select(
             *EVENT,
             "fraud_high_amount",
             "fraud_rapid_txn",

@@ -22,7 +22,7 @@ TRIGGER_NOTES = {
     "finished_at": "double",
 }
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.25
 
 
 def score_live(job: ScoringJob, feed: Replay, every_seconds: float = 1.0, stop_after: float = 200.0) -> None:
@@ -39,7 +39,8 @@ def score_live(job: ScoringJob, feed: Replay, every_seconds: float = 1.0, stop_a
             if query.awaitTermination(every_seconds) or time.monotonic() >= deadline:
                 return
         while time.monotonic() < deadline and job.tables().notes.get("total_messages", 0) < expected:
-            query.awaitTermination(_POLL_SECONDS)
+            if query.awaitTermination(_POLL_SECONDS):
+                return
 
 
 def lag_report(store: Store, arrivals: DataFrame) -> DataFrame:
@@ -51,10 +52,10 @@ def lag_report(store: Store, arrivals: DataFrame) -> DataFrame:
     triggers = store.note_history(TRIGGER_NOTES).where(F.isnotnull("trigger")).dropDuplicates(["trigger"])
     inflow = arrivals.groupBy(F.col("received_at").cast("double").alias("at")).agg(F.count("*").alias("change"))
     outflow = triggers.withColumns({"at": F.col("finished_at"), "change": -F.col("messages")})
-    flow = materialize(inflow.unionByName(outflow, allowMissingColumns=True).withColumn("step", F.struct("at", "trigger")))
+    flow = inflow.unionByName(outflow, allowMissingColumns=True).withColumn("step", F.struct("at", "trigger"))
     busy = F.col("finished_at") - F.col("started_at")
     return (
-        with_running(flow, [], ["step"], before={"waiting": sum_of("change")})
+        with_running(materialize(flow), [], ["step"], before={"waiting": sum_of("change")})
         .where(F.isnotnull("trigger"))
         .select(
             "trigger",

@@ -8,8 +8,9 @@ from tillwatch.functions.times import seconds_between
 from tillwatch.functions.values import floor_div, or_else
 from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import narrowed
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
-from tillwatch.streaming.job import StreamJob, cached
+from tillwatch.streaming.job import StreamJob
 
 
 class ThrottledNoticesJob(StreamJob):
@@ -52,8 +53,8 @@ class ThrottledNoticesJob(StreamJob):
             for notices in raised:
                 latest = notices.select("user_id", F.col("created_at").alias("last_notice"))
                 after = after.unionByName(latest, allowMissingColumns=True)
-            changes = after.groupBy("user_id").agg(*(F.max(name).alias(name) for name in ("alerts_seen", "last_notice")))
-            store.upsert("throttle", changes, ["user_id"])
+            newest = (F.max(name).alias(name) for name in ("alerts_seen", "last_notice"))
+            store.upsert("throttle", after.groupBy("user_id").agg(*newest), ["user_id"])
 
     def result(self) -> DataFrame:
         store = self.tables()

@@ -13,6 +13,8 @@ from tillwatch.operators.dedup import first_rows
 from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import narrowed
 from tillwatch.schemas import ENVELOPE, MERCHANT_PROFILE, SCORED_TRANSACTION, USER_PROFILE
+from tillwatch.session import side_by_side
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import empty_table
 from tillwatch.streaming.batches import BatchScoringJob
@@ -20,6 +22,7 @@ from tillwatch.streaming.batches import BatchScoringJob
 log = logging.getLogger(__name__)
 
 PROFILE_LAYOUTS = {"user_profiles": USER_PROFILE, "merchant_profiles": MERCHANT_PROFILE}
+STORED_COLUMNS = (*SCORED_TRANSACTION, "risk_score_user", "risk_score_merchant", *ENVELOPE)
 
 
 class ScoringJob(BatchScoringJob):
@@ -40,35 +43,34 @@ class ScoringJob(BatchScoringJob):
     ):
         super().__init__(spark, output, progress, rules)
         given = {"user_profiles": users, "merchant_profiles": merchants}
-        self._initial = {name: rows for name, rows in given.items() if rows is not None}
+        self._initial = {name: rows.select(*PROFILE_LAYOUTS[name]) for name, rows in given.items() if rows is not None}
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return super().plan(ingest.decode(stream))
 
     def score(self, batches: DataFrame, store: Store, mark: int) -> None:
-        for name, rows in self._initial.items():
-            if name not in store:
-                store.replace(name, rows.select(*PROFILE_LAYOUTS[name]))
         users = narrowed(self.profiles("user_profiles", store), batches, "user_id")
         merchants = narrowed(self.profiles("merchant_profiles", store), batches, "merchant_id")
-
-        scored = enrich.with_risk_scores(scoring.score(batches, self.rules), users, merchants)
-        stored_columns = [*SCORED_TRANSACTION, "risk_score_user", "risk_score_merchant", *ENVELOPE]
-        written = store.append("transactions", scored.select(*stored_columns), mark)
-        store.append("alerts", scoring.raise_alerts(written), mark)
-        self.update_profiles(written, store, mark)
-
-    def update_profiles(self, transactions: DataFrame, store: Store, mark: int) -> None:
-        """Apply many batches at once: only the last update of a profile survives, and counts add up."""
-        if "user_profiles" in store:
-            updates = profiles.user_updates(transactions).where(profiles.lists_devices())
-            latest = first_rows(updates, ["user_id"], [F.desc("batch_id")])
-            store.upsert("user_profiles", latest.select(*USER_PROFILE), ["user_id"], mark)
-        if "merchant_profiles" in store:
-            stored = narrowed(store.read("merchant_profiles"), transactions, "merchant_id")
-            merged = profiles.upsert_merchants(stored, profiles.net_merchant_updates(transactions))
-            changed = merged.where(F.col("action") != "kept")
-            store.upsert("merchant_profiles", changed.select(*MERCHANT_PROFILE), ["merchant_id"], mark)
+        scored = enrich.with_risk_scores(scoring.score(batches, self.rules), users, merchants, like=batches)
+        unwritten = {name: rows for name, rows in self._initial.items() if name not in store}
+        written, _ = side_by_side(
+            self.spark,
+            lambda: store.append("transactions", scored.select(*STORED_COLUMNS), mark),
+            lambda: store.replace(**unwritten),
+        )
+        self.follow_up(written, store, mark)
+
+    def follow_up(self, transactions: DataFrame, store: Store, mark: int) -> None:
+        """Derive the alerts and the profile updates from the written transactions.
+
+        Many batches are applied at once: only the last update of a profile survives, and counts add up.
+        """
+        side_by_side(
+            self.spark,
+            lambda: store.append("alerts", scoring.raise_alerts(transactions), mark),
+            lambda: _update_users(transactions, store, mark),
+            lambda: _update_merchants(transactions, store, mark),
+        )
 
     def result(self) -> DataFrame:
         return self.tables().read("transactions", if_missing=SCORED_TRANSACTION).select(*SCORED_TRANSACTION)
@@ -91,7 +93,7 @@ class ScoringJob(BatchScoringJob):
         """What became of the messages of each batch, counted from the written tables."""
         store = self.tables()
         sources = {"invalid": "quarantine", "duplicates": "duplicates", "written": "transactions", "alerts": "alerts"}
-        counts = count_by(store, "batch_id", "bigint", sources)
+        counts = materialize(count_by(store, "batch_id", "bigint", sources))
         table_rows = or_else("written_before", 0) + F.col("written")
         return with_running(counts, [], ["batch_id"], before={"written_before": sum_of("written")}).select(
             "batch_id",
@@ -108,3 +110,18 @@ def count_by(store: Store, key: str, key_type: str, tables: dict[str, str]) -> D
     for name, table in tables.items():
         rows = rows.union(store.read(table, if_missing={key: key_type}).select(key, F.lit(name)))
     return rows.groupBy(key).agg(*(F.count_if(F.col("source") == name).alias(name) for name in tables))
+
+
+def _update_users(transactions: DataFrame, store: Store, mark: int) -> None:
+    if "user_profiles" in store:
+        updates = profiles.user_updates(transactions).where(profiles.lists_devices())
+        latest = first_rows(updates, ["user_id"], [F.desc("batch_id")])
+        store.upsert("user_profiles", latest.select(*USER_PROFILE), ["user_id"], mark)
+
+
+def _update_merchants(transactions: DataFrame, store: Store, mark: int) -> None:
+    if "merchant_profiles" in store:
+        stored = narrowed(store.read("merchant_profiles"), transactions, "merchant_id")
+        merged = profiles.upsert_merchants(stored, profiles.net_merchant_updates(transactions))
+        changed = merged.where(F.col("action") != "kept")
+        store.upsert("merchant_profiles", changed.select(*MERCHANT_PROFILE), ["merchant_id"], mark)

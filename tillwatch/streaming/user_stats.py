@@ -10,8 +10,9 @@ from tillwatch.functions.values import is_finite, or_else
 from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import lookup, narrowed
 from tillwatch.schemas import MOMENTS
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
-from tillwatch.streaming.job import StreamJob, cached
+from tillwatch.streaming.job import StreamJob
 
 
 class UserStatsJob(StreamJob):
@@ -77,7 +78,7 @@ class UserStatsJob(StreamJob):
         known = F.col("known")
         is_outlier = (known["n"] >= self.min_history) & (F.col("amount") > outlier_limit(known, self.rules.outlier_z))
         return (
-            lookup(running, stored.select("user_id", "amounts"), ["user_id"], ["message_id"])
+            lookup(running, stored.select("user_id", "amounts"), ["user_id"], ["message_id"], like=payments)
             .withColumn("known", merge_moments(F.col("amounts"), F.col("recent")))
             .select("user_id", "amount", F.when(is_outlier, F.col("message_id")).alias("outlier_id"))
         )

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
-from tillwatch.functions.signals import high_amount, risky_merchant
 from tillwatch.functions.values import finite, flag
-from tillwatch.operators.enrich import with_merchant_risk
 from tillwatch.operators.sequences import with_episode_start
 from tillwatch.sources.store import Store
 from tillwatch.streaming.job import StreamJob
@@ -21,6 +19,7 @@ _VOLUME = {"txn_count": "bigint", "total_amount": "double"}
 class WindowJob(StreamJob):
     """Keeps the table ``TABLE``, with the columns ``LAYOUT``, current by its ``KEY``."""
 
+    NEEDS_ORDER = False
     TABLE: str
     KEY: tuple[str, ...]
     LAYOUT: dict[str, str]
@@ -108,37 +107,5 @@ class SessionsJob(WindowJob):
         )
 
 
-class HourlyDashboardJob(WindowJob):
-    """Keeps the traffic and risk figures per hour, country and payment method."""
-
-    TABLE = "hourly_figures"
-    KEY = ("hour_start", "country", "payment_method")
-    LAYOUT = {
-        "hour_start": "timestamp",
-        "country": "string",
-        "payment_method": "string",
-        **_VOLUME,
-        "high_amount_count": "bigint",
-        "risky_merchant_count": "bigint",
-    }
-
-    def __init__(self, spark: SparkSession, merchants: DataFrame, **settings):
-        super().__init__(spark, **settings)
-        self.merchants = merchants
-
-    def plan(self, stream: DataFrame) -> DataFrame:
-        risky = self.merchants.where(risky_merchant(self.rules, "risk_score"))
-        return (
-            with_merchant_risk(self._on_time(stream), risky)
-            .groupBy(F.window("timestamp", "1 hour"), "country", "payment_method")
-            .agg(
-                *_volume(),
-                F.count_if(high_amount(self.rules)).alias("high_amount_count"),
-                F.count("merchant_risk").alias("risky_merchant_count"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-        )
-
-
 def _volume() -> list[Column]:
     return [F.count("*").alias("txn_count"), F.sum(finite("amount")).alias("total_amount")]
