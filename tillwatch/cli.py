@@ -1,14 +1,17 @@
-"""The command line: ``python -m tillwatch --help``. A command whose check fails exits with status 1."""
+"""The command line: ``python -m tillwatch --help``."""
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.config import HealthLimits, Rules
 from tillwatch.operators.health import table_checks
@@ -27,13 +30,19 @@ from tillwatch.plans import (
 )
 from tillwatch.schemas import MERCHANT_PROFILE, MESSAGE, SCORED_TRANSACTION, USER_PROFILE, ddl
 from tillwatch.session import build_session
-from tillwatch.sources import feeds
+from tillwatch.sources import feeds, jdbc, probes
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import empty_table
+from tillwatch.sources.tables import Tables, empty_table
+from tillwatch.streaming.health import HealthJob
 from tillwatch.streaming.scoring import ScoringJob
 
 JOB_MODULES = (scoring, ingest, profiles, detection, history, alerts, reports, health, streams, estimates, learning)
 
+# Exit statuses, apart from 1 for a crash and 2 for wrong arguments.
+OK = 0
+CHECK_FAILED = 3
+BREAKER_TRIPPED = 4
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
@@ -50,76 +59,112 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     if options.command is None:
         for name, job in jobs().items():
-            print(f"{name:31} {inspect.getdoc(job)}")
-        return 0
+            print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
+        return OK
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    return 0 if options.command(spark or build_session("tillwatch"), options) else 1
+    return options.command(spark or build_session("tillwatch"), options)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = jobs()[options.job]
     given = {name: getattr(options, name) for name in ("output", "as_of", "start", "end", "cutoff")}
     given.update(rules=_settings(Rules, options), limits=_settings(HealthLimits, options))
-    given = {name: value for name, value in given.items() if value is not None}
+    given = {name: value for name, value in given.items() if value not in (None, Rules(), HealthLimits())}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         sys.exit(f"{options.job} does not take: {', '.join(sorted(unknown))}")
-    _deliver(job(spark, options.data, **given), options.save)
-    return True
+    return _deliver(job(spark, options.data, **given), options.save)
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _score(spark: SparkSession, options: argparse.Namespace) -> int:
     def initial(path: str | None, layout: dict[str, str]) -> DataFrame:
         return spark.read.schema(ddl(layout)).parquet(path) if path else empty_table(spark, layout)
 
     users, merchants = initial(options.users, USER_PROFILE), initial(options.merchants, MERCHANT_PROFILE)
-    job = ScoringJob(spark, options.output, options.progress, _settings(Rules, options) or Rules(), users, merchants)
-    return job.run_and_check(_messages(spark, options, job.progress), options.every, options.stop_after)
+    job = ScoringJob(spark, options.output, options.progress, _settings(Rules, options), users, merchants)
+    has_data = job.run_and_check(_messages(job, options), options.every, options.stop_after)
+    return OK if has_data else CHECK_FAILED
 
 
-def _messages(spark: SparkSession, options: argparse.Namespace, progress: str) -> DataFrame:
+def _messages(job: ScoringJob, options: argparse.Namespace) -> DataFrame:
     settings = dict(options.source_option)
     if options.kafka:
         start = "latest" if options.latest else "earliest"
-        return feeds.kafka_messages(spark, options.kafka, options.source, start, settings)
+        return feeds.kafka_messages(job.spark, options.kafka, options.source, start, settings)
     if options.latest:
-        after = feeds.starting_point(spark, options.source, progress)
-        return feeds.live_folder_messages(spark, options.source, after, **settings)
-    return feeds.folder_stream(spark, options.source, ddl(MESSAGE), **settings)
+        after = feeds.starting_point(job.spark, options.source, job.progress)
+        return feeds.live_folder_messages(job.spark, options.source, after, **settings)
+    return feeds.folder_stream(job.spark, options.source, ddl(MESSAGE), **settings)
+
+
+def _probe(spark: SparkSession, options: argparse.Namespace) -> int:
+    job, folder = ScoringJob(spark, options.output, options.progress), f"{options.output}/health"
+    scored, readings, now = job.tables(), Tables(spark, folder), datetime.now(UTC)
+    if options.kafka:
+        offsets = probes.kafka_offsets(scored, job.progress, options.kafka, options.source, dict(options.source_option))
+    else:
+        after = feeds.starting_point(spark, options.source, job.progress) if options.latest else None
+        offsets = probes.folder_offsets(scored, options.source, after)
+    probes.record_probe(readings, options.source, scored, offsets, now, options.restart_failed)
+
+    monitor = HealthJob(spark, readings, folder, limits=_settings(HealthLimits, options))
+    verdict = monitor.consume(readings, "health_probes").where(F.col("check_ts") == now).first()
+    print(f"{verdict.issues or 'healthy'} (lag {verdict.lag}, failed restarts {verdict.failed_restarts})")
+    if verdict.tripped:
+        return BREAKER_TRIPPED
+    return OK if verdict.healthy else CHECK_FAILED
 
 
-def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     transactions = Store(spark, options.output).read("transactions", if_missing=SCORED_TRANSACTION)
-    checks = table_checks(transactions, options.as_of, _settings(HealthLimits, options) or HealthLimits()).collect()
+    checks = table_checks(transactions, options.as_of, _settings(HealthLimits, options)).collect()
     for check in checks:
         print(f"{check.check_name}: {'ok' if check.ok else 'FAILED'} ({check.measured})")
-    return all(check.ok for check in checks)
+    return OK if all(check.ok for check in checks) else CHECK_FAILED
 
 
-def _table(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _table(spark: SparkSession, options: argparse.Namespace) -> int:
     store = Store(spark, options.output)
     if options.name not in store:
         sys.exit(f"{options.output} has no table {options.name}; it has: {', '.join(store.names) or 'none'}")
-    _deliver(store.read(options.name), options.save)
-    return True
+    return _deliver(store.read(options.name), options.save)
 
 
-def _deliver(rows: DataFrame, folder: str | None) -> None:
+def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    database = jdbc.Database(spark, options.url, properties)
+    changed = jdbc.mirror(Store(spark, options.output), database, options.progress or f"{options.output}/mirror")
+    print(f"updated: {', '.join(changed) or 'nothing'}")
+    return OK
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> int:
     if folder:
         rows.write.parquet(folder)
     else:
         rows.show()
+    return OK
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description="Payment fraud monitoring on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable | None, purpose: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
+    def command(name: str, action: Callable | None, purpose: str, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=action)
         return added
 
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--output", required=True, help="where the job keeps its tables")
+
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("--source", required=True, help="folder of message files, or the topic with --kafka")
+    feed.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    feed.add_argument("--source-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    feed.add_argument("--latest", action="store_true", help="start after the newest message; a trigger is a batch")
+    feed.add_argument("--progress", help="where the job saves its progress (default: OUTPUT/progress)")
+
     command("list", None, "list the ready-made jobs")
 
     run = command("run", _run, "run a ready-made job over a folder of tables")
@@ -131,41 +176,40 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(name, type=_instant, help="ISO time, for the jobs that take it; UTC unless it names a zone")
     _add_settings(run, Rules, HealthLimits)
 
-    score = command("score", _score, "score a stream of messages, then check that the output holds data")
-    score.add_argument("--source", required=True, help="folder of message files, or the topic with --kafka")
-    score.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
-    score.add_argument("--source-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
-    score.add_argument("--latest", action="store_true", help="start after the newest message; a trigger is a batch")
-    score.add_argument("--output", required=True, help="where the job keeps its tables")
-    score.add_argument("--progress", help="where it saves its progress (default: OUTPUT/progress)")
+    score = command("score", _score, "score a stream of messages, then check that the output holds data", feed, tables)
     score.add_argument("--users", help="Parquet table that the user profiles start from")
     score.add_argument("--merchants", help="Parquet table that the merchant profiles start from")
     score.add_argument("--every", help="trigger interval such as '5 seconds'; without it the run ends by itself")
     score.add_argument("--stop-after", type=float, metavar="SECONDS", help="time limit of the run")
     _add_settings(score, Rules)
 
-    check = command("check", _check, "check that a job's transactions table holds data and is fresh")
-    check.add_argument("--output", required=True, help="where the job keeps its tables")
+    probe = command("probe", _probe, "judge the scoring job's lag and freshness, in OUTPUT/health", feed, tables)
+    probe.add_argument("--restart-failed", action="store_true", help="a restart was just tried and failed")
+    _add_settings(probe, HealthLimits)
+
+    check = command("check", _check, "check that a job's transactions table holds data and is fresh", tables)
     check.add_argument("--as-of", type=_instant, help="ISO time (default: now)")
     _add_settings(check, HealthLimits)
 
-    table = command("table", _table, "show or export one of a job's tables")
+    table = command("table", _table, "show or export one of a job's tables", tables)
     table.add_argument("name")
-    table.add_argument("--output", required=True, help="where the job keeps its tables")
     table.add_argument("--save", help="new folder for the table as plain Parquet")
+
+    mirror = command("mirror", _mirror, "send what is new in the scoring job's tables to a database", tables)
+    mirror.add_argument("--url", required=True, help="JDBC address of the database")
+    mirror.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
+    mirror.add_argument("--progress", help="where to note what this database has got (default: OUTPUT/mirror)")
     return parser
 
 
 def _add_settings(parser: argparse.ArgumentParser, *kinds: type) -> None:
     for setting in (setting for kind in kinds for setting in fields(kind)):
         option = f"--{setting.name.replace('_', '-')}"
-        parser.add_argument(option, type=setting.type, help=f"default: {setting.default}")
+        parser.add_argument(option, type=setting.type, default=setting.default, help="default: %(default)s")
 
 
-def _settings(kind: type, options: argparse.Namespace):
-    """The rules or limits that the options change, or ``None`` if they change none."""
-    changed = {field.name: value for field in fields(kind) if (value := getattr(options, field.name)) is not None}
-    return kind(**changed) if changed else None
+def _settings(kind: type, options: argparse.Namespace) -> Rules | HealthLimits:
+    return kind(**{setting.name: getattr(options, setting.name) for setting in fields(kind)})
 
 
 def _instant(text: str) -> datetime:

@@ -20,9 +20,7 @@ from tillwatch.sources.scratch import materialize
 def anomaly_scores(scored: DataFrame, users: DataFrame, merchants: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Give each transaction an ``anomaly_score``: finite, and the higher the more unusual."""
     payments = materialize(
-        scored.select(
-            "transaction_id", "message_id", "user_id", "merchant_id", "amount", "country", "device_type", "batch_count"
-        )
+        scored.select("transaction_id", "user_id", "merchant_id", "amount", "country", "device_type", "batch_count")
     )
     habits = materialize(_habits(payments, users))
     profiled = with_profiles(payments, habits, merchants, *habits.columns[1:])

@@ -2,9 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.operators.tuning import SIGNALS
+from tillwatch.sources.tables import constant_table
 
 _MAX_STEPS = 500
 _SETTLED = 1e-12
@@ -21,11 +21,7 @@ def rule_weights(outcomes: DataFrame, penalty: float = 0.005) -> DataFrame:
     signals, fraud, genuine = cells[:, :-2], cells[:, -2], cells[:, -1]
     terms = ("intercept", *SIGNALS)
     weights = _fit(signals, fraud, genuine, penalty).tolist() if fraud.any() and genuine.any() else [None] * len(terms)
-    rows = [
-        F.struct(F.lit(term).alias("term"), F.lit(weight).cast("double").alias("weight"))
-        for term, weight in zip(terms, weights)
-    ]
-    return outcomes.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return constant_table(outcomes.sparkSession, {"term": "string", "weight": "double"}, zip(terms, weights))
 
 
 def _fit(signals: np.ndarray, fraud: np.ndarray, genuine: np.ndarray, penalty: float) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.values import or_else
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import ALERT, REQUIRED_FIELDS, TRANSACTION
+from tillwatch.sources.scratch import materialize
 
 
 def top_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -37,22 +38,31 @@ def accept_transactions(events: DataFrame) -> DataFrame:
     return first_rows(events.where(is_complete()), ["transaction_id"], ["message_id"])
 
 
-def rejected_copies(events: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The complete rows that lost to an earlier copy."""
-    return events.where(is_complete()).join(accepted, "message_id", "left_anti")
+def split_copies(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first complete copy of each transaction with its number of ``copies``, and the later complete copies.
+
+    The retried transactions are found from the ids alone, so whole rows only have to meet that short list.
+    """
+    complete = events.where(is_complete())
+    retried = materialize(
+        complete.groupBy("transaction_id")
+        .agg(F.min("message_id").alias("first_message"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    marked = lookup(complete, retried, ["transaction_id"], ["message_id"])
+    is_later = F.col("message_id") > F.col("first_message")
+    accepted = marked.where(~or_else(is_later, False)).select(*events.columns, or_else("copies", 1).alias("copies"))
+    return accepted, marked.where(is_later).select(*events.columns)
 
 
-def with_copy_counts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Add how many ``copies`` each transaction had, and whether any was ``conflicting`` with the kept one."""
+def with_conflicts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Add whether any copy that :func:`split_copies` rejected is ``conflicting`` with the accepted one."""
     content = F.struct(*TRANSACTION)
-    retries = rejected.groupBy("transaction_id").agg(
-        F.count("*").alias("retries"), F.min(content).alias("least"), F.max(content).alias("greatest")
-    )
-    return accepted.join(retries, "transaction_id", "left").select(
-        *accepted.columns,
-        (or_else("retries", 0) + 1).alias("copies"),
-        or_else((F.col("least") != content) | (F.col("greatest") != content), False).alias("conflicting"),
-    )
+    extremes = rejected.groupBy("transaction_id").agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
+    differs = (F.col("least") != content) | (F.col("greatest") != content)
+    single = accepted.where(F.col("copies") == 1).withColumn("conflicting", F.lit(False))
+    retried = accepted.where(F.col("copies") > 1).join(extremes, "transaction_id")
+    return single.unionByName(retried.select(*accepted.columns, differs.alias("conflicting")))
 
 
 def alert_identity() -> list[Column]:

@@ -1,6 +1,6 @@
 """Attaching stored profiles to payments. No payment is lost or multiplied; unknown ids get nulls.
 
-See :func:`~tillwatch.operators.skew.lookup` for how hot ids are joined, and for the argument ``like``.
+See :func:`~tillwatch.operators.skew.lookup` for how hot ids are joined, and for ``row_id`` and ``like``.
 """
 
 from pyspark.sql import DataFrame
@@ -10,20 +10,30 @@ from tillwatch.functions.signals import location, risk_or_default
 from tillwatch.operators.skew import lookup
 
 
-def with_user_profile(events: DataFrame, users: DataFrame, *columns: str, like: DataFrame | None = None) -> DataFrame:
+def with_user_profile(
+    events: DataFrame, users: DataFrame, *columns: str, row_id: str = "message_id", like: DataFrame | None = None
+) -> DataFrame:
     """Add columns of the user's profile. Its risk score is asked for as ``user_risk``."""
     profile = users.withColumnRenamed("risk_score", "user_risk").select("user_id", *columns)
-    return lookup(events, profile, ["user_id"], ["message_id"], like=like)
+    return lookup(events, profile, ["user_id"], [row_id], like=like)
 
 
 def with_profiles(
-    events: DataFrame, users: DataFrame, merchants: DataFrame, *user_columns: str, like: DataFrame | None = None
+    transactions: DataFrame,
+    users: DataFrame,
+    merchants: DataFrame,
+    *user_columns: str,
+    row_id: str = "transaction_id",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add columns of the user's profile, and the merchant's stored risk score as ``merchant_risk``."""
-    like = events if like is None else like
+    """Add columns of the user's profile, and the merchant's stored risk score as ``merchant_risk``.
+
+    Transactions are sampled by their own id, because Spark can take such a sample before it removes the retries.
+    """
+    like = transactions if like is None else like
     risks = merchants.select("merchant_id", F.col("risk_score").alias("merchant_risk"))
-    profiled = with_user_profile(events, users, *user_columns, like=like)
-    return lookup(profiled, risks, ["merchant_id"], ["message_id"], like=like)
+    profiled = with_user_profile(transactions, users, *user_columns, row_id=row_id, like=like)
+    return lookup(profiled, risks, ["merchant_id"], [row_id], like=like)
 
 
 def with_display_columns(events: DataFrame) -> DataFrame:
@@ -35,7 +45,7 @@ def with_risk_scores(
     events: DataFrame, users: DataFrame, merchants: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
     """Add ``risk_score_user`` and ``risk_score_merchant``, with the default where none is stored."""
-    return with_profiles(events, users, merchants, "user_risk", like=like).select(
+    return with_profiles(events, users, merchants, "user_risk", row_id="message_id", like=like).select(
         *events.columns,
         risk_or_default("user_risk").alias("risk_score_user"),
         risk_or_default("merchant_risk").alias("risk_score_merchant"),

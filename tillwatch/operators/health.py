@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import HealthLimits
-from tillwatch.functions.measures import count_of, max_of, min_of, sum_of
+from tillwatch.functions.measures import max_of, min_of, sum_of
 from tillwatch.functions.times import MINUTE, format_wire_time, hour_start, seconds_between
 from tillwatch.functions.values import flag, floor_div, or_else
 from tillwatch.operators.sequences import with_running
@@ -67,24 +67,27 @@ def restart_requests(judged: DataFrame) -> DataFrame:
     )
 
 
-def breaker_states(judged: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
-    """Per probe, the failed restarts since the topic was last healthy, and whether they trip the breaker."""
-    failed = F.col("failed")
-    counted = with_running(
-        materialize(_with_recovery(judged).withColumn("outage", F.col("recovery.probe_id"))),
-        ["topic", "outage", "healthy"],
-        PROBE_ORDER,
-        before={"earlier_failures": count_of(failed)},
-    )
-    counter = F.col("earlier_failures") + flag(failed)
-    return counted.select(
-        "probe_id",
-        "topic",
-        "check_ts",
-        "healthy",
+def with_breaker_state(
+    judged: DataFrame, limits: HealthLimits = HealthLimits(), counters: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``failed_restarts`` since the topic was last healthy, and whether they trip the breaker.
+
+    ``counters`` has the ``failed_restarts`` of each ``topic`` before these probes; without it all start at 0.
+    """
+    failures = F.col("failures")
+    steps = judged.withColumn("failures", flag(_restart_failed()))
+    if counters is not None:
+        # Without a time, a stored counter sorts before all probes.
+        stored = counters.select("topic", F.col("failed_restarts").alias("failures"), F.lit(False).alias("healthy"))
+        steps = steps.unionByName(stored, allowMissingColumns=True)
+    outages = materialize(_with_recovery(steps).withColumn("outage", F.col("recovery.probe_id")))
+    counted = with_running(outages, ["topic", "outage", "healthy"], PROBE_ORDER, before={"earlier": sum_of(failures)})
+    counter = or_else("earlier", 0) + failures
+    return counted.where(F.isnotnull("probe_id")).select(
+        *judged.columns,
         counter.alias("failed_restarts"),
         (counter > limits.max_failed_restarts).alias("tripped"),
-        (failed & (counter == limits.max_failed_restarts + 1)).alias("newly_tripped"),
+        ((failures == 1) & (counter == limits.max_failed_restarts + 1)).alias("newly_tripped"),
     )
 
 
@@ -104,14 +107,14 @@ def trip_notices(states: DataFrame) -> DataFrame:
 def incidents(judged: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
     """One row per run of a topic's unhealthy probes."""
     runs = (
-        _with_recovery(judged)
+        _with_recovery(judged.select("topic", *PROBE_ORDER, "lag", "healthy", "restart_failed"))
         .where(~F.col("healthy"))
         .groupBy("topic", "recovery")
         .agg(
             F.min(F.struct(*PROBE_ORDER)).alias("first"),
             F.count("*").alias("probes"),
             F.max("lag").alias("peak_lag"),
-            F.count_if("failed").alias("failed_restarts"),
+            F.count_if(_restart_failed()).alias("failed_restarts"),
         )
     )
     return runs.select(
@@ -199,9 +202,11 @@ def _is_fresh(gap: Column, limits: HealthLimits) -> Column:
     return or_else(gap.between(0, limits.max_gap_seconds), False)
 
 
+def _restart_failed() -> Column:
+    return ~F.col("healthy") & F.col("restart_failed").eqNullSafe(1)
+
+
 def _with_recovery(judged: DataFrame) -> DataFrame:
     """Add the topic's next healthy probe as ``recovery``, which all probes of one outage share."""
-    failed = ~F.col("healthy") & F.col("restart_failed").eqNullSafe(1)
-    verdicts = materialize(judged.select("topic", *PROBE_ORDER, "lag", "healthy", failed.alias("failed")))
     next_healthy = min_of(F.when(F.col("healthy"), F.struct(*PROBE_ORDER)))
-    return with_running(verdicts, ["topic"], PROBE_ORDER, after={"recovery": next_healthy})
+    return with_running(materialize(judged), ["topic"], PROBE_ORDER, after={"recovery": next_healthy})

@@ -43,14 +43,18 @@ def lists_devices() -> Column:
     return F.array_size("normal_devices") > 0
 
 
-def compact_user_updates(staged: DataFrame) -> DataFrame:
-    """One update per user, with the number of ``staged_rows``. A row counts once for each device it lists."""
-    entries = staged.where(F.isnotnull("user_id")).select("*", F.posexplode("normal_devices").alias("place", "entry"))
+def compact_user_updates(staged: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One update per user, with the number of ``staged_rows``.
+
+    A row counts once for each device it lists. One that lists none is ignored, or counts once with ``keep_empty``.
+    """
+    devices = (F.posexplode_outer if keep_empty else F.posexplode)("normal_devices")
+    entries = staged.where(F.isnotnull("user_id")).select("*", devices.alias("place", "entry"))
     return entries.groupBy("user_id").agg(
         *(F.max(name).alias(name) for name in ("home_country", "last_transaction")),
         *(F.avg(name).alias(name) for name in ("avg_amount", "std_amount", "risk_score")),
         distinct_sorted("entry").alias("normal_devices"),
-        F.count_if(F.col("place") == 0).alias("staged_rows"),
+        F.count_if(or_else("place", 0) == 0).alias("staged_rows"),
     )
 
 

@@ -38,7 +38,7 @@ def category_trend(scored: DataFrame, merchants: DataFrame) -> DataFrame:
 def location_totals(scored: DataFrame) -> DataFrame:
     """Flagged transactions and money per city, per country and overall."""
     flagged_amount = F.sum(F.when(F.col("is_fraud") == 1, finite("amount"))).alias("flagged_amount")
-    cities = scored.groupBy("country", "city").agg(*_flag_counts(), flagged_amount)
+    cities = materialize(scored.groupBy("country", "city").agg(*_flag_counts(), flagged_amount))
 
     def level(name: str, *places: str) -> DataFrame:
         totals = cities.groupBy(*places).agg(*_sums("txn_count", "flagged", "flagged_amount"))

@@ -20,7 +20,7 @@ SAMPLE_EVERY = "spark.tillwatch.skew.sampleEvery"
 
 _SALT = "_salt"
 _DEFAULT_SAMPLE_EVERY = 256
-_MAX_SPREAD = 4096
+_MAX_SAMPLES = 65_536
 # With 16 samples per shuffle partition, a key that is drawn 4 times fills about a quarter of a partition.
 _SAMPLES_PER_PARTITION = 16
 _HOT_SAMPLES = 4
@@ -44,7 +44,8 @@ def lookup(
     hot = {} if _fits_broadcast(table) else sample_hot_keys(rows if like is None else like, keys, row_id)
     if not hot:
         return rows.join(table, list(keys), how)
-    return _join_scattered(_scatter(rows, keys, row_id, hot), table, keys, hot, how)
+    salts = _salts(keys, hot)
+    return _join_scattered(_scatter(rows, row_id, salts), table, keys, salts, how)
 
 
 @contextmanager
@@ -52,10 +53,10 @@ def repeated_lookup(
     rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner :func:`lookup` for use in a loop: the rows are sampled and shuffled once, and only tables move."""
-    hot = sample_hot_keys(rows, keys, row_id)
-    placed = _scatter(rows, keys, row_id, hot).repartition(_partitions(rows), *keys, _SALT)
+    salts = _salts(keys, sample_hot_keys(rows, keys, row_id))
+    placed = _scatter(rows, row_id, salts).repartition(_partitions(rows), *keys, _SALT)
     with cached(placed.sortWithinPartitions(*keys, _SALT)) as scattered:
-        yield lambda table: _join_scattered(scattered, table, keys, hot, "inner")
+        yield lambda table: _join_scattered(scattered, table, keys, salts, "inner")
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -66,7 +67,7 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], **measures: Measure) -> DataFrame:
+def with_totals(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], /, **measures: Measure) -> DataFrame:
     """Give every row the measures of its whole group.
 
     Ordinary groups get them from a window. Hot groups are scattered instead, and take them from a separate
@@ -102,7 +103,7 @@ def sample_hot_keys(
     candidates = rows.where(F.xxhash64(*row_id) <= 2**64 // every - 2**63 - 1)
     point = F.struct(key_hash(keys).alias("key"), (F.lit(0) if detail is None else detail).alias("detail"))
     draw = F.xxhash64(point, *row_id)
-    bucket = F.pmod(draw, F.lit(_SAMPLES_PER_PARTITION * _spread(rows)))
+    bucket = F.pmod(draw, F.lit(min(_SAMPLES_PER_PARTITION * _partitions(rows), _MAX_SAMPLES)))
     sample = candidates.groupBy(bucket).agg(F.min_by(point, draw).alias("point")).select("point.*")
 
     drawn = defaultdict(list)
@@ -126,17 +127,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _scatter(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], hot: Collection[int]) -> DataFrame:
-    return rows.withColumn(_SALT, F.when(is_hot(keys, hot), F.pmod(F.hash(*row_id), _spread(rows))).otherwise(0))
+def _salts(keys: Sequence[str], hot: dict[int, list]) -> Column:
+    """Into how many pieces a row's key is split: about one per sampled row, so that all pieces are small."""
+    by_count = defaultdict(list)
+    for key, samples in hot.items():
+        by_count[2 ** len(samples).bit_length()].append(key)
+    counts = (F.when(is_hot(keys, by_count[count]), count) for count in sorted(by_count, reverse=True))
+    return F.coalesce(F.when(~is_hot(keys, hot), 1), *counts)
 
 
-def _join_scattered(
-    scattered: DataFrame, table: DataFrame, keys: Sequence[str], hot: Collection[int], how: str
-) -> DataFrame:
+def _scatter(rows: DataFrame, row_id: Sequence[str], salts: Column) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.hash(*row_id), salts))
+
+
+def _join_scattered(scattered: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column, how: str) -> DataFrame:
     # Equal keys have equal hashes only if they have the same type.
     same_types = table.withColumns({key: F.col(key).cast(scattered.schema[key].dataType) for key in keys})
-    salts = F.sequence(F.lit(0), F.when(is_hot(keys, hot), _spread(scattered) - 1).otherwise(0))
-    return scattered.join(same_types.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how).drop(_SALT)
+    repeated = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -146,7 +154,3 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _spread(rows: DataFrame) -> int:
-    return min(_partitions(rows), _MAX_SPREAD)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
 from tillwatch.operators import behavior, dedup, detectors, ingest, scoring, tuning
-from tillwatch.schemas import ENVELOPE, SCORED_TRANSACTION
+from tillwatch.schemas import ALERT, ENVELOPE, SCORED_TRANSACTION
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
 
@@ -14,14 +14,12 @@ def backfill_scored_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """Score the archive in bulk, replacing the tables ``transactions``, ``alerts`` and ``quarantine`` at once."""
-    events = Tables(spark, data_dir)["txn_events"]
-    scored = scoring.score(dedup.accept_transactions(events), rules)
-    store = Store(spark, output)
-    store.replace(transactions=scored.select(*SCORED_TRANSACTION, *ENVELOPE), quarantine=ingest.quarantined(events))
-    transactions = store.read("transactions")
-    store.replace(alerts=scoring.raise_alerts(transactions))
-    store.commit()
-    return transactions.select(*SCORED_TRANSACTION)
+    return _backfill(spark, data_dir, output, rules).read("transactions").select(*SCORED_TRANSACTION)
+
+
+def backfill_alerts(spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = Rules()) -> DataFrame:
+    """Score the archive in bulk and return its classified alerts, as analysts need them after a rule change."""
+    return _backfill(spark, data_dir, output, rules).read("alerts").select(*ALERT)
 
 
 def rule_velocity(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
@@ -95,3 +93,13 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def rapid_rule_comparison(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Show per day where the per-batch rapid rule and its event-time form disagree, as they do after an outage."""
     return tuning.compare_rapid_rules(Tables(spark, data_dir).transactions, rules)
+
+
+def _backfill(spark: SparkSession, data_dir: str, output: str | None, rules: Rules) -> Store:
+    events = Tables(spark, data_dir)["txn_events"]
+    scored = scoring.score(dedup.accept_transactions(events), rules)
+    store = Store(spark, output)
+    store.replace(transactions=scored.select(*SCORED_TRANSACTION, *ENVELOPE), quarantine=ingest.quarantined(events))
+    store.replace(alerts=scoring.raise_alerts(store.read("transactions")))
+    store.commit()
+    return store

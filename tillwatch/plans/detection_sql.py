@@ -1,11 +1,22 @@
 """The results of the detection jobs, stated in DuckDB SQL."""
 
-from tillwatch.plans.shared_sql import LABELS, SCORED_COLUMNS, TRANSACTIONS, UNKNOWN_DEVICE, finite, seconds, utc_day
+from tillwatch.plans.shared_sql import (
+    ALERT_COLUMNS,
+    LABELS,
+    SCORED_COLUMNS,
+    TRANSACTIONS,
+    UNKNOWN_DEVICE,
+    finite,
+    seconds,
+    utc_day,
+)
 
 _TRAILING_HOUR = "PARTITION BY user_id ORDER BY epoch_us(timestamp) RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW"
 
 SCORED_TRANSACTIONS = f"WITH {TRANSACTIONS} SELECT {SCORED_COLUMNS} FROM txn"
 
+ALERTS = f"WITH {TRANSACTIONS} SELECT {ALERT_COLUMNS} FROM txn WHERE flagged"
+
 VELOCITY = f"""
 WITH {TRANSACTIONS}
 SELECT transaction_id, user_id, timestamp, count(*) OVER w AS count_1h, sum(money) OVER w AS amount_1h,

@@ -8,6 +8,7 @@ from tillwatch.config import HealthLimits
 from tillwatch.operators import health
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
+from tillwatch.streaming.health import HealthJob
 
 # The period that the archive checks look at unless they are given another.
 ARCHIVE_START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -33,14 +34,23 @@ def restart_breaker(
     spark: SparkSession, data_dir: str, output: str | None = None, limits: HealthLimits = HealthLimits()
 ) -> DataFrame:
     """Count failed restarts since each topic's last healthy check; write ``critical_notices`` for each trip."""
+    verdicts = _judged(spark, data_dir, limits).select("probe_id", "topic", "check_ts", "healthy", "restart_failed")
     store = Store(spark, output)
-    store.replace(breaker_states=health.breaker_states(_judged(spark, data_dir, limits), limits))
+    store.replace(breaker_states=health.with_breaker_state(verdicts, limits).drop("restart_failed"))
     states = store.read("breaker_states")
     store.replace(critical_notices=health.trip_notices(states))
     store.commit()
     return states
 
 
+def stream_health_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: HealthLimits = HealthLimits()
+) -> DataFrame:
+    """Judge only the probes that are new, carrying each topic's restart counter over from the last run."""
+    tables = Tables(spark, data_dir)
+    return HealthJob(spark, tables, output, limits=limits).consume(tables, "health_probes")
+
+
 def health_incidents(spark: SparkSession, data_dir: str, limits: HealthLimits = HealthLimits()) -> DataFrame:
     """Turn the probe history into outages, with their length, worst lag and failed restarts."""
     return health.incidents(_judged(spark, data_dir, limits), limits)

@@ -40,6 +40,8 @@ SELECT probe_id, topic, check_ts, healthy,
 FROM spells
 """
 
+HEALTH_CHECKS = f"SELECT * FROM ({PROBE_VERDICTS}) JOIN ({BREAKER_STATES}) USING (probe_id, topic, check_ts, healthy)"
+
 INCIDENTS = f"""
 WITH {_PROBES}
 SELECT first(probe_id ORDER BY check_ts, probe_id) AS first_probe_id, topic, min(check_ts) AS started_at,

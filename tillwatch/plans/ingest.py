@@ -45,14 +45,12 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_duplicate_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split a bulk load into ``accepted`` and ``duplicates``, and tell harmless retries from conflicts."""
-    events = Tables(spark, data_dir)["txn_events"]
+    accepted, duplicates = dedup.split_copies(Tables(spark, data_dir)["txn_events"])
     store = Store(spark, output)
-    store.replace(accepted=dedup.accept_transactions(events))
-    accepted = store.read("accepted")
-    store.replace(duplicates=dedup.rejected_copies(events, accepted))
+    store.replace(accepted=accepted, duplicates=duplicates)
     store.commit()
-    kept = ["transaction_id", "message_id", "batch_id", "user_id", "merchant_id", "amount", "timestamp"]
-    return dedup.with_copy_counts(accepted, store.read("duplicates")).select(*kept, "copies", "conflicting")
+    kept = ["transaction_id", "message_id", "batch_id", "user_id", "merchant_id", "amount", "timestamp", "copies"]
+    return dedup.with_conflicts(store.read("accepted"), store.read("duplicates")).select(*kept, "conflicting")
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

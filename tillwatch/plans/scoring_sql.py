@@ -1,20 +1,12 @@
 """The final tables of the scoring job, stated in DuckDB SQL over the whole topic at once."""
 
-from tillwatch.plans.shared_sql import COMPLETE, DECODED, SCORED_COLUMNS, accepted_from, distinct_sorted
+from tillwatch.plans.shared_sql import ALERT_COLUMNS, COMPLETE, DECODED, SCORED_COLUMNS, accepted_from, distinct_sorted
 
 _TOPIC = f"{DECODED}, {accepted_from('decoded')}"
 
 SCORED_TRANSACTIONS = f"WITH {_TOPIC} SELECT {SCORED_COLUMNS} FROM txn"
 
-ALERTS = f"""
-WITH {_TOPIC}
-SELECT transaction_id, user_id, merchant_id,
-    CASE WHEN NOT rapid THEN 'HIGH_AMOUNT' WHEN NOT high THEN 'RAPID_TXN' ELSE 'HIGH_AMOUNT + RAPID_TXN' END
-        AS fraud_type,
-    if(rapid, 'HIGH', 'MEDIUM') AS severity, amount, timestamp AS created_at, country, city, device_type,
-    0::DOUBLE AS model_score, payment_method
-FROM txn WHERE flagged
-"""
+ALERTS = f"WITH {_TOPIC} SELECT {ALERT_COLUMNS} FROM txn WHERE flagged"
 
 USER_PROFILES = f"""
 WITH {_TOPIC},

@@ -10,6 +10,12 @@ SCORED_COLUMNS = """transaction_id, user_id, amount, currency, merchant_id AS me
     concat_ws(',', country, city) AS location, flagged::INT AS is_fraud, timestamp, high::INT AS fraud_high_amount,
     rapid::INT AS fraud_rapid_txn, merchant_id, country, city, device_type, ip_address, payment_method"""
 
+ALERT_COLUMNS = """transaction_id, user_id, merchant_id,
+    CASE WHEN NOT rapid THEN 'HIGH_AMOUNT' WHEN NOT high THEN 'RAPID_TXN' ELSE 'HIGH_AMOUNT + RAPID_TXN' END
+        AS fraud_type,
+    if(rapid, 'HIGH', 'MEDIUM') AS severity, amount, timestamp AS created_at, country, city, device_type,
+    0::DOUBLE AS model_score, payment_method"""
+
 
 def finite(name: str) -> str:
     """The number, or null if it is NaN or infinite."""

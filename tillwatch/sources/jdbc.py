@@ -1,29 +1,99 @@
 """Reading and writing relational databases. The address and the credentials always come from the caller."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.store import Store
+
+# The scoring job's tables, each with the database table that mirrors it and its key.
+MIRRORED_TABLES = {
+    "transactions": ("fraud_transactions", "transaction_id"),
+    "alerts": ("fraud_alerts", "transaction_id"),
+    "user_profiles": ("user_profiles", "user_id"),
+    "merchant_profiles": ("merchant_profiles", "merchant_id"),
+}
+
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC address with its connection properties, and the most connections to open at a time."""
 
-    url: str
+    spark: SparkSession
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
+    def read(self, table: str, split_by: str) -> DataFrame:
         """Read a table in parallel, divided by the remainder of a whole-number SQL expression.
 
         For a text key in PostgreSQL, ``split_by`` may be ``hashtext(user_id)``.
         """
         remainder = f"COALESCE(ABS(MOD({split_by}, {self.connections})), 0)"
         shares = [f"{remainder} = {index}" for index in range(self.connections)]
-        return spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
+
+    def upsert(self, changes: Mapping[str, tuple[DataFrame, str]]) -> None:
+        """Insert or replace rows in existing tables, in all or in none. ``changes`` maps a table to rows and key.
+
+        Executors fill new staging tables in parallel, with the columns that the target has. One transaction then
+        moves the rows over, each once, so neither a retried task nor a repeated call doubles anything.
+        """
+        statements = []
+        with ExitStack() as cleanup:
+            for table, (rows, key) in changes.items():
+                staging, names = f"{table}_{uuid.uuid4().hex[:12]}", self._shared_columns(table, rows)
+                columns = ", ".join(names)
+                self.execute([f"CREATE TABLE {staging} AS SELECT {columns} FROM {table} WITH NO DATA"])
+                cleanup.callback(self.execute, [f"DROP TABLE {staging}"])
+                writer = rows.select(*names).write.option("numPartitions", self.connections)
+                writer.jdbc(self.url, staging, "append", dict(self.properties))
+                statements += [
+                    f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
+                    f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+                ]
+            self.execute(statements)
+
+    def execute(self, statements: Iterable[str]) -> None:
+        """Run SQL statements in one transaction. The database's JAR must be on the application's class path."""
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.url, settings)
+        with ExitStack() as cleanup:
+            cleanup.callback(connection.close)
+            connection.setAutoCommit(False)
+            cleanup.callback(connection.rollback)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    def _shared_columns(self, table: str, rows: DataFrame) -> list[str]:
+        target = self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return [name for name in map(str.lower, target.columns) if name in rows.columns]
+
+
+def mirror(
+    store: Store, database: Database, progress: str, tables: Mapping[str, tuple[str, str]] = MIRRORED_TABLES
+) -> list[str]:
+    """Bring database tables up to a store's newest commit, and return the names of those that changed.
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows. A retried task may insert its rows again, so the target should be a staging table."""
-        writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+    Only what was written since the version noted at ``progress`` is sent. A failure before that note is saved
+    sends the same rows again, which changes nothing.
+    """
+    position = Store(store.spark, progress)
+    since = position.notes.get(store.root, 0)
+    changes = {
+        target: (rows, key)
+        for name, (target, key) in tables.items()
+        if (rows := store.changes(name, since)) is not None
+    }
+    if changes:
+        database.upsert(changes)
+        position.notes[store.root] = store.version
+        position.commit()
+    return list(changes)

@@ -11,8 +11,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/tillwatch/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach. All paths of one application share a parent folder."""
+    application = f"{_shared_root(spark).rstrip('/')}/tillwatch/{spark.sparkContext.applicationId}"
+    return f"{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

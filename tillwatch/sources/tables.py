@@ -1,6 +1,7 @@
 """Input tables: one Parquet file or folder per table, named ``<data_dir>/<table>.parquet``."""
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ class Tables:
             path = f"{self._data_dir}/{{{name}.parquet}}"
         return self._spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options).parquet(path)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is a folder, or that does not exist yet."""
+        rows.write.mode("append").parquet(self._path(name))
+
     @property
     def transactions(self) -> DataFrame:
         """The archive's transactions: complete, and each once."""
@@ -60,3 +65,14 @@ class Tables:
 def empty_table(spark: SparkSession, layout: dict[str, str]) -> DataFrame:
     """A table with these columns and no rows."""
     return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in layout.items()))
+
+
+def constant_table(spark: SparkSession, layout: dict[str, str], rows: Iterable[tuple]) -> DataFrame:
+    """A handful of rows as a table. Unlike ``createDataFrame``, reading it starts no Python workers."""
+    structs = [
+        F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, layout.items())))
+        for row in rows
+    ]
+    if not structs:
+        return empty_table(spark, layout)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

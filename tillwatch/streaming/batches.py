@@ -49,8 +49,7 @@ class BatchScoringJob(StreamJob):
                 lambda: _set_aside("quarantine", quarantined(events.drop("accepted")), summary, store),
                 lambda: _set_aside("duplicates", duplicates, summary, store),
             )
-        total = store.notes.get("total_messages", 0) + summary.messages
-        store.notes.update(messages=summary.messages, total_messages=total, oldest_arrival=summary.oldest_arrival)
+        _note_progress(store.notes, summary)
 
     def alerts(self) -> DataFrame:
         """The alerts table as it stands."""
@@ -76,14 +75,26 @@ def _summarize(events: DataFrame) -> Row:
         F.count("*").alias("messages"),
         F.count_if(~is_complete()).alias("quarantine"),
         F.count_if(is_complete() & ~F.col("accepted")).alias("duplicates"),
+        F.count_if("accepted").alias("transactions"),
         F.min("message_id").alias("first_message"),
         F.max("message_id").alias("last_message"),
         F.min(accepted_batch).alias("first_batch"),
         F.max(accepted_batch).alias("last_batch"),
         F.min("received_at").cast("double").alias("oldest_arrival"),
+        F.max(F.when(F.col("accepted"), F.unix_micros("timestamp"))).alias("latest_txn"),
     ).first()
 
 
+def _note_progress(notes: dict, summary: Row) -> None:
+    """Save the figures that monitors ask for, so that they need not scan the tables."""
+    notes.update(messages=summary.messages, oldest_arrival=summary.oldest_arrival)
+    for name in ("messages", "transactions"):
+        notes[f"total_{name}"] = notes.get(f"total_{name}", 0) + summary[name]
+    for name in ("last_message", "latest_txn"):
+        if summary[name] is not None:
+            notes[name] = max(summary[name], notes.get(name, summary[name]))
+
+
 def _set_aside(name: str, rejected: DataFrame, summary: Row, store: Store) -> None:
     """Write rejected messages. Only a trigger that reaches back in the feed can hold some a second time."""
     if not summary[name]:
