@@ -37,7 +37,20 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def records(frame: DataFrame) -> list[dict]:
+    """The rows as dictionaries."""
+    return frame.toArrow().to_pylist()
+
+
+def by_key(frame: DataFrame, key: str, value: str | None = None) -> dict:
+    """The rows, or one column of them, by a key that must be unique."""
+    rows = records(frame)
+    assert len({row[key] for row in rows}) == len(rows), f"{key} is not unique"
+    return {row[key]: row if value is None else row[value] for row in rows}
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """The two hold the same rows, each as often."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted), f"got {got}, expected {wanted}"
