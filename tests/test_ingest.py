@@ -127,4 +127,4 @@ def test_a_broken_first_attempt_does_not_displace_its_retry(spark, tmp_path, out
     expected = [(2, 2, False), (4, 2, True), (6, 1, False)]
     assert_same_rows(rows_of(kept.select("message_id", "copies", "conflicting")), expected)
     assert_same_rows(rows_of(store.read("duplicates")), [tuple(events[place].values()) for place in (2, 4)])
-    assert dedup.split_copies(store.read("accepted").drop("copies"))[1].isEmpty()
+    assert dedup.mark_copies(store.read("accepted").drop("copies")).where("NOT is_first").isEmpty()

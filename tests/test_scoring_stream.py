@@ -55,6 +55,8 @@ def test_cuts_inside_batches_and_compaction_change_no_table(spark, odd_dir, outp
     assert_matches_sql(job.profiles("user_profiles"), scoring_sql.USER_PROFILES, odd_dir)
     assert_matches_sql(job.profiles("merchant_profiles"), scoring_sql.MERCHANT_PROFILES, odd_dir)
     assert_matches_sql(job.ledger(), scoring_sql.BATCH_LEDGER, odd_dir)
+    risks = job.tables().read("transactions").select("transaction_id", "risk_score_user", "risk_score_merchant")
+    assert_matches_sql(risks, scoring_sql.CURRENT_RISKS, odd_dir)
 
 
 def test_a_failed_trigger_shows_nothing_and_a_restart_finishes_it(topic, monkeypatch):

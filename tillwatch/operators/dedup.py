@@ -38,8 +38,8 @@ def accept_transactions(events: DataFrame) -> DataFrame:
     return first_rows(events.where(is_complete()), ["transaction_id"], ["message_id"])
 
 
-def split_copies(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first complete copy of each transaction with its number of ``copies``, and the later complete copies.
+def mark_copies(events: DataFrame) -> DataFrame:
+    """The complete rows, each with its transaction's number of ``copies`` and whether it ``is_first`` among them.
 
     The retried transactions are found from the ids alone, so whole rows only have to meet that short list.
     """
@@ -49,14 +49,15 @@ def split_copies(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min("message_id").alias("first_message"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    marked = lookup(complete, retried, ["transaction_id"], ["message_id"])
-    is_later = F.col("message_id") > F.col("first_message")
-    accepted = marked.where(~or_else(is_later, False)).select(*events.columns, or_else("copies", 1).alias("copies"))
-    return accepted, marked.where(is_later).select(*events.columns)
+    return lookup(complete, retried, ["transaction_id"], ["message_id"]).select(
+        *events.columns,
+        or_else("copies", 1).alias("copies"),
+        or_else(F.col("message_id") == F.col("first_message"), True).alias("is_first"),
+    )
 
 
 def with_conflicts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Add whether any copy that :func:`split_copies` rejected is ``conflicting`` with the accepted one."""
+    """Add whether any rejected copy is ``conflicting`` with the accepted one, which knows its ``copies``."""
     content = F.struct(*TRANSACTION)
     extremes = rejected.groupBy("transaction_id").agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
     differs = (F.col("least") != content) | (F.col("greatest") != content)

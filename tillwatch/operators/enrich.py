@@ -3,11 +3,12 @@
 See :func:`~tillwatch.operators.skew.lookup` for how hot ids are joined, and for ``row_id`` and ``like``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.config import UPDATED_RISK
 from tillwatch.functions.signals import location, risk_or_default
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import lookup, narrowed
 
 
 def with_user_profile(
@@ -41,12 +42,35 @@ def with_display_columns(events: DataFrame) -> DataFrame:
     return events.withColumns({"merchant": F.col("merchant_id"), "location": location()})
 
 
-def with_risk_scores(
-    events: DataFrame, users: DataFrame, merchants: DataFrame, like: DataFrame | None = None
-) -> DataFrame:
+def with_risk_scores(events: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``risk_score_user`` and ``risk_score_merchant``, with the default where none is stored."""
-    return with_profiles(events, users, merchants, "user_risk", row_id="message_id", like=like).select(
+    return with_profiles(events, users, merchants, "user_risk", row_id="message_id").select(
         *events.columns,
         risk_or_default("user_risk").alias("risk_score_user"),
         risk_or_default("merchant_risk").alias("risk_score_merchant"),
     )
+
+
+def risk_changes(batches: DataFrame, users: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each user and each merchant in some batches: the stored risk, and the first batch that overwrites it."""
+
+    def changes(key: str, profiles: DataFrame, updates: Column) -> DataFrame:
+        firsts = batches.groupBy(key).agg(F.min(F.when(updates, F.col("batch_id"))).alias("updated_by"))
+        risk = F.struct(risk_or_default("risk_score").alias("stored"), "updated_by")
+        return firsts.join(narrowed(profiles, batches, key), key, "left").select(key, risk.alias("risk_score"))
+
+    return changes("user_id", users, F.isnotnull("device_type")), changes("merchant_id", merchants, F.lit(True))
+
+
+def with_current_risk_scores(
+    transactions: DataFrame, user_changes: DataFrame, merchant_changes: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Add both risk scores as the earlier batches had left them, from the two tables of :func:`risk_changes`."""
+
+    def current(entity: str) -> Column:
+        risk = F.col(f"{entity}_risk")
+        updated = F.col("batch_id") > risk["updated_by"]
+        return F.when(updated, UPDATED_RISK).otherwise(risk["stored"]).alias(f"risk_score_{entity}")
+
+    joined = with_profiles(transactions, user_changes, merchant_changes, "user_risk", like=like)
+    return joined.select(*transactions.columns, current("user"), current("merchant"))

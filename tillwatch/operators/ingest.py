@@ -22,15 +22,15 @@ def decode(messages: DataFrame) -> DataFrame:
     return typed.withColumn("value", F.when(~is_complete(), F.col("value")))
 
 
-def quarantined(events: DataFrame) -> DataFrame:
-    """The rows that cannot be stored, with the required fields that they lack as ``bad_fields``."""
+def with_bad_fields(events: DataFrame) -> DataFrame:
+    """Add ``bad_fields``, the required fields that a row lacks; null for a complete row."""
     lacking = names_where({name: F.isnull(name) for name in REQUIRED_FIELDS})
-    return events.where(~is_complete()).withColumn("bad_fields", lacking)
+    return events.withColumn("bad_fields", F.when(~is_complete(), lacking))
 
 
-def passed(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that are not quarantined."""
-    return decoded.where(is_complete()).drop("value")
+def quarantined(events: DataFrame) -> DataFrame:
+    """The rows that cannot be stored, with the reason."""
+    return with_bad_fields(events.where(~is_complete()))
 
 
 def encode(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import dedup, enrich, ingest, quality
+from tillwatch.schemas import EVENT
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
@@ -16,9 +17,10 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the messages into the tables ``clean`` and ``quarantine``, and list the latter with the reasons."""
-    decoded = ingest.decode(Tables(spark, data_dir)["txn_messages"])
+    decoded = ingest.with_bad_fields(ingest.decode(Tables(spark, data_dir)["txn_messages"]))
+    table = F.when(F.isnull("bad_fields"), "clean").otherwise("quarantine")
     store = Store(spark, output)
-    store.replace(clean=ingest.passed(decoded), quarantine=ingest.quarantined(decoded))
+    store.split(decoded, table, clean=list(EVENT), quarantine=decoded.columns)
     store.commit()
     size = F.octet_length("value").cast("bigint")
     return store.read("quarantine").select("message_id", "batch_id", "bad_fields", size.alias("value_bytes"))
@@ -45,9 +47,10 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_duplicate_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split a bulk load into ``accepted`` and ``duplicates``, and tell harmless retries from conflicts."""
-    accepted, duplicates = dedup.split_copies(Tables(spark, data_dir)["txn_events"])
+    copies = dedup.mark_copies(Tables(spark, data_dir)["txn_events"])
+    table = F.when(F.col("is_first"), "accepted").otherwise("duplicates")
     store = Store(spark, output)
-    store.replace(accepted=accepted, duplicates=duplicates)
+    store.split(copies, table, accepted=[*EVENT, "copies"], duplicates=list(EVENT))
     store.commit()
     kept = ["transaction_id", "message_id", "batch_id", "user_id", "merchant_id", "amount", "timestamp", "copies"]
     return dedup.with_conflicts(store.read("accepted"), store.read("duplicates")).select(*kept, "conflicting")

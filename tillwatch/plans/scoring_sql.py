@@ -1,6 +1,14 @@
 """The final tables of the scoring job, stated in DuckDB SQL over the whole topic at once."""
 
-from tillwatch.plans.shared_sql import ALERT_COLUMNS, COMPLETE, DECODED, SCORED_COLUMNS, accepted_from, distinct_sorted
+from tillwatch.plans.shared_sql import (
+    ALERT_COLUMNS,
+    COMPLETE,
+    DECODED,
+    SCORED_COLUMNS,
+    accepted_from,
+    distinct_sorted,
+    risk_or_default,
+)
 
 _TOPIC = f"{DECODED}, {accepted_from('decoded')}"
 
@@ -8,6 +16,16 @@ SCORED_TRANSACTIONS = f"WITH {_TOPIC} SELECT {SCORED_COLUMNS} FROM txn"
 
 ALERTS = f"WITH {_TOPIC} SELECT {ALERT_COLUMNS} FROM txn WHERE flagged"
 
+CURRENT_RISKS = f"""
+WITH {_TOPIC}
+SELECT transaction_id,
+    if(batch_id > min(batch_id) FILTER (device_type IS NOT NULL) OVER (PARTITION BY user_id),
+        0.5, {risk_or_default("u.risk_score")}) AS risk_score_user,
+    if(batch_id > min(batch_id) OVER (PARTITION BY merchant_id),
+        0.5, {risk_or_default("m.risk_score")}) AS risk_score_merchant
+FROM txn LEFT JOIN user_profiles u USING (user_id) LEFT JOIN merchant_profiles m USING (merchant_id)
+"""
+
 USER_PROFILES = f"""
 WITH {_TOPIC},
 updated AS (

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,7 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that a table still needs. Any others under its name are left over."""
-        return [self._folder(name, part) for part in self._tables[name]["parts"]]
+        return [self._path(part) for part in self._tables[name]["parts"]]
 
     def read(self, name: str, if_missing: dict[str, str] | None = None) -> DataFrame:
         """A table's rows. One that was never written is empty, with the layout ``if_missing``."""
@@ -77,6 +77,14 @@ class Store:
             self._tables.pop(name, None)
         side_by_side(self.spark, *(partial(self._add, name, rows) for name, rows in tables.items()))
 
+    def split(self, rows: DataFrame, table: Column, **columns: Sequence[str]) -> None:
+        """Replace several tables in one pass: each row goes to the ``table`` it names, which has these ``columns``."""
+        written = self._write("+".join(columns), rows.withColumn("table", table), self.version + 1, by=["table"])
+        for name, kept in columns.items():
+            part = {**written, "folder": f"{written['folder']}/table={name}"}
+            files.make_folder(self.spark, self._path(part))
+            self._enter(name, rows.select(*kept), [], [part])
+
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str], mark: int | None = None) -> None:
         """Insert or replace rows by key. Only the changes are written; readers take the newest row of a key."""
         self._add(name, changes, key, mark)
@@ -87,7 +95,7 @@ class Store:
         """Undo the writes that were made with this ``mark`` or a higher one, and return their rows by table."""
         retracted = {}
         for name, table in list(self._tables.items()):
-            table["parts"], undone = _split(table["parts"], mark)
+            table["parts"], undone = _divide(table["parts"], mark)
             if undone:
                 retracted[name] = self._scan(name, undone).drop(_REVISION)
             if not table["parts"]:
@@ -102,7 +110,7 @@ class Store:
         marks = [part["mark"] for table in self._tables.values() for part in table["parts"]]
         highest = max((mark for mark in marks if mark is not None), default=0)
         for name, table in self._tables.items():
-            final, retractable = _split(table["parts"], highest)
+            final, retractable = _divide(table["parts"], highest)
             done = [] if table["key"] else [part for part in final if part.get("compacted")]
             if len(small := final[len(done) :]) > 1:
                 part = self._write(name, self._merged(name, small).hint("rebalance"), small[-1]["version"])
@@ -136,13 +144,15 @@ class Store:
         revision = table["revision"] + 1
         stamped = rows.withColumn(_REVISION, F.lit(revision)) if key else rows
         part = {**self._write(name, stamped, self.version + 1), "mark": mark, "whole": whole}
-        layout = {"schema": stamped.schema.jsonValue(), "key": list(key)}
-        self._tables[name] = {**layout, "revision": revision, "parts": [*table["parts"], part]}
+        self._enter(name, stamped, key, [*table["parts"], part], revision)
         return self._scan(name, [part]).drop(_REVISION)
 
-    def _write(self, name: str, rows: DataFrame, version: int) -> dict:
-        part = {"version": version, "id": uuid.uuid4().hex[:12], "mark": None, "whole": False}
-        rows.write.parquet(self._folder(name, part))
+    def _enter(self, name: str, rows: DataFrame, key: Sequence[str], parts: list[dict], revision: int = 0) -> None:
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": list(key), "revision": revision, "parts": parts}
+
+    def _write(self, name: str, rows: DataFrame, version: int, by: Sequence[str] | None = None) -> dict:
+        part = {"folder": f"{name}/{version}-{uuid.uuid4().hex[:12]}", "version": version, "mark": None, "whole": False}
+        rows.write.parquet(self._path(part), partitionBy=by)
         return part
 
     def _merged(self, name: str, parts: list[dict]) -> DataFrame:
@@ -152,10 +162,10 @@ class Store:
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(self._folder(name, part) for part in parts))
+        return self.spark.read.schema(schema).parquet(*(self._path(part) for part in parts))
 
-    def _folder(self, name: str, part: dict) -> str:
-        return f"{self.root}/{name}/{part['version']}-{part['id']}"
+    def _path(self, part: dict) -> str:
+        return f"{self.root}/{part['folder']}"
 
 
 def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:
@@ -171,7 +181,7 @@ def _current(parts: list[dict]) -> list[dict]:
     return parts[max((index for index, part in enumerate(parts) if part["whole"]), default=0) :]
 
 
-def _split(parts: list[dict], mark: int) -> tuple[list[dict], list[dict]]:
+def _divide(parts: list[dict], mark: int) -> tuple[list[dict], list[dict]]:
     """The parts without a mark or below this one, and the others."""
     marked = [part for part in parts if part["mark"] is not None and part["mark"] >= mark]
     return [part for part in parts if part not in marked], marked

@@ -17,9 +17,10 @@ class ThrottledNoticesJob(StreamJob):
     """Appends to ``outbox`` at most one notice per user and ``pause_seconds`` for high-severity alerts.
 
     Each notice depends on the one before, so the choice is sequential; the work around it is not. Only an alert
-    newer than all earlier ones of its user can raise a notice. These candidates are grouped into stretches of at
-    most ``stretch_size``. A pass walks, for every user at once, the first stretch that reaches past the pause,
-    and skips all stretches inside it. Ordinary users need one pass, and a hot user at most one per notice.
+    newer than all earlier ones of its user can raise a notice. These candidates are grouped by stretches of
+    ``stretch_size`` alerts. A pass skips the stretches that lie inside the pause and walks the next ones, for all
+    users at once and at most ``stretch_size`` candidates each. Passes repeat until no stretch is left: ordinary
+    users need one, and a hot user at most one per notice.
     """
 
     ARRIVAL_ORDER = "alert_id"
@@ -47,14 +48,9 @@ class ThrottledNoticesJob(StreamJob):
                 return
             stored = narrowed(store.read("throttle", if_missing=self.THROTTLE), alerts, "user_id")
             users = alerts.groupBy("user_id").count().join(stored, "user_id", "left").fillna({"alerts_seen": 0})
-            with cached(self._candidates(alerts)) as candidates:
+            with cached(users), cached(self._candidates(alerts)) as candidates:
                 raised = self._raise_notices(candidates, users.select(*self.THROTTLE), store)
-            after = users.withColumn("alerts_seen", F.col("alerts_seen") + F.col("count")).select(*self.THROTTLE)
-            for notices in raised:
-                latest = notices.select("user_id", F.col("created_at").alias("last_notice"))
-                after = after.unionByName(latest, allowMissingColumns=True)
-            newest = (F.max(name).alias(name) for name in ("alerts_seen", "last_notice"))
-            store.upsert("throttle", after.groupBy("user_id").agg(*newest), ["user_id"])
+                store.upsert("throttle", self._advanced(users, raised), ["user_id"])
 
     def result(self) -> DataFrame:
         store = self.tables()
@@ -75,35 +71,40 @@ class ThrottledNoticesJob(StreamJob):
         )
 
     def _raise_notices(self, candidates: DataFrame, users: DataFrame, store: Store) -> list[DataFrame]:
-        stretches = candidates.groupBy("user_id", "stretch").agg(F.max("created_at").alias("reach"))
+        extent = F.max("created_at").alias("reach"), F.count("*").alias("size")
+        fits = F.sum("size").over(Window.partitionBy("user_id").orderBy("stretch")) <= self.stretch_size
         waiting, raised = users, []
-        while True:
-            due = (
-                stretches.join(waiting, "user_id")
-                .where(self._is_due(F.col("last_notice"), F.col("reach")))
-                .groupBy(*self.THROTTLE)
-                .agg(F.min("stretch").alias("stretch"))
-            )
-            with cached(due):
-                if not due.count():
-                    return raised
-                raised.append(store.append("outbox", self._walk(candidates.join(due, ["user_id", "stretch"]))))
-            notified = raised[-1].groupBy("user_id").agg(F.max("created_at").alias("last_notice"))
-            waiting = notified.join(users.drop("last_notice"), "user_id")
-
-    def _walk(self, stretches: DataFrame) -> DataFrame:
+        with cached(candidates.groupBy("user_id", "stretch").agg(*extent)) as stretches:
+            while True:
+                due = stretches.join(waiting, "user_id").where(self._is_due(F.col("last_notice"), F.col("reach")))
+                with cached(due.withColumn("fits", fits)) as due:
+                    walked = self._walk(candidates.join(due.where("fits"), ["user_id", "stretch"]))
+                    raised.append(store.append("outbox", walked))
+                    if due.where("NOT fits").isEmpty():
+                        return raised
+                notified = raised[-1].groupBy("user_id").agg(F.max("created_at").alias("last_notice"))
+                waiting = notified.join(users.drop("last_notice"), "user_id")
+
+    def _walk(self, candidates: DataFrame) -> DataFrame:
         def step(notices: Column, alert: Column) -> Column:
             last = F.coalesce(F.try_element_at(notices, F.lit(-1))["created_at"], "last_notice")
             return F.when(self._is_due(last, alert["created_at"]), F.array_append(notices, alert)).otherwise(notices)
 
         in_order = F.sort_array(F.collect_list(F.struct("position", "alert_id", "created_at")))
         return (
-            stretches.groupBy(*self.THROTTLE, "stretch")
+            candidates.groupBy(*self.THROTTLE)
             .agg(in_order.alias("alerts"))
             .select("user_id", "alerts_seen", F.inline(F.aggregate("alerts", F.slice("alerts", 1, 0), step)))
             .withColumn("alerts_before", F.col("alerts_seen") + F.col("position"))
             .select(*self.OUTBOX)
         )
 
+    def _advanced(self, users: DataFrame, raised: list[DataFrame]) -> DataFrame:
+        facts = users.withColumn("alerts_seen", F.col("alerts_seen") + F.col("count")).select(*self.THROTTLE)
+        for notices in raised:
+            latest = notices.select("user_id", F.col("created_at").alias("last_notice"))
+            facts = facts.unionByName(latest, allowMissingColumns=True)
+        return facts.groupBy("user_id").agg(*(F.max(name).alias(name) for name in ("alerts_seen", "last_notice")))
+
     def _is_due(self, last_notice: Column, created_at: Column) -> Column:
         return or_else(seconds_between(last_notice, created_at) >= self.pause_seconds, True)

@@ -14,7 +14,7 @@ from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import narrowed
 from tillwatch.schemas import ENVELOPE, MERCHANT_PROFILE, SCORED_TRANSACTION, USER_PROFILE
 from tillwatch.session import side_by_side
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import cached, materialize
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import empty_table
 from tillwatch.streaming.batches import BatchScoringJob
@@ -49,15 +49,20 @@ class ScoringJob(BatchScoringJob):
         return super().plan(ingest.decode(stream))
 
     def score(self, batches: DataFrame, store: Store, mark: int) -> None:
-        users = narrowed(self.profiles("user_profiles", store), batches, "user_id")
-        merchants = narrowed(self.profiles("merchant_profiles", store), batches, "merchant_id")
-        scored = enrich.with_risk_scores(scoring.score(batches, self.rules), users, merchants, like=batches)
+        stored = [self.profiles(name, store) for name in PROFILE_LAYOUTS]
         unwritten = {name: rows for name, rows in self._initial.items() if name not in store}
-        written, _ = side_by_side(
-            self.spark,
-            lambda: store.append("transactions", scored.select(*STORED_COLUMNS), mark),
-            lambda: store.replace(**unwritten),
-        )
+        users, merchants = enrich.risk_changes(batches, *stored)
+        with cached(users), cached(merchants):
+            # Counting fills the caches, after which the joins know the true sizes.
+            flagged, *_ = side_by_side(
+                self.spark,
+                lambda: scoring.score(batches, self.rules),
+                users.count,
+                merchants.count,
+                lambda: store.replace(**unwritten),
+            )
+            scored = enrich.with_current_risk_scores(flagged, users, merchants, like=batches)
+            written = store.append("transactions", scored.select(*STORED_COLUMNS), mark)
         self.follow_up(written, store, mark)
 
     def follow_up(self, transactions: DataFrame, store: Store, mark: int) -> None:
