@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tillwatch.plans import detection, ingest, reports
+from tillwatch.plans import detection, history, ingest, reports
 from tillwatch.sources.tables import Tables
 
 
@@ -47,5 +47,10 @@ def test_large_profiles_are_not_broadcast(spark, sample_dir, plan_of, as_at_scal
     assert steps(plan_of(ingest.enrich_transactions(spark, sample_dir)), "BroadcastExchange") == 0
 
 
+def test_the_cuts_through_a_hot_history_are_a_constant_of_the_plan(spark, odd_dir, plan_of, as_at_scale):
+    plan = plan_of(history.rolling_amount_stats(spark, odd_dir))
+    assert "_piece" in plan and "from_json" not in plan
+
+
 def test_the_levels_of_the_map_share_one_pass_over_the_payments(spark, sample_dir, plan_of):
     assert plan_of(reports.fraud_by_location(spark, sample_dir)).count("txn_events.parquet") <= 1

@@ -114,12 +114,13 @@ def sample_hot_keys(
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A number that stands for a key. Two keys that share it are merely both treated as hot."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_key_hash_sql(keys))
 
 
 def is_hot(keys: Sequence[str], hot: Collection[int]) -> Column:
     """Whether a row's key is among those that :func:`sample_hot_keys` found."""
-    return key_hash(keys).isin(sorted(hot))
+    # As SQL text the list reaches Spark in one call; ``isin`` would take one per key.
+    return F.expr(f"{_key_hash_sql(keys)} IN ({', '.join(map(str, sorted(hot)))})") if hot else F.lit(False)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -127,6 +128,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+
+
 def _salts(keys: Sequence[str], hot: dict[int, list]) -> Column:
     """Into how many pieces a row's key is split: about one per sampled row, so that all pieces are small."""
     by_count = defaultdict(list)

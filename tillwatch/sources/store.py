@@ -1,14 +1,16 @@
 """A job's output tables in plain Parquet, published together or not at all.
 
-Parquet has no transactions, and a job writes several tables per batch. So every write goes to a new folder,
-``<root>/<table>/<part>``, and counts only once a commit file, ``<root>/commits/<version>.json``, lists it.
-A crash leaves at most some folders that no commit lists. Nothing is ever overwritten or deleted.
+Parquet has no transactions, and a job writes several tables per batch. So every write goes to a new folder under
+the root, and counts only once a commit file, ``<root>/commits/<version>.json``, lists it. A crash leaves at most
+some folders that no commit lists. Nothing is ever overwritten or deleted.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,37 @@ MAX_MERGED_PARTS = 16
 _REVISION = "_revision"
 
 
+@dataclass(frozen=True)
+class Part:
+    """One write. A ``whole`` part holds all of its table; a ``compacted`` one stands for many small writes."""
+
+    folder: str
+    version: int
+    mark: int | None = None
+    whole: bool = False
+    compacted: bool = False
+
+
+@dataclass
+class Table:
+    """A table's parts, oldest first. With a ``key``, each row carries the ``revision`` of its write."""
+
+    schema: dict
+    key: list[str] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
+    revision: int = 0
+
+    @classmethod
+    def from_json(cls, saved: dict) -> Self:
+        """The table as a commit file lists it."""
+        return cls(**{**saved, "parts": [Part(**part) for part in saved["parts"]]})
+
+    def divide(self, mark: int) -> tuple[list[Part], list[Part]]:
+        """The parts without a mark or below this one, and the others."""
+        marked = [part for part in self.parts if part.mark is not None and part.mark >= mark]
+        return [part for part in self.parts if part not in marked], marked
+
+
 class Store:
     """The tables under ``root`` as of the newest commit, plus this object's own writes.
 
@@ -42,7 +75,7 @@ class Store:
         saved = json.loads(files.read_text(spark, newest)) if newest else {}
         self.version: int = saved.get("version", 0)
         self.notes: dict = saved.get("notes", {})
-        self._tables: dict[str, dict] = saved.get("tables", {})
+        self._tables = {name: Table.from_json(table) for name, table in saved.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -53,23 +86,23 @@ class Store:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that a table still needs. Any others under its name are left over."""
-        return [self._path(part) for part in self._tables[name]["parts"]]
+        """The Parquet folders that a table still needs."""
+        return [self._path(part) for part in self._tables[name].parts]
 
     def read(self, name: str, if_missing: dict[str, str] | None = None) -> DataFrame:
         """A table's rows. One that was never written is empty, with the layout ``if_missing``."""
         if name not in self and if_missing is not None:
             return empty_table(self.spark, if_missing)
-        return self._merged(name, self._tables[name]["parts"]).drop(_REVISION)
+        return self._merged(name, self._tables[name].parts).drop(_REVISION)
 
     def changes(self, name: str, since: int) -> DataFrame | None:
         """At least the rows written after the version ``since``, as they are now; ``None`` if there are none."""
-        parts = [part for part in self._tables[name]["parts"] if part["version"] > since] if name in self else []
+        parts = [part for part in self._tables[name].parts if part.version > since] if name in self else []
         return self._merged(name, parts).drop(_REVISION) if parts else None
 
     def append(self, name: str, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Add rows to a table and return them as written. See :meth:`retract` for ``mark``."""
-        return self._add(name, rows, mark=mark)
+        return self._scan(name, [self._add(name, rows, mark=mark)])
 
     def replace(self, **tables: DataFrame) -> None:
         """Make these rows the whole of their tables. Several tables are written side by side."""
@@ -77,28 +110,28 @@ class Store:
             self._tables.pop(name, None)
         side_by_side(self.spark, *(partial(self._add, name, rows) for name, rows in tables.items()))
 
-    def split(self, rows: DataFrame, table: Column, **columns: Sequence[str]) -> None:
+    def split(self, rows: DataFrame, table: Column, /, **columns: Sequence[str]) -> None:
         """Replace several tables in one pass: each row goes to the ``table`` it names, which has these ``columns``."""
-        written = self._write("+".join(columns), rows.withColumn("table", table), self.version + 1, by=["table"])
+        written = self._write("+".join(columns), rows.withColumn("table", table), by=["table"])
         for name, kept in columns.items():
-            part = {**written, "folder": f"{written['folder']}/table={name}"}
+            part = Part(f"{written}/table={name}", self.version + 1)
             files.make_folder(self.spark, self._path(part))
-            self._enter(name, rows.select(*kept), [], [part])
+            self._tables[name] = Table(rows.select(*kept).schema.jsonValue(), parts=[part])
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str], mark: int | None = None) -> None:
         """Insert or replace rows by key. Only the changes are written; readers take the newest row of a key."""
         self._add(name, changes, key, mark)
-        if len(_current(self._tables[name]["parts"])) > MAX_MERGED_PARTS:
+        if len(_current(self._tables[name].parts)) > MAX_MERGED_PARTS:
             self._add(name, self.read(name), key, mark, whole=True)
 
     def retract(self, mark: int) -> dict[str, DataFrame]:
         """Undo the writes that were made with this ``mark`` or a higher one, and return their rows by table."""
         retracted = {}
         for name, table in list(self._tables.items()):
-            table["parts"], undone = _divide(table["parts"], mark)
+            table.parts, undone = table.divide(mark)
             if undone:
                 retracted[name] = self._scan(name, undone).drop(_REVISION)
-            if not table["parts"]:
+            if not table.parts:
                 del self._tables[name]
         return retracted
 
@@ -107,14 +140,13 @@ class Store:
 
         The writes with the highest mark stay as they are, and only they can still be retracted afterwards.
         """
-        marks = [part["mark"] for table in self._tables.values() for part in table["parts"]]
-        highest = max((mark for mark in marks if mark is not None), default=0)
+        marks = [part.mark for table in self._tables.values() for part in table.parts if part.mark is not None]
         for name, table in self._tables.items():
-            final, retractable = _divide(table["parts"], highest)
-            done = [] if table["key"] else [part for part in final if part.get("compacted")]
+            final, retractable = table.divide(max(marks, default=0))
+            done = [] if table.key else [part for part in final if part.compacted]
             if len(small := final[len(done) :]) > 1:
-                part = self._write(name, self._merged(name, small).hint("rebalance"), small[-1]["version"])
-                table["parts"] = [*done, {**part, "compacted": True}, *retractable]
+                folder = self._write(name, self._merged(name, small).hint("rebalance"))
+                table.parts = [*done, Part(folder, small[-1].version, compacted=True), *retractable]
 
     def claim(self, load_id: str) -> bool:
         """Note a load as applied. False if it was before, in which case the caller must skip it."""
@@ -126,7 +158,8 @@ class Store:
 
     def commit(self) -> None:
         """Publish all writes and notes at once."""
-        saved = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        saved = {"version": self.version + 1, "notes": self.notes, "tables": tables}
         files.create_text(self.spark, f"{self.root}/commits/{self.version + 1:012d}.json", json.dumps(saved))
         self.version += 1
 
@@ -139,33 +172,29 @@ class Store:
 
     def _add(
         self, name: str, rows: DataFrame, key: Sequence[str] = (), mark: int | None = None, whole: bool = False
-    ) -> DataFrame:
-        table = self._tables.get(name, {"parts": [], "revision": 0})
-        revision = table["revision"] + 1
+    ) -> Part:
+        earlier = self._tables.get(name, Table({}))
+        revision = earlier.revision + 1
         stamped = rows.withColumn(_REVISION, F.lit(revision)) if key else rows
-        part = {**self._write(name, stamped, self.version + 1), "mark": mark, "whole": whole}
-        self._enter(name, stamped, key, [*table["parts"], part], revision)
-        return self._scan(name, [part]).drop(_REVISION)
-
-    def _enter(self, name: str, rows: DataFrame, key: Sequence[str], parts: list[dict], revision: int = 0) -> None:
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": list(key), "revision": revision, "parts": parts}
-
-    def _write(self, name: str, rows: DataFrame, version: int, by: Sequence[str] | None = None) -> dict:
-        part = {"folder": f"{name}/{version}-{uuid.uuid4().hex[:12]}", "version": version, "mark": None, "whole": False}
-        rows.write.parquet(self._path(part), partitionBy=by)
+        part = Part(self._write(name, stamped), self.version + 1, mark, whole)
+        self._tables[name] = Table(stamped.schema.jsonValue(), list(key), [*earlier.parts, part], revision)
         return part
 
-    def _merged(self, name: str, parts: list[dict]) -> DataFrame:
-        parts, key = _current(parts), self._tables[name]["key"]
+    def _write(self, name: str, rows: DataFrame, by: Sequence[str] | None = None) -> str:
+        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=by)
+        return folder
+
+    def _merged(self, name: str, parts: list[Part]) -> DataFrame:
+        parts, key = _current(parts), self._tables[name].key
         rows = self._scan(name, parts)
         return first_rows(rows, key, [F.desc(_REVISION)]) if key and len(parts) > 1 else rows
 
-    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(self._path(part) for part in parts))
+    def _scan(self, name: str, parts: list[Part]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._tables[name].schema)).parquet(*map(self._path, parts))
 
-    def _path(self, part: dict) -> str:
-        return f"{self.root}/{part['folder']}"
+    def _path(self, part: Part) -> str:
+        return f"{self.root}/{part.folder}"
 
 
 def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:
@@ -176,12 +205,6 @@ def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:
     return store.read(name)
 
 
-def _current(parts: list[dict]) -> list[dict]:
+def _current(parts: list[Part]) -> list[Part]:
     """The parts from the last one that holds the whole table."""
-    return parts[max((index for index, part in enumerate(parts) if part["whole"]), default=0) :]
-
-
-def _divide(parts: list[dict], mark: int) -> tuple[list[dict], list[dict]]:
-    """The parts without a mark or below this one, and the others."""
-    marked = [part for part in parts if part["mark"] is not None and part["mark"] >= mark]
-    return [part for part in parts if part not in marked], marked
+    return parts[max((index for index, part in enumerate(parts) if part.whole), default=0) :]
