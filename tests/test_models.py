@@ -84,6 +84,26 @@ def test_the_fraud_model_ranks_held_out_fraud_first(scores, payments, labels):
     assert roc_area(scores, labels) > 0.85
 
 
+def test_each_threshold_counts_the_scores_from_it_upwards(spark, data_dir, scores, payments, labels):
+    lines = by_key(learning.fraud_model_thresholds(spark, data_dir), "threshold")
+    frauds = {key for key in scores if labels.get(key) == 1}
+
+    assert sorted(lines) == [step / 20 for step in range(20)]
+    for threshold, line in lines.items():
+        raised = {key for key, score in scores.items() if score >= threshold}
+        caught, decided = raised & frauds, raised & labels.keys()
+        expected = {
+            "threshold": threshold,
+            "alerts": len(raised),
+            "true_pos": len(caught),
+            "false_pos": len(decided - caught),
+            "caught_amount": sum(finite(payments[key]["amount"]) or 0 for key in caught),
+            "precision": len(caught) / len(decided) if decided else None,
+            "recall": len(caught) / len(frauds),
+        }
+        assert line == pytest.approx(expected)
+
+
 def test_the_stream_gives_the_same_scores_with_the_later_verdicts_reversed(spark, tables, payments, scores, tmp_path):
     reversed_later = [
         row | {"confirmed_fraud": int(not row["confirmed_fraud"])} if row["transaction_id"] in scores else row

@@ -14,12 +14,14 @@ from tillwatch.streaming.dashboard import HourlyDashboardJob
 from tillwatch.streaming.firsts import DedupJob, HighSeverityFeedJob, NewDeviceJob
 from tillwatch.streaming.notices import ThrottledNoticesJob
 from tillwatch.streaming.user_stats import UserStatsJob
+from tillwatch.streaming.velocity import VelocityJob
 from tillwatch.streaming.windows import RapidWindowsJob, SessionsJob
 
 # Each job with the profile tables and other arguments that it takes, the table that it follows, and its SQL.
 JOBS = [
     (DedupJob, [], {}, "txn_events", streams_sql.FIRST_ARRIVALS),
     (RapidWindowsJob, [], {"slide": "12 hours"}, "txn_events", streams_sql.RAPID_OVERLAPPING_DAYS),
+    (VelocityJob, [], {}, "txn_events", streams_sql.RAPID_PAYMENTS),
     (SessionsJob, [], {}, "txn_events", streams_sql.SESSIONS),
     (UserStatsJob, [], {}, "txn_events", streams_sql.USER_STATS),
     (NewDeviceJob, ["user_profiles"], {}, "txn_events", streams_sql.NEW_DEVICES),
@@ -74,6 +76,16 @@ def test_a_late_payment_unites_two_sessions(spark, output):
     )
 
 
+def test_a_late_payment_exposes_a_later_one_once_and_a_backlog_raises_nothing(spark, output):
+    times = [3700, 3800, 7000, 20_000, 30_000, 3400, 3500]
+    payments = frame(spark, [event(number, timestamp=at(time)) for number, time in enumerate(times)])
+    job, seen = VelocityJob(spark, output), []
+    for stream in job.feed(payments, cuts=[5, 6]).runs():
+        job.run(stream)
+        seen.append(sorted(rows_of(job.result().select("transaction_id"))))
+    assert seen == [[], [("t2",)], [("t1",), ("t2",)]]
+
+
 def test_only_a_lateness_limit_drops_late_rows(spark, output):
     times = [0, 1, 2, 3, 5 * 86400, 4]
     payments = frame(spark, [event(number, timestamp=at(time)) for number, time in enumerate(times)])

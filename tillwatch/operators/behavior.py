@@ -1,10 +1,11 @@
 """How the stored profiles compare with what users and merchants really do."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_RISK, UPDATED_RISK
 from tillwatch.functions.measures import max_of, min_of, sum_of
+from tillwatch.functions.signals import risk_or_default
 from tillwatch.functions.values import finite, flag, or_else, ratio
 from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import lookup, with_totals
@@ -61,24 +62,8 @@ def drift(transactions: DataFrame, users: DataFrame) -> DataFrame:
 
 def coverage(transactions: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every user and merchant with a profile or with traffic, and which of the two they have."""
-    parties = [
-        F.struct(F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id"))
-        for entity in ("user", "merchant")
-    ]
-    traffic = (
-        transactions.select(F.inline(F.array(*parties)), "timestamp")
-        .groupBy("entity", "entity_id")
-        .agg(F.count("*").alias("txn_count"), F.max("timestamp").alias("last_seen"))
-    )
-
-    def listed(profiles: DataFrame, entity: str) -> DataFrame:
-        return profiles.select(
-            F.lit(entity).alias("entity"),
-            F.col(f"{entity}_id").alias("entity_id"),
-            (F.isnull("risk_score") | F.isnan("risk_score")).alias("unscored"),
-        )
-
-    stored = listed(users, "user").unionByName(listed(merchants, "merchant"))
+    traffic = _by_party(transactions).agg(F.count("*").alias("txn_count"), F.max("timestamp").alias("last_seen"))
+    stored = _stored_risks(users, merchants).withColumn("unscored", F.isnull("risk_score") | F.isnan("risk_score"))
     status = F.when(F.isnull("txn_count"), "dormant").when(F.isnull("unscored"), "unprofiled").otherwise("active")
     return traffic.join(stored, ["entity", "entity_id"], "full").select(
         "entity",
@@ -90,6 +75,24 @@ def coverage(transactions: DataFrame, users: DataFrame, merchants: DataFrame) ->
     )
 
 
+def refreshed_risks(
+    scored: DataFrame, labels: DataFrame, users: DataFrame, merchants: DataFrame, inertia: float = 20.0
+) -> DataFrame:
+    """A new risk score for every user and merchant with payments, between the stored one and their own record.
+
+    A payment is suspicious if an analyst confirmed fraud or, where none has decided, if the rules flagged it. The
+    stored score counts as much as ``inertia`` payments, so that one bad payment does not condemn a new account.
+    """
+    outcomes = scored.join(labels, "transaction_id", "left").withColumn("outcome", F.coalesce("label", "is_fraud"))
+    records = _by_party(outcomes).agg(F.count("*").alias("txn_count"), F.sum("outcome").alias("suspicious"))
+    stored = risk_or_default("risk_score")
+    return records.join(_stored_risks(users, merchants), ["entity", "entity_id"], "left").select(
+        *records.columns,
+        stored.alias("stored_risk"),
+        ((F.col("suspicious") + inertia * stored) / (F.col("txn_count") + inertia)).alias("risk_score"),
+    )
+
+
 def against_evolving_profiles(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Judge each transaction against its user's profile as the earlier batches had left it.
 
@@ -140,3 +143,17 @@ def against_evolving_profiles(transactions: DataFrame, users: DataFrame) -> Data
         ratio("amount", mean).alias("amount_ratio"),
         flag(F.col("country") != F.col("profile.country")).alias("geo_changed"),
     )
+
+
+def _party(entity: str) -> list[Column]:
+    return [F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id")]
+
+
+def _by_party(transactions: DataFrame) -> GroupedData:
+    """Group each transaction under its user and under its merchant, in one pass."""
+    parties = F.array(F.struct(*_party("user")), F.struct(*_party("merchant")))
+    return transactions.select("*", F.inline(parties)).groupBy("entity", "entity_id")
+
+
+def _stored_risks(users: DataFrame, merchants: DataFrame) -> DataFrame:
+    return users.select(*_party("user"), "risk_score").unionByName(merchants.select(*_party("merchant"), "risk_score"))

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
 from tillwatch.functions import signals
 from tillwatch.functions.times import utc_day
-from tillwatch.functions.values import flag, or_else, ratio
+from tillwatch.functions.values import finite, flag, or_else, ratio
 from tillwatch.operators.detectors import with_velocity
 from tillwatch.operators.enrich import with_profiles
 from tillwatch.operators.scoring import score
@@ -94,6 +94,34 @@ def threshold_sweep(
     return users.agg(F.array(*loads).alias("loads")).select(F.inline("loads"))
 
 
+def score_threshold_sweep(scores: DataFrame, labels: DataFrame, steps: int = 20) -> DataFrame:
+    """What alerting from each multiple of ``1 / steps`` of the ``model_score`` on would raise and catch.
+
+    Precision, recall and the money caught count the payments with a label; ``alerts`` counts them all.
+    """
+    fraud = F.col("label") == 1
+    measures = {
+        "alerts": F.count("*"),
+        "true_pos": F.count_if(fraud),
+        "false_pos": F.count_if(~fraud),
+        "caught_amount": F.sum(F.when(fraud, finite("amount"))),
+    }
+    band = F.least(F.floor(F.col("model_score") * steps), F.lit(steps - 1)).alias("band")
+    judged = scores.join(labels, "transaction_id", "left")
+    bands = judged.groupBy(band).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+    # From here on there are ``steps`` rows.
+    upwards = Window.orderBy(F.desc("band"))
+    totals = {name: or_else(F.sum(name).over(upwards), 0) for name in measures}
+    hits = totals["true_pos"]
+    return bands.join(scores.sparkSession.range(steps).toDF("band"), "band", "right").select(
+        (F.col("band") / steps).alias("threshold"),
+        *(total.alias(name) for name, total in totals.items()),
+        ratio(hits, hits + totals["false_pos"]).alias("precision"),
+        ratio(hits, F.sum("true_pos").over(Window.partitionBy())).alias("recall"),
+    )
+
+
 def compare_rapid_rules(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per day, how many payments the per-batch rapid rule and its event-time form each call rapid."""
     by_batch, by_time = F.col("fraud_rapid_txn") == 1, F.col("is_rapid") == 1

@@ -4,6 +4,7 @@ from tillwatch.plans.shared_sql import (
     ALERT_COLUMNS,
     LABELS,
     SCORED_COLUMNS,
+    TRAILING_HOUR,
     TRANSACTIONS,
     UNKNOWN_DEVICE,
     finite,
@@ -11,8 +12,6 @@ from tillwatch.plans.shared_sql import (
     utc_day,
 )
 
-_TRAILING_HOUR = "PARTITION BY user_id ORDER BY epoch_us(timestamp) RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW"
-
 SCORED_TRANSACTIONS = f"WITH {TRANSACTIONS} SELECT {SCORED_COLUMNS} FROM txn"
 
 ALERTS = f"WITH {TRANSACTIONS} SELECT {ALERT_COLUMNS} FROM txn WHERE flagged"
@@ -21,7 +20,7 @@ VELOCITY = f"""
 WITH {TRANSACTIONS}
 SELECT transaction_id, user_id, timestamp, count(*) OVER w AS count_1h, sum(money) OVER w AS amount_1h,
     (count_1h > 3)::INT AS is_rapid
-FROM txn WINDOW w AS ({_TRAILING_HOUR})
+FROM txn WINDOW w AS ({TRAILING_HOUR})
 """
 
 AMOUNT_RATIOS = f"""
@@ -128,5 +127,5 @@ WITH {TRANSACTIONS}
 SELECT {utc_day("timestamp")} AS day,
     count(*) FILTER (rapid AND by_time) AS both_rules, count(*) FILTER (rapid AND NOT by_time) AS batch_only,
     count(*) FILTER (NOT rapid AND by_time) AS time_only, count(*) FILTER (NOT rapid AND NOT by_time) AS neither
-FROM (SELECT *, count(*) OVER ({_TRAILING_HOUR}) > 3 AS by_time FROM txn) GROUP BY 1
+FROM (SELECT *, count(*) OVER ({TRAILING_HOUR}) > 3 AS by_time FROM txn) GROUP BY 1
 """

@@ -9,7 +9,7 @@ from tillwatch.config import Rules
 from tillwatch.models import anomaly, scorecard, segments
 from tillwatch.models.fraud import FraudModel, with_model_inputs
 from tillwatch.operators.scoring import score
-from tillwatch.operators.tuning import signal_outcomes
+from tillwatch.operators.tuning import score_threshold_sweep, signal_outcomes
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
@@ -23,11 +23,14 @@ def fraud_model_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Train a fraud model on the decided transactions before the cutoff, save it, and score all later ones."""
+    scores = _later_scores(Tables(spark, data_dir), cutoff, Store(spark, output))
+    return scores.select("transaction_id", "user_id", "model_score")
+
+
+def fraud_model_thresholds(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+    """Show the alert load, precision and recall of each model threshold on verdicts that training never saw."""
     tables = Tables(spark, data_dir)
-    transactions = _with_inputs(tables)
-    model = FraudModel.load(_train(transactions, tables.labels, cutoff, Store(spark, output)))
-    later = transactions.where(F.col("timestamp") >= F.lit(cutoff))
-    return later.select("transaction_id", "user_id", model.score().alias("model_score"))
+    return score_threshold_sweep(_later_scores(tables, cutoff, Store(spark)), tables.labels)
 
 
 def stream_model_scored_alerts(
@@ -72,6 +75,12 @@ def user_behavior_segments(spark: SparkSession, data_dir: str, count: int = 5) -
     return segments.with_segments(segments.user_traits(Tables(spark, data_dir).transactions), count)
 
 
+def _later_scores(tables: Tables, cutoff: datetime, models: Store) -> DataFrame:
+    transactions = _with_inputs(tables)
+    model = FraudModel.load(_train(transactions, tables.labels, cutoff, models))
+    return transactions.where(F.col("timestamp") >= F.lit(cutoff)).withColumn("model_score", model.score())
+
+
 def _with_inputs(tables: Tables) -> DataFrame:
     return with_model_inputs(tables.transactions, *tables.profiles)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
-from tillwatch.operators import baselines, behavior, profile_loads, profiles
+from tillwatch.operators import baselines, behavior, profile_loads, profiles, scoring
 from tillwatch.schemas import USER_TOTALS
 from tillwatch.session import side_by_side
 from tillwatch.sources.replay import Replay, cut_points
@@ -87,6 +87,15 @@ def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.coverage(tables.transactions, *tables.profiles)
 
 
+def refresh_risk_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = Rules()
+) -> DataFrame:
+    """Write ``risk_scores``: each user's and merchant's stored risk, moved towards their record of fraud."""
+    tables = Tables(spark, data_dir)
+    risks = behavior.refreshed_risks(scoring.score(tables.transactions, rules), tables.labels, *tables.profiles)
+    return publish(risks, output, "risk_scores")
+
+
 def robust_user_baselines(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Compute each user's usual amount without the spikes, so that fraud does not inflate its own yardstick."""
     return baselines.clipped_baselines(Tables(spark, data_dir).transactions, rules)

@@ -1,6 +1,6 @@
 """The results of the profile jobs, stated in DuckDB SQL."""
 
-from tillwatch.plans.shared_sql import TRANSACTIONS, distinct_sorted
+from tillwatch.plans.shared_sql import LABELS, TRANSACTIONS, distinct_sorted, risk_or_default
 
 USER_BATCH_UPDATES = f"""
 WITH {TRANSACTIONS}
@@ -125,6 +125,16 @@ FULL JOIN {entity}_profiles p USING ({entity}_id)
     for entity in ("user", "merchant")
 )
 
+REFRESHED_RISKS = f"WITH {TRANSACTIONS}, {LABELS}" + "UNION ALL".join(
+    f"""
+SELECT '{entity}' AS entity, {entity}_id AS entity_id, count(*) AS txn_count,
+    count(*) FILTER (coalesce(label = 1, flagged)) AS suspicious, max({risk_or_default("risk_score")}) AS stored_risk,
+    (suspicious + 20 * stored_risk) / (count(*) + 20) AS risk_score
+FROM txn LEFT JOIN verdicts USING (transaction_id) LEFT JOIN {entity}_profiles USING ({entity}_id) GROUP BY 2
+"""
+    for entity in ("user", "merchant")
+)
+
 CLIPPED_BASELINES = f"""
 WITH RECURSIVE {TRANSACTIONS},
 passes AS (

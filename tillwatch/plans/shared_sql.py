@@ -88,4 +88,6 @@ LABELS = """verdicts AS (
     SELECT transaction_id, max(confirmed_fraud) AS label FROM txn_labels WHERE confirmed_fraud IN (0, 1) GROUP BY ALL
 )"""
 
+TRAILING_HOUR = "PARTITION BY user_id ORDER BY epoch_us(timestamp) RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW"
+
 UNKNOWN_DEVICE = "(device_type IS NOT NULL AND NOT list_contains(list_distinct(normal_devices), device_type))"

@@ -10,6 +10,7 @@ from tillwatch.streaming.dashboard import HourlyDashboardJob
 from tillwatch.streaming.firsts import DedupJob, HighSeverityFeedJob, NewDeviceJob
 from tillwatch.streaming.notices import ThrottledNoticesJob
 from tillwatch.streaming.user_stats import UserStatsJob
+from tillwatch.streaming.velocity import VelocityJob
 from tillwatch.streaming.windows import RapidWindowsJob, SessionsJob
 
 
@@ -29,6 +30,11 @@ def stream_rapid_sliding(spark: SparkSession, data_dir: str, output: str | None
     return RapidWindowsJob(spark, "1 day", "12 hours", output=output).consume(Tables(spark, data_dir), "txn_events")
 
 
+def stream_rule_velocity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Alert on payments with too many others in their trailing hour, however late those arrive."""
+    return VelocityJob(spark, output).consume(Tables(spark, data_dir), "txn_events")
+
+
 def stream_activity_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each user's payments into bursts separated by 30 quiet minutes, and mark the rapid ones."""
     return SessionsJob(spark, output=output).consume(Tables(spark, data_dir), "txn_events")

@@ -1,6 +1,14 @@
 """The final tables of the stateful streaming jobs, stated in DuckDB SQL over all rows at once."""
 
-from tillwatch.plans.shared_sql import FIELDS, TRANSACTIONS, UNKNOWN_DEVICE, finite, period_start, seconds
+from tillwatch.plans.shared_sql import (
+    FIELDS,
+    TRAILING_HOUR,
+    TRANSACTIONS,
+    UNKNOWN_DEVICE,
+    finite,
+    period_start,
+    seconds,
+)
 
 _DATED = f"""dated AS (
     SELECT *, {finite("amount")} AS money FROM txn_events WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
@@ -24,6 +32,11 @@ FROM (SELECT *, {period_start("timestamp", 43200)} - to_hours(unnest([0, 12])) A
 GROUP BY user_id, window_start HAVING count(*) > 3
 """
 
+RAPID_PAYMENTS = f"""
+WITH {TRANSACTIONS}
+SELECT transaction_id, user_id, merchant_id, amount, timestamp FROM txn QUALIFY count(*) OVER ({TRAILING_HOUR}) > 3
+"""
+
 SESSIONS = f"""
 WITH {_DATED},
 pauses AS (
