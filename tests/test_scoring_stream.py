@@ -94,6 +94,14 @@ def test_messages_that_are_sent_again_change_no_table(topic):
     assert topic.column("quarantine", "message_id", "value") == {3: message(batch[2])["value"]}
 
 
+def test_a_retry_from_a_partition_with_lower_offsets_is_set_aside_as_a_duplicate(topic):
+    for payment in (event(900, transaction_id="t"), event(5, transaction_id="t", batch_id=2)):
+        topic.send(payment)
+        topic.run()
+    assert topic.column("transactions", "transaction_id", "message_id") == {"t": 900}
+    assert topic.column("duplicates", "transaction_id", "message_id") == {"t": 5}
+
+
 def test_a_run_without_a_valid_message_writes_no_transaction_and_fails_its_check(topic):
     topic.send(event(1, user_id=None))
     assert topic.run() is False

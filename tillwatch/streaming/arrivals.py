@@ -15,8 +15,8 @@ from tillwatch.operators.dedup import is_complete
 
 def first_arrivals(stream: DataFrame, keys: Sequence[Column | str], order: str) -> DataFrame:
     """Each key's first row by ``order``, emitted in the trigger that brings it. The state holds that row."""
-    tracked = _track(stream, keys, F.min_by(F.struct(*stream.columns), order))
-    return tracked.where("is_new").select("first.*")
+    tracked = _track(stream, keys, order, *stream.drop(order).columns)
+    return tracked.where("is_new").select(*(f"first.{name}" for name in stream.columns))
 
 
 def with_first_marks(events: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def with_first_marks(events: DataFrame) -> DataFrame:
     The state holds ids only, which matters for a key that is never forgotten. :func:`resolve_marks` turns a
     trigger's output back into events.
     """
-    tracked = _track(events.where(is_complete()), ["transaction_id"], F.min("message_id"))
-    return events.unionByName(tracked.select(F.col("first").alias("message_id"), "is_new"), allowMissingColumns=True)
+    tracked = _track(events.where(is_complete()), ["transaction_id"], "message_id")
+    return events.unionByName(tracked.select("first.message_id", "is_new"), allowMissingColumns=True)
 
 
 def resolve_marks(marked: DataFrame) -> DataFrame:
@@ -42,8 +42,12 @@ def resolve_marks(marked: DataFrame) -> DataFrame:
     )
 
 
-def _track(stream: DataFrame, keys: Sequence[Column | str], first: Column) -> DataFrame:
-    """Update mode emits the keys of the current trigger; one that has seen no other trigger is new."""
+def _track(stream: DataFrame, keys: Sequence[Column | str], order: str, *kept: str) -> DataFrame:
+    """Each key's ``first`` row. Update mode emits the keys of the current trigger; one seen in no other ``is_new``.
+
+    The trigger counts before ``order``, because the ids of a topic with several partitions do not rise over time.
+    """
     stamped = stream.withColumn("trigger_time", F.current_timestamp())
-    is_new = F.min("trigger_time") == F.max("trigger_time")
+    first = F.min(F.struct("trigger_time", order, *kept))
+    is_new = first["trigger_time"] == F.max("trigger_time")
     return stamped.groupBy(*keys).agg(first.alias("first"), is_new.alias("is_new"))
