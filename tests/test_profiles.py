@@ -1,5 +1,6 @@
 """Upserts and lifetime profiles: what replaces, what adds up, and what happens when a job is run again."""
 
+import math
 import statistics
 
 import pytest
@@ -99,3 +100,9 @@ def test_clipping_finds_the_spikes_that_a_larger_one_hid(spark):
         rows_of(baselines.clipped_baselines(frame(spark, payments + steady))),
         [("u1", 20, 3, 3, statistics.mean(usual), statistics.stdev(usual)), ("steady", 30, 0, 0, 0.1, 0.0)],
     )
+
+
+def test_clipping_keeps_a_user_whose_amounts_differ_by_less_than_the_error_of_their_sum(spark):
+    amounts = [0.1] * 300 + [math.nextafter(0.1, 1)]
+    payments = frame(spark, [event(number, amount=amount) for number, amount in enumerate(amounts)])
+    assert by_key(baselines.clipped_baselines(payments), "user_id", "kept") == {"u1": 300}

@@ -54,7 +54,9 @@ def sample_std(summary: Column | str) -> Column:
 
 def outlier_limit(summary: Column, deviations: float) -> Column:
     """The value that lies so many standard deviations above the mean; null unless the values differ."""
-    return F.when(summary["low"] < summary["high"], summary["mean"] + deviations * sample_std(summary))
+    # Rounding can put the mean of nearly equal values below all of them.
+    mean = F.greatest(summary["mean"], summary["low"])
+    return F.when(summary["low"] < summary["high"], mean + deviations * sample_std(summary))
 
 
 def _summary(n: Column, mean: Column, m2: Column, low: Column, high: Column) -> Column:

@@ -3,7 +3,7 @@
 See :func:`~tillwatch.operators.skew.lookup` for how hot ids are joined, and for ``row_id`` and ``like``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.config import UPDATED_RISK
@@ -51,26 +51,18 @@ def with_risk_scores(events: DataFrame, users: DataFrame, merchants: DataFrame)
     )
 
 
-def risk_changes(batches: DataFrame, users: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For each user and each merchant in some batches: the stored risk, and the first batch that overwrites it."""
+def risk_changes(batches: DataFrame, profiles: DataFrame, entity: str) -> DataFrame:
+    """For each ``user`` or ``merchant`` in some batches: the stored risk, and the first batch that overwrites it."""
+    key = f"{entity}_id"
+    updates = F.isnotnull("device_type") if entity == "user" else F.lit(True)
+    firsts = batches.groupBy(key).agg(F.min(F.when(updates, F.col("batch_id"))).alias("updated_by"))
+    return firsts.join(narrowed(profiles.select(key, "risk_score"), batches, key), key, "left")
 
-    def changes(key: str, profiles: DataFrame, updates: Column) -> DataFrame:
-        firsts = batches.groupBy(key).agg(F.min(F.when(updates, F.col("batch_id"))).alias("updated_by"))
-        risk = F.struct(risk_or_default("risk_score").alias("stored"), "updated_by")
-        return firsts.join(narrowed(profiles, batches, key), key, "left").select(key, risk.alias("risk_score"))
 
-    return changes("user_id", users, F.isnotnull("device_type")), changes("merchant_id", merchants, F.lit(True))
-
-
-def with_current_risk_scores(
-    transactions: DataFrame, user_changes: DataFrame, merchant_changes: DataFrame, like: DataFrame | None = None
+def with_current_risk(
+    transactions: DataFrame, changes: DataFrame, entity: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """Add both risk scores as the earlier batches had left them, from the two tables of :func:`risk_changes`."""
-
-    def current(entity: str) -> Column:
-        risk = F.col(f"{entity}_risk")
-        updated = F.col("batch_id") > risk["updated_by"]
-        return F.when(updated, UPDATED_RISK).otherwise(risk["stored"]).alias(f"risk_score_{entity}")
-
-    joined = with_profiles(transactions, user_changes, merchant_changes, "user_risk", like=like)
-    return joined.select(*transactions.columns, current("user"), current("merchant"))
+    """Add ``risk_score_<entity>`` as the earlier batches had left it, from the :func:`risk_changes`."""
+    risk = F.when(F.col("batch_id") > F.col("updated_by"), UPDATED_RISK).otherwise(risk_or_default("risk_score"))
+    joined = lookup(transactions, changes, [f"{entity}_id"], ["transaction_id"], like=like)
+    return joined.select(*transactions.columns, risk.alias(f"risk_score_{entity}"))

@@ -1,6 +1,7 @@
 """The main job: from the payment topic to transactions, alerts and profiles."""
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,15 @@ from tillwatch.streaming.batches import BatchScoringJob
 log = logging.getLogger(__name__)
 
 PROFILE_LAYOUTS = {"user_profiles": USER_PROFILE, "merchant_profiles": MERCHANT_PROFILE}
-STORED_COLUMNS = (*SCORED_TRANSACTION, "risk_score_user", "risk_score_merchant", *ENVELOPE)
+PROFILE_TABLES = {"user": "user_profiles", "merchant": "merchant_profiles"}
 
 
 class ScoringJob(BatchScoringJob):
     """Decodes messages and keeps ``transactions``, ``alerts``, ``user_profiles`` and ``merchant_profiles``.
 
     ``users`` and ``merchants`` are what the profile tables start from; a table whose start is not given is not
-    kept. All tables change in one commit per trigger, so readers never see one ahead of another.
+    kept, and transactions get no risk score from it. All tables change in one commit per trigger, so readers never
+    see one ahead of another.
     """
 
     def __init__(
@@ -49,20 +51,23 @@ class ScoringJob(BatchScoringJob):
         return super().plan(ingest.decode(stream))
 
     def score(self, batches: DataFrame, store: Store, mark: int) -> None:
-        stored = [self.profiles(name, store) for name in PROFILE_LAYOUTS]
         unwritten = {name: rows for name, rows in self._initial.items() if name not in store}
-        users, merchants = enrich.risk_changes(batches, *stored)
-        with cached(users), cached(merchants):
+        with ExitStack() as caches:
+            changes = {
+                entity: caches.enter_context(cached(enrich.risk_changes(batches, self.profiles(name, store), entity)))
+                for entity, name in PROFILE_TABLES.items()
+                if name in store or name in unwritten
+            }
             # Counting fills the caches, after which the joins know the true sizes.
-            flagged, *_ = side_by_side(
+            scored, *_ = side_by_side(
                 self.spark,
-                lambda: scoring.score(batches, self.rules),
-                users.count,
-                merchants.count,
+                lambda: scoring.score(batches, self.rules).select(*SCORED_TRANSACTION, *ENVELOPE),
                 lambda: store.replace(**unwritten),
+                *(risks.count for risks in changes.values()),
             )
-            scored = enrich.with_current_risk_scores(flagged, users, merchants, like=batches)
-            written = store.append("transactions", scored.select(*STORED_COLUMNS), mark)
+            for entity, risks in changes.items():
+                scored = enrich.with_current_risk(scored, risks, entity, like=batches)
+            written = store.append("transactions", scored, mark)
         self.follow_up(written, store, mark)
 
     def follow_up(self, transactions: DataFrame, store: Store, mark: int) -> None:
