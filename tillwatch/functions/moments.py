@@ -8,16 +8,20 @@ stays accurate where a sum of squares would cancel.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.values import column, or_else
+from tillwatch.functions.values import column, finite, or_else
 
 
 def moments(value: Column | str, frame: WindowSpec | None = None) -> Column:
-    """Aggregate: the summary of the non-null values of a group, or of a window frame."""
-    n, mean, variance, low, high = (
-        aggregate(value) if frame is None else aggregate(value).over(frame)
-        for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)
-    )
-    return _summary(n, mean, variance * n, low, high)
+    """Aggregate: the summary of a group's values, or of a window frame's. They must be finite or null."""
+    value = column(value)
+
+    def over(aggregate: Column) -> Column:
+        return aggregate if frame is None else aggregate.over(frame)
+
+    # The leading bits and the rest are averaged apart. One sum would err by more than nearly equal values differ.
+    leading = F.coalesce(finite(value.cast("float")), value)
+    n, mean = over(F.count(value)), over(F.avg(leading)) + over(F.avg(value - leading))
+    return _summary(n, mean, over(F.var_pop(value)) * n, over(F.min(value)), over(F.max(value)))
 
 
 def merge_moments(left: Column, right: Column) -> Column:
@@ -54,9 +58,10 @@ def sample_std(summary: Column | str) -> Column:
 
 def outlier_limit(summary: Column, deviations: float) -> Column:
     """The value that lies so many standard deviations above the mean; null unless the values differ."""
-    # Rounding can put the mean of nearly equal values below all of them.
-    mean = F.greatest(summary["mean"], summary["low"])
-    return F.when(summary["low"] < summary["high"], mean + deviations * sample_std(summary))
+    mean, low = summary["mean"], summary["low"]
+    # If the mean cannot be told from the lowest value, the computed spread is only rounding noise.
+    limit = F.when(mean > low, mean + deviations * sample_std(summary)).otherwise(low)
+    return F.when(low < summary["high"], limit)
 
 
 def _summary(n: Column, mean: Column, m2: Column, low: Column, high: Column) -> Column:
