@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.config import DEFAULT_RISK
 from tillwatch.functions.measures import count_of, min_of, sum_of
 from tillwatch.functions.values import clamp, or_else
+from tillwatch.operators.components import lowest_connected
 from tillwatch.operators.skew import repeated_lookup, with_totals
 from tillwatch.sources.scratch import materialize, materialize_with
 
@@ -32,10 +33,11 @@ def address_rings(events: DataFrame) -> DataFrame:
     links = materialize(sharers.where(F.col("users") > 1).select("user_id", "hub"))
 
     is_hub = F.col("user_id") == F.col("hub")
+    connected = lowest_connected(links.where(~is_hub).toDF("node", "hub")).toDF("user_id", "hub")
     members = materialize(
         uses.select("user_id")
         .distinct()
-        .join(_lowest_connected(links.where(~is_hub)), "user_id", "left")
+        .join(connected, "user_id", "left")
         .join(links.where(is_hub).groupBy("user_id").count(), "user_id", "left")
         .select("user_id", F.coalesce("hub", "user_id").alias("ring_id"), or_else("count", 0).alias("addresses"))
     )
@@ -43,37 +45,6 @@ def address_rings(events: DataFrame) -> DataFrame:
     return rings.select("user_id", "ring_id", "ring_size", "shared_addresses")
 
 
-def _lowest_connected(links: DataFrame) -> DataFrame:
-    """Rewire links from ``user_id`` to a lower ``hub`` until each points at the lowest user it can reach.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). A chain of n accounts takes about log n steps, and the links never grow in number.
-    """
-    user, hub, lowest = F.col("user_id"), F.col("hub"), F.col("lowest")
-    pair = ["user_id", "hub"]
-    while not _only_stars(links):
-        both_ways = links.union(links.select(hub, user))
-        large = materialize(
-            with_totals(both_ways, ["hub"], pair, lowest=min_of(F.least(user, hub)))
-            .where(user > hub)
-            .select(user, lowest.alias("hub"))
-            .distinct()
-        )
-        links = materialize(
-            with_totals(large, ["user_id"], pair, lowest=min_of(hub))
-            .select(F.when(hub == lowest, user).otherwise(hub).alias("user_id"), lowest.alias("hub"))
-            .distinct()
-        )
-    return links
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every user who points at a hub appears in that one link only."""
-    ends = links.select(F.posexplode(F.array("user_id", "hub")).alias("end", "account"))
-    accounts = ends.groupBy("account").agg(F.min("end").alias("end"), F.count("*").alias("links"))
-    return accounts.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
-
-
 def propagate_risk(
     transactions: DataFrame, users: DataFrame, merchants: DataFrame, pull: float = 0.5, tolerance: float = 1e-10
 ) -> DataFrame:
