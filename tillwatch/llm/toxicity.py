@@ -6,6 +6,7 @@ and each zstandard dictionary is trained on those windows of its class that tell
 """
 
 import math
+import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
@@ -26,6 +27,7 @@ from tillwatch.llm.words import LOWER_ALPHANUMERICS, WordCache, split_words
 _DICTIONARY_BYTES = 110 << 10
 # A frame that would barely shrink is stored as it is. This tail always shrinks, so that every saved byte shows.
 _TAIL = bytes(24)
+_MINING_STEPS = 10
 _SHORTEST_STEM, _LONGEST_STEM = 4, 16
 # A stem's log-likelihood ratio must reach this, which one in about 100,000 does by chance.
 _MIN_EVIDENCE = 9.0
@@ -86,41 +88,60 @@ def _best_savings(windows: WordCache, texts: pa.Array) -> np.ndarray:
 
 def _savings(toxic: bytes, ordinary: bytes, words: pa.Array) -> np.ndarray:
     """By how many bytes each word's window is shorter with the toxic dictionary; 0 if it is not."""
-    words = words.to_pylist()
-    return np.maximum(_compressed_lengths(ordinary, words) - _compressed_lengths(toxic, words), 0)
+    windows = list(map(_window, words.to_pylist()))
+    return np.maximum(_compressed_lengths(ordinary, windows) - _compressed_lengths(toxic, windows), 0)
 
 
-def _compressed_lengths(dictionary: bytes, words: Sequence[bytes]) -> np.ndarray:
+def _window(word: bytes) -> bytes:
+    """A word between spaces, each byte mixed with those before it, so that a match must start where the word does.
+
+    Otherwise a harmless word would be shortened by any toxic one that it contains or rhymes with.
+    """
+    mixed = 0
+    return bytes([mixed := (mixed * 157 + byte) & 255 for byte in b" %b " % word])
+
+
+def _compressed_lengths(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarray:
     # Loaded as plain content, a dictionary helps by its matches alone, and not by its letter frequencies.
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=5, hash_log=15, chain_log=15, window_log=17
     )
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
-    return np.array([len(compress(b" %b %b" % (word, _TAIL))) for word in words], np.int32)
+    return np.array([len(compress(window + _TAIL)) for window in windows], np.int32)
 
 
 def _train_dictionaries(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> tuple[bytes, bytes]:
-    """A dictionary of the telling toxic words, and one of the ordinary words that look most like them."""
+    """A dictionary of the telling toxic words, and one of the ordinary words that look most like them.
+
+    The second grows step by step, each time by the ordinary words on which the first still saves most.
+    """
     holders = defaultdict(list)
     for number, text in enumerate(toxic):
         for word in set(text.translate(LOWER_ALPHANUMERICS).split()):
             holders[word].append(number)
     usual = Counter(chain.from_iterable(set(text.translate(LOWER_ALPHANUMERICS).split()) for text in ordinary))
 
-    toxic_dictionary = _train(_telling_words(holders, usual))
-    words = sorted(usual)
-    alike = _compressed_lengths(toxic_dictionary, words) < _compressed_lengths(b"", words) - 1
-    return toxic_dictionary, _train(word for word, confusable in zip(words, alike) if confusable)
-
-
-def _train(words: Iterable[bytes]) -> bytes:
-    """Have zstandard train a dictionary on these words' windows, all weighted alike."""
-    windows = b"".join(b" %b " % word for word in words)
-    if not windows:
+    toxic_dictionary = _train(map(_window, _telling_words(holders, usual)))
+    ordinary_dictionary, chosen, mistaken = b"", [], sorted(map(_window, usual), key=zlib.crc32)
+    lengths = _compressed_lengths(toxic_dictionary, mistaken)
+    for step in range(_MINING_STEPS):
+        savings = _compressed_lengths(ordinary_dictionary, mistaken) - lengths
+        worst = np.argsort(-savings, kind="stable")[: np.count_nonzero(savings > 1)]
+        mistaken, lengths = [mistaken[place] for place in worst], lengths[worst]
+        chosen += mistaken[: 8 << step]
+        ordinary_dictionary = _train(dict.fromkeys(chosen))
+    return toxic_dictionary, ordinary_dictionary
+
+
+def _train(windows: Iterable[bytes]) -> bytes:
+    """Have zstandard train a dictionary on the windows, in segments so long that few of them are cut."""
+    text = b"".join(windows)
+    if not text:
         return b""
     # The trainer asks for at least five samples of some length.
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, [windows.center(64 + len(windows))] * 8, k=64, d=8).as_bytes()
+    samples = [text.center(64 + len(text))] * 8
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=min(len(samples[0]), 16 << 10), d=8).as_bytes()
 
 
 def _telling_words(holders: dict[bytes, list[int]], usual: Counter) -> list[bytes]:
