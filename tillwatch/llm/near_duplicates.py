@@ -54,7 +54,7 @@ def find_near_duplicates(
         copies = lookup(sets.select("doc_id", "digest"), copied, ["digest"], ["doc_id"], "inner")
         copies = materialize(copies.where("doc_id > hub"))
 
-        distinct = materialize(sets.join(copies, ["doc_id", "digest"], "left_anti").drop("digest"))
+        distinct = materialize(sets.join(_growing(copies), ["doc_id", "digest"], "left_anti").drop("digest"))
         members = _families(forest.neighbours(distinct, threshold), threshold)
         members = members.join(distinct.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id")
         compare = partial(_compare, width, Fraction(str(threshold)))
@@ -68,10 +68,15 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, that :func:`find_near_duplicates` keeps under these options."""
-    surplus = find_near_duplicates(docs, **options).where("NOT kept").select("doc_id")
+    surplus = _growing(find_near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
+def _growing(rows: DataFrame) -> DataFrame:
+    """Mark a list of documents that grows with the corpus, so that it is joined alike at every size: never broadcast."""
+    return rows.hint("merge")
+
+
 def _sign_block(width: int, forest: LshForest, texts: pa.Array) -> list:
     sets = list(shingle_sets(texts, width))
     return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), *forest.sign(sets)]
@@ -93,7 +98,7 @@ def _confirm(members: DataFrame, texts: DataFrame, compare: partial, block_docs:
     centre = F.max(F.struct("centrality", "doc_id"))["doc_id"]
     families = members.groupBy("family").agg(blocks.alias("blocks"), centre.alias("centre"))
     worded = texts.where(F.col("text").rlike(r"\S"))
-    seated = lookup(members, families, ["family"], ["doc_id"], "inner").join(worded, "doc_id")
+    seated = _growing(lookup(members, families, ["family"], ["doc_id"], "inner")).join(worded, "doc_id")
     seated = materialize(seated.withColumns({"text": whole_text(), "centre": F.col("centre") == F.col("doc_id")}))
 
     block = F.explode(F.when(F.col("centre"), _all_of("blocks")).otherwise(F.array(_one_of("blocks"))))
