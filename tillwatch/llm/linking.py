@@ -18,19 +18,26 @@ _LINKS = "node long, hub long"
 def components(links: DataFrame, count: int, links_per_task: int = 500_000) -> DataFrame:
     """Point every ``node`` at the lowest node that it can reach, its ``hub``. Those lowest nodes get no row.
 
-    ``links`` is a written table of about ``count`` rows. It is cut into ranges of ``links_per_task``, each of which
-    is reduced to stars; the stars are then joined up by the library's general algorithm.
+    ``links`` is a written table of about ``count`` rows, best with related links side by side. Where they lie, they
+    are reduced to stars, ``links_per_task`` at a time; the library's general algorithm then joins the stars up.
     """
-    parts = max(1, math.ceil(count / links_per_task))
-    ranges = links.select("node", "hub").repartitionByRange(parts, "hub", "node")
-    return lowest_connected(materialize(ranges.mapInArrow(partial(_stars, arrow_layout(_LINKS)), _LINKS)))
+    parts = links.select("node", "hub").coalesce(max(1, math.ceil(count / links_per_task)))
+    stars = parts.mapInArrow(partial(_contract, arrow_layout(_LINKS), links_per_task), _LINKS)
+    return lowest_connected(materialize(stars))
 
 
-def _stars(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["node"].to_numpy(), batch["hub"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, (left, right) = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def _contract(layout: pa.Schema, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        ends = np.concatenate([ends, [batch["node"].to_numpy(), batch["hub"].to_numpy()]], axis=1)
+        while ends.shape[1] > limit:
+            yield _stars(layout, ends[:, :limit])
+            ends = ends[:, limit:]
+    yield _stars(layout, ends)
+
+
+def _stars(layout: pa.Schema, ends: np.ndarray) -> pa.RecordBatch:
+    nodes, (left, right) = np.unique(ends, return_inverse=True)
     lowest = np.arange(len(nodes))
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
@@ -39,4 +46,4 @@ def _stars(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             lowest = further
         left, right = lowest[left], lowest[right]
     led = lowest != np.arange(len(nodes))
-    yield record_batch(layout, [nodes[led], nodes[lowest[led]]])
+    return record_batch(layout, [nodes[led], nodes[lowest[led]]])

@@ -84,7 +84,7 @@ def _sign_block(width: int, forest: LshForest, texts: pa.Array) -> list:
 
 def _families(neighbours: DataFrame, threshold: float) -> DataFrame:
     """For each document that has neighbours, its ``family`` and its ``centrality`` among those neighbours."""
-    pairs, figures = materialize_with(neighbours.distinct(), count=F.count("*"))
+    pairs, figures = materialize_with(neighbours.repartition("hub").distinct(), count=F.count("*"))
     ends = pairs.select(F.explode(F.array("node", "hub")).alias("doc_id"), "estimate")
     members = ends.groupBy("doc_id").agg(F.count_if(F.col("estimate") >= threshold).alias("centrality"))
     families = components(pairs, figures["count"]).toDF("doc_id", "family")
