@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.tuning import SIGNALS
-from tillwatch.sources.tables import constant_table
+from tillwatch.sources.literals import constant_table
 
 _MAX_STEPS = 500
 _SETTLED = 1e-12
@@ -38,5 +38,5 @@ def _fit(signals: np.ndarray, fraud: np.ndarray, genuine: np.ndarray, penalty: f
         reach = np.abs(design @ step).max()
         weights -= step / max(reach, 1.0)
         if reach < _SETTLED:
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"the rule weights did not settle in {_MAX_STEPS} steps")
