@@ -48,9 +48,23 @@ def test_large_profiles_are_not_broadcast(spark, sample_dir, plan_of, as_at_scal
 
 
 def test_the_cuts_through_a_hot_history_are_a_constant_of_the_plan(spark, odd_dir, plan_of, as_at_scale):
-    plan = plan_of(history.rolling_amount_stats(spark, odd_dir))
+    plan = plan_of(history.user_risk_history(spark, odd_dir))
     assert "_piece" in plan and "from_json" not in plan
 
 
 def test_the_levels_of_the_map_share_one_pass_over_the_payments(spark, sample_dir, plan_of):
     assert plan_of(reports.fraud_by_location(spark, sample_dir)).count("txn_events.parquet") <= 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        history.rolling_amount_stats,
+        history.user_recent_history,
+        history.merchant_recent_history,
+        detection.rule_country_hop,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_retries_are_removed_once(spark, odd_dir, plan_of, as_at_scale, job):
+    assert not re.search(r"ReadSchema: .*message_id", plan_of(job(spark, odd_dir)))

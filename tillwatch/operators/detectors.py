@@ -76,7 +76,7 @@ def country_hops(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     def predecessor(window: WindowSpec) -> dict[str, Column]:
         return {f"previous_{name}": F.lag(name).over(window) for name in ("transaction_id", "country", "timestamp")}
 
-    located = transactions.where(F.isnotnull("country"))
+    located = transactions.where(F.isnotnull("country")).select("user_id", "country", *PAYMENT_ORDER)
     return (
         with_lookback(located, ["user_id"], PAYMENT_ORDER, 1, predecessor)
         .withColumn("gap_sec", seconds_between("previous_timestamp", "timestamp"))

@@ -8,7 +8,7 @@ from tillwatch.functions.times import utc_day
 from tillwatch.functions.values import finite, or_else, ratio
 from tillwatch.operators.dedup import top_rows
 from tillwatch.operators.sequences import with_lookback, with_running
-from tillwatch.schemas import PAYMENT_ORDER
+from tillwatch.schemas import PAYMENT_ORDER, REQUIRED_FIELDS
 from tillwatch.sources.scratch import materialize
 
 
@@ -45,6 +45,7 @@ def historical_risk(scored: DataFrame) -> DataFrame:
 
 def latest_merchant_payments(transactions: DataFrame, depth: int = 10) -> DataFrame:
     """Per merchant: the number of payments and the latest ``depth`` of them, newest first."""
+    transactions = materialize(transactions.select(*REQUIRED_FIELDS))
     payment = F.struct(*PAYMENT_ORDER, "user_id", "amount")
     latest = (
         top_rows(transactions, ["merchant_id"], list(map(F.desc, PAYMENT_ORDER)), depth)

@@ -18,6 +18,7 @@ from tillwatch.functions.measures import Measure
 from tillwatch.functions.times import SECOND, seconds_between
 from tillwatch.functions.values import floor_div, or_else
 from tillwatch.operators.skew import is_hot, key_hash, sample_hot_keys
+from tillwatch.sources.scratch import materialize
 
 _HOT = "_hot"
 _PIECE = "_piece"
@@ -68,12 +69,14 @@ def with_lookback(
 ) -> DataFrame:
     """Add window columns that look at most ``depth`` rows back; ``columns`` builds them from the window.
 
-    Each piece of a hot key is lent copies of the rows just before it, which are dropped again afterwards.
+    Each piece of a hot key is lent copies of the rows just before it, which are dropped again afterwards. The
+    rows are then written out, so as to be computed once; they should have no needless columns.
     """
     pieces = _cut(rows, keys, order)
     if pieces is None:
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
 
+    pieces = materialize(pieces)
     in_piece = Window.partitionBy(*keys, _PIECE)
     following = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1, depth)
     lent = (
