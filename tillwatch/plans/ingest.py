@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import dedup, enrich, ingest, quality
 from tillwatch.schemas import EVENT
+from tillwatch.sources.exports import export_missing_lines
 from tillwatch.sources.scratch import new_folder
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
@@ -27,9 +28,9 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def encode_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Encode stored transactions as topic payloads, and write them one per line to a new folder."""
+    """Encode stored transactions as topic payloads, and write those that the folder lacks, one per line."""
     payloads = ingest.encode(Tables(spark, data_dir)["txn_events"])
-    payloads.select("payload").write.text(output or new_folder(spark, "payloads"))
+    export_missing_lines(payloads.select("payload"), output or new_folder(spark, "payloads"))
     return payloads
 
 

@@ -15,3 +15,10 @@ def export_new_documents(documents: DataFrame, folder: str, id_field: str) -> No
         exported = spark.read.schema(f"{id_field} string").json(folder).toDF("doc_id")
         documents = documents.join(exported, "doc_id", "left_anti")
     documents.select("document").write.mode("append").text(folder)
+
+
+def export_missing_lines(lines: DataFrame, folder: str) -> None:
+    """Complete a folder so that it holds each of the lines as often as the table does. It may be run again."""
+    spark = lines.sparkSession
+    missing = lines.exceptAll(spark.read.text(folder)) if files.exists(spark, folder) else lines
+    missing.write.mode("append").text(folder)
