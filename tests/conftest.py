@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.builders import write_tables
+from tests.landing import Landing
 from tests.odd_tables import odd_tables
 from tillwatch.operators.skew import SAMPLE_EVERY
 from tillwatch.session import build_session, overridden
@@ -47,6 +48,11 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def landing(spark, tmp_path):
+    return Landing(spark, tmp_path / "landing")
+
+
 @pytest.fixture
 def as_at_scale(spark):
     """Makes small tables take the paths of large ones: nothing is broadcast, and hot keys are found."""

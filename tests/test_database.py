@@ -5,11 +5,12 @@ import uuid
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.compare import assert_same_rows, rows_of
+from tests.builders import event, message
+from tests.compare import assert_same_rows, by_key, rows_of
 from tillwatch import cli
 from tillwatch.sources.jdbc import Database, mirror
+from tillwatch.sources.literals import constant_table
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import constant_table
 
 PAYMENT = {"transaction_id": "string", "amount": "double", "batch_id": "bigint"}
 MERCHANT = {"merchant_id": "string", "txn_count": "bigint"}
@@ -58,7 +59,7 @@ def test_mirroring_sends_only_what_is_new_and_may_be_repeated(spark, database, o
     store = Store(spark, output)
     for count in (1, 2):
         store.append("transactions", constant_table(spark, PAYMENT, [(f"t{count}", 5.0, count)]))
-        store.upsert("merchant_profiles", constant_table(spark, MERCHANT, [("m1", count)]), ["merchant_id"])
+        store.replace(merchant_profiles=constant_table(spark, MERCHANT, [("m1", count)]))
         store.commit()
         assert mirror(store, database, f"{output}/first") == ["fraud_transactions", "merchant_profiles"]
     assert mirror(store, database, f"{output}/first") == []
@@ -66,3 +67,31 @@ def test_mirroring_sends_only_what_is_new_and_may_be_repeated(spark, database, o
 
     assert_same_rows(content(database, "fraud_transactions"), [("t1", 5.0), ("t2", 5.0)])
     assert content(database, "merchant_profiles") == [("m1", 2)]
+
+
+def test_the_scoring_job_updates_rows_in_place_and_takes_corrections_back(spark, database, landing, output):
+    database.execute(
+        [
+            "CREATE TABLE user_profiles (user_id VARCHAR(40) PRIMARY KEY, risk_score DOUBLE)",
+            "ALTER TABLE merchant_profiles ADD COLUMN risk_score DOUBLE",
+            "CREATE TABLE fraud_alerts (alert_id INT GENERATED ALWAYS AS IDENTITY (START WITH 70), "
+            "transaction_id VARCHAR(40) UNIQUE, severity VARCHAR(10), analyst VARCHAR(40))",
+        ]
+    )
+    target = ["--output", output, "--url", database.url]
+
+    def score(*events: dict) -> None:
+        source = landing.send("txn_messages", map(message, events)).parent
+        assert cli.main(["score", "--source", str(source), *target], spark) == cli.OK
+
+    score(event(1, amount=5000.0))
+    database.execute(["UPDATE fraud_alerts SET analyst = 'someone'"])
+    score(event(2), event(3), event(4))
+    alerts = sorted(content(database, "fraud_alerts"))
+    assert len(alerts) == 4 and alerts[0] == (70, "t1", "HIGH", "someone")
+    assert content(database, "merchant_profiles") == [("m1", 4, 0.5)]
+
+    database.execute(["UPDATE user_profiles SET risk_score = 0.8"])
+    assert cli.main(["correct", "--split-by", "LENGTH({key})", *target], spark) == cli.OK
+    score(event(5, batch_id=2))
+    assert by_key(Store(spark, output).read("transactions"), "transaction_id", "risk_score_user")["t5"] == 0.8

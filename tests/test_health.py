@@ -11,8 +11,6 @@ from tillwatch.plans import health as jobs
 from tillwatch.plans import health_sql
 from tillwatch.sources import probes
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import Tables
-from tillwatch.streaming.health import HealthJob
 
 
 def readings(*states: tuple) -> dict[str, list[dict]]:
@@ -55,10 +53,15 @@ def test_the_breaker_trips_on_the_fourth_failure_and_only_health_resets_it(spark
     assert rows_of(notices.select("topic", "failed_restarts", "check_ts")) == [("payments", 4, at(300))]
 
 
-def test_restart_counters_carry_over_from_run_to_run(spark, odd_dir, output, as_at_scale):
-    tables = Tables(spark, odd_dir)
-    cuts = [round(at(seconds).timestamp() * 1e6) for seconds in (7000, 14_000)]
-    checks = HealthJob(spark, tables, output).replay(tables["health_probes"], cuts)
+def test_restart_counters_carry_over_also_to_probes_with_an_equal_or_older_time(
+    spark, odd, odd_dir, landing, output, as_at_scale
+):
+    landing.send("topic_offsets", odd["topic_offsets"])
+    in_time = odd["health_probes"]
+    assert in_time[47]["check_ts"] < in_time[48]["check_ts"] and in_time[97]["check_ts"] == in_time[98]["check_ts"]
+    for piece in (in_time[1:48], in_time[48:98], in_time[98:] + in_time[:1]):
+        landing.send("health_probes", piece)
+        checks = jobs.stream_health_monitor(spark, landing.data_dir, output)
 
     assert_matches_sql(checks, health_sql.HEALTH_CHECKS, odd_dir)
     assert Store(spark, output).read("critical_notices").count() == checks.where("newly_tripped").count() > 0
@@ -77,12 +80,18 @@ def test_kafka_lag_is_measured_from_the_position_of_the_last_committed_trigger(s
     store = Store(spark, output)
     assert probes.saved_positions(store, str(tmp_path)) == {}
 
-    # A progress file and records in the shape of Spark's Kafka source, made up for the test.
+    # A progress file in the shape of Spark's Kafka source, made up for the test.
     (tmp_path / "offsets").mkdir()
     (tmp_path / "offsets" / "4").write_text("v1\n{}\n" + json.dumps({"payments": {"0": 10, "1": 7}}))
-    unread = [{"partition": 0, "offset": 10}, {"partition": 0, "offset": 11}, {"partition": 2, "offset": 0}]
     store.notes["trigger"] = 4
 
-    positions = probes.saved_positions(store, str(tmp_path))["payments"]
-    offsets = probes.unread_offsets(frame(spark, unread, {"partition": "int", "offset": "bigint"}), positions)
+    offsets = probes.kafka_offsets(store, str(tmp_path), "payments", ends={0: 12, 1: 7, 2: 1})
     assert_same_rows(rows_of(offsets), [(0, 12, 10), (1, 7, 7), (2, 1, None)])
+
+
+def test_the_lag_in_a_table_needs_no_payloads(spark, output):
+    ids = frame(spark, [event(number) for number in (3, 10, 11)]).select("message_id")
+    store = Store(spark, output)
+    assert rows_of(probes.stored_offsets(store, ids)) == [(0, 3, None)]
+    store.notes["last_message"] = 10
+    assert rows_of(probes.stored_offsets(store, ids)) == [(0, 3, 2)]

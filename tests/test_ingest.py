@@ -128,3 +128,11 @@ def test_a_broken_first_attempt_does_not_displace_its_retry(spark, tmp_path, out
     assert_same_rows(rows_of(kept.select("message_id", "copies", "conflicting")), expected)
     assert_same_rows(rows_of(store.read("duplicates")), [tuple(events[place].values()) for place in (2, 4)])
     assert dedup.mark_copies(store.read("accepted").drop("copies")).where("NOT is_first").isEmpty()
+
+
+def test_encoding_again_completes_the_folder_and_doubles_nothing(spark, landing, output):
+    for number in (1, 2):
+        landing.send("txn_events", [event(1) | {"message_id": number}])
+        for _ in range(2):
+            jobs.encode_transactions(spark, landing.data_dir, output)
+        assert spark.read.text(output).count() == number

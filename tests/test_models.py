@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from random import Random
 
 import numpy as np
@@ -9,12 +10,11 @@ import pytest
 
 from tests.builders import accepted, at, event, finite, write_tables
 from tests.compare import by_key, records
-from tillwatch.models.fraud import FraudModel
+from tests.landing import cut
 from tillwatch.plans import learning
 from tillwatch.plans.learning import TRAINING_CUTOFF
-from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
-from tillwatch.streaming.learning import ModelScoringJob
+from tillwatch.streaming.learning import ModelScoringJob, RetrainingJob
 
 
 @pytest.fixture(scope="module")
@@ -118,23 +118,48 @@ def test_the_stream_gives_the_same_scores_with_the_later_verdicts_reversed(spark
         assert alert["model_score"] == pytest.approx(scores[key], abs=1e-6)
 
 
-def test_a_cut_inside_a_batch_changes_no_score(spark, data_dir, models, scores, output):
-    inputs = Tables(spark, data_dir)
-    job = ModelScoringJob(spark, models, *inputs.profiles, output=output)
-    streamed = by_key(job.replay(inputs["txn_events"], cuts=[1035]), "transaction_id", "model_score")
+def test_a_cut_inside_a_batch_changes_no_score(spark, tables, data_dir, models, scores, landing, output):
+    job = ModelScoringJob(spark, models, *Tables(spark, data_dir).profiles, output=output)
+    for stream in landing.deliveries("txn_events", cut(tables["txn_events"], "message_id", [1035])):
+        job.run(stream)
+    streamed = by_key(job.result(), "transaction_id", "model_score")
     assert {key: streamed[key] for key in scores} == pytest.approx(scores)
 
 
-def test_retrained_models_take_over_while_the_stream_runs(spark, data_dir, payments, labels, output):
-    scored = by_key(learning.stream_model_refresh(spark, data_dir, output), "transaction_id")
+def test_each_day_is_scored_by_a_model_of_the_days_before(spark, data_dir, payments, labels):
+    scored = by_key(learning.stream_model_refresh(spark, data_dir, period=timedelta(days=1)), "transaction_id")
 
-    assert scored.keys() == payments.keys()
-    versions = [scored[key]["model_version"] for key in payments]
-    assert versions == sorted(versions) and len(set(versions)) == 3
-    assert FraudModel.load(Store(spark, f"{output}/models")).version > versions[-1]
+    days = {key: (row["received_at"] - at(0)).days for key, row in payments.items()}
+    assert {key: row["model_version"] for key, row in scored.items()} == {key: day or None for key, day in days.items()}
+    assert all((row["model_score"] is None) == (days[key] == 0) for key, row in scored.items())
     assert roc_area({key: row["model_score"] for key, row in scored.items() if row["model_version"]}, labels) > 0.85
 
 
+def test_retrained_models_take_over_while_the_stream_runs_and_lose_no_verdict(spark, landing):
+    def verdict(number: int, fraud: int, time: float | None) -> dict:
+        return {"transaction_id": f"t{number}", "confirmed_fraud": fraud, "labeled_at": time and at(time)}
+
+    def land(number: int, time: float, *verdicts: dict) -> None:
+        landing.send("txn_labels", verdicts)
+        query.processAllAvailable()
+        landing.send("txn_events", [event(number, batch_id=number, received_at=at(time))])
+        while job.tables().notes.get("last_message") != number:
+            query.processAllAvailable()
+
+    inputs = Tables(spark, landing.data_dir)
+    job = RetrainingJob(spark, inputs.stream("txn_labels"), *inputs.profiles, timedelta(days=1))
+    with job.running(inputs.stream("txn_events"), "100 milliseconds") as query:
+        land(1, 1, verdict(1, 0, 5), verdict(3, 0, 6))
+        land(2, 86400)
+        examples = job.tables().partitions("examples")
+        land(3, 86401, verdict(2, 0, None))
+        assert job.tables().partitions("examples") == examples
+        land(4, 2 * 86400)
+
+    assert by_key(job.result(), "transaction_id", "model_version") == {"t1": None, "t2": 1, "t3": 1, "t4": 2}
+    assert [model["examples"] for _, model in job.tables().notes["models"]] == [1, 3]
+
+
 def test_rule_weights_minimize_the_penalized_loss(spark, tables, data_dir, payments, labels):
     homes = {row["user_id"]: row["home_country"] for row in tables["user_profiles"]}
     risky = {row["merchant_id"] for row in tables["merchant_profiles"] if (finite(row["risk_score"]) or 0) > 0.7}

@@ -5,9 +5,10 @@ import statistics
 
 import pytest
 
-from tests.builders import accepted, event, frame, write_tables
+from tests.builders import event, frame, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, records, rows_of
-from tillwatch.operators import baselines, profile_loads, profiles
+from tests.landing import cut
+from tillwatch.operators import baselines, profiles
 from tillwatch.plans import profiles as jobs
 from tillwatch.plans import profiles_sql
 from tillwatch.schemas import MERCHANT_PROFILE, USER_PROFILE
@@ -72,15 +73,33 @@ def test_a_failed_merge_publishes_nothing_and_reruns_add_each_count_once(spark,
     assert Store(spark, output).read("user_profiles").columns == list(USER_PROFILE)
 
 
-def test_lifetime_profiles_depend_neither_on_the_order_of_loads_nor_on_repeats(spark, odd, odd_dir, output):
-    payments = accepted(odd["txn_events"])
-    loads = {"one": payments[:1], "many": payments[1:200], "rest": payments[200:]}
-    for name in ("rest", "one", "rest", "many"):
-        store = Store(spark, output)
-        profile_loads.add_user_load(store, frame(spark, loads[name]), name)
-        store.commit()
+@pytest.mark.parametrize("job", [jobs.upsert_merchant_profiles, jobs.merge_staged_profiles], ids=["upsert", "merge"])
+def test_each_staged_file_is_added_once_whatever_else_appears(spark, landing, output, job):
+    def total(merged) -> int:
+        return sum(row["txn_count"] for row in records(merged))
 
-    lifetime = profiles.lifetime_user_profiles(Store(spark, output).read("user_totals"))
+    first = landing.send("merchant_profiles_staging", MERCHANT_UPDATES)
+    assert total(job(spark, landing.data_dir, output)) == 6
+    first.with_name("_SUCCESS").touch()
+    assert total(job(spark, landing.data_dir, output)) == 6
+
+    second = landing.send("merchant_profiles_staging", MERCHANT_UPDATES[:1])
+    merged = job(spark, landing.data_dir, output)
+    second.unlink()
+    assert total(merged) == 9
+
+
+def test_the_merge_reads_what_the_staging_job_published(spark, landing, output):
+    landing.send("txn_events", [event(1), event(2, batch_id=2)])
+    jobs.merchant_batch_updates(spark, landing.data_dir, landing.data_dir)
+    assert by_key(jobs.upsert_merchant_profiles(spark, landing.data_dir, output), "merchant_id", "txn_count") == {"m1": 2}
+
+
+def test_lifetime_profiles_depend_neither_on_the_order_of_loads_nor_on_repeats(spark, odd, odd_dir, landing, output):
+    one, many, rest = cut(odd["txn_events"], "message_id", [2, 600])
+    for load in (rest, one, rest, many):
+        landing.send("txn_events", load)
+        lifetime = jobs.incremental_user_profiles(spark, landing.data_dir, output, loads=1)
     assert_matches_sql(lifetime, profiles_sql.LIFETIME_USER_PROFILES, odd_dir)
 
 

@@ -1,62 +1,122 @@
 """The scoring job under cuts, restarts, repeats and the clock."""
 
-from pathlib import Path
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import event, frame, message, write_file
-from tests.compare import assert_matches_sql, by_key, duckdb_over, records, rows_of
+from tests.builders import at, event, frame, message
+from tests.compare import assert_matches_sql, by_key, records, rows_of
+from tests.landing import Landing, cut
+from tillwatch.operators import profiles
 from tillwatch.plans import scoring as jobs
 from tillwatch.plans import scoring_sql
-from tillwatch.schemas import MERCHANT_PROFILE, MESSAGE, USER_PROFILE, ddl
+from tillwatch.plans.profiles import merge_staged_profiles
+from tillwatch.schemas import MERCHANT_PROFILE, MESSAGE, USER_PROFILE
+from tillwatch.session import overridden
 from tillwatch.sources import feeds
+from tillwatch.sources.keyed import BUCKETS
 from tillwatch.sources.tables import Tables
-from tillwatch.streaming import scoring
+from tillwatch.streaming import batches
 from tillwatch.streaming.scoring import ScoringJob
 
 
 class Topic:
     """A folder of messages, and a scoring job that is started anew for every run."""
 
-    def __init__(self, spark, folder: Path):
-        self.spark, self.folder, self.output = spark, folder / "topic", str(folder / "output")
-        self.folder.mkdir()
+    def __init__(self, landing: Landing, output: str):
+        self.spark, self.landing, self.output = landing.spark, landing, output
+        self.folder = landing.folder / "txn_messages.parquet"
 
-    def send(self, *events: dict) -> None:
-        write_file(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", map(message, events), MESSAGE)
+    def send(self, *events: dict):
+        return self.landing.send("txn_messages", map(message, events))
 
-    def job(self, progress: str | None = None) -> ScoringJob:
+    def job(self, **settings) -> ScoringJob:
         users = frame(self.spark, [{"user_id": "u1", "risk_score": 0.3}], USER_PROFILE)
         merchants = frame(self.spark, [{"merchant_id": "m1", "txn_count": 10}], MERCHANT_PROFILE)
-        return ScoringJob(self.spark, self.output, progress, users=users, merchants=merchants)
+        return ScoringJob(self.spark, self.output, users=users, merchants=merchants, **settings)
 
-    def run(self, progress: str | None = None) -> bool:
-        return self.job(progress).run_and_check(feeds.folder_stream(self.spark, str(self.folder), ddl(MESSAGE)))
+    def run(self, **settings) -> bool:
+        return self.job(**settings).run_and_check(self.landing.stream("txn_messages"))
 
     def column(self, table: str, key: str, value: str) -> dict:
         return by_key(self.job().tables().read(table), key, value)
 
+    def ledger(self) -> list[tuple]:
+        return sorted(rows_of(self.job().ledger(feeds.folder_messages(self.spark, str(self.folder)))))
+
 
 @pytest.fixture
-def topic(spark, tmp_path):
-    return Topic(spark, tmp_path)
+def topic(landing, output):
+    return Topic(landing, output)
 
 
-def test_cuts_inside_batches_and_compaction_change_no_table(spark, odd_dir, output):
-    tables = Tables(spark, odd_dir)
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 2, 0)], ids=["in order", "out of order"])
+def test_cuts_inside_batches_change_no_table(spark, odd, odd_dir, landing, output, monkeypatch, order):
+    monkeypatch.setattr(batches, "PARTITION_ROWS", 30)
+    tables, pieces = Tables(spark, odd_dir), cut(odd["txn_messages"], "message_id", [210, 500, 600])
     job = ScoringJob(spark, output, users=tables["user_profiles"], merchants=tables["merchant_profiles"])
-    job.COMPACT_EVERY = 3
-    job.replay(tables["txn_messages"], cuts=[210, 500, 600])
+    for stream in landing.deliveries("txn_messages", (pieces[number] for number in order)):
+        job.run(stream)
 
     assert job.tables().version == 4
     assert_matches_sql(job.result(), scoring_sql.SCORED_TRANSACTIONS, odd_dir)
     assert_matches_sql(job.alerts(), scoring_sql.ALERTS, odd_dir)
     assert_matches_sql(job.profiles("user_profiles"), scoring_sql.USER_PROFILES, odd_dir)
     assert_matches_sql(job.profiles("merchant_profiles"), scoring_sql.MERCHANT_PROFILES, odd_dir)
-    assert_matches_sql(job.ledger(), scoring_sql.BATCH_LEDGER, odd_dir)
-    risks = job.tables().read("transactions").select("transaction_id", "risk_score_user", "risk_score_merchant")
-    assert_matches_sql(risks, scoring_sql.CURRENT_RISKS, odd_dir)
+    assert_matches_sql(job.ledger(tables["txn_messages"]), scoring_sql.BATCH_LEDGER, odd_dir)
+    if order[0] == 0:
+        risks = job.tables().read("transactions").select("transaction_id", "risk_score_user", "risk_score_merchant")
+        assert_matches_sql(risks, scoring_sql.CURRENT_RISKS, odd_dir)
+
+
+def test_a_late_row_makes_an_old_batch_rapid_and_leaves_other_partitions_alone(spark, topic):
+    topic.send(event(1), event(2), event(3))
+    for batch in (2, 3):
+        topic.send(event(10 * batch, batch_id=batch, user_id=f"u{batch}"))
+    with overridden(spark, {feeds.TRIGGER_BYTES: "1", BUCKETS: "64"}):
+        topic.run()
+    before = topic.job().tables()
+    os.utime(topic.send(event(99)), (1e9, 1e9))
+    topic.run()
+
+    assert before.version == 3
+    assert topic.column("alerts", "alert_id", "fraud_type") == dict.fromkeys([1, 2, 3, 99], "RAPID_TXN")
+    for table in ("transactions", "user_profiles"):
+        old, new = before.partitions(table), topic.job().tables().partitions(table)
+        assert len(old) == len(new) == 3 and len(old.items() & new.items()) == 2
+
+
+def test_a_trigger_reads_each_message_once_and_runs_few_jobs(spark, topic):
+    topic.send(event(0, batch_id=0))
+    topic.run()
+    topic.send(*(event(number, user_id=f"u{number % 20}") for number in range(100, 200)))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    job, before = topic.job(), scheduler.numTotalJobs()
+    query = job.run(topic.landing.stream("txn_messages"))
+
+    assert [progress.numInputRows for progress in query.recentProgress] == [100]
+    assert scheduler.numTotalJobs() - before <= 25
+
+
+def test_a_merge_during_a_trigger_is_not_lost_and_reaches_that_batch(spark, topic, monkeypatch):
+    topic.send(event(1))
+    topic.run()
+    topic.landing.send("merchant_profiles_staging", [{"merchant_id": "m1", "txn_count": 100, "risk_score": 0.9}])
+    write, merges = ScoringJob.write, []
+
+    def overtaken(job, rows, store):
+        write(job, rows, store)
+        if not merges:
+            merges.append(merge_staged_profiles(spark, topic.landing.data_dir, topic.output))
+
+    monkeypatch.setattr(ScoringJob, "write", overtaken)
+    topic.send(event(2, batch_id=2), event(3, batch_id=3))
+    topic.run()
+    assert topic.column("transactions", "transaction_id", "risk_score_merchant") == {"t1": 0.1, "t2": 0.9, "t3": 0.5}
+    assert topic.column("merchant_profiles", "merchant_id", "txn_count") == {"m1": 113}
 
 
 def test_a_failed_trigger_shows_nothing_and_a_restart_finishes_it(topic, monkeypatch):
@@ -68,7 +128,7 @@ def test_a_failed_trigger_shows_nothing_and_a_restart_finishes_it(topic, monkeyp
         raise OSError("storage is away")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
-        patch.setattr(scoring, "_update_users", fail)
+        patch.setattr(profiles, "user_updates", fail)
         topic.run()
     assert topic.column("merchant_profiles", "merchant_id", "txn_count") == {"m1": 12}
     assert topic.column("transactions", "transaction_id", "is_fraud") == {"t1": 0, "t2": 0}
@@ -89,17 +149,21 @@ def test_messages_that_are_sent_again_change_no_table(topic):
     topic.run()
 
     assert topic.job().tables().version == version
-    assert rows_of(topic.job().ledger()) == [(1, 3, 1, 1, 1, 0, 1, True)]
+    assert topic.ledger() == [(1, 3, 1, 1, 1, 0, 1, True)]
     assert topic.column("merchant_profiles", "merchant_id", "txn_count") == {"m1": 11}
     assert topic.column("quarantine", "message_id", "value") == {3: message(batch[2])["value"]}
 
 
-def test_a_retry_from_a_partition_with_lower_offsets_is_set_aside_as_a_duplicate(topic):
-    for payment in (event(900, transaction_id="t"), event(5, transaction_id="t", batch_id=2)):
+@pytest.mark.parametrize("by_trigger, winner, user", [(False, 5, "u1"), (True, 900, "u9")], ids=["table", "partitions"])
+def test_a_copy_with_a_lower_id_that_lands_later(topic, by_trigger, winner, user):
+    for payment in (event(900, transaction_id="t", user_id="u9"), event(5, transaction_id="t", batch_id=2)):
         topic.send(payment)
-        topic.run()
-    assert topic.column("transactions", "transaction_id", "message_id") == {"t": 900}
-    assert topic.column("duplicates", "transaction_id", "message_id") == {"t": 5}
+        topic.run(by_trigger=by_trigger)
+
+    assert topic.column("transactions", "transaction_id", "message_id") == {"t": winner}
+    assert [batch[3] for batch in topic.ledger()] == ([0, 1] if by_trigger else [1, 0])
+    assert topic.column("user_profiles", "user_id", "risk_score") == {"u1": 0.3} | {user: 0.5}
+    assert topic.column("merchant_profiles", "merchant_id", "txn_count") == {"m1": 11}
 
 
 def test_a_run_without_a_valid_message_writes_no_transaction_and_fails_its_check(topic):
@@ -108,6 +172,17 @@ def test_a_run_without_a_valid_message_writes_no_transaction_and_fails_its_check
     assert topic.job().tables().names == ["quarantine"]
 
 
+def test_scheduled_runs_record_their_checks_and_take_a_later_file_with_lower_ids(spark, topic):
+    topic.send(event(10, user_id=None), event(20, batch_id=2))
+    jobs.scheduled_scoring_runs(spark, topic.landing.data_dir, topic.output)
+    topic.send(event(1, batch_id=0), event(19, batch_id=2))
+    ledger = jobs.scheduled_scoring_runs(spark, topic.landing.data_dir, topic.output)
+
+    assert by_key(ledger, "batch_id", "written") == {0: 1, 1: 0, 2: 2}
+    checks = rows_of(topic.job().runs().orderBy("run").select("table_rows", "has_data"))
+    assert checks == [(0, False), (1, True), (2, True), (3, True)]
+
+
 def test_foreign_progress_is_refused(topic, tmp_path):
     topic.send(event(1, user_id=None))
     topic.run()
@@ -130,16 +205,37 @@ def test_a_run_by_the_clock_stops_at_its_time_limit(spark, topic):
     assert spark.streams.active == []
 
 
-def test_live_scoring_stores_every_accepted_transaction_once(spark, odd_dir):
-    expected = duckdb_over(odd_dir).sql(f"SELECT transaction_id, amount FROM ({scoring_sql.SCORED_TRANSACTIONS})")
-    assert by_key(jobs.live_clock_scoring(spark, odd_dir), "transaction_id", "amount") == dict(expected.fetchall())
+def test_the_trigger_under_way_at_the_time_limit_is_committed(spark, topic):
+    times = {1: 0, 2: 60, 3: 70, 4: 80, 5: 119.9, 6: 120}
+    topic.send(*(event(number, batch_id=number, received_at=at(second)) for number, second in times.items()))
+    scored = jobs.live_clock_scoring(spark, topic.landing.data_dir, start=at(1), stop_after=0.01)
+    assert by_key(scored, "transaction_id", "fraud_rapid_txn") == {"t2": 1, "t3": 1, "t4": 1, "t5": 1, "t6": 0}
+
 
+def test_live_scoring_starts_after_the_newest_message_and_takes_what_lands_meanwhile(spark, topic):
+    def wait_for(version: int) -> None:
+        while topic.job().tables().version < version and not running.done():
+            time.sleep(0.1)
 
-def test_the_lag_report_accounts_for_every_message(spark, odd, odd_dir):
-    triggers = records(jobs.live_stream_lag(spark, odd_dir).orderBy("trigger"))
+    topic.send(event(1))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.live_clock_scoring, spark, topic.landing.data_dir, topic.output, stop_after=90)
+        wait_for(1)
+        topic.send(event(2))
+        wait_for(2)
+        spark.streams.active[0].processAllAvailable()
+        spark.streams.active[0].stop()
+    assert list(by_key(running.result(), "transaction_id")) == ["t2"]
+
+
+def test_the_lag_report_accounts_for_every_message(spark, odd, landing):
+    for piece in cut(odd["txn_messages"], "message_id", [300, 900]):
+        landing.send("txn_messages", piece)
+    with overridden(spark, {feeds.TRIGGER_BYTES: "1"}):
+        triggers = records(jobs.live_stream_lag(spark, landing.data_dir).orderBy("trigger"))
 
     assert sum(trigger["messages"] for trigger in triggers) == len(odd["txn_messages"])
-    assert min(trigger["backlog"] for trigger in triggers) == triggers[-1]["backlog"] == 0
+    assert [trigger["backlog"] for trigger in triggers] == [400 - triggers[0]["messages"], triggers[2]["messages"], 0]
     for trigger in triggers:
         assert trigger["max_delay_sec"] >= trigger["busy_sec"] > 0
         assert trigger["messages_per_sec"] == pytest.approx(trigger["messages"] / trigger["busy_sec"])

@@ -2,12 +2,14 @@
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests.compare import by_key
 from tillwatch.session import side_by_side
-from tillwatch.sources import scratch, store
-from tillwatch.sources.store import Store
-from tillwatch.sources.tables import constant_table
+from tillwatch.sources import scratch
+from tillwatch.sources.keyed import KeyedTable
+from tillwatch.sources.literals import constant_table
+from tillwatch.sources.store import Store, publish, transact
 
 LAYOUT = {"key": "string", "value": "int"}
 
@@ -24,7 +26,7 @@ def content(rows) -> dict:
 def test_writes_appear_together_at_the_commit_and_a_reader_keeps_its_version(spark, output, pairs):
     writer = Store(spark, output)
     writer.replace(left=pairs(a=1), right=pairs(b=1))
-    assert Store(spark, output).read("left", if_missing=LAYOUT).isEmpty()
+    assert Store(spark, output).read("left", LAYOUT).isEmpty()
     writer.commit()
 
     reader = Store(spark, output)
@@ -45,40 +47,40 @@ def test_the_second_of_two_writers_is_refused(spark, output, pairs):
     assert content(Store(spark, output).read("rows")) == {"a": 1}
 
 
-def test_upserts_keep_the_newest_row_also_across_a_rewrite_that_is_retracted(spark, output, pairs, monkeypatch):
-    monkeypatch.setattr(store, "MAX_MERGED_PARTS", 2)
-    tables = Store(spark, output)
-    for mark, changes in enumerate([pairs(a=1, b=1), pairs(b=2), pairs(a=3, c=3), pairs(c=4)]):
-        tables.upsert("rows", changes, ["key"], mark)
-    assert content(tables.read("rows")) == {"a": 3, "b": 2, "c": 4}
-
-    tables.retract(2)
-    assert content(tables.read("rows")) == {"a": 1, "b": 2}
-
-
-def test_compaction_keeps_the_rows_and_leaves_the_newest_writes_retractable(spark, output, pairs):
-    tables = Store(spark, output)
-    for mark in range(6):
-        tables.append("log", pairs(**{f"k{mark}": mark}), mark)
-        tables.upsert("latest", pairs(**{f"k{mark % 2}": mark}), ["key"], mark)
-        if mark in (2, 5):
-            tables.compact()
-
-    assert [len(tables.folders(name)) for name in ("log", "latest")] == [3, 2]
-    assert content(tables.read("log")) == {f"k{mark}": mark for mark in range(6)}
-    assert content(tables.read("latest")) == {"k0": 4, "k1": 5}
-    assert content(tables.retract(5)["log"]) == {"k5": 5}
-    assert content(tables.read("latest")) == {"k0": 4, "k1": 3}
-
-
-def test_changes_since_a_version(spark, output, pairs):
-    tables = Store(spark, output)
-    for changes in (pairs(a=1, b=1), pairs(b=2, c=2), pairs(c=3)):
-        tables.upsert("rows", changes, ["key"])
-        tables.commit()
-    assert content(tables.changes("rows", since=1)) == {"b": 2, "c": 3}
-    assert tables.changes("rows", since=3) is None
-    assert tables.changes("other", since=0) is None
+def test_a_change_is_made_again_on_top_of_a_writer_that_came_first(spark, output, pairs):
+    def change(store: Store) -> None:
+        store.append("rows", pairs(mine=store.version))
+        if not store.version:
+            publish(pairs(theirs=0), output, "rows")
+
+    assert content(transact(spark, output, change).read("rows")) == {"theirs": 0, "mine": 1}
+
+
+def test_the_newest_commit_is_found_at_any_version(spark, output):
+    for version in range(20):
+        store = Store(spark, output)
+        assert store.version == version
+        store.commit()
+
+
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, output, pairs):
+    store = Store(spark, output)
+    table = KeyedTable(store, "rows", LAYOUT, ["key"], F.length("key"), initial=pairs(a=0, zzz=0))
+    table.upsert(pairs(a=1, b=1, cc=1), set())
+    before = store.partitions("rows")
+    changes = pairs(b=2, d=2)
+    table.upsert(changes, table.touched_by(changes))
+
+    assert content(store.read("rows")) == {"a": 1, "b": 2, "cc": 1, "d": 2, "zzz": 0}
+    assert [number for number, folder in store.partitions("rows").items() if folder != before[number]] == [1]
+    table.write(pairs(), {2})
+    assert content(store.read("rows", only={2, 3})) == {"zzz": 0}
+
+
+def test_bookkeeping_columns_are_read_only_on_request(spark, output, pairs):
+    rows = publish(pairs(a=1).withColumn("_note", F.lit(7)), output, "rows")
+    assert rows.columns == list(LAYOUT)
+    assert by_key(Store(spark, output).read("rows", {"key": "string", "_note": "int"}), "key", "_note") == {"a": 7}
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, pairs):

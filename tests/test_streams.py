@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.builders import at, event, frame, write_file, write_tables
+from tests.builders import at, event, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.landing import cut
 from tillwatch.plans import streams, streams_sql
-from tillwatch.schemas import EVENT, LOGGED_ALERT
+from tillwatch.schemas import LOGGED_ALERT
 from tillwatch.session import overridden
-from tillwatch.sources.replay import TRIGGER_BYTES, Replay, cut_points
+from tillwatch.sources.feeds import TRIGGER_BYTES
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming.dashboard import HourlyDashboardJob
@@ -32,68 +33,89 @@ JOBS = [
 
 
 @pytest.mark.parametrize("kind, profiles, settings, source, statement", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_restarts_lose_and_double_nothing(
-    spark, odd_dir, output, as_at_scale, kind, profiles, settings, source, statement
+def test_restarts_and_a_file_with_lower_ids_lose_and_double_nothing(
+    spark, odd, odd_dir, landing, output, as_at_scale, kind, profiles, settings, source, statement
 ):
     tables = Tables(spark, odd_dir)
-    for stream in Replay(tables[source], kind.ARRIVAL_ORDER, cuts=[350, 700]).runs():
+    earliest, *later = cut(odd[source], "alert_id" if source == "alert_log" else "message_id", [60, 350, 700])
+    for stream in landing.deliveries(source, [*later, earliest]):
         job = kind(spark, *(tables[name] for name in profiles), output=output, **settings)
         job.run(stream)
 
-    assert job.tables().version == 3
+    assert job.tables().version == 4
     assert_matches_sql(job.result(), statement, odd_dir)
 
 
 @pytest.mark.parametrize(
-    "job, statement, copied",
+    "job, statement",
     [
-        pytest.param(streams.stream_dedup_transactions, streams_sql.FIRST_ARRIVALS, True, id="needs order"),
-        pytest.param(streams.stream_rapid_tumbling, streams_sql.RAPID_DAYS, False, id="needs no order"),
+        pytest.param(streams.stream_dedup_transactions, streams_sql.FIRST_ARRIVALS, id="first arrivals"),
+        pytest.param(streams.stream_rapid_tumbling, streams_sql.RAPID_DAYS, id="windows"),
     ],
 )
-def test_a_growing_table_of_unordered_files_that_exceeds_a_trigger(
-    spark, odd, odd_dir, tmp_path, output, job, statement, copied
-):
-    folder = tmp_path / "txn_events.parquet"
-    early = [row for row in odd["txn_events"] if row["message_id"] < 900]
-    write_file(folder / "a.parquet", early[::2], EVENT)
-    write_file(folder / "b.parquet", early[1::2], EVENT)
-    with overridden(spark, {TRIGGER_BYTES: str(max(path.stat().st_size for path in folder.iterdir()))}):
-        job(spark, str(tmp_path), output)
-    write_file(folder / "c.parquet", (row for row in odd["txn_events"] if row["message_id"] >= 900), EVENT)
-
-    assert_matches_sql(job(spark, str(tmp_path), output), statement, odd_dir)
+def test_a_growing_table_of_unordered_files_that_exceeds_a_trigger(spark, odd, odd_dir, landing, output, job, statement):
+    early, late = cut(odd["txn_events"], "message_id", [600])
+    landing.send("txn_events", late[::2])
+    landing.send("txn_events", late[1::2])
+    with overridden(spark, {TRIGGER_BYTES: "1"}):
+        job(spark, landing.data_dir, output)
+    landing.send("txn_events", early)
+
+    assert_matches_sql(job(spark, landing.data_dir, output), statement, odd_dir)
     assert Store(spark, output).version == 3
-    assert (tmp_path / "output" / "progress" / "replay").exists() == copied
 
 
-def test_a_late_payment_unites_two_sessions(spark, output):
+def test_a_late_payment_unites_two_sessions(spark, landing, output):
     payments = [event(number, timestamp=at(time)) for number, time in enumerate([0, 3600, 5400.000001, 1800])]
-    sessions = SessionsJob(spark, output=output).replay(frame(spark, payments), cuts=[3])
+    job = SessionsJob(spark, output=output)
+    for stream in landing.deliveries("txn_events", [payments[:3], payments[3:]]):
+        job.run(stream)
     assert_same_rows(
-        rows_of(sessions.select("first_ts", "last_ts", "txn_count")),
+        rows_of(job.result().select("first_ts", "last_ts", "txn_count")),
         [(at(0), at(3600), 3), (at(5400.000001), at(5400.000001), 1)],
     )
 
 
-def test_a_late_payment_exposes_a_later_one_once_and_a_backlog_raises_nothing(spark, output):
+def test_a_late_payment_exposes_a_later_one_once_and_a_backlog_raises_nothing(spark, landing, output):
     times = [3700, 3800, 7000, 20_000, 30_000, 3400, 3500]
-    payments = frame(spark, [event(number, timestamp=at(time)) for number, time in enumerate(times)])
+    payments = [event(number, timestamp=at(time)) for number, time in enumerate(times)]
+    earlier_copy = event(-1, transaction_id="t6", timestamp=at(50_000))
     job, seen = VelocityJob(spark, output), []
-    for stream in job.feed(payments, cuts=[5, 6]).runs():
+    for stream in landing.deliveries("txn_events", [*cut(payments, "message_id", [5, 6]), [earlier_copy]]):
         job.run(stream)
         seen.append(sorted(rows_of(job.result().select("transaction_id"))))
-    assert seen == [[], [("t2",)], [("t1",), ("t2",)]]
+    assert seen == [[], [("t2",)], [("t1",), ("t2",)], [("t2",)]]
+
+
+def test_only_a_lateness_limit_drops_late_rows(spark, landing):
+    payments = [event(number, timestamp=at(time)) for number, time in enumerate([0, 1, 2, 3, 5 * 86400, 4])]
+    limited, unlimited = RapidWindowsJob(spark, lateness="1 hour"), RapidWindowsJob(spark)
+    for stream in landing.deliveries("txn_events", [payments[:5], payments[5:]]):
+        limited.run(stream)
+        unlimited.run(stream)
+
+    assert rows_of(limited.result().select("txn_count")) == [(4,)]
+    assert rows_of(unlimited.result().select("txn_count")) == [(5,)]
 
 
-def test_only_a_lateness_limit_drops_late_rows(spark, output):
-    times = [0, 1, 2, 3, 5 * 86400, 4]
-    payments = frame(spark, [event(number, timestamp=at(time)) for number, time in enumerate(times)])
-    limited = RapidWindowsJob(spark, output=f"{output}/limited", lateness="1 hour").replay(payments, cuts=[5])
-    unlimited = RapidWindowsJob(spark, output=f"{output}/unlimited").replay(payments, cuts=[5])
+def test_the_dashboard_reads_and_rewrites_only_the_days_that_it_touches(spark, landing, output, monkeypatch):
+    landing.send("txn_events", [event(1), event(2, timestamp=at(86400))])
+    streams.stream_dashboard_hourly(spark, landing.data_dir, output)
+    (first_day, first_folder), second_day = Store(spark, output).partitions("hourly_figures").items()
+    read, asked = Store.read, []
 
-    assert rows_of(limited.select("txn_count")) == [(4,)]
-    assert rows_of(unlimited.select("txn_count")) == [(5,)]
+    def noted(store, name, layout=None, only=None):
+        asked.append(only)
+        return read(store, name, layout, only)
+
+    monkeypatch.setattr(Store, "read", noted)
+    landing.send("txn_events", [event(3)])
+    figures = streams.stream_dashboard_hourly(spark, landing.data_dir, output)
+
+    assert asked[:-1] == [{first_day}]
+    assert rows_of(figures.orderBy("hour_start").select("txn_count")) == [(2,), (1,)]
+    days = Store(spark, output).partitions("hourly_figures")
+    assert second_day in days.items() and days[first_day] != first_folder
 
 
 def test_suppressed_alerts_do_not_prolong_the_pause(spark, tmp_path):
@@ -104,8 +126,3 @@ def test_suppressed_alerts_do_not_prolong_the_pause(spark, tmp_path):
     ]
     notices = streams.stream_throttled_notices(spark, write_tables(tmp_path, alert_log=log))
     assert_same_rows(rows_of(notices.select("alert_id", "suppressed")), [(0, 2), (3, 2), (6, 0), (7, 0)])
-
-
-def test_cuts_fall_between_batches(spark):
-    payments = frame(spark, [event(number, batch_id=int(number > 8)) for number in range(10)])
-    assert cut_points(payments, "message_id", at_least=2) == [9]

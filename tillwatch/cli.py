@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import HealthLimits, Rules
 from tillwatch.operators.health import table_checks
+from tillwatch.operators.profile_loads import correct_risks
 from tillwatch.plans import (
     alerts,
     detection,
@@ -27,16 +28,31 @@ from tillwatch.plans import (
     reports,
     scoring,
     streams,
+    workflows,
 )
 from tillwatch.schemas import MERCHANT_PROFILE, MESSAGE, SCORED_TRANSACTION, USER_PROFILE, ddl
 from tillwatch.session import build_session
 from tillwatch.sources import feeds, jdbc, probes
-from tillwatch.sources.store import Store
-from tillwatch.sources.tables import Tables, empty_table
+from tillwatch.sources.literals import empty_table
+from tillwatch.sources.store import Store, transact
+from tillwatch.sources.tables import Tables
 from tillwatch.streaming.health import HealthJob
 from tillwatch.streaming.scoring import ScoringJob
 
-JOB_MODULES = (scoring, ingest, profiles, detection, history, alerts, reports, health, streams, estimates, learning)
+JOB_MODULES = (
+    scoring,
+    workflows,
+    ingest,
+    profiles,
+    detection,
+    history,
+    alerts,
+    reports,
+    health,
+    streams,
+    estimates,
+    learning,
+)
 
 # Exit statuses, apart from 1 for a crash and 2 for wrong arguments.
 OK = 0
@@ -81,7 +97,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> int:
         return spark.read.schema(ddl(layout)).parquet(path) if path else empty_table(spark, layout)
 
     users, merchants = initial(options.users, USER_PROFILE), initial(options.merchants, MERCHANT_PROFILE)
-    job = ScoringJob(spark, options.output, options.progress, _settings(Rules, options), users, merchants)
+    settings = {"by_trigger": bool(options.kafka), "database": _database(spark, options)}
+    job = ScoringJob(spark, options.output, options.progress, _settings(Rules, options), users, merchants, **settings)
     has_data = job.run_and_check(_messages(job, options), options.every, options.stop_after)
     return OK if has_data else CHECK_FAILED
 
@@ -99,16 +116,17 @@ def _messages(job: ScoringJob, options: argparse.Namespace) -> DataFrame:
 
 def _probe(spark: SparkSession, options: argparse.Namespace) -> int:
     job, folder = ScoringJob(spark, options.output, options.progress), f"{options.output}/health"
-    scored, readings, now = job.tables(), Tables(spark, folder), datetime.now(UTC)
+    scored, readings = job.tables(), Tables(spark, folder)
     if options.kafka:
-        offsets = probes.kafka_offsets(scored, job.progress, options.kafka, options.source, dict(options.source_option))
+        ends = probes.kafka_ends(spark, options.kafka, options.source, dict(options.source_option))
+        offsets = probes.kafka_offsets(scored, job.progress, options.source, ends)
     else:
         after = feeds.starting_point(spark, options.source, job.progress) if options.latest else None
-        offsets = probes.folder_offsets(scored, options.source, after)
-    probes.record_probe(readings, options.source, scored, offsets, now, options.restart_failed)
+        offsets = probes.stored_offsets(scored, feeds.folder_messages(spark, options.source), after)
+    probe_id = probes.record_probe(readings, options.source, scored, offsets, options.as_of, options.restart_failed)
 
     monitor = HealthJob(spark, readings, folder, limits=_settings(HealthLimits, options))
-    verdict = monitor.consume(readings, "health_probes").where(F.col("check_ts") == now).first()
+    verdict = monitor.consume(readings, "health_probes").where(F.col("probe_id") == probe_id).first()
     print(f"{verdict.issues or 'healthy'} (lag {verdict.lag}, failed restarts {verdict.failed_restarts})")
     if verdict.tripped:
         return BREAKER_TRIPPED
@@ -116,7 +134,7 @@ def _probe(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    transactions = Store(spark, options.output).read("transactions", if_missing=SCORED_TRANSACTION)
+    transactions = Store(spark, options.output).read("transactions", SCORED_TRANSACTION)
     checks = table_checks(transactions, options.as_of, _settings(HealthLimits, options)).collect()
     for check in checks:
         print(f"{check.check_name}: {'ok' if check.ok else 'FAILED'} ({check.measured})")
@@ -131,13 +149,36 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = jdbc.Database(spark, options.url, properties)
+    database = _database(spark, options) or sys.exit("mirror needs --url")
     changed = jdbc.mirror(Store(spark, options.output), database, options.progress or f"{options.output}/mirror")
     print(f"updated: {', '.join(changed) or 'nothing'}")
     return OK
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
+    database = _database(spark, options)
+    if bool(database) == bool(options.scores):
+        sys.exit("correct needs either --scores or --url")
+
+    def change(store: Store) -> None:
+        for entity in ("user", "merchant"):
+            key = f"{entity}_id"
+            if database:
+                risks = database.read(f"{entity}_profiles", options.split_by.format(key=key))
+            else:
+                risks = Store(spark, options.scores).read("risk_scores").where(F.col("entity") == entity)
+                risks = risks.withColumnRenamed("entity_id", key)
+            correct_risks(store, entity, risks)
+
+    transact(spark, options.output, change)
+    return OK
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> jdbc.Database | None:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return jdbc.Database(spark, options.url, properties) if options.url else None
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> int:
     if folder:
         rows.write.parquet(folder)
@@ -165,6 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--latest", action="store_true", help="start after the newest message; a trigger is a batch")
     feed.add_argument("--progress", help="where the job saves its progress (default: OUTPUT/progress)")
 
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", help="JDBC address of the database")
+    database.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
+
     command("list", None, "list the ready-made jobs")
 
     run = command("run", _run, "run a ready-made job over a folder of tables")
@@ -176,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(name, type=_instant, help="ISO time, for the jobs that take it; UTC unless it names a zone")
     _add_settings(run, Rules, HealthLimits)
 
-    score = command("score", _score, "score a stream of messages, then check that the output holds data", feed, tables)
+    score = command("score", _score, "score a stream of messages, then check for data", feed, tables, database)
     score.add_argument("--users", help="Parquet table that the user profiles start from")
     score.add_argument("--merchants", help="Parquet table that the merchant profiles start from")
     score.add_argument("--every", help="trigger interval such as '5 seconds'; without it the run ends by itself")
@@ -185,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
 
     probe = command("probe", _probe, "judge the scoring job's lag and freshness, in OUTPUT/health", feed, tables)
     probe.add_argument("--restart-failed", action="store_true", help="a restart was just tried and failed")
+    probe.add_argument("--as-of", type=_instant, help="ISO time of the check (default: now)")
     _add_settings(probe, HealthLimits)
 
     check = command("check", _check, "check that a job's transactions table holds data and is fresh", tables)
@@ -195,10 +241,12 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("name")
     table.add_argument("--save", help="new folder for the table as plain Parquet")
 
-    mirror = command("mirror", _mirror, "send what is new in the scoring job's tables to a database", tables)
-    mirror.add_argument("--url", required=True, help="JDBC address of the database")
-    mirror.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
+    mirror = command("mirror", _mirror, "send what is new in the scoring job's tables to a database", tables, database)
     mirror.add_argument("--progress", help="where to note what this database has got (default: OUTPUT/mirror)")
+
+    correct = command("correct", _correct, "give the scoring job's profiles new risk scores", tables, database)
+    correct.add_argument("--scores", help="output of refresh_risk_scores; with --url, the database's profiles are read")
+    correct.add_argument("--split-by", default="hashtext({key})", help="SQL integer that divides a database read")
     return parser
 
 

@@ -10,8 +10,8 @@ _WIRE_FIELDS = {**TRANSACTION, "timestamp": "string"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_payload(value: Column) -> Column:
-    """The transaction fields of a payload, the time still as text; null unless it is one UTF-8 JSON object.
+def parse_payload(value: Column, fields: dict[str, str] = _WIRE_FIELDS) -> Column:
+    """The fields of a payload, by default all with the time still as text; null unless it is one UTF-8 JSON object.
 
     ``from_json`` stops at the end of the first value and ignores whatever follows. So the payload is parsed
     as the first element of a list whose second element carries the payload's checksum: only a payload that is
@@ -20,7 +20,7 @@ def parse_payload(value: Column) -> Column:
     text = value.cast("string")
     seal = F.crc32(value).cast("string")
     sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"transaction_id":'), seal, F.lit("}]"))
-    elements = F.from_json(sealed, f"array<struct<{ddl(_WIRE_FIELDS)}>>", _STRICT_JSON)
+    elements = F.from_json(sealed, f"array<struct<{ddl(fields)}>>", _STRICT_JSON)
 
     def unseal(parsed: Column) -> Column:
         intact = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["transaction_id"] == seal)

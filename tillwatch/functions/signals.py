@@ -7,7 +7,7 @@ something it needs is missing; :func:`~tillwatch.functions.values.flag` reads th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.config import DEFAULT_RISK, Rules
+from tillwatch.config import DEFAULT_RISK, UPDATED_RISK, Rules
 from tillwatch.functions.values import finite, or_else, ratio
 
 
@@ -21,6 +21,16 @@ def risk_or_default(score: Column | str) -> Column:
     return F.nanvl(or_else(score, DEFAULT_RISK), F.lit(DEFAULT_RISK))
 
 
+def risk_at_batch_start() -> Column:
+    """A profile's risk score when ``batch_id`` began. ``updated_by`` is the first batch not yet applied to it.
+
+    The rest of the batch that last updated the profile, and any older row, gets what that batch had met.
+    """
+    batch = F.col("batch_id")
+    updated = F.when(batch > F.col("updated_by"), UPDATED_RISK)
+    return updated.when(batch <= F.col("_batch"), F.col("_risk_before")).otherwise(F.col("risk_score"))
+
+
 def high_amount(rules: Rules) -> Column:
     """The amount is above the flat limit. NaN is, so an unreadable amount gets looked at."""
     return F.col("amount") > rules.high_amount

@@ -71,6 +71,11 @@ def weekly_top_merchants(alerts: DataFrame, merchants: DataFrame, count: int = 1
 
 def bundle_cases(alerts: DataFrame, quiet_seconds: int = 86400) -> DataFrame:
     """One case per run of a user's alerts without a pause above ``quiet_seconds``."""
+    return case_figures(with_case_openings(alerts, quiet_seconds))
+
+
+def with_case_openings(alerts: DataFrame, quiet_seconds: int = 86400) -> DataFrame:
+    """The alerts that have a user and a time, each with the time at which its case was ``opened_at``."""
     slotted = materialize(
         alerts.dropna(subset=["user_id", "created_at"])
         .select("alert_id", "user_id", "merchant_id", "fraud_type", "severity", "amount", "created_at")
@@ -82,6 +87,11 @@ def bundle_cases(alerts: DataFrame, quiet_seconds: int = 86400) -> DataFrame:
     openings = with_episode_start(slots, "user_id", quiet_seconds).select(
         "user_id", "slot", F.col("episode_start").alias("opened_at")
     )
+    return lookup(slotted, openings, ["user_id", "slot"], ["alert_id"]).drop("slot")
+
+
+def case_figures(alerts: DataFrame) -> DataFrame:
+    """One row per case, from alerts :func:`with_case_openings`."""
     figures = {
         "closed_at": F.max("created_at"),
         "alerts": F.count("*"),
@@ -92,8 +102,7 @@ def bundle_cases(alerts: DataFrame, quiet_seconds: int = 86400) -> DataFrame:
     }
     first_alert = F.min(F.when(F.col("created_at") == F.col("opened_at"), F.col("alert_id")))
     return (
-        lookup(slotted, openings, ["user_id", "slot"], ["alert_id"])
-        .groupBy("user_id", "opened_at")
+        alerts.groupBy("user_id", "opened_at")
         .agg(first_alert.alias("case_id"), *(figure.alias(name) for name, figure in figures.items()))
         .select("case_id", "user_id", "opened_at", *figures)
     )

@@ -6,8 +6,7 @@ See :func:`~tillwatch.operators.skew.lookup` for how hot ids are joined, and for
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.config import UPDATED_RISK
-from tillwatch.functions.signals import location, risk_or_default
+from tillwatch.functions.signals import location, risk_at_batch_start, risk_or_default
 from tillwatch.operators.skew import lookup, narrowed
 
 
@@ -51,18 +50,17 @@ def with_risk_scores(events: DataFrame, users: DataFrame, merchants: DataFrame)
     )
 
 
-def risk_changes(batches: DataFrame, profiles: DataFrame, entity: str) -> DataFrame:
-    """For each ``user`` or ``merchant`` in some batches: the stored risk, and the first batch that overwrites it."""
-    key = f"{entity}_id"
-    updates = F.isnotnull("device_type") if entity == "user" else F.lit(True)
-    firsts = batches.groupBy(key).agg(F.min(F.when(updates, F.col("batch_id"))).alias("updated_by"))
-    return firsts.join(narrowed(profiles.select(key, "risk_score"), batches, key), key, "left")
-
+def with_current_risk(transactions: DataFrame, profiles: DataFrame, entity: str, batches: DataFrame) -> DataFrame:
+    """Add ``risk_score_<entity>`` to transactions out of some ``batches``, as the earlier batches had left it.
 
-def with_current_risk(
-    transactions: DataFrame, changes: DataFrame, entity: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``risk_score_<entity>`` as the earlier batches had left it, from the :func:`risk_changes`."""
-    risk = F.when(F.col("batch_id") > F.col("updated_by"), UPDATED_RISK).otherwise(risk_or_default("risk_score"))
-    joined = lookup(transactions, changes, [f"{entity}_id"], ["transaction_id"], like=like)
-    return joined.select(*transactions.columns, risk.alias(f"risk_score_{entity}"))
+    ``profiles`` are those of the ``user`` or ``merchant`` before these batches, with the scoring job's bookkeeping.
+    """
+    key = f"{entity}_id"
+    updating = batches.where(F.isnotnull("device_type")) if entity == "user" else batches
+    joined = transactions
+    for table in (
+        updating.groupBy(key).agg(F.min("batch_id").alias("updated_by")),
+        narrowed(profiles.select(key, "risk_score", "_batch", "_risk_before"), batches, key),
+    ):
+        joined = lookup(joined, table, [key], ["transaction_id"], like=batches)
+    return joined.select(*transactions.columns, risk_or_default(risk_at_batch_start()).alias(f"risk_score_{entity}"))

@@ -1,5 +1,7 @@
 """Stream health: consumer lag, output freshness, outages and the restart circuit breaker."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +12,7 @@ from tillwatch.functions.measures import max_of, min_of, sum_of
 from tillwatch.functions.times import MINUTE, format_wire_time, hour_start, seconds_between
 from tillwatch.functions.values import flag, floor_div, or_else
 from tillwatch.operators.sequences import with_running
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import cached, materialize
 
 PROBE_ORDER = ("check_ts", "probe_id")
 
@@ -67,11 +69,13 @@ def restart_requests(judged: DataFrame) -> DataFrame:
     )
 
 
-def with_breaker_state(
+@contextmanager
+def breaker_states(
     judged: DataFrame, limits: HealthLimits = HealthLimits(), counters: DataFrame | None = None
-) -> DataFrame:
-    """Add the ``failed_restarts`` since the topic was last healthy, and whether they trip the breaker.
+) -> Iterator[DataFrame]:
+    """The probes with the ``failed_restarts`` since their topic was last healthy, and whether these trip the breaker.
 
+    Write them inside the ``with`` block, while the steps that lead to them are cached.
     ``counters`` has the ``failed_restarts`` of each ``topic`` before these probes; without it all start at 0.
     """
     failures = F.col("failures")
@@ -80,15 +84,15 @@ def with_breaker_state(
         # Without a time, a stored counter sorts before all probes.
         stored = counters.select("topic", F.col("failed_restarts").alias("failures"), F.lit(False).alias("healthy"))
         steps = steps.unionByName(stored, allowMissingColumns=True)
-    outages = materialize(_with_recovery(steps).withColumn("outage", F.col("recovery.probe_id")))
-    counted = with_running(outages, ["topic", "outage", "healthy"], PROBE_ORDER, before={"earlier": sum_of(failures)})
-    counter = or_else("earlier", 0) + failures
-    return counted.where(F.isnotnull("probe_id")).select(
-        *judged.columns,
-        counter.alias("failed_restarts"),
-        (counter > limits.max_failed_restarts).alias("tripped"),
-        ((failures == 1) & (counter == limits.max_failed_restarts + 1)).alias("newly_tripped"),
-    )
+    counter, earlier = or_else("earlier", 0) + failures, {"earlier": sum_of(failures)}
+    with cached(steps), cached(_with_recovery(steps).withColumn("outage", F.col("recovery.probe_id"))) as outages:
+        counted = with_running(outages, ["topic", "outage", "healthy"], PROBE_ORDER, before=earlier)
+        yield counted.where(F.isnotnull("probe_id")).select(
+            *judged.columns,
+            counter.alias("failed_restarts"),
+            (counter > limits.max_failed_restarts).alias("tripped"),
+            ((failures == 1) & (counter == limits.max_failed_restarts + 1)).alias("newly_tripped"),
+        )
 
 
 def trip_notices(states: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def trip_notices(states: DataFrame) -> DataFrame:
 def incidents(judged: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
     """One row per run of a topic's unhealthy probes."""
     runs = (
-        _with_recovery(judged.select("topic", *PROBE_ORDER, "lag", "healthy", "restart_failed"))
+        _with_recovery(materialize(judged.select("topic", *PROBE_ORDER, "lag", "healthy", "restart_failed")))
         .where(~F.col("healthy"))
         .groupBy("topic", "recovery")
         .agg(
@@ -209,4 +213,4 @@ def _restart_failed() -> Column:
 def _with_recovery(judged: DataFrame) -> DataFrame:
     """Add the topic's next healthy probe as ``recovery``, which all probes of one outage share."""
     next_healthy = min_of(F.when(F.col("healthy"), F.struct(*PROBE_ORDER)))
-    return with_running(materialize(judged), ["topic"], PROBE_ORDER, after={"recovery": next_healthy})
+    return with_running(judged, ["topic"], PROBE_ORDER, after={"recovery": next_healthy})

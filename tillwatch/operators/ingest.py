@@ -33,6 +33,22 @@ def quarantined(events: DataFrame) -> DataFrame:
     return with_bad_fields(events.where(~is_complete()))
 
 
+def repaired(quarantine: DataFrame) -> DataFrame:
+    """The quarantined messages, with an amount or time filled in where it is only written in a harmless other way.
+
+    An amount may be a plain decimal in quotes. A time may lack its fraction, have a space for the T, or end in Z.
+    """
+    written = F.col("written")
+    amount = F.when(written["amount"].rlike(r"\A-?\d+(\.\d+)?\z"), written["amount"].try_cast("double"))
+    time = F.regexp_replace(written["timestamp"], r"\A([\d-]{10})[T ]([\d:.]+)Z?\z", "$1T$2")
+    time = parse_wire_time(F.when(time.contains("."), time).otherwise(F.concat(time, F.lit(".0"))))
+    return (
+        quarantine.withColumn("written", parse_payload(F.col("value"), dict.fromkeys(REQUIRED_FIELDS, "string")))
+        .withColumns({"amount": F.coalesce("amount", amount), "timestamp": time})
+        .drop("written")
+    )
+
+
 def encode(events: DataFrame) -> DataFrame:
     """Each row as a topic payload that :func:`decode` turns back into the same values."""
     return events.select(

@@ -1,37 +1,54 @@
-"""Applying loads to the profile tables of a store, each load once.
-
-The id of a load is saved in the same commit as its effect. So a job that is run again after a failure, or a load
-that is delivered twice, adds nothing twice. The caller commits, and may do so for several tables at once.
-"""
+"""Changing the profile tables of a store from outside the stream. The caller commits, for both tables at once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.operators import profiles
-from tillwatch.schemas import MERCHANT_PROFILE, USER_PROFILE, USER_TOTALS
+from tillwatch.schemas import INPUT_TABLES, PROFILE_BOOKKEEPING
+from tillwatch.session import side_by_side
+from tillwatch.sources.keyed import KeyedTable
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import empty_table
-
-
-def merge_staged_users(store: Store, staged: DataFrame, load_id: str, initial: DataFrame) -> DataFrame:
-    """Merge staged updates into ``user_profiles``, which starts as ``initial``; returns what the upsert did."""
-    stored = store.read("user_profiles") if "user_profiles" in store else initial
-    pending = staged if store.claim(load_id) else empty_table(store.spark, USER_PROFILE)
-    merged = profiles.upsert_users(stored, profiles.compact_user_updates(pending))
-    store.replace(user_profiles=merged.select(*USER_PROFILE))
-    return merged
-
-
-def merge_staged_merchants(store: Store, staged: DataFrame, load_id: str, initial: DataFrame) -> DataFrame:
-    """Merge staged updates into ``merchant_profiles``, which starts as ``initial``; returns what the upsert did."""
-    stored = store.read("merchant_profiles") if "merchant_profiles" in store else initial
-    pending = staged if store.claim(load_id) else empty_table(store.spark, MERCHANT_PROFILE)
-    merged = profiles.upsert_merchants(stored, profiles.compact_merchant_updates(pending))
-    store.replace(merchant_profiles=merged.select(*MERCHANT_PROFILE))
-    return merged
-
 
-def add_user_load(store: Store, transactions: DataFrame, load_id: str) -> None:
-    """Add transactions to the lifetime user totals. Only the users in the load are written."""
-    if store.claim(load_id):
-        stored = store.read("user_totals", if_missing=USER_TOTALS)
-        store.upsert("user_totals", profiles.merge_user_totals(stored, profiles.user_totals(transactions)), ["user_id"])
+_FILE = {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+_REPORT = {"_action": "string", "_staged_rows": "bigint"}
+
+
+def profile_table(store: Store, entity: str, initial: DataFrame | None = None) -> KeyedTable:
+    """The ``user`` or ``merchant`` profiles of a store, which start as ``initial``."""
+    name = f"{entity}_profiles"
+    return KeyedTable(store, name, INPUT_TABLES[name] | PROFILE_BOOKKEEPING, [f"{entity}_id"], initial=initial)
+
+
+def merge_staged(store: Store, entity: str, staged: DataFrame, initial: DataFrame | None) -> DataFrame:
+    """Merge the new files of a staging table into the profiles; returns those as written, with what was done to each.
+
+    A file is known by its path, length and time, which are saved in the same commit as its effect. So its counts are
+    added once, however often the job runs and whatever else appears in the folder.
+    """
+    table, claims = profile_table(store, entity, initial), f"merged_{entity}_files"
+    rows = staged.select("*", *(f"_metadata.{name}" for name in _FILE))
+    if claims in store:
+        rows = rows.join(store.read(claims), list(_FILE), "left_anti")
+    if entity == "user":
+        merged = profiles.upsert_users(table.read(), profiles.compact_user_updates(rows))
+    else:
+        merged = profiles.upsert_merchants(table.read(), profiles.compact_merchant_updates(rows))
+    reported = merged.drop("_version").withColumnsRenamed({name[1:]: name for name in _REPORT})
+    side_by_side(
+        store.spark, lambda: table.write(reported), lambda: store.append(claims, rows.select(*_FILE).distinct())
+    )
+    written = store.read(f"{entity}_profiles", INPUT_TABLES[f"{entity}_profiles"] | _REPORT)
+    return written.withColumnsRenamed({name: name[1:] for name in _REPORT})
+
+
+def correct_risks(store: Store, entity: str, risks: DataFrame) -> None:
+    """Give stored profiles the ``risk_score`` that ``risks`` has for their id. Other ids and null scores are ignored."""
+    key, table = f"{entity}_id", profile_table(store, entity)
+    corrections = risks.where(F.isnotnull("risk_score")).groupBy(key).agg(F.max("risk_score").alias("corrected"))
+    touched = table.touched_by(corrections)
+    changes = {
+        "risk_score": F.coalesce("corrected", "risk_score"),
+        "_version": F.when(F.isnull("corrected"), F.col("_version")).otherwise(store.version + 1),
+    }
+    if touched:
+        table.write(table.read(touched).join(corrections, key, "left").withColumns(changes).drop("corrected"), touched)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import UNKNOWN_CATEGORY, UPDATED_RISK
 from tillwatch.functions.moments import merge_moments, moments, sample_std
+from tillwatch.functions.signals import risk_at_batch_start
 from tillwatch.functions.values import distinct_sorted, finite, is_finite, or_else
-from tillwatch.schemas import MERCHANT_PROFILE, USER_PROFILE
+from tillwatch.schemas import INPUT_TABLES, MERCHANT_PROFILE, USER_PROFILE
 
 
-def user_updates(transactions: DataFrame) -> DataFrame:
-    """The profile that each batch on its own gives each of its users."""
+def user_updates(transactions: DataFrame, *figures: Column) -> DataFrame:
+    """The profile that each batch on its own gives each of its users, and any further aggregates."""
     amounts = moments(finite("amount"))
     return transactions.groupBy("batch_id", "user_id").agg(
         F.min_by("country", "message_id").alias("home_country"),
@@ -19,23 +20,66 @@ def user_updates(transactions: DataFrame) -> DataFrame:
         distinct_sorted("device_type").alias("normal_devices"),
         F.max("timestamp").alias("last_transaction"),
         F.lit(UPDATED_RISK).alias("risk_score"),
+        *figures,
     )
 
 
-def merchant_updates(transactions: DataFrame) -> DataFrame:
+def merchant_updates(transactions: DataFrame, *figures: Column) -> DataFrame:
     """The profile that each batch on its own gives each of its merchants; ``txn_count`` is an increment."""
     return transactions.groupBy("batch_id", "merchant_id").agg(
         F.avg(finite("amount")).alias("avg_amount"),
         F.count("*").alias("txn_count"),
         F.lit(UNKNOWN_CATEGORY).alias("category"),
         F.lit(UPDATED_RISK).alias("risk_score"),
+        *figures,
     )
 
 
-def net_merchant_updates(transactions: DataFrame) -> DataFrame:
-    """One update per merchant with the effect of all its batches in order: the last one's values, all counts."""
-    latest = (F.max_by(name, "batch_id").alias(name) for name in ("avg_amount", "category", "risk_score"))
-    return merchant_updates(transactions).groupBy("merchant_id").agg(F.sum("txn_count").alias("txn_count"), *latest)
+def after_batches(stored: DataFrame, batches: DataFrame, entity: str, version: int) -> DataFrame:
+    """The ``user`` or ``merchant`` profiles, with their bookkeeping, once some whole batches have been applied.
+
+    Only the groups with a ``changed`` row update a profile, and each row that ``is_new`` adds to a merchant's count.
+    The highest batch sets the other values, in whatever order the batches are applied.
+    """
+    key, *fields = INPUT_TABLES[f"{entity}_profiles"]
+    figures = F.bool_or("changed").alias("changed"), F.count_if("is_new").alias("added")
+    updates = user_updates(batches, *figures) if entity == "user" else merchant_updates(batches, *figures)
+    net = (
+        updates.where(F.col("changed") & lists_devices() if entity == "user" else "changed")
+        .groupBy(key)
+        .agg(
+            F.expr(f"max_by(struct({', '.join(fields)}), batch_id) AS latest"),
+            F.expr("max(batch_id) AS batch_id"),
+            F.expr("min(batch_id) AS updated_by"),
+            F.expr("sum(added) AS added"),
+        )
+    )
+    applies = "batch_id >= coalesce(_batch, batch_id)"
+    values = {name: F.expr(f"if({applies}, latest.{name}, {name})") for name in fields}
+    if entity == "merchant":
+        values["txn_count"] = F.expr("coalesce(txn_count + added, added, txn_count)")
+    values["_batch"] = F.greatest("_batch", "batch_id")
+    values["_risk_before"] = F.when(F.expr(applies), risk_at_batch_start()).otherwise(F.col("_risk_before"))
+    values["_version"] = F.expr(f"coalesce(if(added IS NULL, _version, NULL), {version}L)")
+    return stored.join(net, key, "full").select(key, *(value.alias(name) for name, value in values.items()))
+
+
+def rewound(stored: DataFrame, initial: DataFrame | None, displaced: DataFrame, entity: str) -> DataFrame:
+    """The stored profiles, with those that ``displaced`` transactions had gone into set back to their start.
+
+    A merchant keeps its count, less those transactions. A profile that owes everything to the stream is left out.
+    """
+    key, *fields = INPUT_TABLES[f"{entity}_profiles"]
+    lost = displaced.groupBy(key).agg(F.count("*").alias("lost"))
+    starts = (stored.limit(0) if initial is None else initial).select(key, F.struct(*fields).alias("start"))
+    values = {name: F.col("start")[name] for name in fields}
+    remains = F.isnotnull("start")
+    if entity == "merchant":
+        values["txn_count"] = F.col("txn_count") - F.col("lost")
+        remains |= values["txn_count"] != 0
+    restarted = stored.join(lost, key).join(starts, key, "left").where(remains)
+    restarted = restarted.select(key, *(value.alias(name) for name, value in values.items()))
+    return stored.join(lost, key, "left_anti").unionByName(restarted, allowMissingColumns=True)
 
 
 def lists_devices() -> Column:
@@ -168,7 +212,7 @@ def accumulate_merchants(stored: DataFrame, transactions: DataFrame) -> DataFram
 def _upsert(stored: DataFrame, updates: DataFrame, layout: dict[str, str], additive: tuple[str, ...] = ()) -> DataFrame:
     key, *fields = layout
     old, new = F.col("old"), F.col("new")
-    extras = [name for name in updates.columns if name not in layout]
+    kept, extras = ([name for name in rows.columns if name not in layout] for rows in (stored, updates))
 
     def merged(name: str) -> Column:
         # Choosing by the presence of the update, not of its value, lets a null overwrite.
@@ -177,7 +221,7 @@ def _upsert(stored: DataFrame, updates: DataFrame, layout: dict[str, str], addit
 
     action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
     return (
-        stored.select(key, F.struct(*fields).alias("old"))
+        stored.select(key, F.struct(*fields).alias("old"), *kept)
         .join(updates.select(key, F.struct(*fields).alias("new"), *extras), key, "full")
-        .select(key, *map(merged, fields), action.alias("action"), *extras)
+        .select(key, *map(merged, fields), action.alias("action"), *kept, *extras)
     )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillwatch.config import Rules
 from tillwatch.functions.measures import count_of
 from tillwatch.functions.signals import high_amount
-from tillwatch.functions.values import flag
+from tillwatch.functions.values import flag, or_else
 from tillwatch.operators.enrich import with_display_columns
-from tillwatch.operators.skew import with_totals
-from tillwatch.schemas import ALERT
+from tillwatch.operators.skew import lookup, with_totals
+from tillwatch.schemas import LOGGED_ALERT
 
 
 def score(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -18,18 +18,37 @@ def score(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     The rapid rule marks all of those transactions, the first ones too, so the input must hold whole batches.
     """
     counted = with_totals(transactions, ["user_id", "batch_id"], ["transaction_id"], batch_count=count_of())
-    high, rapid = high_amount(rules), F.col("batch_count") > rules.rapid_count
-    flags = {"fraud_high_amount": flag(high), "fraud_rapid_txn": flag(rapid), "is_fraud": flag(high | rapid)}
-    return with_display_columns(counted).withColumns(flags)
+    return _with_flags(counted, F.col("batch_count") > rules.rapid_count, rules)
+
+
+def score_by_totals(transactions: DataFrame, batches: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add the rule flags to transactions out of whole ``batches``, which should be cheap to read once more.
+
+    The few rapid groups come from a partial aggregate, so a trigger's rows need not be sorted or sampled.
+    """
+    group = ["user_id", "batch_id"]
+    rapid = batches.groupBy(*group).agg((F.count("*") > rules.rapid_count).alias("rapid")).where("rapid")
+    marked = lookup(transactions, rapid, group, ["transaction_id"], like=batches)
+    return _with_flags(marked, or_else("rapid", False), rules).drop("rapid")
 
 
 def raise_alerts(scored: DataFrame, model_score: Column | None = None) -> DataFrame:
-    """One classified alert per flagged transaction, with its batch. Without a model, the model score is 0."""
+    """One classified alert per flagged transaction, with its batch. Without a model, the model score is 0.
+
+    An alert has the number of its message, which no restart or resend changes.
+    """
     high, rapid = F.col("fraud_high_amount") == 1, F.col("fraud_rapid_txn") == 1
     classified = {
+        "alert_id": F.col("message_id"),
         "fraud_type": F.concat_ws(" + ", F.when(high, "HIGH_AMOUNT"), F.when(rapid, "RAPID_TXN")),
         "severity": F.when(rapid, "HIGH").otherwise("MEDIUM"),
         "created_at": F.col("timestamp"),
         "model_score": F.lit(0.0) if model_score is None else model_score,
     }
-    return scored.where(high | rapid).withColumns(classified).select(*ALERT, "batch_id")
+    return scored.where(high | rapid).withColumns(classified).select(*LOGGED_ALERT, "batch_id")
+
+
+def _with_flags(transactions: DataFrame, rapid: Column, rules: Rules) -> DataFrame:
+    high = high_amount(rules)
+    flags = {"fraud_high_amount": flag(high), "fraud_rapid_txn": flag(rapid), "is_fraud": flag(high | rapid)}
+    return with_display_columns(transactions).withColumns(flags)

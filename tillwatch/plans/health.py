@@ -36,7 +36,8 @@ def restart_breaker(
     """Count failed restarts since each topic's last healthy check; write ``critical_notices`` for each trip."""
     verdicts = _judged(spark, data_dir, limits).select("probe_id", "topic", "check_ts", "healthy", "restart_failed")
     store = Store(spark, output)
-    store.replace(breaker_states=health.with_breaker_state(verdicts, limits).drop("restart_failed"))
+    with health.breaker_states(verdicts, limits) as counted:
+        store.replace(breaker_states=counted.drop("restart_failed"))
     states = store.read("breaker_states")
     store.replace(critical_notices=health.trip_notices(states))
     store.commit()

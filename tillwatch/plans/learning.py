@@ -1,6 +1,6 @@
 """Jobs that learn from the archive: fraud models, rule weights, anomaly scores and user segments."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from tillwatch.models import anomaly, scorecard, segments
 from tillwatch.models.fraud import FraudModel, with_model_inputs
 from tillwatch.operators.scoring import score
 from tillwatch.operators.tuning import score_threshold_sweep, signal_outcomes
-from tillwatch.sources.scratch import new_folder
+from tillwatch.schemas import REQUIRED_FIELDS
+from tillwatch.sources.scratch import materialize, new_folder
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
-from tillwatch.streaming.learning import ModelScoringJob, RetrainingJob, replay_together
+from tillwatch.streaming.learning import ModelScoringJob, RetrainingJob
 
 # Models learn from the transactions before this instant and score the rest, unless they are given another.
 TRAINING_CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
@@ -47,14 +48,16 @@ def stream_model_scored_alerts(
     return job.alerts().select("transaction_id", "severity", "model_score")
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str, output: str | None = None, periods: int = 3) -> DataFrame:
-    """Retrain the model as verdicts arrive and swap it into the running stream; shows which version scored what."""
+def stream_model_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, period: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Retrain the model as verdicts arrive and swap it into the running stream; shows which version scored what.
+
+    There is a new model for every ``period`` of verdict time. Version and score are null until there is one.
+    """
     tables = Tables(spark, data_dir)
-    output = output or new_folder(spark, "output")
-    training = RetrainingJob(spark, scored=output, output=f"{output}/models")
-    scoring = ModelScoringJob(spark, training.output, *tables.profiles, output=output)
-    replay_together(scoring, tables["txn_events"], training, tables["txn_labels"], periods)
-    return scoring.result()
+    job = RetrainingJob(spark, tables.stream("txn_labels"), *tables.profiles, period, output=output)
+    return job.consume(tables, "txn_events")
 
 
 def learned_rule_weights(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
@@ -76,7 +79,7 @@ def user_behavior_segments(spark: SparkSession, data_dir: str, count: int = 5) -
 
 
 def _later_scores(tables: Tables, cutoff: datetime, models: Store) -> DataFrame:
-    transactions = _with_inputs(tables)
+    transactions = materialize(_with_inputs(tables).select(*REQUIRED_FIELDS, "inputs"))
     model = FraudModel.load(_train(transactions, tables.labels, cutoff, models))
     return transactions.where(F.col("timestamp") >= F.lit(cutoff)).withColumn("model_score", model.score())
 

@@ -1,15 +1,16 @@
 """Jobs that keep the user and merchant profiles, and that check them against the traffic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
 from tillwatch.operators import baselines, behavior, profile_loads, profiles, scoring
-from tillwatch.schemas import USER_TOTALS
+from tillwatch.schemas import MERCHANT_PROFILE, USER_PROFILE
 from tillwatch.session import side_by_side
-from tillwatch.sources.replay import Replay, cut_points
-from tillwatch.sources.store import Store, publish
+from tillwatch.sources.store import Store, publish, transact
 from tillwatch.sources.tables import Tables
+from tillwatch.streaming.lifetime import LifetimeProfilesJob
 
 
 def user_batch_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -24,42 +25,30 @@ def merchant_batch_updates(spark: SparkSession, data_dir: str, output: str | Non
 
 def upsert_user_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the staged user updates and insert them into ``user_profiles`` or replace what it holds."""
-    store = Store(spark, output)
-    _merge_users(store, Tables(spark, data_dir))
-    store.commit()
-    return store.read("user_profiles")
+    return _merge(spark, data_dir, output, "user")[0].select(*USER_PROFILE)
 
 
 def upsert_merchant_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the staged merchant updates and merge them into ``merchant_profiles``, adding each count once."""
-    store = Store(spark, output)
-    _merge_merchants(store, Tables(spark, data_dir))
-    store.commit()
-    return store.read("merchant_profiles")
+    return _merge(spark, data_dir, output, "merchant")[0].select(*MERCHANT_PROFILE)
 
 
 def merge_staged_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge both staging tables into the profiles in one commit, and report what happened to each profile."""
-    store, tables = Store(spark, output), Tables(spark, data_dir)
-    merged = side_by_side(spark, lambda: _merge_users(store, tables), lambda: _merge_merchants(store, tables))
-    store.commit()
-    return profiles.merge_report(*merged)
+    """Merge both staging tables into the profiles in one commit, and report what happened to each profile.
+
+    The output may be that of a running scoring job, whose next batch then meets the merged profiles.
+    """
+    return profiles.merge_report(*_merge(spark, data_dir, output, "user", "merchant"))
 
 
 def incremental_user_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Fold the archive, load by load, into lifetime user profiles that accumulate instead of being replaced."""
-    store, tables = Store(spark, output), Tables(spark, data_dir)
-    payments = tables.transactions.select("message_id", "user_id", "amount", "device_type", "timestamp")
-    if "loaded_through" in store.notes:
-        payments = payments.where(F.col("message_id") > store.notes["loaded_through"])
-    for load in Replay(payments, "message_id", cut_points(tables["txn_events"], "message_id", loads)):
-        first, last = load.agg(F.min("message_id"), F.max("message_id")).first()
-        profile_loads.add_user_load(store, load, f"messages-{first}-{last}")
-        store.notes["loaded_through"] = last
-        store.commit()
-    return profiles.lifetime_user_profiles(store.read("user_totals", if_missing=USER_TOTALS))
+    job = LifetimeProfilesJob(spark, output)
+    for load in job.in_runs(Tables(spark, data_dir), "txn_events", loads):
+        job.run(load)
+    return job.result()
 
 
 def incremental_merchant_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,15 +90,12 @@ def robust_user_baselines(spark: SparkSession, data_dir: str, rules: Rules = Rul
     return baselines.clipped_baselines(Tables(spark, data_dir).transactions, rules)
 
 
-def _merge_users(store: Store, tables: Tables) -> DataFrame:
-    staging = "user_profiles_staging"
-    return profile_loads.merge_staged_users(
-        store, tables[staging], tables.fingerprint(staging), tables["user_profiles"]
-    )
+def _merge(spark: SparkSession, data_dir: str, output: str | None, *entities: str) -> list[DataFrame]:
+    tables, merged = Tables(spark, data_dir), {}
 
+    def merge(store: Store, entity: str) -> None:
+        initial = None if f"{entity}_profiles" in store else tables[f"{entity}_profiles"]
+        merged[entity] = profile_loads.merge_staged(store, entity, tables[f"{entity}_profiles_staging"], initial)
 
-def _merge_merchants(store: Store, tables: Tables) -> DataFrame:
-    staging = "merchant_profiles_staging"
-    return profile_loads.merge_staged_merchants(
-        store, tables[staging], tables.fingerprint(staging), tables["merchant_profiles"]
-    )
+    transact(spark, output, lambda store: side_by_side(spark, *(partial(merge, store, entity) for entity in entities)))
+    return [merged[entity] for entity in entities]

@@ -1,21 +1,22 @@
 """The scoring job over the stored payment topic, and the views of its tables.
 
-To score a real topic, use :class:`~tillwatch.streaming.scoring.ScoringJob` or the ``score`` command.
+To score a Kafka topic, use :class:`~tillwatch.streaming.scoring.ScoringJob` or the ``score`` command.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
-from tillwatch.sources.feeds import folder_arrivals
-from tillwatch.sources.replay import Replay, cut_points
+from tillwatch.sources.probes import stored_offsets
 from tillwatch.sources.tables import Tables
+from tillwatch.streaming import live
 from tillwatch.streaming.drill import RecoveryDrill, reconcile
-from tillwatch.streaming.live import lag_report, score_live
 from tillwatch.streaming.scoring import ScoringJob
 
-# The fewest pieces in which the stored topic reaches the jobs that are about repeated runs, and the live ones.
-RUNS = 2
-LIVE_DELIVERIES = 3
+# When the stored topic began to be recorded.
+TOPIC_OPENED = datetime(2025, 3, 31, tzinfo=UTC)
 
 
 def stream_score_transactions(
@@ -31,7 +32,7 @@ def stream_raise_alerts(
 ) -> DataFrame:
     """Turn the payment topic into the table of classified fraud alerts that analysts work from."""
     job = ScoringJob(spark, output, progress, rules)
-    job.consume(Tables(spark, data_dir), "txn_messages")
+    job.run(Tables(spark, data_dir).stream("txn_messages"))
     return job.alerts()
 
 
@@ -41,7 +42,7 @@ def stream_user_profiles(
     """Keep the user profiles current from the payment topic: each batch replaces the profiles of its users."""
     tables = Tables(spark, data_dir)
     job = ScoringJob(spark, output, progress, users=tables["user_profiles"])
-    job.consume(tables, "txn_messages")
+    job.run(tables.stream("txn_messages"))
     return job.profiles("user_profiles")
 
 
@@ -51,49 +52,73 @@ def stream_merchant_profiles(
     """Keep the merchant profiles current from the payment topic: the last batch sets the mean, counts add up."""
     tables = Tables(spark, data_dir)
     job = ScoringJob(spark, output, progress, merchants=tables["merchant_profiles"])
-    job.consume(tables, "txn_messages")
+    job.run(tables.stream("txn_messages"))
     return job.profiles("merchant_profiles")
 
 
 def stream_restart_recovery(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Crash and restart the scoring job, then reconcile its tables to show that nothing was lost or doubled."""
     tables = Tables(spark, data_dir)
     job = RecoveryDrill(spark, output, progress, Rules(), *tables.profiles)
-    for messages in _topic(job, tables, RUNS).runs():
+    for messages in job.in_runs(tables, "txn_messages", runs):
         job.run(messages)
     return reconcile(job)
 
 
 def scheduled_scoring_runs(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, rules: Rules = Rules()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    rules: Rules = Rules(),
+    runs: int = 2,
 ) -> DataFrame:
-    """Score the topic in bounded runs, each followed by a check for data; returns the ledger of the batches."""
-    job = ScoringJob(spark, output, progress, rules)
-    for messages in _topic(job, Tables(spark, data_dir), RUNS).runs():
+    """Score the topic in bounded runs, each followed by a recorded check for data; returns the ledger of the batches."""
+    tables, job = Tables(spark, data_dir), ScoringJob(spark, output, progress, rules)
+    for messages in job.in_runs(tables, "txn_messages", runs):
         job.run_and_check(messages)
-    return job.ledger()
+    return job.ledger(tables["txn_messages"])
 
 
 def live_clock_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, stop_after: float = 200.0, rules: Rules = Rules()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime | None = None,
+    batch_seconds: int = 60,
+    every: str | None = "1 second",
+    stop_after: float = 200.0,
+    rules: Rules = Rules(),
 ) -> DataFrame:
-    """Score the topic live, from its newest message and in batches cut by the clock, for a limited time."""
+    """Score the topic live, from its newest message and in batches cut by the clock, for a limited time.
+
+    The first run skips all messages up to the newest one, or up to the newest one received before ``start``. A
+    later run goes on from where the last stopped. Without ``every``, it ends as soon as it has caught up.
+    """
     tables = Tables(spark, data_dir)
     job = ScoringJob(spark, output, None, rules, *tables.profiles)
-    score_live(job, _topic(job, tables, LIVE_DELIVERIES), stop_after=stop_after)
+    past = tables["txn_messages"] if start is None else tables["txn_messages"].where(F.col("received_at") < start)
+    after = job.remembered("starting-point", lambda: past.agg(F.max("message_id")).first()[0])
+    job.run(live.in_clock_batches(tables.stream("txn_messages"), after, batch_seconds), every, stop_after)
     return job.result()
 
 
-def live_stream_lag(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report the backlog, throughput and end-to-end delay of the live scoring job, trigger by trigger."""
-    job = ScoringJob(spark, output)
-    topic = _topic(job, Tables(spark, data_dir), LIVE_DELIVERIES)
-    score_live(job, topic, stop_after=float("inf"))
-    return lag_report(job.tables(), folder_arrivals(spark, topic.folder))
+def live_scoring_since_opening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score a recorded topic as a live job that started when the recording did; it ends once it has caught up."""
+    return live_clock_scoring(spark, data_dir, output, start=TOPIC_OPENED, every=None)
 
 
-def _topic(job: ScoringJob, tables: Tables, deliveries: int) -> Replay:
-    messages = tables["txn_messages"]
-    return job.feed(messages, cut_points(messages, "message_id", deliveries))
+def live_stream_lag(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    stop_after: float | None = None,
+) -> DataFrame:
+    """Run the scoring job, and report its backlog, throughput and end-to-end delay trigger by trigger."""
+    tables, job = Tables(spark, data_dir), ScoringJob(spark, output)
+    query = job.run(live.with_arrival_times(tables.stream("txn_messages")), every, stop_after)
+    position = stored_offsets(job.tables(), tables["txn_messages"]).first()
+    return live.lag_report(spark, query, position.end_offset - (position.committed or 0))

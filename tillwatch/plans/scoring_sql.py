@@ -14,6 +14,16 @@ _TOPIC = f"{DECODED}, {accepted_from('decoded')}"
 
 SCORED_TRANSACTIONS = f"WITH {_TOPIC} SELECT {SCORED_COLUMNS} FROM txn"
 
+SCORED_BY_THE_MINUTE = f"""
+WITH {DECODED},
+clocked AS (
+    SELECT * REPLACE (epoch_us(received_at) // 60000000 AS batch_id) FROM decoded
+    WHERE message_id > ALL (SELECT message_id FROM txn_messages WHERE received_at < TIMESTAMPTZ '2025-03-31 00:00:00+00')
+),
+{accepted_from("clocked")}
+SELECT {SCORED_COLUMNS} FROM txn
+"""
+
 ALERTS = f"WITH {_TOPIC} SELECT {ALERT_COLUMNS} FROM txn WHERE flagged"
 
 CURRENT_RISKS = f"""

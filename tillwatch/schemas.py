@@ -43,6 +43,10 @@ MERCHANT_PROFILE = {
     "risk_score": "double",
 }
 
+# What the scoring job keeps beside a profile: the batch that last updated it, the risk score that this batch had met,
+# and the commit in which the row last changed.
+PROFILE_BOOKKEEPING = {"_batch": "bigint", "_risk_before": "double", "_version": "bigint"}
+
 MOMENTS = "struct<n bigint, mean double, m2 double, low double, high double>"
 
 USER_TOTALS = {

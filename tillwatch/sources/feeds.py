@@ -9,13 +9,24 @@ from pyspark.sql.types import StructType
 from tillwatch.schemas import MESSAGE, ddl
 from tillwatch.sources import files
 
+# Session setting: the most bytes of files that one trigger takes. Unless it is set, a trigger takes all that is new.
+TRIGGER_BYTES = "spark.tillwatch.triggerBytes"
+
 # A Kafka message id is the offset times this number plus the partition.
 MAX_TOPIC_PARTITIONS = 2**16
 
 
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """The rows of the Parquet files that appear at a path, each file once. ``options`` go to Spark's file source."""
+    limit = spark.conf.get(TRIGGER_BYTES, None)
+    # By default Spark passes over a file whose time lies a week before that of the newest.
+    defaults = {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": limit} if limit else {})
+    return spark.readStream.schema(schema).options(**defaults | options).parquet(path)
+
+
 def folder_stream(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
-    """The rows of the Parquet files that appear under a folder. ``options`` go to Spark's file source."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+    """A :func:`file_stream` of everything under a folder."""
+    return file_stream(spark, folder, schema, recursiveFileLookup="true", **options)
 
 
 def live_folder_messages(spark: SparkSession, folder: str, after: int | None = None, **options: str) -> DataFrame:
@@ -28,20 +39,15 @@ def live_folder_messages(spark: SparkSession, folder: str, after: int | None = N
     return live if after is None else live.where(F.col("message_id") > after)
 
 
-def folder_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The id and arrival time of each message that is in the folder now."""
-    messages = spark.read.schema(ddl(MESSAGE)).option("recursiveFileLookup", "true").parquet(folder)
-    return messages.select("message_id", _file_time().alias("received_at"))
+def folder_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that are under the folder now."""
+    return spark.read.schema(ddl(MESSAGE)).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def starting_point(spark: SparkSession, folder: str, progress: str) -> int | None:
     """The folder's newest message id at a job's first start. It is saved, so that a restart skips nothing more."""
-    saved = f"{progress}/starting-point"
-    if not files.exists(spark, saved):
-        newest = folder_arrivals(spark, folder).agg(F.max("message_id")).first()[0]
-        files.create_text(spark, saved, "" if newest is None else str(newest))
-    text = files.read_text(spark, saved)
-    return int(text) if text else None
+    newest = folder_messages(spark, folder).agg(F.max("message_id"))
+    return files.saved_once(spark, f"{progress}/starting-point", lambda: newest.first()[0])
 
 
 def kafka_messages(

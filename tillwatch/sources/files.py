@@ -1,7 +1,8 @@
 """Small file operations through the session's Hadoop file systems, so that any path Spark reads will do."""
 
-import time
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +19,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder."""
+    system, location = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -30,7 +30,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
@@ -44,7 +44,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, draft, path)
+    _, target = _resolve(spark, path)
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(path)
+
+
+def saved_once(spark: SparkSession, path: str, find: Callable[[], object]):
+    """The JSON value in a small file, which is found and saved first if the file is not there."""
+    if not exists(spark, path):
+        create_text(spark, path, json.dumps(find()))
+    return json.loads(read_text(spark, path))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -53,27 +62,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a name that is still free. Raises ``FileExistsError`` if it is taken."""
-    system, location = _resolve(spark, target)
-    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
-        raise FileExistsError(target)
-
-
-def touch_all(spark: SparkSession, folder: str) -> None:
-    """Set the modification time of a folder's files to now."""
-    system, location = _resolve(spark, folder)
-    now = int(time.time() * 1000)
-    for status in system.listStatus(location):
-        system.setTimes(status.getPath(), now, -1)
-
-
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in epoch milliseconds."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime()
-
-
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

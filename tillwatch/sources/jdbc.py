@@ -37,23 +37,29 @@ class Database:
         return self.spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
 
     def upsert(self, changes: Mapping[str, tuple[DataFrame, str]]) -> None:
-        """Insert or replace rows in existing tables, in all or in none. ``changes`` maps a table to rows and key.
+        """Update or insert rows in existing tables, in all or in none. ``changes`` maps a table to rows and key.
 
         Executors fill new staging tables in parallel, with the columns that the target has. One transaction then
-        moves the rows over, each once, so neither a retried task nor a repeated call doubles anything.
+        merges the rows in, each once, so neither a retried task nor a repeated call doubles anything. Columns that
+        only the database has, such as a generated id, keep their values.
         """
         statements = []
         with ExitStack() as cleanup:
             for table, (rows, key) in changes.items():
-                staging, names = f"{table}_{uuid.uuid4().hex[:12]}", self._shared_columns(table, rows)
+                names = self._shared_columns(table, rows)
                 columns = ", ".join(names)
-                self.execute([f"CREATE TABLE {staging} AS SELECT {columns} FROM {table} WITH NO DATA"])
-                cleanup.callback(self.execute, [f"DROP TABLE {staging}"])
+                sent, distinct = (f"{table}_{uuid.uuid4().hex[:12]}" for _ in range(2))
+                for staging in (sent, distinct):
+                    self.execute([f"CREATE TABLE {staging} AS SELECT {columns} FROM {table} WITH NO DATA"])
+                    cleanup.callback(self.execute, [f"DROP TABLE {staging}"])
                 writer = rows.select(*names).write.option("numPartitions", self.connections)
-                writer.jdbc(self.url, staging, "append", dict(self.properties))
+                writer.jdbc(self.url, sent, "append", dict(self.properties))
+                updates = ", ".join(f"{name} = s.{name}" for name in names if name != key)
                 statements += [
-                    f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
-                    f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+                    f"INSERT INTO {distinct} SELECT DISTINCT {columns} FROM {sent}",
+                    f"MERGE INTO {table} t USING {distinct} s ON t.{key} = s.{key}"
+                    + (updates and f" WHEN MATCHED THEN UPDATE SET {updates}")
+                    + f" WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({', '.join(f's.{name}' for name in names)})",
                 ]
             self.execute(statements)
 
@@ -82,18 +88,20 @@ def mirror(
 ) -> list[str]:
     """Bring database tables up to a store's newest commit, and return the names of those that changed.
 
-    Only what was written since the version noted at ``progress`` is sent. A failure before that note is saved
-    sends the same rows again, which changes nothing.
+    Only partitions that were written since the version noted at ``progress`` are read, and of profiles only the
+    changed rows are sent. A failure before that note is saved sends the same rows again, which changes nothing. The
+    database numbers its alerts itself, and no row is ever deleted from it.
     """
     position = Store(store.spark, progress)
-    since = position.notes.get(store.root, 0)
-    changes = {
-        target: (rows, key)
-        for name, (target, key) in tables.items()
-        if (rows := store.changes(name, since)) is not None
-    }
+    since, seen = position.notes.get("version", 0), set(position.notes.get("folders", []))
+    changes = {}
+    for name, (target, key) in tables.items():
+        if written := [number for number, folder in store.partitions(name).items() if folder not in seen]:
+            layout = dict(store.read(name, only=[]).drop("alert_id").dtypes) | {"_version": "bigint"}
+            changes[target] = store.read(name, layout, written).where(f"_version IS NULL OR _version > {since}"), key
     if changes:
         database.upsert(changes)
-        position.notes[store.root] = store.version
+        folders = [folder for name in tables for folder in store.partitions(name).values()]
+        position.notes.update(version=store.version, folders=folders)
         position.commit()
     return list(changes)

@@ -2,42 +2,51 @@
 
 import json
 from collections.abc import Mapping
-from datetime import datetime
+from contextlib import closing
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.schemas import HEALTH_PROBE, TOPIC_OFFSET
+from tillwatch.schemas import HEALTH_PROBE, TOPIC_OFFSET, pick
 from tillwatch.sources import files
-from tillwatch.sources.feeds import folder_arrivals
+from tillwatch.sources.literals import constant_table
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import Tables, constant_table
+from tillwatch.sources.tables import Tables
 
-_POSITION = {"partition_no": "int", "committed": "bigint"}
+_POSITIONS = pick(TOPIC_OFFSET, "partition_no", "end_offset", "committed")
+_RAW_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 
 
-def folder_offsets(scored: Store, folder: str, after: int | None = None) -> DataFrame:
-    """How far a job has come in a folder of messages, as one partition. It started ``after`` that message id."""
-    messages, last = folder_arrivals(scored.spark, folder), scored.notes.get("last_message", after)
-    unread = messages if last is None else messages.where(F.col("message_id") > last)
-    read = F.lit(scored.notes.get("total_messages", 0))
-    return unread.agg(
-        F.lit(0).alias("partition_no"), (read + F.count("*")).alias("end_offset"), read.alias("committed")
-    )
+def stored_offsets(scored: Store, messages: DataFrame, after: int | None = None) -> DataFrame:
+    """How far a job has come in a table of messages, as one partition. It started ``after`` that message id.
+
+    No payload is read. The end comes from the row counts that Parquet files keep, and the ids of the backlog are
+    counted in the row groups that reach beyond the job's position.
+    """
+    end, last = messages.count(), scored.notes.get("last_message", after)
+    committed = None if last is None else end - messages.where(F.col("message_id") > last).count()
+    return constant_table(scored.spark, _POSITIONS, [(0, end, committed)])
 
 
-def kafka_offsets(
-    scored: Store, progress: str, servers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """How far a job has come in each partition of a Kafka topic. Needs Spark's Kafka connector.
+def kafka_offsets(scored: Store, progress: str, topic: str, ends: Mapping[int, int]) -> DataFrame:
+    """How far a job has come in each partition of a Kafka topic, given its :func:`kafka_ends`.
 
     Spark tells the broker nothing about its position, so that is taken from the job's ``progress`` folder.
     """
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, **(options or {})}
     positions = saved_positions(scored, progress).get(topic, {})
-    if positions:
-        settings["startingOffsets"] = json.dumps({topic: positions})
-    return unread_offsets(scored.spark.read.format("kafka").options(**settings).load(), positions)
+    return constant_table(scored.spark, _POSITIONS, [(key, end, positions.get(str(key))) for key, end in ends.items()])
+
+
+def kafka_ends(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str]) -> dict[int, int]:
+    """Ask the broker where each partition ends. Needs Spark's Kafka connector, and takes its ``kafka.`` options."""
+    kafka, settings = spark._jvm.org.apache.kafka, spark._jvm.java.util.Properties()
+    given = {name.removeprefix("kafka."): value for name, value in options.items() if name.startswith("kafka.")}
+    settings.putAll({"bootstrap.servers": servers, "key.deserializer": _RAW_BYTES, "value.deserializer": _RAW_BYTES})
+    settings.putAll(given)
+    with closing(kafka.clients.consumer.KafkaConsumer(settings)) as consumer:
+        partitions = [kafka.common.TopicPartition(topic, part.partition()) for part in consumer.partitionsFor(topic)]
+        return {entry.getKey().partition(): entry.getValue() for entry in consumer.endOffsets(partitions).entrySet()}
 
 
 def saved_positions(scored: Store, progress: str) -> dict:
@@ -47,20 +56,25 @@ def saved_positions(scored: Store, progress: str) -> dict:
     return json.loads(files.read_text(scored.spark, f"{progress}/offsets/{scored.notes['trigger']}").splitlines()[-1])
 
 
-def unread_offsets(unread: DataFrame, positions: Mapping[str, int]) -> DataFrame:
-    """Each partition's end and position, from the Kafka records that lie beyond the positions."""
-    ends = unread.groupBy(F.col("partition").alias("partition_no")).agg((F.max("offset") + 1).alias("end_offset"))
-    known = constant_table(unread.sparkSession, _POSITION, positions.items())
-    return ends.join(known, "partition_no", "full").withColumn("end_offset", F.coalesce("end_offset", "committed"))
-
-
 def record_probe(
-    readings: Tables, topic: str, scored: Store, offsets: DataFrame, now: datetime, restart_failed: bool = False
-) -> None:
-    """Append a reading to ``topic_offsets`` and then ``health_probes``. Its id is its time in microseconds."""
-    probe_id = F.unix_micros(F.lit(now))
-    typed = (F.col(name).cast(kind) for name, kind in TOPIC_OFFSET.items())
-    readings.append("topic_offsets", offsets.withColumn("probe_id", probe_id).select(*typed))
-    stored_rows, latest = scored.notes.get("total_transactions", 0), F.lit(scored.notes.get("latest_txn"))
-    probe = probe_id, topic, now, stored_rows, F.timestamp_micros(latest.cast("bigint")), int(restart_failed)
-    readings.append("health_probes", constant_table(scored.spark, HEALTH_PROBE, [probe]))
+    readings: Tables,
+    topic: str,
+    scored: Store,
+    offsets: DataFrame,
+    as_of: datetime | None = None,
+    restart_failed: bool = False,
+    probe_id: int | None = None,
+) -> int:
+    """Append a reading at ``as_of``, by default now, to ``topic_offsets`` and then ``health_probes``.
+
+    Returns its id, which by default is the present time in microseconds.
+    """
+    now = datetime.now(UTC)
+    probe_id = int(now.timestamp() * 1e6) if probe_id is None else probe_id
+    given = {"probe_id": probe_id, "topic": topic, "check_ts": as_of or now, "restart_failed": int(restart_failed)}
+    written = scored.read("transactions", {"timestamp": "timestamp"})
+    figures = written.agg(F.count("*").alias("stored_rows"), F.max("timestamp").alias("latest_txn"))
+    for name, rows, layout in (("topic_offsets", offsets, TOPIC_OFFSET), ("health_probes", figures, HEALTH_PROBE)):
+        complete = rows.withColumns({column: F.lit(value) for column, value in given.items()})
+        readings.append(name, complete.select(*(F.col(column).cast(kind) for column, kind in layout.items())))
+    return probe_id

@@ -1,81 +1,44 @@
-"""A job's output tables in plain Parquet, published together or not at all.
+"""A job's output tables as partitioned Parquet, published together or not at all.
 
 Parquet has no transactions, and a job writes several tables per batch. So every write goes to a new folder under
-the root, and counts only once a commit file, ``<root>/commits/<version>.json``, lists it. A crash leaves at most
-some folders that no commit lists. Nothing is ever overwritten or deleted.
+the root, and counts only once the newest file in ``<root>/commits`` points at it. A crash leaves at most some
+folders that nothing points at. Nothing is ever overwritten or deleted.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.dedup import first_rows
 from tillwatch.schemas import ddl
 from tillwatch.session import side_by_side
 from tillwatch.sources import files
+from tillwatch.sources.literals import empty_table
 from tillwatch.sources.scratch import new_folder
-from tillwatch.sources.tables import empty_table
 
-# A keyed table is rewritten as one part when reading it would merge more parts than this.
-MAX_MERGED_PARTS = 16
 
-_REVISION = "_revision"
-
-
-@dataclass(frozen=True)
-class Part:
-    """One write. A ``whole`` part holds all of its table; a ``compacted`` one stands for many small writes."""
-
-    folder: str
-    version: int
-    mark: int | None = None
-    whole: bool = False
-    compacted: bool = False
-
-
-@dataclass
-class Table:
-    """A table's parts, oldest first. With a ``key``, each row carries the ``revision`` of its write."""
-
-    schema: dict
-    key: list[str] = field(default_factory=list)
-    parts: list[Part] = field(default_factory=list)
-    revision: int = 0
-
-    @classmethod
-    def from_json(cls, saved: dict) -> Self:
-        """The table as a commit file lists it."""
-        return cls(**{**saved, "parts": [Part(**part) for part in saved["parts"]]})
-
-    def divide(self, mark: int) -> tuple[list[Part], list[Part]]:
-        """The parts without a mark or below this one, and the others."""
-        marked = [part for part in self.parts if part.mark is not None and part.mark >= mark]
-        return [part for part in self.parts if part not in marked], marked
+class CommitConflict(FileExistsError):
+    """Another writer has committed since the store was opened."""
 
 
 class Store:
     """The tables under ``root`` as of the newest commit, plus this object's own writes.
 
-    Others see those writes after :meth:`commit`. There is one writer at a time: a commit fails if another was
-    made since the store was opened. Its threads may write different tables at once. ``notes`` holds whatever
-    small JSON values a job wants saved with its tables, such as how far it has come.
+    A table is a folder for each of its numbered partitions. Others see new writes after :meth:`commit`, and threads
+    may write different tables at once. ``notes`` holds whatever small JSON values a job wants saved with its tables.
+    Columns whose names start with an underscore are a job's bookkeeping, and are read only if a layout names them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "output")
-        newest = root and files.last_match(spark, f"{root}/commits/*.json")
-        saved = json.loads(files.read_text(spark, newest)) if newest else {}
-        self.version: int = saved.get("version", 0)
+        self.version = self._newest_version() if root else 0
+        saved = json.loads(files.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self.notes: dict = saved.get("notes", {})
-        self._tables = {name: Table.from_json(table) for name, table in saved.get("tables", {}).items()}
+        self._tables: dict[str, dict] = saved.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -85,126 +48,89 @@ class Store:
         """The names of the tables."""
         return sorted(self._tables)
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that a table still needs."""
-        return [self._path(part) for part in self._tables[name].parts]
+    def partitions(self, name: str) -> dict[int, str]:
+        """The folder, relative to the root, of each partition of a table."""
+        return dict(self._tables[name]["partitions"]) if name in self else {}
 
-    def read(self, name: str, if_missing: dict[str, str] | None = None) -> DataFrame:
-        """A table's rows. One that was never written is empty, with the layout ``if_missing``."""
-        if name not in self and if_missing is not None:
-            return empty_table(self.spark, if_missing)
-        return self._merged(name, self._tables[name].parts).drop(_REVISION)
+    def read(self, name: str, layout: dict[str, str] | None = None, only: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or ``only`` those of some partitions.
 
-    def changes(self, name: str, since: int) -> DataFrame | None:
-        """At least the rows written after the version ``since``, as they are now; ``None`` if there are none."""
-        parts = [part for part in self._tables[name].parts if part.version > since] if name in self else []
-        return self._merged(name, parts).drop(_REVISION) if parts else None
-
-    def append(self, name: str, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Add rows to a table and return them as written. See :meth:`retract` for ``mark``."""
-        return self._scan(name, [self._add(name, rows, mark=mark)])
+        With a ``layout``, the table has those columns; what it lacks is null, and if it was never written it is empty.
+        """
+        if name not in self and layout is not None:
+            return empty_table(self.spark, layout)
+        folders = [folder for number, folder in self.partitions(name).items() if only is None or number in only]
+        schema = StructType.fromJson(self._tables[name]["schema"]) if layout is None else ddl(layout)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table as its next partition, and return them as written."""
+        kept, folder = self.partitions(name), self._write(name, rows)
+        self._point(name, rows.schema, kept | {max(kept, default=0) + 1: folder})
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def replace(self, **tables: DataFrame) -> None:
         """Make these rows the whole of their tables. Several tables are written side by side."""
-        for name in tables:
-            self._tables.pop(name, None)
-        side_by_side(self.spark, *(partial(self._add, name, rows) for name, rows in tables.items()))
+        folders = side_by_side(self.spark, *(partial(self._write, name, rows) for name, rows in tables.items()))
+        for (name, rows), folder in zip(tables.items(), folders):
+            self._point(name, rows.schema, {0: folder})
+
+    def overwrite(self, name: str, rows: DataFrame, partition: Column, only: Collection[int] | None = None) -> None:
+        """Put rows, each in its ``partition``, in place of a table or of ``only`` some of its partitions."""
+        kept = {} if only is None else {key: old for key, old in self.partitions(name).items() if key not in only}
+        folder = self._write(name, rows.withColumn("partition", partition).hint("rebalance", "partition"), "partition")
+        written = (child for child in files.names_in(self.spark, f"{self.root}/{folder}") if "=" in child)
+        self._point(name, rows.schema, kept | {int(child.partition("=")[2]): f"{folder}/{child}" for child in written})
 
     def split(self, rows: DataFrame, table: Column, /, **columns: Sequence[str]) -> None:
         """Replace several tables in one pass: each row goes to the ``table`` it names, which has these ``columns``."""
-        written = self._write("+".join(columns), rows.withColumn("table", table), by=["table"])
+        folder = self._write("+".join(columns), rows.withColumn("table", table), "table")
         for name, kept in columns.items():
-            part = Part(f"{written}/table={name}", self.version + 1)
-            files.make_folder(self.spark, self._path(part))
-            self._tables[name] = Table(rows.select(*kept).schema.jsonValue(), parts=[part])
-
-    def upsert(self, name: str, changes: DataFrame, key: Sequence[str], mark: int | None = None) -> None:
-        """Insert or replace rows by key. Only the changes are written; readers take the newest row of a key."""
-        self._add(name, changes, key, mark)
-        if len(_current(self._tables[name].parts)) > MAX_MERGED_PARTS:
-            self._add(name, self.read(name), key, mark, whole=True)
-
-    def retract(self, mark: int) -> dict[str, DataFrame]:
-        """Undo the writes that were made with this ``mark`` or a higher one, and return their rows by table."""
-        retracted = {}
-        for name, table in list(self._tables.items()):
-            table.parts, undone = table.divide(mark)
-            if undone:
-                retracted[name] = self._scan(name, undone).drop(_REVISION)
-            if not table.parts:
-                del self._tables[name]
-        return retracted
-
-    def compact(self) -> None:
-        """Rewrite the many small parts that were added since the last compaction as one part per table.
-
-        The writes with the highest mark stay as they are, and only they can still be retracted afterwards.
-        """
-        marks = [part.mark for table in self._tables.values() for part in table.parts if part.mark is not None]
-        for name, table in self._tables.items():
-            final, retractable = table.divide(max(marks, default=0))
-            done = [] if table.key else [part for part in final if part.compacted]
-            if len(small := final[len(done) :]) > 1:
-                folder = self._write(name, self._merged(name, small).hint("rebalance"))
-                table.parts = [*done, Part(folder, small[-1].version, compacted=True), *retractable]
-
-    def claim(self, load_id: str) -> bool:
-        """Note a load as applied. False if it was before, in which case the caller must skip it."""
-        applied = self.notes.setdefault("loads", [])
-        if load_id in applied:
-            return False
-        applied.append(load_id)
-        return True
+            files.make_folder(self.spark, f"{self.root}/{folder}/table={name}")
+            self._point(name, rows.select(*kept).schema, {0: f"{folder}/table={name}"})
 
     def commit(self) -> None:
-        """Publish all writes and notes at once."""
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        saved = {"version": self.version + 1, "notes": self.notes, "tables": tables}
-        files.create_text(self.spark, f"{self.root}/commits/{self.version + 1:012d}.json", json.dumps(saved))
+        """Publish all writes and notes at once. Raises :class:`CommitConflict` if another writer came first."""
+        saved = json.dumps({"notes": self.notes, "tables": self._tables})
+        try:
+            files.create_text(self.spark, self._commit_file(self.version + 1), saved)
+        except FileExistsError as taken:
+            raise CommitConflict(*taken.args) from None
         self.version += 1
 
-    def note_history(self, layout: dict[str, str]) -> DataFrame:
-        """The given notes as they stood at every commit, by ``version``."""
-        if not self.version:
-            return empty_table(self.spark, {"version": "bigint", **layout})
-        commits = self.spark.read.schema(f"version bigint, notes struct<{ddl(layout)}>").json(f"{self.root}/commits")
-        return commits.select("version", "notes.*")
-
-    def _add(
-        self, name: str, rows: DataFrame, key: Sequence[str] = (), mark: int | None = None, whole: bool = False
-    ) -> Part:
-        earlier = self._tables.get(name, Table({}))
-        revision = earlier.revision + 1
-        stamped = rows.withColumn(_REVISION, F.lit(revision)) if key else rows
-        part = Part(self._write(name, stamped), self.version + 1, mark, whole)
-        self._tables[name] = Table(stamped.schema.jsonValue(), list(key), [*earlier.parts, part], revision)
-        return part
-
-    def _write(self, name: str, rows: DataFrame, by: Sequence[str] | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame, by: str | None = None) -> str:
         folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=by)
         return folder
 
-    def _merged(self, name: str, parts: list[Part]) -> DataFrame:
-        parts, key = _current(parts), self._tables[name].key
-        rows = self._scan(name, parts)
-        return first_rows(rows, key, [F.desc(_REVISION)]) if key and len(parts) > 1 else rows
+    def _point(self, name: str, columns: Iterable, partitions: dict[int, str]) -> None:
+        shown = StructType([column for column in columns if not column.name.startswith("_")])
+        self._tables[name] = {"schema": shown.jsonValue(), "partitions": sorted(partitions.items())}
 
-    def _scan(self, name: str, parts: list[Part]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._tables[name].schema)).parquet(*map(self._path, parts))
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"
 
-    def _path(self, part: Part) -> str:
-        return f"{self.root}/{part.folder}"
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving steps find the last one without a listing."""
+        version, step = 0, 1
+        while step:
+            found = files.exists(self.spark, self._commit_file(version + step))
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        return version
 
 
-def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:
-    """Replace one table of a store, and return it as written."""
-    store = Store(rows.sparkSession, root)
-    store.replace(**{name: rows})
-    store.commit()
-    return store.read(name)
+def transact(spark: SparkSession, root: str | None, change: Callable[[Store], object]) -> Store:
+    """Make a change and commit it. If another writer comes first, it is made again on what that one left."""
+    while True:
+        store = Store(spark, root)
+        change(store)
+        try:
+            store.commit()
+        except CommitConflict:
+            continue
+        return store
 
 
-def _current(parts: list[Part]) -> list[Part]:
-    """The parts from the last one that holds the whole table."""
-    return parts[max((index for index, part in enumerate(parts) if part.whole), default=0) :]
+def publish(rows: DataFrame, root: str | None, name: str) -> DataFrame:
+    """Replace one table of a store, and return it as written."""
+    return transact(rows.sparkSession, root, lambda store: store.replace(**{name: rows})).read(name)

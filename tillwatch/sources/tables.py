@@ -1,7 +1,7 @@
-"""Input tables: one Parquet file or folder per table, named ``<data_dir>/<table>.parquet``."""
+"""Input tables: one Parquet file or folder per table, named ``<data_dir>/<table>.parquet``, or another job's output."""
 
-import hashlib
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,25 +9,55 @@ from pyspark.sql import functions as F
 from tillwatch.operators.dedup import accept_transactions, distinct_alerts, settle_verdicts
 from tillwatch.schemas import INPUT_TABLES, ddl
 from tillwatch.sources import files
+from tillwatch.sources.feeds import file_stream
+from tillwatch.sources.store import Store
+
+# What the scoring job calls those of its tables that other jobs read under another name.
+WRITTEN_AS = {"alert_log": "alerts", "txn_events": "transactions"}
 
 
 class Tables:
-    """The tables of one folder, by name: ``Tables(spark, folder)["txn_events"]``."""
+    """The tables of one folder, by name: ``Tables(spark, folder)["txn_events"]``.
+
+    If a job has published tables in that folder, they come first, all as of one commit.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
 
     def __getitem__(self, name: str) -> DataFrame:
+        if published := self._published(name):
+            return self._store.read(published, INPUT_TABLES[name])
         return self._spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self._path(name))
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """A table as a stream of its files, read where they lie. ``options`` go to Spark's file source."""
-        path = self._path(name)
-        if files.is_file(self._spark, path):
-            # The file source takes a folder or a pattern, but not the name of one file.
-            path = f"{self._data_dir}/{{{name}.parquet}}"
-        return self._spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options).parquet(path)
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files, read where they lie. A published table streams what it holds now."""
+        # The file source takes a folder or a pattern, but neither a list nor the name of one file.
+        if published := self._published(name):
+            return self._stream_of(name, self._any_of(*self._store.partitions(published).values()))
+        single = files.is_file(self._spark, self._path(name))
+        return self._stream_of(name, self._any_of(f"{name}.parquet") if single else self._path(name))
+
+    def growing_streams(self, name: str, column: str, cuts: Sequence[int]) -> list[DataFrame]:
+        """Streams for successive runs of one job: of the rows below the first cut, below the second, and so on to all.
+
+        Each range between two cuts is a source of its own, for which Spark logs the files that it has read, and which
+        is shown none before its turn. So a run may end inside a file, and a file that lands later still reaches every
+        range. A job must keep its cuts for good.
+        """
+        part = sum(((F.col(column) >= cut).cast("int") for cut in cuts), F.lit(0))
+        parts = range(len(cuts) + 1)
+
+        def source(number: int, due: bool) -> DataFrame:
+            return (self.stream(name) if due else self._stream_of(name, self._any_of())).where(part == number)
+
+        return [reduce(DataFrame.union, (source(number, number <= run) for number in parts)) for run in parts]
+
+    def even_cuts(self, name: str, column: str, parts: int) -> list[int]:
+        """Values that cut the range of a whole-number column into equal parts."""
+        low, high = (value or 0 for value in self[name].agg(F.min(column), F.max(column)).first())
+        return [low + (high + 1 - low) * number // parts for number in range(1, parts)]
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is a folder, or that does not exist yet."""
@@ -53,26 +83,18 @@ class Tables:
         """The stored user profiles and merchant profiles."""
         return self["user_profiles"], self["merchant_profiles"]
 
-    def fingerprint(self, name: str) -> str:
-        """A name for the table's present content, which changes when its files are replaced."""
-        listing = files.modified_at(self._spark, self._path(name)), sorted(self[name].inputFiles())
-        return f"{name}-{hashlib.sha256(repr(listing).encode()).hexdigest()[:16]}"
+    @cached_property
+    def _store(self) -> Store:
+        return Store(self._spark, self._data_dir)
+
+    def _published(self, name: str) -> str | None:
+        return next((called for called in (name, WRITTEN_AS.get(name)) if called in self._store), None)
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
 
+    def _any_of(self, *names: str) -> str:
+        return f"{self._data_dir}/{{{','.join(names) or '_nothing'}}}"
 
-def empty_table(spark: SparkSession, layout: dict[str, str]) -> DataFrame:
-    """A table with these columns and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in layout.items()))
-
-
-def constant_table(spark: SparkSession, layout: dict[str, str], rows: Iterable[tuple]) -> DataFrame:
-    """A handful of rows as a table. Unlike ``createDataFrame``, reading it starts no Python workers."""
-    structs = [
-        F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, layout.items())))
-        for row in rows
-    ]
-    if not structs:
-        return empty_table(spark, layout)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    def _stream_of(self, name: str, path: str) -> DataFrame:
+        return file_stream(self._spark, path, ddl(INPUT_TABLES[name]))

@@ -1,53 +1,47 @@
-"""Telling first arrivals from repeats on a stream, however late the repeats come.
+"""Telling first arrivals from repeats on a stream, however late the repeats come and in whatever order files land.
 
-The keys seen so far live in Spark's state store, so a trigger costs one lookup per row and never a scan of the
+The keys seen so far live in Spark's state store, so a trigger costs one lookup per key and never a scan of the
 history. ``dropDuplicates`` would keep any one of the copies within a trigger; an aggregation keeps the earliest,
 and combines the copies of a hot key before the shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.dedup import is_complete
+from tillwatch.sources.store import Store
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[Column | str], order: str) -> DataFrame:
-    """Each key's first row by ``order``, emitted in the trigger that brings it. The state holds that row."""
-    tracked = _track(stream, keys, order, *stream.drop(order).columns)
-    return tracked.where("is_new").select(*(f"first.{name}" for name in stream.columns))
+def first_arrivals(
+    stream: DataFrame, keys: Sequence[Column | str], order: str, by_trigger: bool = False, /, **figures: Column
+) -> DataFrame:
+    """For each key that a trigger brings, its first row by ``order``, and aggregates over all its rows so far.
 
-
-def with_first_marks(events: DataFrame) -> DataFrame:
-    """All events, plus a mark row naming the first complete message of each transaction among them.
-
-    The state holds ids only, which matters for a key that is never forgotten. :func:`resolve_marks` turns a
-    trigger's output back into events.
+    That row ``is_new`` if it came in this trigger, and ``displaces`` if the key had another first row before. With
+    ``by_trigger``, an earlier trigger counts before ``order``, so nothing is ever displaced.
     """
-    tracked = _track(events.where(is_complete()), ["transaction_id"], "message_id")
-    return events.unionByName(tracked.select("first.message_id", "is_new"), allowMissingColumns=True)
-
-
-def resolve_marks(marked: DataFrame) -> DataFrame:
-    """One trigger's events, each once, with ``accepted``. A message that was accepted earlier is dropped."""
-    message = Window.partitionBy("message_id").orderBy(F.asc_nulls_first("is_new"))
-    whole_message = message.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mark = F.col("mark")
+    rank = ["trigger_time", order] if by_trigger else [order, "trigger_time"]
+    first = F.min(F.struct(*rank, *stream.drop(order).columns))
+    is_new = first["trigger_time"] == F.max("trigger_time")
+    marks = {"is_new": is_new, "displaces": is_new & (F.min("trigger_time") < F.max("trigger_time")), **figures}
     return (
-        marked.withColumns({"mark": F.max("is_new").over(whole_message), "copy": F.row_number().over(message)})
-        .where((F.col("copy") == 1) & F.isnull("is_new") & (mark.isNull() | mark))
-        .withColumn("accepted", mark.isNotNull())
-        .drop("is_new", "mark", "copy")
+        stream.withColumn("trigger_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(first.alias("first"), *(mark.alias(name) for name, mark in marks.items()))
+        .select(*(f"first.{name}" for name in stream.columns), *marks)
     )
 
 
-def _track(stream: DataFrame, keys: Sequence[Column | str], order: str, *kept: str) -> DataFrame:
-    """Each key's ``first`` row. Update mode emits the keys of the current trigger; one seen in no other ``is_new``.
+def keep_firsts(store: Store, name: str, firsts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Append the new :func:`first_arrivals` to a table. Returns them, and the stored rows that they displaced, if any.
 
-    The trigger counts before ``order``, because the ids of a topic with several partitions do not rise over time.
+    Only a file that lands out of order can displace a row. The table is then rewritten without it.
     """
-    stamped = stream.withColumn("trigger_time", F.current_timestamp())
-    first = F.min(F.struct("trigger_time", order, *kept))
-    is_new = first["trigger_time"] == F.max("trigger_time")
-    return stamped.groupBy(*keys).agg(first.alias("first"), is_new.alias("is_new"))
+    earlier = store.read(name) if name in store else None
+    written = store.append(name, firsts.where("is_new").drop("is_new").withColumnRenamed("displaces", "_displaces"))
+    added, winners = written.drop("_displaces"), written.where("_displaces").select(*keys)
+    if earlier is None or winners.isEmpty():
+        return added, None
+    store.replace(**{name: added.unionByName(earlier.join(winners, list(keys), "left_anti"))})
+    return added, earlier.join(winners, list(keys), "left_semi")

@@ -1,108 +1,148 @@
 """The base of the jobs that score transactions, which must see every batch of the feed whole."""
 
 from abc import abstractmethod
+from bisect import bisect_right
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
 from tillwatch.operators.dedup import is_complete
 from tillwatch.operators.ingest import quarantined
-from tillwatch.schemas import ALERT, ENVELOPE, EVENT
+from tillwatch.schemas import ALERT, EVENT
 from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
-from tillwatch.streaming.arrivals import resolve_marks, with_first_marks
+from tillwatch.streaming.arrivals import first_arrivals
 from tillwatch.streaming.job import StreamJob
 
+# A trigger's new batches are spread over partitions of about so many transactions, which a late row makes it redo.
+PARTITION_ROWS = 5_000_000
+
+_MARKS = ("is_new", "displaces", "low_batch", "high_batch", "last_message")
+
+
+class Rescoring:
+    """The batches that one trigger has to score: those of its ``fresh`` transactions, with all that they already hold.
+
+    The scored tables are partitioned into ranges of batches, each numbered by its first. New batches open new
+    partitions, and the newest gets one of its own, because the next trigger may continue it. Older partitions are
+    reopened only if they gain or lose a row.
+
+    Attributes:
+        summary: the trigger's figures, those of :meth:`BatchScoringJob.figures` among them.
+        stored: the transactions that stay in the reopened partitions; ``None`` if there are none.
+        displaced: the stored transactions that a message with a lower id replaces; ``None`` if there are none.
+        history: with those, all the stored transactions that stay.
+    """
+
+    def __init__(self, store: Store, fresh: DataFrame, summary: Row):
+        self.store, self.fresh, self.summary = store, fresh, summary
+        self.stored = self.displaced = self.history = None
+        starts = sorted(store.partitions("transactions"))
+        reopened = {starts[place - 1] for batch in summary.old_batches if (place := bisect_right(starts, batch))}
+        if summary.low_batch is not None:
+            first = max(bisect_right(starts, summary.low_batch) - 1, 0)
+            reopened.update(starts[first : bisect_right(starts, summary.high_batch)])
+        if reopened:
+            self.stored = store.read("transactions", only=reopened)
+        if reopened and summary.low_batch is not None:
+            winners = fresh.select("transaction_id")
+            self.displaced = self.stored.join(winners, "transaction_id", "left_semi")
+            self.stored = self.stored.join(winners, "transaction_id", "left_anti")
+            self.history = store.read("transactions").join(winners, "transaction_id", "left_anti")
+
+        self._partitions = reopened | set(sorted(b for b in summary.old_batches if not bisect_right(starts, b))[:1])
+        if summary.first_batch is not None:
+            parts, width = summary.transactions // PARTITION_ROWS + 1, summary.last_batch - summary.first_batch
+            self._partitions.update(summary.first_batch + width * number // parts for number in range(parts + 1))
+            store.notes["last_batch"] = summary.last_batch
+
+    def whole(self, fresh: DataFrame) -> DataFrame:
+        """The fresh transactions in some form, and the stored ones with the same columns."""
+        return fresh if self.stored is None else fresh.union(self.stored.select(*fresh.columns))
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Make these the rows that a table has for the batches."""
+        starts = ", ".join(f"{start}L" for start in self._partitions)
+        partition = F.expr(f"array_max(filter(array({starts}), start -> start <= batch_id))")
+        self.store.overwrite(name, rows, partition, self._partitions)
+
+    def written(self, name: str) -> DataFrame:
+        """The rows that a table has for the batches."""
+        return self.store.read(name, only=self._partitions)
+
 
 class BatchScoringJob(StreamJob):
-    """Sorts events into ``quarantine``, ``duplicates`` and accepted ones, and has the last scored by batch.
+    """Sets incomplete events aside in ``quarantine``, and has the first copy of each transaction scored by batch.
 
-    The rapid rule and the profile updates are defined per ``batch_id``, but a trigger may end in the middle of
-    one. Holding the newest batch back would delay every alert. So it is scored at once, and if a later trigger
-    continues it, the earlier writes are retracted and done again with the new rows, in the same commit.
+    The rapid rule and the profile updates are defined per ``batch_id``, but a trigger may end in the middle of a
+    batch, and a late row may belong to any. Holding batches back would delay every alert. So they are scored at once,
+    and again from the stored transactions whenever they change.
+
+    The copy with the lowest ``message_id`` counts, also if it comes later. The ids of a topic with several partitions
+    do not rise over time; for those, ``by_trigger`` lets the earliest trigger win.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str | None = None, progress: str | None = None, rules: Rules = Rules()
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        progress: str | None = None,
+        rules: Rules = Rules(),
+        by_trigger: bool = False,
     ):
         super().__init__(spark, output, progress)
         self.rules = rules
+        self.by_trigger = by_trigger
 
     @abstractmethod
-    def score(self, batches: DataFrame, store: Store, mark: int) -> None:
-        """Write whole batches, giving every write the ``mark``. ``transactions`` must keep all event columns."""
+    def score(self, work: Rescoring) -> None:
+        """Write the batches' rows. ``transactions`` must keep all event columns."""
+
+    def figures(self, store: Store, fresh: Column) -> dict[str, Column]:
+        """Further aggregates that :meth:`score` needs of the events that meet the condition ``fresh``."""
+        return {}
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return with_first_marks(stream)
+        keys = F.when(is_complete(), F.col("transaction_id")), F.when(~is_complete(), F.col("message_id"))
+        reach = {"low_batch": F.min("batch_id"), "high_batch": F.max("batch_id"), "last_message": F.max("message_id")}
+        return first_arrivals(stream, keys, "message_id", self.by_trigger, **reach)
 
     def write(self, rows: DataFrame, store: Store) -> None:
-        with cached(resolve_marks(rows)) as events:
-            summary = _summarize(events)
-            reopened = {} if summary.first_batch is None else store.retract(summary.first_batch)
-            accepted = events.where("accepted").select(*EVENT)
-            duplicates = events.where(is_complete() & ~F.col("accepted")).select(*ENVELOPE, "transaction_id")
-            side_by_side(
-                self.spark,
-                lambda: self._score_whole(accepted, reopened.get("transactions"), summary, store),
-                lambda: _set_aside("quarantine", quarantined(events.drop("accepted")), summary, store),
-                lambda: _set_aside("duplicates", duplicates, summary, store),
-            )
-        _note_progress(store.notes, summary)
+        with cached(rows) as arrivals:
+            summary = self._summarize(arrivals, store)
+            events, steps = arrivals.where("is_new").drop(*_MARKS), []
+            if summary.transactions:
+                steps.append(lambda: self.score(Rescoring(store, events.where(is_complete()).select(*EVENT), summary)))
+            if summary.invalid:
+                steps.append(lambda: store.append("quarantine", quarantined(events).hint("rebalance")))
+            side_by_side(self.spark, *steps)
+        if summary.last_message is not None:
+            store.notes["last_message"] = max(summary.last_message, store.notes.get("last_message", -(2**63)))
+
+    def add(self, events: DataFrame, store: Store) -> None:
+        """Score complete events that do not come from the stream, and whose ids are not stored. The caller commits."""
+        marks = dict.fromkeys(_MARKS, F.lit(None).cast("bigint")) | {"is_new": F.lit(True), "displaces": F.lit(False)}
+        BatchScoringJob.write(self, events.select(*EVENT).withColumns(marks), store)
 
     def alerts(self) -> DataFrame:
         """The alerts table as it stands."""
-        return self.tables().read("alerts", if_missing=ALERT).select(*ALERT)
-
-    def _score_whole(self, accepted: DataFrame, reopened: DataFrame | None, summary: Row, store: Store) -> None:
-        if summary.last_batch is None:
-            return
-        if reopened is None:
-            self.score(accepted, store, summary.last_batch)
-            return
-        # The newest batch is written apart, so that continuing it once more does not reopen the others.
-        rows = accepted.unionByName(reopened.select(*EVENT))
-        first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if first < last:
-            self.score(rows.where(F.col("batch_id") < last), store, last - 1)
-        self.score(rows.where(F.col("batch_id") == last), store, last)
-
-
-def _summarize(events: DataFrame) -> Row:
-    accepted_batch = F.when(F.col("accepted"), F.col("batch_id"))
-    return events.agg(
-        F.count("*").alias("messages"),
-        F.count_if(~is_complete()).alias("quarantine"),
-        F.count_if(is_complete() & ~F.col("accepted")).alias("duplicates"),
-        F.count_if("accepted").alias("transactions"),
-        F.min("message_id").alias("first_message"),
-        F.max("message_id").alias("last_message"),
-        F.min(accepted_batch).alias("first_batch"),
-        F.max(accepted_batch).alias("last_batch"),
-        F.min("received_at").cast("double").alias("oldest_arrival"),
-        F.max(F.when(F.col("accepted"), F.unix_micros("timestamp"))).alias("latest_txn"),
-    ).first()
-
-
-def _note_progress(notes: dict, summary: Row) -> None:
-    """Save the figures that monitors ask for, so that they need not scan the tables."""
-    notes.update(messages=summary.messages, oldest_arrival=summary.oldest_arrival)
-    for name in ("messages", "transactions"):
-        notes[f"total_{name}"] = notes.get(f"total_{name}", 0) + summary[name]
-    for name in ("last_message", "latest_txn"):
-        if summary[name] is not None:
-            notes[name] = max(summary[name], notes.get(name, summary[name]))
-
-
-def _set_aside(name: str, rejected: DataFrame, summary: Row, store: Store) -> None:
-    """Write rejected messages. Only a trigger that reaches back in the feed can hold some a second time."""
-    if not summary[name]:
-        return
-    note = f"{name}_through"
-    newest = store.notes.get(note, summary.last_message)
-    if name in store and summary.first_message <= newest:
-        known = store.read(name).where(F.col("message_id") >= summary.first_message)
-        rejected = rejected.join(known, "message_id", "left_anti")
-    store.append(name, rejected.hint("rebalance"))
-    store.notes[note] = max(newest, summary.last_message)
+        return self.tables().read("alerts", ALERT)
+
+    def _summarize(self, arrivals: DataFrame, store: Store) -> Row:
+        newest = store.notes.get("last_batch")
+        old = "false" if newest is None else f"batch_id <= {newest}"
+        figures = {
+            "transactions": F.expr("count_if(fresh)"),
+            "invalid": F.expr("count_if(is_new AND NOT fresh)"),
+            "last_message": F.max("last_message"),
+            "old_batches": F.expr(f"collect_set(batch_id) FILTER (WHERE fresh AND {old})"),
+            "first_batch": F.expr(f"min(batch_id) FILTER (WHERE fresh AND NOT {old})"),
+            "last_batch": F.expr(f"max(batch_id) FILTER (WHERE fresh AND NOT {old})"),
+            "low_batch": F.expr("min(low_batch) FILTER (WHERE displaces)"),
+            "high_batch": F.expr("max(high_batch) FILTER (WHERE displaces)"),
+            **self.figures(store, F.col("fresh")),
+        }
+        marked = arrivals.withColumn("fresh", F.col("is_new") & is_complete())
+        return marked.agg(*(figure.alias(name) for name, figure in figures.items())).collect()[0]

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
 from tillwatch.functions.signals import high_amount, risky_merchant
-from tillwatch.functions.times import hour_start
+from tillwatch.functions.times import DAY, hour_start, slot
 from tillwatch.functions.values import finite
+from tillwatch.sources.keyed import KeyedTable
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
 from tillwatch.streaming.job import StreamJob
 
@@ -14,12 +16,11 @@ from tillwatch.streaming.job import StreamJob
 class HourlyDashboardJob(StreamJob):
     """Keeps ``hourly_figures``: the traffic and risk per hour, country and payment method.
 
-    All figures add up, so the table itself is the state: a trigger adds to the cells that it touches, however
-    long ago their hour was. Rows are totaled per cell and merchant before they meet the profiles, which leaves
+    All figures add up, so the table itself is the state: a trigger adds to the days that it touches, however
+    long ago they were. Rows are totaled per cell and merchant before they meet the profiles, which leaves
     even the busiest merchant with one row per cell.
     """
 
-    NEEDS_ORDER = False
     CELL = {"hour_start": "timestamp", "country": "string", "payment_method": "string"}
     FIGURES = {
         "txn_count": "bigint",
@@ -46,6 +47,7 @@ class HourlyDashboardJob(StreamJob):
 
     def write(self, rows: DataFrame, store: Store) -> None:
         risky = self.merchants.where(risky_merchant(self.rules, "risk_score")).select("merchant_id", "risk_score")
+        sums = [F.sum(name).alias(name) for name in self.FIGURES]
         added = (
             rows.groupBy(*self.CELL, "merchant_id")
             .agg(
@@ -55,17 +57,13 @@ class HourlyDashboardJob(StreamJob):
             )
             .join(risky, "merchant_id", "left")
             .withColumn("risky_merchant_count", F.when(F.isnotnull("risk_score"), F.col("txn_count")).otherwise(0))
-            .withColumn("touched", F.lit(True))
-        )
-        totals = (
-            added.unionByName(self._figures(store), allowMissingColumns=True)
             .groupBy(*self.CELL)
-            .agg(F.max("touched").alias("touched"), *(F.sum(name).alias(name) for name in self.FIGURES))
+            .agg(*sums)
         )
-        store.upsert("hourly_figures", totals.where("touched").drop("touched"), list(self.CELL))
+        table = KeyedTable(store, "hourly_figures", self.CELL | self.FIGURES, list(self.CELL), slot("hour_start", DAY))
+        with cached(added):
+            days = table.touched_by(added)
+            table.write(added.unionByName(table.read(days)).groupBy(*self.CELL).agg(*sums), days)
 
     def result(self) -> DataFrame:
-        return self._figures(self.tables())
-
-    def _figures(self, store: Store) -> DataFrame:
-        return store.read("hourly_figures", if_missing={**self.CELL, **self.FIGURES})
+        return self.tables().read("hourly_figures", self.CELL | self.FIGURES)

@@ -1,10 +1,13 @@
 """A recovery drill: shows on real storage that the scoring job survives crashes at its two worst moments."""
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.values import or_else
-from tillwatch.sources.store import Store
+from tillwatch.session import side_by_side
 from tillwatch.streaming.scoring import ScoringJob, count_by
 
 
@@ -15,28 +18,29 @@ class PlannedCrash(RuntimeError):
 class RecoveryDrill(ScoringJob):
     """The scoring job, made to crash twice and restarted from its saved progress each time.
 
-    The first crash comes after a batch's transactions are written and before its alerts and profiles are. The
+    The first crash comes after a batch's transactions are written and before its profiles are. The
     second comes after a commit but before Spark has noted it, so Spark delivers that finished batch again.
     """
 
     crashes: tuple[str, ...] = ()
 
-    def follow_up(self, transactions: DataFrame, store: Store, mark: int) -> None:
+    def perform(self, write_transactions: Callable[[], None], *update_profiles: Callable[[], None]) -> None:
+        write_transactions()
         self._crash_once("between writes")
-        super().follow_up(transactions, store, mark)
+        side_by_side(self.spark, *update_profiles)
 
     def handle(self, rows: DataFrame, trigger: int) -> None:
         super().handle(rows, trigger)
         self._crash_once("after commit")
 
-    def run(self, stream: DataFrame, every: str | None = None, stop_after: float | None = None) -> None:
+    def run(self, stream: DataFrame, every: str | None = None, stop_after: float | None = None) -> StreamingQuery:
         earlier = self.crashes
         try:
-            super().run(stream, every, stop_after)
+            return super().run(stream, every, stop_after)
         except StreamingQueryException:
             if self.crashes == earlier:
                 raise
-            self.run(stream, every, stop_after)
+            return self.run(stream, every, stop_after)
 
     def _crash_once(self, moment: str) -> None:
         if moment not in self.crashes:
@@ -47,9 +51,10 @@ class RecoveryDrill(ScoringJob):
 def reconcile(job: ScoringJob) -> DataFrame:
     """Per merchant, the rows in a job's transactions and alerts tables beside the count in its profile."""
     store = job.tables()
-    sources = {"transaction_rows": "transactions", "alert_rows": "alerts"}
+    tables = {"transaction_rows": "transactions", "alert_rows": "alerts"}
+    sources = {name: store.read(table, {"merchant_id": "string"}) for name, table in tables.items()}
     return (
-        count_by(store, "merchant_id", "string", sources)
+        count_by("merchant_id", **sources)
         .join(job.profiles("merchant_profiles", store), "merchant_id", "full")
         .select("merchant_id", *(or_else(name, 0).alias(name) for name in sources), "txn_count")
     )

@@ -10,7 +10,7 @@ from tillwatch.operators.skew import narrowed
 from tillwatch.schemas import EVENT, LOGGED_ALERT, TRANSACTION, pick
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
-from tillwatch.streaming.arrivals import first_arrivals, resolve_marks, with_first_marks
+from tillwatch.streaming.arrivals import first_arrivals, keep_firsts
 from tillwatch.streaming.job import StreamJob
 
 
@@ -20,13 +20,13 @@ class DedupJob(StreamJob):
     LAYOUT = pick(EVENT, "message_id", *TRANSACTION)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return with_first_marks(stream.select(*self.LAYOUT).where(is_complete()))
+        return first_arrivals(stream.select(*self.LAYOUT).where(is_complete()), ["transaction_id"], "message_id")
 
     def write(self, rows: DataFrame, store: Store) -> None:
-        store.append("transactions", resolve_marks(rows).where("accepted").select(*self.LAYOUT))
+        keep_firsts(store, "transactions", rows, ["transaction_id"])
 
     def result(self) -> DataFrame:
-        return self.tables().read("transactions", if_missing=self.LAYOUT)
+        return self.tables().read("transactions", self.LAYOUT)
 
 
 class NewDeviceJob(StreamJob):
@@ -35,31 +35,30 @@ class NewDeviceJob(StreamJob):
     The stream is reduced to first uses before it meets the profiles, so the join sees very few rows.
     """
 
-    LAYOUT = pick(EVENT, "user_id", "device_type", "message_id", "transaction_id", "country", "timestamp")
+    PAIR = ("user_id", "device_type")
+    LAYOUT = pick(EVENT, *PAIR, "message_id", "transaction_id", "country", "timestamp")
 
     def __init__(self, spark: SparkSession, users: DataFrame, output: str | None = None, progress: str | None = None):
         super().__init__(spark, output, progress)
         self.users = users
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        pair = ["user_id", "device_type"]
-        return first_arrivals(stream.select(*self.LAYOUT).dropna(subset=pair), pair, "message_id")
+        return first_arrivals(stream.select(*self.LAYOUT).dropna(subset=self.PAIR), self.PAIR, "message_id")
 
     def write(self, rows: DataFrame, store: Store) -> None:
-        with cached(rows) as first_uses:
+        with cached(rows.where("is_new")) as first_uses:
             # Counting consumes every row, which saves the state even if the join turns out to be empty.
             if first_uses.count():
                 profiled = with_user_profile(first_uses, narrowed(self.users, first_uses, "user_id"), "normal_devices")
-                store.append("device_alerts", profiled.where(unknown_device()).select(*self.LAYOUT))
+                keep_firsts(store, "device_alerts", profiled.where(unknown_device()).select(*rows.columns), self.PAIR)
 
     def result(self) -> DataFrame:
-        return self.tables().read("device_alerts", if_missing=self.LAYOUT)
+        return self.tables().read("device_alerts", self.LAYOUT)
 
 
 class HighSeverityFeedJob(StreamJob):
     """Appends each high-severity alert to ``feed`` once, however often it is replayed."""
 
-    ARRIVAL_ORDER = "alert_id"
     LAYOUT = pick(
         LOGGED_ALERT, "alert_id", "transaction_id", "user_id", "merchant_id", "fraud_type", "amount", "created_at"
     )
@@ -69,7 +68,7 @@ class HighSeverityFeedJob(StreamJob):
         return first_arrivals(severe, alert_identity(), "alert_id")
 
     def write(self, rows: DataFrame, store: Store) -> None:
-        store.append("feed", rows)
+        keep_firsts(store, "feed", rows, ["transaction_id"])
 
     def result(self) -> DataFrame:
-        return self.tables().read("feed", if_missing=self.LAYOUT)
+        return self.tables().read("feed", self.LAYOUT)

@@ -1,5 +1,7 @@
 """The health job as a stream, for a monitor that runs every minute and must not go over its history each time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +9,25 @@ from tillwatch.config import HealthLimits
 from tillwatch.operators import health
 from tillwatch.schemas import HEALTH_PROBE, pick
 from tillwatch.session import side_by_side
+from tillwatch.sources.keyed import KeyedTable
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.ordered import OrderedJob
 
 
-class HealthJob(StreamJob):
+class HealthJob(OrderedJob):
     """Judges probes as they arrive, and keeps each topic's failed restarts in ``restart_counters``.
 
     It appends to ``health_checks``, ``health_notices``, ``restart_requests`` and ``critical_notices``. The
     offsets of a probe must be in the ``topic_offsets`` of ``readings`` by the time the probe arrives.
     """
 
-    ARRIVAL_ORDER = "unix_micros(check_ts)"
+    LOG, KEY, ORDER = "probes", "topic", "unix_micros(check_ts)"
+    FOLLOW_UPS = {
+        "health_notices": health.health_notices,
+        "restart_requests": health.restart_requests,
+        "critical_notices": health.trip_notices,
+    }
     COUNTER = {"topic": "string", "failed_restarts": "bigint"}
     LAYOUT = {
         **pick(HEALTH_PROBE, "probe_id", "topic", "check_ts"),
@@ -47,22 +55,21 @@ class HealthJob(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.select(*HEALTH_PROBE)
 
-    def write(self, rows: DataFrame, store: Store) -> None:
+    def advance(self, rows: DataFrame, restarted: DataFrame | None, store: Store) -> None:
+        self.forget(restarted, store, "health_checks", *self.FOLLOW_UPS)
+        counters = KeyedTable(store, "restart_counters", self.COUNTER, [self.KEY])
+        touched = counters.touched_by(rows)
         first, last = rows.agg(F.min("probe_id"), F.max("probe_id")).first()
-        if first is None:
-            return
         offsets = self.readings["topic_offsets"].where(F.col("probe_id").between(first, last))
         judged = health.judge_probes(rows, offsets, self.limits)
-        states = health.with_breaker_state(judged, self.limits, store.read("restart_counters", self.COUNTER))
-        checks = store.append("health_checks", states.select(*self.LAYOUT))
+        with health.breaker_states(judged, self.limits, self.without(counters.read(touched), restarted)) as states:
+            checks = store.append("health_checks", states.select(*self.LAYOUT))
         counter = F.max_by("failed_restarts", F.struct(*health.PROBE_ORDER)).alias("failed_restarts")
         side_by_side(
             self.spark,
-            lambda: store.upsert("restart_counters", checks.groupBy("topic").agg(counter), ["topic"]),
-            lambda: store.append("health_notices", health.health_notices(checks)),
-            lambda: store.append("restart_requests", health.restart_requests(checks)),
-            lambda: store.append("critical_notices", health.trip_notices(checks)),
+            partial(counters.upsert, checks.groupBy("topic").agg(counter), touched),
+            *(partial(store.append, name, derive(checks)) for name, derive in self.FOLLOW_UPS.items()),
         )
 
     def result(self) -> DataFrame:
-        return self.tables().read("health_checks", if_missing=self.LAYOUT)
+        return self.tables().read("health_checks", self.LAYOUT)

@@ -2,21 +2,17 @@
 
 import json
 import logging
-import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.skew import estimated_bytes
 from tillwatch.session import overridden
 from tillwatch.sources import files
-from tillwatch.sources.replay import Replay, trigger_bytes
 from tillwatch.sources.scratch import new_folder
-from tillwatch.sources.store import Store
+from tillwatch.sources.store import Store, transact
 from tillwatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -32,6 +28,7 @@ STATE_DEFAULTS = {
 }
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_POLL_SECONDS = 0.05
 
 
 class ProgressMismatch(RuntimeError):
@@ -41,24 +38,15 @@ class ProgressMismatch(RuntimeError):
 class StreamJob(ABC):
     """A streaming query whose tables lie in a :class:`Store` at ``output`` and whose progress lies at ``progress``.
 
-    After a failure Spark repeats the last trigger with the same rows. The trigger's number is saved in the same
-    commit as its tables, so a trigger that had been committed is skipped and any other is done again in full.
-
-    Attributes:
-        ARRIVAL_ORDER: the SQL expression that orders the input rows as they arrived.
-        NEEDS_ORDER: whether the result depends on triggers following that order.
-        COMPACT_EVERY: after this many triggers, the small files that they wrote are merged.
+    Spark's checkpoint alone says what is new. After a failure it repeats the last trigger with the same rows. The
+    trigger's number is saved in the same commit as its tables, so a trigger that had been committed is skipped and
+    any other is done again in full. Each trigger starts from the newest commit, whoever made it.
     """
 
-    ARRIVAL_ORDER = "message_id"
-    NEEDS_ORDER = True
-    COMPACT_EVERY = 256
-
     def __init__(self, spark: SparkSession, output: str | None = None, progress: str | None = None):
         self.spark = spark
         self.output = output or new_folder(spark, "output")
         self.progress = progress or f"{self.output}/progress"
-        self._last_commit: Store | None = None
 
     @abstractmethod
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -76,9 +64,17 @@ class StreamJob(ABC):
         """A consistent view of all the job's tables."""
         return Store(self.spark, self.output)
 
+    def remembered(self, name: str, find: Callable[[], object]):
+        """A small JSON value that is found at the job's first start, and is the same at every later one."""
+        return files.saved_once(self.spark, f"{self.progress}/{name}", find)
+
+    def in_runs(self, tables: Tables, name: str, runs: int) -> list[DataFrame]:
+        """Streams with which so many runs, one after the other, work through a stored table by ``message_id``."""
+        cuts = self.remembered("cuts", lambda: tables.even_cuts(name, "message_id", runs))
+        return tables.growing_streams(name, "message_id", cuts)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It triggers at the interval ``every``; without one, it takes what is there and ends."""
-        self._last_commit = None
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(stream).writeStream.outputMode("update").trigger(**trigger).foreachBatch(self.handle)
         unset = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
@@ -94,42 +90,26 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def run(self, stream: DataFrame, every: str | None = None, stop_after: float | None = None) -> None:
-        """Run until the job ends by itself or ``stop_after`` seconds have passed."""
+    def run(self, stream: DataFrame, every: str | None = None, stop_after: float | None = None) -> StreamingQuery:
+        """Run until the job ends by itself, or until the trigger under way after ``stop_after`` seconds is committed."""
         with self.running(stream, every) as query:
             query.awaitTermination(stop_after)
+            finished = _last_trigger(query)
+            while _is_busy(query) and _last_trigger(query) == finished:
+                query.awaitTermination(_POLL_SECONDS)
+            return query
 
     def consume(self, tables: Tables, name: str) -> DataFrame:
-        """Stream a stored table through the job and return the result. A later call takes only what is new.
-
-        The table is read where it lies, with one exception. Its files promise no order, so a job that needs
-        order gets a table that is too large for one trigger as a :meth:`replay`, and keeps to that from then on.
-        """
-        if not self.NEEDS_ORDER:
-            self.run(tables.stream(name, maxBytesPerTrigger=str(trigger_bytes(self.spark))))
-        elif self._needs_replay(tables[name]):
-            self.replay(tables[name])
-        else:
-            self.run(tables.stream(name))
-        return self.result()
-
-    def feed(self, rows: DataFrame, cuts: Sequence[int] | None = None) -> Replay:
-        """A replay of a stored table that is kept with the job's progress, so that the two resume together."""
-        return Replay(rows, F.expr(self.ARRIVAL_ORDER), cuts, f"{self.progress}/replay")
-
-    def replay(self, rows: DataFrame, cuts: Sequence[int] | None = None) -> DataFrame:
-        """Deliver rows to the job in arrival order, with one resumed run per delivery, and return the result."""
-        for stream in self.feed(rows, cuts).runs():
-            self.run(stream)
+        """Stream a stored table through the job and return the result. A later call takes only its new files."""
+        self.run(tables.stream(name))
         return self.result()
 
     def handle(self, rows: DataFrame, trigger: int) -> None:
         """Write and commit one trigger, unless that was done before."""
-        # A trigger that fails leaves its writes in the store object, so only a committed one is used again.
-        store, self._last_commit = self._last_commit or self.tables(), None
+        notes = self.tables().notes
         stream_id = json.loads(files.read_text(self.spark, f"{self.progress}/metadata"))["id"]
-        last = store.notes.get("trigger", -1)
-        if store.notes.get("stream_id", stream_id) != stream_id or trigger not in (last, last + 1):
+        last = notes.get("trigger", -1)
+        if notes.get("stream_id", stream_id) != stream_id or trigger not in (last, last + 1):
             raise ProgressMismatch(f"{self.progress} is not the progress of the tables in {self.output}")
         if trigger == last:
             log.info("trigger %d is already in %s", trigger, self.output)
@@ -137,26 +117,20 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
             return
 
-        started_at = time.time()
+        def change(store: Store) -> None:
+            self.write(rows, store)
+            store.notes.update(stream_id=stream_id, trigger=trigger)
+
         # Spark switches adaptive execution off for the stateful part; the batch work after it can have it.
         with overridden(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
-            self.write(rows, store)
-        if (trigger + 1) % self.COMPACT_EVERY == 0:
-            store.compact()
-        store.notes.update(stream_id=stream_id, trigger=trigger, started_at=started_at, finished_at=time.time())
-        store.commit()
-        self._last_commit = store
+            transact(self.spark, self.output, change)
 
-    def _needs_replay(self, rows: DataFrame) -> bool:
-        if files.exists(self.spark, f"{self.progress}/metadata"):
-            return files.exists(self.spark, f"{self.progress}/replay")
-        return estimated_bytes(rows) > trigger_bytes(self.spark)
 
+def _is_busy(query: StreamingQuery) -> bool:
+    status = query.status
+    return query.isActive and (status["isTriggerActive"] or status["message"].startswith("Initializing"))
 
-def catch_up(query: StreamingQuery) -> None:
-    """Wait until a running query has processed all that has been delivered, or has been stopped.
 
-    The first wait may be ended by a look at the source that began before the delivery; the second cannot.
-    """
-    query.processAllAvailable()
-    query.processAllAvailable()
+def _last_trigger(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress if query.isActive else None
+    return progress and progress["timestamp"]

@@ -1,19 +1,19 @@
 """Scoring the stream with a trained model, and retraining that model while the stream runs."""
 
-from datetime import datetime
+from dataclasses import asdict, replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import slot
 from tillwatch.models.fraud import FraudModel, with_model_inputs
 from tillwatch.operators import scoring
-from tillwatch.operators.dedup import settle_verdicts
-from tillwatch.operators.skew import narrowed
+from tillwatch.operators.skew import lookup, narrowed
 from tillwatch.schemas import EVENT, VERDICT
-from tillwatch.sources.replay import cut_points
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
-from tillwatch.streaming.batches import BatchScoringJob
-from tillwatch.streaming.job import StreamJob, catch_up
+from tillwatch.streaming.batches import BatchScoringJob, Rescoring
 
 
 class ModelScoringJob(BatchScoringJob):
@@ -28,7 +28,7 @@ class ModelScoringJob(BatchScoringJob):
     def __init__(
         self,
         spark: SparkSession,
-        models: str,
+        models: str | None,
         users: DataFrame,
         merchants: DataFrame,
         alerts_from: datetime | None = None,
@@ -40,68 +40,104 @@ class ModelScoringJob(BatchScoringJob):
         self.merchants = merchants
         self.alerts_from = alerts_from
 
-    def score(self, batches: DataFrame, store: Store, mark: int) -> None:
-        model = FraudModel.load(Store(self.spark, self.models))
+    def judge(self, transactions: DataFrame, store: Store) -> Column:
+        """The ``model_version`` and ``model_score`` for some transactions with inputs, as a struct."""
+        return _judgement(FraudModel.load(Store(self.spark, self.models)))
+
+    def score(self, work: Rescoring) -> None:
+        batches = work.whole(work.fresh)
         users, merchants = narrowed(self.users, batches, "user_id"), narrowed(self.merchants, batches, "merchant_id")
-        scored = with_model_inputs(batches, users, merchants, self.rules).select(
-            *EVENT,
-            "fraud_high_amount",
-            "fraud_rapid_txn",
-            "inputs",
-            F.lit(model.version).alias("model_version"),
-            model.score().alias("model_score"),
-        )
-        written = store.append("transactions", scored, mark)
+        kept = [*EVENT, "fraud_high_amount", "fraud_rapid_txn", "inputs"]
+        with cached(with_model_inputs(batches, users, merchants, self.rules).select(*kept)) as described:
+            judged = described.withColumn("judged", self.judge(described, work.store))
+            work.write("transactions", judged.select(*kept, "judged.*"))
+        written = work.written("transactions")
         if self.alerts_from is not None:
             written = written.where(F.col("timestamp") >= F.lit(self.alerts_from))
-        store.append("alerts", scoring.raise_alerts(written, F.col("model_score")), mark)
+        work.write("alerts", scoring.raise_alerts(written, F.col("model_score")))
 
     def result(self) -> DataFrame:
-        return self.tables().read("transactions", if_missing=self.LAYOUT).select(*self.LAYOUT)
+        return self.tables().read("transactions", self.LAYOUT)
 
 
-class RetrainingJob(StreamJob):
-    """Collects a stream of verdicts in ``verdicts``, and saves a new model at its ``output`` whenever some arrive.
+class RetrainingJob(ModelScoringJob):
+    """Follows a stream of ``verdicts`` beside the events, and renews its own model once per ``period``.
 
-    It trains on the inputs that a :class:`ModelScoringJob` stored at ``scored``, so training and scoring cannot
-    drift apart.
-    """
+    When the first event after the end of a period arrives, a model is trained on all verdicts given before that end,
+    and scores the events received from then on. So no score knows a later verdict, in a backlog no more than live.
+    Events before the first model get no score. A verdict without a time counts as given when its transaction arrived.
 
-    ARRIVAL_ORDER = "unix_micros(labeled_at)"
+    A trigger merely adds its verdicts to ``waiting_verdicts``. Only training looks up their transactions, and moves
+    those that it finds to ``examples``, with the inputs that were scored.
+    """
 
-    def __init__(self, spark: SparkSession, scored: str, output: str | None = None, progress: str | None = None):
-        super().__init__(spark, output, progress)
-        self.scored = scored
+    def __init__(
+        self,
+        spark: SparkSession,
+        verdicts: DataFrame,
+        users: DataFrame,
+        merchants: DataFrame,
+        period: timedelta = timedelta(days=7),
+        **settings,
+    ):
+        super().__init__(spark, None, users, merchants, **settings)
+        self.verdicts = verdicts
+        self._period = period // timedelta(microseconds=1)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*VERDICT)
+        decided = self.verdicts.where(F.col("confirmed_fraud").isin(0, 1)).select(F.struct(*VERDICT).alias("verdict"))
+        return super().plan(stream).unionByName(decided, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, store: Store) -> None:
-        store.append("verdicts", rows)
-        scored = Store(self.spark, self.scored)
-        if "transactions" in scored:
-            labels = settle_verdicts(store.read("verdicts"))
-            FraudModel.train(scored.read("transactions").join(labels, "transaction_id")).save(store)
-
-    def result(self) -> DataFrame:
-        return self.tables().read("verdicts", if_missing=VERDICT)
-
-
-def replay_together(
-    scoring_job: ModelScoringJob, events: DataFrame, training_job: RetrainingJob, verdicts: DataFrame, periods: int
-) -> None:
-    """Replay events and verdicts into the two running jobs, so that no model sees a verdict before it was given."""
-    event_feed = scoring_job.feed(events, cut_points(events, "message_id", periods))
-    arrival = F.unix_micros("received_at")
-    period_starts = F.array(*(F.min(F.when(F.col("message_id") >= cut, arrival)) for cut in event_feed.cuts))
-    verdict_feed = training_job.feed(verdicts, events.agg(period_starts).first()[0])
-
-    with (
-        scoring_job.running(event_feed.stream, "100 milliseconds") as scoring_query,
-        training_job.running(verdict_feed.stream, "100 milliseconds") as training_query,
-    ):
-        for period in range(max(len(event_feed), len(verdict_feed))):
-            event_feed.deliver(period)
-            catch_up(scoring_query)
-            verdict_feed.deliver(period)
-            catch_up(training_query)
+        with cached(rows) as arrivals:
+            verdicts = arrivals.where(F.isnotnull("verdict")).select("verdict.*")
+            if verdicts.count():
+                store.append("waiting_verdicts", verdicts)
+            super().write(arrivals.where(F.isnull("verdict")).drop("verdict"), store)
+
+    def judge(self, transactions: DataFrame, store: Store) -> Column:
+        period = slot("received_at", self._period)
+        first, current = transactions.agg(F.min(period), F.max(period)).first()
+        if current > store.notes.get("period", current - 1):
+            if "waiting_verdicts" in store:
+                self._retrain(self._match_verdicts(transactions, store), first, current, store)
+            store.notes["period"] = current
+
+        judged = F.lit(None).cast("struct<model_version int, model_score double>")
+        for since, model in store.notes.get("models", []):
+            newer = _judgement(FraudModel(**model))
+            judged = newer if since <= first else F.when(period >= since, newer).otherwise(judged)
+        return judged
+
+    def _match_verdicts(self, transactions: DataFrame, store: Store) -> DataFrame:
+        """All examples so far, each with the ``period`` in which it became known."""
+        known = transactions.select("transaction_id", "received_at", "inputs")
+        if "transactions" in store:
+            known = known.union(store.read("transactions").select(*known.columns))
+        waiting = store.read("waiting_verdicts")
+        known = narrowed(known, waiting, "transaction_id").dropDuplicates(["transaction_id"])
+        with cached(lookup(waiting, known, ["transaction_id"], list(VERDICT))) as matched:
+            dated = matched.withColumn("period", slot(F.greatest("labeled_at", "received_at"), self._period))
+            store.append("examples", dated.where(F.isnotnull("inputs")))
+            store.replace(waiting_verdicts=matched.where(F.isnull("inputs")).select(*VERDICT))
+        return store.read("examples")
+
+    def _retrain(self, examples: DataFrame, first: int, current: int, store: Store) -> None:
+        """Add a model for each new period up to the current one that starts with more examples than the last had."""
+        models, known = store.notes.setdefault("models", []), 0
+        earliest = max(first, store.notes.get("period", first - 1) + 1)
+        starts = examples.groupBy(F.greatest(F.col("period") + 1, F.lit(earliest)).alias("since")).count()
+        for since, count in sorted(starts.where(F.col("since") <= current).collect()):
+            known += count
+            if known > store.notes.get("trained_on", 0):
+                labeled = (
+                    examples.where(F.col("period") < since)
+                    .groupBy("transaction_id")
+                    .agg(F.max("confirmed_fraud").alias("label"), F.max("inputs").alias("inputs"))
+                )
+                models.append([since, asdict(replace(FraudModel.train(labeled), version=len(models) + 1))])
+                store.notes["trained_on"] = known
+
+
+def _judgement(model: FraudModel) -> Column:
+    return F.struct(F.lit(model.version).alias("model_version"), model.score().alias("model_score"))

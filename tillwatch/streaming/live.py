@@ -1,69 +1,61 @@
-"""Running the scoring job against the clock, and what its own progress says about it."""
+"""Scoring against the clock, and what the running query's own progress says about it."""
 
-import time
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.measures import sum_of
-from tillwatch.functions.values import or_else, ratio
-from tillwatch.operators.sequences import with_running
-from tillwatch.sources.feeds import live_folder_messages, starting_point
-from tillwatch.sources.replay import Replay
-from tillwatch.sources.scratch import materialize
-from tillwatch.sources.store import Store
-from tillwatch.streaming.scoring import ScoringJob
+from tillwatch.functions.times import SECOND, seconds_between, slot
+from tillwatch.functions.values import ratio
+from tillwatch.sources.literals import constant_table
 
-TRIGGER_NOTES = {
+_ARRIVALS = "arrivals"
+_TRIGGER = {
     "trigger": "bigint",
+    "finished_at": "timestamp",
     "messages": "bigint",
-    "oldest_arrival": "double",
-    "started_at": "double",
-    "finished_at": "double",
+    "busy_sec": "double",
+    "oldest_arrival": "bigint",
+    "backlog": "bigint",
 }
 
-_POLL_SECONDS = 0.25
 
+def in_clock_batches(messages: DataFrame, after: int | None, batch_seconds: int) -> DataFrame:
+    """The messages beyond the id ``after``, with one batch for every ``batch_seconds`` on the broker's clock.
 
-def score_live(job: ScoringJob, feed: Replay, every_seconds: float = 1.0, stop_after: float = 200.0) -> None:
-    """Score a feed from its newest message while a delivery arrives every tick, in batches cut by the clock.
-
-    The job is stopped after ``stop_after`` seconds, or as soon as the feed has ended and is scored.
+    So a batch is the same whether the job kept up or met its messages in a backlog.
     """
-    deadline = time.monotonic() + stop_after
-    messages = live_folder_messages(job.spark, feed.folder, starting_point(job.spark, feed.folder, job.progress))
-    expected = job.tables().notes.get("total_messages", 0)
-    with job.running(messages, f"{round(every_seconds * 1000)} milliseconds") as query:
-        for delivery in feed:
-            expected += delivery.count()
-            if query.awaitTermination(every_seconds) or time.monotonic() >= deadline:
-                return
-        while time.monotonic() < deadline and job.tables().notes.get("total_messages", 0) < expected:
-            if query.awaitTermination(_POLL_SECONDS):
-                return
+    later = messages if after is None else messages.where(F.col("message_id") > after)
+    return later.withColumn("batch_id", slot("received_at", batch_seconds * SECOND))
+
+
+def with_arrival_times(messages: DataFrame) -> DataFrame:
+    """The same messages. A query over them notes each trigger's oldest arrival in its progress."""
+    return messages.observe(_ARRIVALS, F.min(F.unix_micros("received_at")).alias("oldest"))
 
 
-def lag_report(store: Store, arrivals: DataFrame) -> DataFrame:
-    """Per trigger of a scoring job: its throughput, its worst end-to-end delay and the backlog it left.
+def lag_report(spark: SparkSession, query: StreamingQuery, backlog: int) -> DataFrame:
+    """Throughput, worst end-to-end delay and backlog of each recent trigger of a query :func:`with_arrival_times`.
 
-    This reads the job's commits, so it works while the job runs and from any other session. ``arrivals`` has
-    the ``received_at`` of every message that the job is meant to read.
+    ``backlog`` is the number of messages that wait now. A trigger's own backlog adds what later triggers have taken.
+    Spark keeps as many triggers as ``spark.sql.streaming.numRecentProgressUpdates`` says, and this may be called
+    while the query runs.
     """
-    triggers = store.note_history(TRIGGER_NOTES).where(F.isnotnull("trigger")).dropDuplicates(["trigger"])
-    inflow = arrivals.groupBy(F.col("received_at").cast("double").alias("at")).agg(F.count("*").alias("change"))
-    outflow = triggers.withColumns({"at": F.col("finished_at"), "change": -F.col("messages")})
-    flow = inflow.unionByName(outflow, allowMissingColumns=True).withColumn("step", F.struct("at", "trigger"))
-    busy = F.col("finished_at") - F.col("started_at")
-    return (
-        with_running(materialize(flow), [], ["step"], before={"waiting": sum_of("change")})
-        .where(F.isnotnull("trigger"))
-        .select(
-            "trigger",
-            F.timestamp_seconds("finished_at").alias("finished_at"),
-            "messages",
-            busy.alias("busy_sec"),
-            ratio("messages", busy).alias("messages_per_sec"),
-            (F.col("finished_at") - F.col("oldest_arrival")).alias("max_delay_sec"),
-            (or_else("waiting", 0) + F.col("change")).alias("backlog"),
-        )
+    triggers = []
+    for progress in reversed(query.recentProgress):
+        if messages := progress.numInputRows:
+            busy = progress.durationMs["triggerExecution"] / 1000
+            finished_at = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=busy)
+            oldest = progress.observedMetrics[_ARRIVALS]["oldest"]
+            triggers.append((progress.batchId, finished_at, messages, busy, oldest, backlog))
+            backlog += messages
+    return constant_table(spark, _TRIGGER, triggers).select(
+        "trigger",
+        "finished_at",
+        "messages",
+        "busy_sec",
+        ratio("messages", "busy_sec").alias("messages_per_sec"),
+        seconds_between(F.timestamp_micros("oldest_arrival"), "finished_at").alias("max_delay_sec"),
+        "backlog",
     )

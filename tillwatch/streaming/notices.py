@@ -8,12 +8,13 @@ from tillwatch.functions.times import seconds_between
 from tillwatch.functions.values import floor_div, or_else
 from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import narrowed
+from tillwatch.sources.keyed import KeyedTable
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.ordered import OrderedJob
 
 
-class ThrottledNoticesJob(StreamJob):
+class ThrottledNoticesJob(OrderedJob):
     """Appends to ``outbox`` at most one notice per user and ``pause_seconds`` for high-severity alerts.
 
     Each notice depends on the one before, so the choice is sequential; the work around it is not. Only an alert
@@ -23,7 +24,7 @@ class ThrottledNoticesJob(StreamJob):
     users need one, and a hot user at most one per notice.
     """
 
-    ARRIVAL_ORDER = "alert_id"
+    LOG, KEY, ORDER = "severe_alerts", "user_id", "alert_id"
     OUTBOX = {"alert_id": "bigint", "user_id": "string", "created_at": "timestamp", "alerts_before": "bigint"}
     THROTTLE = {"user_id": "string", "alerts_seen": "bigint", "last_notice": "timestamp"}
 
@@ -42,23 +43,23 @@ class ThrottledNoticesJob(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("severity") == "HIGH").select("alert_id", "user_id", "created_at").dropna()
 
-    def write(self, rows: DataFrame, store: Store) -> None:
-        with cached(rows) as alerts:
-            if not alerts.count():
-                return
-            stored = narrowed(store.read("throttle", if_missing=self.THROTTLE), alerts, "user_id")
-            users = alerts.groupBy("user_id").count().join(stored, "user_id", "left").fillna({"alerts_seen": 0})
-            with cached(users), cached(self._candidates(alerts)) as candidates:
-                raised = self._raise_notices(candidates, users.select(*self.THROTTLE), store)
-                store.upsert("throttle", self._advanced(users, raised), ["user_id"])
+    def advance(self, rows: DataFrame, restarted: DataFrame | None, store: Store) -> None:
+        self.forget(restarted, store, "outbox")
+        table = KeyedTable(store, "throttle", self.THROTTLE, [self.KEY])
+        touched = table.touched_by(rows)
+        stored = narrowed(self.without(table.read(touched), restarted), rows, "user_id")
+        users = rows.groupBy("user_id").count().join(stored, "user_id", "left").fillna({"alerts_seen": 0})
+        with cached(users), cached(self._candidates(rows)) as candidates:
+            raised = self._raise_notices(candidates, users.select(*self.THROTTLE), store)
+            table.upsert(self._advanced(users, raised), touched)
 
     def result(self) -> DataFrame:
         store = self.tables()
         following = F.lead("alerts_before").over(Window.partitionBy("user_id").orderBy("alerts_before"))
         suppressed = F.coalesce(following, "alerts_seen") - F.col("alerts_before") - 1
         return (
-            store.read("outbox", if_missing=self.OUTBOX)
-            .join(store.read("throttle", if_missing=self.THROTTLE), "user_id")
+            store.read("outbox", self.OUTBOX)
+            .join(store.read("throttle", self.THROTTLE), "user_id")
             .select("alert_id", "user_id", "created_at", suppressed.alias("suppressed"))
         )
 

@@ -1,37 +1,41 @@
 """The main job: from the payment topic to transactions, alerts and profiles."""
 
 import logging
-from contextlib import ExitStack
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
 from tillwatch.functions.measures import sum_of
 from tillwatch.functions.values import or_else
 from tillwatch.operators import enrich, ingest, profiles, scoring
-from tillwatch.operators.dedup import first_rows
+from tillwatch.operators.profile_loads import profile_table
 from tillwatch.operators.sequences import with_running
-from tillwatch.operators.skew import narrowed
-from tillwatch.schemas import ENVELOPE, MERCHANT_PROFILE, SCORED_TRANSACTION, USER_PROFILE
+from tillwatch.operators.skew import lookup
+from tillwatch.schemas import ENVELOPE, EVENT, INPUT_TABLES, SCORED_TRANSACTION
 from tillwatch.session import side_by_side
-from tillwatch.sources.scratch import cached, materialize
-from tillwatch.sources.store import Store
-from tillwatch.sources.tables import empty_table
-from tillwatch.streaming.batches import BatchScoringJob
+from tillwatch.sources.jdbc import Database, mirror
+from tillwatch.sources.literals import constant_table
+from tillwatch.sources.scratch import materialize
+from tillwatch.sources.store import Store, transact
+from tillwatch.streaming.batches import BatchScoringJob, Rescoring
 
 log = logging.getLogger(__name__)
 
-PROFILE_LAYOUTS = {"user_profiles": USER_PROFILE, "merchant_profiles": MERCHANT_PROFILE}
-PROFILE_TABLES = {"user": "user_profiles", "merchant": "merchant_profiles"}
+RUN = {"run": "bigint", "checked_at": "timestamp", "table_rows": "bigint", "has_data": "boolean"}
 
 
 class ScoringJob(BatchScoringJob):
     """Decodes messages and keeps ``transactions``, ``alerts``, ``user_profiles`` and ``merchant_profiles``.
 
-    ``users`` and ``merchants`` are what the profile tables start from; a table whose start is not given is not
-    kept, and transactions get no risk score from it. All tables change in one commit per trigger, so readers never
-    see one ahead of another.
+    ``users`` and ``merchants`` are what the profile tables start from. One that has no start and is not in the output
+    is not kept, and transactions get no risk score from it. Every trigger reads the profiles as they then stand, so
+    what another job merges into the same output counts from the next batch on.
+
+    All tables change in one commit per trigger, so readers never see one ahead of another. With a ``database``, each
+    commit is sent on to it in one transaction.
     """
 
     def __init__(
@@ -42,96 +46,131 @@ class ScoringJob(BatchScoringJob):
         rules: Rules = Rules(),
         users: DataFrame | None = None,
         merchants: DataFrame | None = None,
+        by_trigger: bool = False,
+        database: Database | None = None,
     ):
-        super().__init__(spark, output, progress, rules)
-        given = {"user_profiles": users, "merchant_profiles": merchants}
-        self._initial = {name: rows.select(*PROFILE_LAYOUTS[name]) for name, rows in given.items() if rows is not None}
+        super().__init__(spark, output, progress, rules, by_trigger)
+        self.database = database
+        self._initial = {"user": users, "merchant": merchants}
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return super().plan(ingest.decode(stream))
 
-    def score(self, batches: DataFrame, store: Store, mark: int) -> None:
-        unwritten = {name: rows for name, rows in self._initial.items() if name not in store}
-        with ExitStack() as caches:
-            changes = {
-                entity: caches.enter_context(cached(enrich.risk_changes(batches, self.profiles(name, store), entity)))
-                for entity, name in PROFILE_TABLES.items()
-                if name in store or name in unwritten
+    def handle(self, rows: DataFrame, trigger: int) -> None:
+        super().handle(rows, trigger)
+        if self.database:
+            mirror(self.tables(), self.database, f"{self.output}/mirror")
+
+    def write(self, rows: DataFrame, store: Store) -> None:
+        if "repairs" in store:
+            # The stream's state does not know the recovered transactions, which a valid message displaces.
+            batches = F.min("batch_id").alias("low"), F.max("batch_id").alias("high")
+            repaired = store.read("repairs").groupBy("transaction_id").agg(*batches)
+            wider = {
+                "displaces": F.col("displaces") | (F.col("is_new") & F.isnotnull("low")),
+                "low_batch": F.least("low_batch", "low"),
+                "high_batch": F.greatest("high_batch", "high"),
             }
-            # Counting fills the caches, after which the joins know the true sizes.
-            scored, *_ = side_by_side(
-                self.spark,
-                lambda: scoring.score(batches, self.rules).select(*SCORED_TRANSACTION, *ENVELOPE),
-                lambda: store.replace(**unwritten),
-                *(risks.count for risks in changes.values()),
-            )
-            for entity, risks in changes.items():
-                scored = enrich.with_current_risk(scored, risks, entity, like=batches)
-            written = store.append("transactions", scored, mark)
-        self.follow_up(written, store, mark)
-
-    def follow_up(self, transactions: DataFrame, store: Store, mark: int) -> None:
-        """Derive the alerts and the profile updates from the written transactions.
-
-        Many batches are applied at once: only the last update of a profile survives, and counts add up.
-        """
-        side_by_side(
-            self.spark,
-            lambda: store.append("alerts", scoring.raise_alerts(transactions), mark),
-            lambda: _update_users(transactions, store, mark),
-            lambda: _update_merchants(transactions, store, mark),
-        )
+            rows = rows.join(repaired, "transaction_id", "left").withColumns(wider).select(*rows.columns)
+        super().write(rows, store)
+
+    def figures(self, store: Store, fresh: Column) -> dict[str, Column]:
+        buckets = {entity: profile_table(store, entity).partition for entity in self._entities(store)}
+        return {f"{entity}_buckets": F.collect_set(F.when(fresh, bucket)) for entity, bucket in buckets.items()}
+
+    def score(self, work: Rescoring) -> None:
+        stored, updates = {}, []
+        for entity in self._entities(work.store):
+            table = profile_table(work.store, entity, self._initial[entity])
+            touched = set(work.summary[f"{entity}_buckets"])
+            if work.displaced is not None:
+                touched |= table.touched_by(work.displaced)
+            stored[entity] = table.read(touched)
+            updates.append(partial(self._update_profiles, work, entity, stored[entity], touched))
+        self.perform(partial(self._write_transactions, work, stored), *updates)
+
+    def perform(self, write_transactions: Callable[[], None], *update_profiles: Callable[[], None]) -> None:
+        """Carry out a trigger's writes, none of which needs another."""
+        side_by_side(self.spark, write_transactions, *update_profiles)
 
     def result(self) -> DataFrame:
-        return self.tables().read("transactions", if_missing=SCORED_TRANSACTION).select(*SCORED_TRANSACTION)
+        return self.tables().read("transactions", SCORED_TRANSACTION)
 
     def profiles(self, name: str, store: Store | None = None) -> DataFrame:
         """The table ``user_profiles`` or ``merchant_profiles`` as it stands."""
-        store = store or self.tables()
-        if name in store:
-            return store.read(name)
-        return self._initial[name] if name in self._initial else empty_table(self.spark, PROFILE_LAYOUTS[name])
+        entity = name.removesuffix("_profiles")
+        return profile_table(store or self.tables(), entity, self._initial[entity]).read().select(*INPUT_TABLES[name])
 
     def run_and_check(self, messages: DataFrame, every: str | None = None, stop_after: float | None = None) -> bool:
-        """One scheduled run: score what is new, then tell whether the transactions table holds data."""
+        """One scheduled run: score what is new, then tell whether the transactions table holds data.
+
+        The outcome is added to :meth:`runs`.
+        """
         self.run(messages, every, stop_after)
         rows = self.result().count()
         log.log(logging.INFO if rows else logging.ERROR, "the transactions table in %s has %d rows", self.output, rows)
+
+        def record(checks: Store) -> None:
+            outcome = checks.version + 1, F.current_timestamp(), rows, rows > 0
+            checks.append("runs", constant_table(self.spark, RUN, [outcome]))
+
+        transact(self.spark, f"{self.output}/checks", record)
         return rows > 0
 
-    def ledger(self) -> DataFrame:
-        """What became of the messages of each batch, counted from the written tables."""
+    def runs(self) -> DataFrame:
+        """The outcome of the check after each scheduled run."""
+        return Store(self.spark, f"{self.output}/checks").read("runs", RUN)
+
+    def ledger(self, messages: DataFrame) -> DataFrame:
+        """What became of each batch of the messages that the job has read. Those in no table were duplicates."""
         store = self.tables()
-        sources = {"invalid": "quarantine", "duplicates": "duplicates", "written": "transactions", "alerts": "alerts"}
-        counts = materialize(count_by(store, "batch_id", "bigint", sources))
+        tables = {"invalid": "quarantine", "written": "transactions", "alerts": "alerts"}
+        written = {name: store.read(table, {"batch_id": "bigint"}) for name, table in tables.items()}
+        counts = materialize(count_by("batch_id", messages=messages.select(*ENVELOPE).distinct(), **written))
         table_rows = or_else("written_before", 0) + F.col("written")
         return with_running(counts, [], ["batch_id"], before={"written_before": sum_of("written")}).select(
             "batch_id",
-            (F.col("invalid") + F.col("duplicates") + F.col("written")).alias("messages"),
-            *sources,
+            "messages",
+            "invalid",
+            (F.col("messages") - F.col("invalid") - F.col("written")).alias("duplicates"),
+            "written",
+            "alerts",
             table_rows.alias("table_rows"),
             (table_rows > 0).alias("has_data"),
         )
 
-
-def count_by(store: Store, key: str, key_type: str, tables: dict[str, str]) -> DataFrame:
-    """Per value of ``key``, a column with the row count of each table; ``tables`` maps columns to tables."""
-    rows = empty_table(store.spark, {key: key_type, "source": "string"})
-    for name, table in tables.items():
-        rows = rows.union(store.read(table, if_missing={key: key_type}).select(key, F.lit(name)))
+    def _entities(self, store: Store) -> list[str]:
+        return [entity for entity, start in self._initial.items() if start is not None or f"{entity}_profiles" in store]
+
+    def _write_transactions(self, work: Rescoring, stored_profiles: dict[str, DataFrame]) -> None:
+        rows = work.fresh
+        for entity, stored in stored_profiles.items():
+            rows = enrich.with_current_risk(rows, stored, entity, work.fresh)
+        if work.stored is not None:
+            rows = rows.unionByName(work.stored, allowMissingColumns=True)
+        scored = scoring.score_by_totals(rows, work.whole(work.fresh), self.rules)
+        risks = (f"risk_score_{entity}" for entity in stored_profiles)
+        work.write("transactions", scored.select(*SCORED_TRANSACTION, *ENVELOPE, *risks))
+        work.write("alerts", scoring.raise_alerts(work.written("transactions")))
+
+    def _update_profiles(self, work: Rescoring, entity: str, stored: DataFrame, touched: set[int]) -> None:
+        def marked(rows: DataFrame, is_new: bool, counts: bool) -> DataFrame:
+            return rows.selectExpr(*EVENT, f"{is_new} AS is_new", f"{counts} AS changed")
+
+        key, batches, unchanged = f"{entity}_id", marked(work.fresh, True, True), work.stored
+        if work.displaced is not None:
+            # A profile may have come from the displaced row, so it is worked out again from its start.
+            losers = work.displaced.select(key).distinct()
+            stored = profiles.rewound(stored, self._initial[entity], work.displaced, entity)
+            again = lookup(work.history, losers, [key], ["transaction_id"], "inner")
+            batches, unchanged = batches.union(marked(again, False, True)), unchanged.join(losers, key, "left_anti")
+        if unchanged is not None:
+            batches = batches.union(marked(unchanged, False, False))
+        updated = profiles.after_batches(stored, batches, entity, work.store.version + 1)
+        profile_table(work.store, entity).write(updated, touched)
+
+
+def count_by(key: str, /, **tables: DataFrame) -> DataFrame:
+    """Per value of ``key``, a column with the row count of each table."""
+    rows = reduce(DataFrame.union, (table.select(key, F.lit(name).alias("source")) for name, table in tables.items()))
     return rows.groupBy(key).agg(*(F.count_if(F.col("source") == name).alias(name) for name in tables))
-
-
-def _update_users(transactions: DataFrame, store: Store, mark: int) -> None:
-    if "user_profiles" in store:
-        updates = profiles.user_updates(transactions).where(profiles.lists_devices())
-        latest = first_rows(updates, ["user_id"], [F.desc("batch_id")])
-        store.upsert("user_profiles", latest.select(*USER_PROFILE), ["user_id"], mark)
-
-
-def _update_merchants(transactions: DataFrame, store: Store, mark: int) -> None:
-    if "merchant_profiles" in store:
-        stored = narrowed(store.read("merchant_profiles"), transactions, "merchant_id")
-        merged = profiles.upsert_merchants(stored, profiles.net_merchant_updates(transactions))
-        changed = merged.where(F.col("action") != "kept")
-        store.upsert("merchant_profiles", changed.select(*MERCHANT_PROFILE), ["merchant_id"], mark)

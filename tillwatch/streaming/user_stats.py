@@ -10,12 +10,12 @@ from tillwatch.functions.values import is_finite, or_else
 from tillwatch.operators.sequences import with_running
 from tillwatch.operators.skew import lookup, narrowed
 from tillwatch.schemas import MOMENTS
-from tillwatch.sources.scratch import cached
+from tillwatch.sources.keyed import KeyedTable
 from tillwatch.sources.store import Store
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.ordered import OrderedJob
 
 
-class UserStatsJob(StreamJob):
+class UserStatsJob(OrderedJob):
     """Keeps ``user_stats``, and counts the payments that broke the pattern known when they arrived.
 
     A payment is judged against all earlier ones of its user, once there are ``min_history`` of them. Their
@@ -23,6 +23,7 @@ class UserStatsJob(StreamJob):
     user's rows one by one and a hot user is spread over many tasks.
     """
 
+    LOG, KEY, ORDER = "payments", "user_id", "message_id"
     LAYOUT = {"user_id": "string", "amounts": MOMENTS, "outliers": "bigint", "last_outlier_id": "bigint"}
 
     def __init__(
@@ -40,30 +41,29 @@ class UserStatsJob(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("user_id") & is_finite("amount")).select("user_id", "message_id", "amount")
 
-    def write(self, rows: DataFrame, store: Store) -> None:
-        with cached(rows) as payments:
-            if not payments.count():
-                return
-            stored = narrowed(store.read("user_stats", if_missing=self.LAYOUT), payments, "user_id")
-            added = (
-                self._judge(payments, stored)
-                .groupBy("user_id")
-                .agg(
-                    moments("amount").alias("new_amounts"),
-                    F.count("outlier_id").alias("new_outliers"),
-                    F.max("outlier_id").alias("outlier_id"),
-                )
+    def advance(self, rows: DataFrame, restarted: DataFrame | None, store: Store) -> None:
+        table = KeyedTable(store, "user_stats", self.LAYOUT, [self.KEY])
+        touched = table.touched_by(rows)
+        stored = narrowed(self.without(table.read(touched), restarted), rows, "user_id")
+        added = (
+            self._judge(rows, stored)
+            .groupBy("user_id")
+            .agg(
+                moments("amount").alias("new_amounts"),
+                F.count("outlier_id").alias("new_outliers"),
+                F.max("outlier_id").alias("outlier_id"),
             )
-            changes = added.join(stored, "user_id", "left").select(
-                "user_id",
-                merge_moments(F.col("amounts"), F.col("new_amounts")).alias("amounts"),
-                (or_else("outliers", 0) + F.col("new_outliers")).alias("outliers"),
-                F.greatest("last_outlier_id", "outlier_id").alias("last_outlier_id"),
-            )
-            store.upsert("user_stats", changes, ["user_id"])
+        )
+        changes = added.join(stored, "user_id", "left").select(
+            "user_id",
+            merge_moments(F.col("amounts"), F.col("new_amounts")).alias("amounts"),
+            (or_else("outliers", 0) + F.col("new_outliers")).alias("outliers"),
+            F.greatest("last_outlier_id", "outlier_id").alias("last_outlier_id"),
+        )
+        table.upsert(changes, touched)
 
     def result(self) -> DataFrame:
-        stats = self.tables().read("user_stats", if_missing=self.LAYOUT)
+        stats = self.tables().read("user_stats", self.LAYOUT)
         return stats.select(
             "user_id",
             F.col("amounts.n").alias("txn_count"),

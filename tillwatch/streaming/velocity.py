@@ -11,7 +11,7 @@ from tillwatch.operators.skew import lookup
 from tillwatch.schemas import EVENT, REQUIRED_FIELDS, pick
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
-from tillwatch.streaming.arrivals import resolve_marks, with_first_marks
+from tillwatch.streaming.arrivals import first_arrivals, keep_firsts
 from tillwatch.streaming.job import StreamJob
 
 
@@ -20,7 +20,7 @@ class VelocityJob(StreamJob):
 
     Unlike the per-batch rule, this does not fire on a backlog, and a late payment can still expose those that
     followed it. A trigger judges only the stored ``payments`` that lie near a new one of the same user. Counts
-    never fall, so no alert has to be taken back.
+    fall only when an earlier copy of a payment lands after a later one; that user's payments are then all judged anew.
     """
 
     LAYOUT = pick(EVENT, "transaction_id", "user_id", "merchant_id", "amount", "timestamp")
@@ -32,10 +32,15 @@ class VelocityJob(StreamJob):
         self.rules = rules
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return with_first_marks(stream.select("message_id", *REQUIRED_FIELDS).where(is_complete()))
+        complete = stream.select("message_id", *REQUIRED_FIELDS).where(is_complete())
+        return first_arrivals(complete, ["transaction_id"], "message_id")
 
     def write(self, rows: DataFrame, store: Store) -> None:
-        added = store.append("payments", resolve_marks(rows).where("accepted").select(*self.LAYOUT))
+        added, displaced = keep_firsts(store, "payments", rows, ["transaction_id"])
+        if displaced is not None:
+            users = displaced.select("user_id").distinct()
+            store.replace(rapid_payments=store.read("rapid_payments").join(users, "user_id", "left_anti"))
+            added = added.unionByName(lookup(store.read("payments"), users, ["user_id"], ["transaction_id"], "inner"))
         first, last = added.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
         if first is None:
             return
@@ -47,8 +52,8 @@ class VelocityJob(StreamJob):
         stored = store.read("payments").where(in_reach).withColumn("block", block)
         with cached(lookup(stored, touched, ["user_id", "block"], ["transaction_id"], "inner")) as nearby:
             rapid = with_velocity(nearby, self.rules).where(F.col("is_rapid") == 1)
-            known = store.read("rapid_payments", if_missing=self.LAYOUT).where(in_reach)
+            known = store.read("rapid_payments", self.LAYOUT).where(in_reach)
             store.append("rapid_payments", rapid.join(known, "transaction_id", "left_anti").select(*self.LAYOUT))
 
     def result(self) -> DataFrame:
-        return self.tables().read("rapid_payments", if_missing=self.LAYOUT)
+        return self.tables().read("rapid_payments", self.LAYOUT)

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
+from tillwatch.functions.times import DAY, slot
 from tillwatch.functions.values import finite, flag
 from tillwatch.operators.sequences import with_episode_start
+from tillwatch.sources.keyed import KeyedTable
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.store import Store
 from tillwatch.streaming.job import StreamJob
 
@@ -17,9 +20,11 @@ _VOLUME = {"txn_count": "bigint", "total_amount": "double"}
 
 
 class WindowJob(StreamJob):
-    """Keeps the table ``TABLE``, with the columns ``LAYOUT``, current by its ``KEY``."""
+    """Keeps the table ``TABLE``, with the columns ``LAYOUT``, current by its ``KEY``, whose last part is a time.
+
+    The table is partitioned by the day of that time.
+    """
 
-    NEEDS_ORDER = False
     TABLE: str
     KEY: tuple[str, ...]
     LAYOUT: dict[str, str]
@@ -37,10 +42,12 @@ class WindowJob(StreamJob):
         self.lateness = lateness
 
     def write(self, rows: DataFrame, store: Store) -> None:
-        store.upsert(self.TABLE, rows.select(*self.LAYOUT), self.KEY)
+        table = KeyedTable(store, self.TABLE, self.LAYOUT, self.KEY, slot(self.KEY[-1], DAY))
+        with cached(rows) as changed:
+            table.upsert(changed, table.touched_by(changed))
 
     def result(self) -> DataFrame:
-        return self.tables().read(self.TABLE, if_missing=self.LAYOUT)
+        return self.tables().read(self.TABLE, self.LAYOUT)
 
     def _on_time(self, stream: DataFrame, *required: str) -> DataFrame:
         dated = stream.dropna(subset=["timestamp", *required])
