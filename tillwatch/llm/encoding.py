@@ -8,27 +8,33 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillwatch.llm.tasks import binary_array, flat_bytes
 from tillwatch.llm.words import WordCache
 
 _LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_UNKNOWN, _VISIBLE, _LETTER = range(3)
+# The tokenizer splits before these characters, whatever else stands around, if they follow at least such an ending.
+# The four that are left out may stand inside a special token.
+_SPLITS_AFTER = dict.fromkeys(" \n", _VISIBLE) | dict.fromkeys(set(string.punctuation) - set("|/_>"), _LETTER)
 
 
-def _byte_symbols() -> dict[int, int]:
+def _byte_symbols() -> np.ndarray:
     """Byte-level vocabularies write the bytes that do not print as the code points from 256 on."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    return {byte: 256 + hidden.index(byte) if byte in hidden else byte for byte in range(256)}
+    return np.array([256 + hidden.index(byte) if byte in hidden else byte for byte in range(256)], "<u2")
 
 
-def _safe_cuts() -> np.ndarray:
-    """For each pair of bytes, whether the tokenizer splits between them whatever stands around them."""
-    cuts = np.zeros((256, 256), bool)
-    ends_of_spaces = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
-    cuts[np.ix_(sorted(set(range(256)) - ends_of_spaces), list(b" \n"))] = True
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-    return cuts.ravel()
+def _endings() -> np.ndarray:
+    """For each pair of bytes, whether it surely ends a letter, or at least a character that is no white space."""
+    endings = np.full((256, 256), _VISIBLE, np.uint8)
+    endings[:, [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]] = _UNKNOWN
+    for letter in filter(_LATIN_WORD.fullmatch, map(chr, range(0x800))):
+        *lead, last = letter.encode()
+        endings[lead or slice(None), last] = _LETTER
+    return endings
 
 
 class Encoder:
@@ -48,13 +54,15 @@ class Encoder:
         self.vocabulary_size = 1 + max(end_id, *settings["model"]["vocab"].values(), *(tag["id"] for tag in added))
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._symbols, self._cuts = _byte_symbols(), _safe_cuts()
+        self._symbols, self._endings = _byte_symbols(), _endings()
+        self._splits_after = np.array([_SPLITS_AFTER.get(chr(byte), 0) for byte in range(256)], np.uint8)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text in a block."""
         data, bounds = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        places = np.flatnonzero(self._splits_after.take(data[2:])) + 2
+        cuts[places] = self._endings[data[places - 2], data[places - 1]] >= self._splits_after[data[places]]
         # A line break that stands alone between visible characters is a token of its own.
         cuts[1:-1] |= cuts[:-2] & (data[:-1] == ord("\n")) & (data[1:] > ord(" ")) & (data[1:] < 127)
         cuts[bounds] = True
@@ -73,12 +81,16 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> np.ndarray:
         """A plain word needs no splitting, and goes straight to the merges, which is four times as fast."""
-        tokenize = self._tokenizer.model.tokenize
-        encoded = np.empty(len(words), object)
-        for number, word in enumerate(words.to_pylist()):
-            if _LATIN_WORD.fullmatch(text := word.decode()):
-                ids = [token.id for token in tokenize(word.decode("latin-1").translate(self._symbols))]
+        texts, merge, encode = words.cast(pa.large_string()), self._tokenizer.model.tokenize, self._tokenizer.encode
+        is_plain = pc.match_substring_regex(texts, f"^{_LATIN_WORD.pattern}$").to_numpy(zero_copy_only=False)
+        data, bounds = flat_bytes(words)
+        symbols, edges = self._symbols[data].tobytes().decode("utf-16-le"), bounds.tolist()
+        ids, ends = [], [0]
+        for number, plain in enumerate(is_plain.tolist()):
+            if plain:
+                ids += [token.id for token in merge(symbols[edges[number] : edges[number + 1]])]
             else:
-                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            encoded[number] = np.array(ids, self.id_type).tobytes()
-        return encoded
+                ids += encode(texts[number].as_py(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        packed = binary_array(np.array(ids, self.id_type), np.array(ends) * self.id_type.itemsize)
+        return packed.to_numpy(zero_copy_only=False)
