@@ -39,16 +39,17 @@ def test_only_a_change_of_wording_makes_another_text(spark):
 
 
 def test_odd_rows_and_an_odd_catalogue_that_is_too_large_to_broadcast(spark, as_at_scale):
-    wordings = [("B", "Do as you like"), ("A", "do, as you LIKE!"), ("A", "Do as you like"), (None, "1234"), ("C", None)]
+    wordings = [("B", "Do as you like"), ("A", "do, as you LIKE!"), ("A", "Do as you like"), (None, "1234")]
     layout = {"license": "string", "text": "string"}
-    catalogue = frame(spark, (dict(zip(layout, row)) for row in [*wordings, ("D", "?")]), layout)
+    catalogue = frame(spark, (dict(zip(layout, row)) for row in [*wordings, ("C", None), ("D", "?")]), layout)
     rows = with_odd_rows(["Do as\nyou like."])
     found = records(find_licenses(documents(spark, rows, "license", "key", "digest"), catalogue, broadcast_bytes=0))
 
     assert len(found) == len(set(rows))
     assert {row["doc_id"]: row["licenses"] for row in found if row["scope"]} == {0: ["A", "B"], None: ["A", "B"]}
     digests = {row["doc_id"]: row["digest"] for row in found}
-    assert [digests[key] for key in range(4)] == [hashlib.sha256(x).hexdigest() for x in (b"doasyoulike", b"", b"", b"")]
+    assert digests[0] == hashlib.sha256(b"doasyoulike").hexdigest()
+    assert digests[1] == digests[2] == digests[3] == hashlib.sha256(b"").hexdigest()
     assert find_licenses(documents(spark, []), catalogue).isEmpty()
     assert rows_of(find_licenses(documents(spark, [(1, "a")]), catalogue.limit(0)).select("licenses")) == [([],)]
 

@@ -105,7 +105,8 @@ def test_odd_rows_and_many_copies_come_back_whole_however_they_are_partitioned(s
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark, path):
     packed = pack_related(documents(spark, [(1, "a"), (1, "a"), (None, "a")]), path)
-    assert rows_of(packed.select("doc_id", "offset", "length").orderBy("offset")) == [(1, 0, 2), (1, 2, 2), (None, 4, 2)]
+    pieces = rows_of(packed.select("doc_id", "offset", "length").orderBy("offset"))
+    assert pieces == [(1, 0, 2), (1, 2, 2), (None, 4, 2)]
     assert pack_related(documents(spark, []), path).isEmpty()
 
 

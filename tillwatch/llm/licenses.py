@@ -57,7 +57,8 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None, broadcast
     """
     catalogue = common_licenses(docs.sparkSession) if catalogue is None else catalogue
     wordings = catalogue.select("license", _canonical_lines(F.col("text")).alias("lines"))
-    keyed = wordings.where("license IS NOT NULL AND lines != ''").select("license", _digest(F.col("lines")).alias("key"))
+    usable = wordings.where("license IS NOT NULL AND lines != ''")
+    keyed = usable.select("license", _digest(F.col("lines")).alias("key"))
     known, figures = materialize_with(keyed.distinct(), size=F.sum(F.octet_length("license") + F.octet_length("key")))
     if (figures["size"] or 0) <= broadcast_bytes:
         known = F.broadcast(known)
@@ -66,7 +67,7 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None, broadcast
     paragraphs = F.filter(F.split("lines", "\n\n+"), lambda part: part.contains("\n") & (part != F.col("lines")))
     parts = F.array_distinct(F.array_remove(F.concat(paragraphs, F.split("lines", "\n")), ""))
     units = lines.select("doc_id", F.transform(F.concat(F.array("lines"), parts), _digest).alias("keys"))
-    units = units.withColumn("digest", F.col("keys")[0]).select("doc_id", "digest", F.explode_outer("keys").alias("key"))
+    units = units.withColumn("digest", F.col("keys")[0]).withColumn("key", F.explode_outer("keys")).drop("keys")
 
     entire = F.col("key") == F.col("digest")
     matches = units.join(known, "key", "left").where(entire | F.isnotnull("license"))

@@ -73,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _growing(rows: DataFrame) -> DataFrame:
-    """Mark a list of documents that grows with the corpus, so that it is joined alike at every size: never broadcast."""
+    """Mark a list of documents that grows with the corpus, so that it is not broadcast at any size."""
     return rows.hint("merge")
 
 
