@@ -15,7 +15,8 @@ def test_exactly_a_day_continues_a_case_and_a_replay_bridges_nothing(spark, tmp_
         for number, name, time in stored
     ]
     cases = alerts.alert_cases(spark, write_tables(tmp_path, alert_log=log))
-    assert sorted(rows_of(cases.select("case_id", "alerts", "closed_at"))) == [(1, 2, at(86400)), (3, 1, at(stored[2][2]))]
+    found = sorted(rows_of(cases.select("case_id", "alerts", "closed_at")))
+    assert found == [(1, 2, at(86400)), (3, 1, at(stored[2][2]))]
 
 
 def test_a_row_is_late_only_beyond_an_hour_behind_an_earlier_batch(spark, tmp_path):

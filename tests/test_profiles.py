@@ -92,7 +92,8 @@ def test_each_staged_file_is_added_once_whatever_else_appears(spark, landing, ou
 def test_the_merge_reads_what_the_staging_job_published(spark, landing, output):
     landing.send("txn_events", [event(1), event(2, batch_id=2)])
     jobs.merchant_batch_updates(spark, landing.data_dir, landing.data_dir)
-    assert by_key(jobs.upsert_merchant_profiles(spark, landing.data_dir, output), "merchant_id", "txn_count") == {"m1": 2}
+    merged = jobs.upsert_merchant_profiles(spark, landing.data_dir, output)
+    assert by_key(merged, "merchant_id", "txn_count") == {"m1": 2}
 
 
 def test_lifetime_profiles_depend_neither_on_the_order_of_loads_nor_on_repeats(spark, odd, odd_dir, landing, output):

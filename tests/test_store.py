@@ -75,6 +75,8 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, output, pairs
     assert [number for number, folder in store.partitions("rows").items() if folder != before[number]] == [1]
     table.write(pairs(), {2})
     assert content(store.read("rows", only={2, 3})) == {"zzz": 0}
+    with pytest.raises(ValueError, match="were to be kept"):
+        table.write(pairs(e=5), {3})
 
 
 def test_bookkeeping_columns_are_read_only_on_request(spark, output, pairs):

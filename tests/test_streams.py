@@ -53,7 +53,7 @@ def test_restarts_and_a_file_with_lower_ids_lose_and_double_nothing(
         pytest.param(streams.stream_rapid_tumbling, streams_sql.RAPID_DAYS, id="windows"),
     ],
 )
-def test_a_growing_table_of_unordered_files_that_exceeds_a_trigger(spark, odd, odd_dir, landing, output, job, statement):
+def test_a_growing_table_of_unordered_files_in_small_triggers(spark, odd, odd_dir, landing, output, job, statement):
     early, late = cut(odd["txn_events"], "message_id", [600])
     landing.send("txn_events", late[::2])
     landing.send("txn_events", late[1::2])

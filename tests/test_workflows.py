@@ -106,7 +106,8 @@ def test_recovered_payments_make_their_batch_rapid_and_are_stored_once(spark, re
     }
     store = Store(spark, output)
     assert by_key(store.read("alerts"), "alert_id", "severity") == dict.fromkeys([1, 2, 3, 6], "HIGH")
-    assert by_key(store.read("quarantine"), "message_id", "value") == {row["message_id"]: row["value"] for row in unusable}
+    kept = by_key(store.read("quarantine"), "message_id", "value")
+    assert kept == {row["message_id"]: row["value"] for row in unusable}
 
 
 def test_a_valid_message_displaces_its_recovered_copy(spark, recover, output):

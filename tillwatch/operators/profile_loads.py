@@ -42,7 +42,7 @@ def merge_staged(store: Store, entity: str, staged: DataFrame, initial: DataFram
 
 
 def correct_risks(store: Store, entity: str, risks: DataFrame) -> None:
-    """Give stored profiles the ``risk_score`` that ``risks`` has for their id. Other ids and null scores are ignored."""
+    """Give stored profiles the ``risk_score`` that ``risks`` has for their id. Other ids and nulls are ignored."""
     key, table = f"{entity}_id", profile_table(store, entity)
     corrections = risks.where(F.isnotnull("risk_score")).groupBy(key).agg(F.max("risk_score").alias("corrected"))
     touched = table.touched_by(corrections)

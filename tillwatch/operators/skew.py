@@ -61,8 +61,7 @@ def repeated_lookup(
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """At least the part of ``table`` that ``rows`` refer to. A few rows then cost a scan of it, not a shuffle."""
-    keys = rows.select(key)
-    if _fits_broadcast(keys) and not _fits_broadcast(table):
+    if not _fits_broadcast(table) and _fits_broadcast(keys := rows.select(key)):
         return table.join(keys, key, "left_semi")
     return table
 

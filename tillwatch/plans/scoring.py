@@ -15,9 +15,6 @@ from tillwatch.streaming import live
 from tillwatch.streaming.drill import RecoveryDrill, reconcile
 from tillwatch.streaming.scoring import ScoringJob
 
-# When the stored topic began to be recorded.
-TOPIC_OPENED = datetime(2025, 3, 31, tzinfo=UTC)
-
 
 def stream_score_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, rules: Rules = Rules()
@@ -75,7 +72,7 @@ def scheduled_scoring_runs(
     rules: Rules = Rules(),
     runs: int = 2,
 ) -> DataFrame:
-    """Score the topic in bounded runs, each followed by a recorded check for data; returns the ledger of the batches."""
+    """Score the topic in bounded runs, each followed by a recorded check for data; returns a ledger of batches."""
     tables, job = Tables(spark, data_dir), ScoringJob(spark, output, progress, rules)
     for messages in job.in_runs(tables, "txn_messages", runs):
         job.run_and_check(messages)
@@ -106,8 +103,8 @@ def live_clock_scoring(
 
 
 def live_scoring_since_opening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score a recorded topic as a live job that started when the recording did; it ends once it has caught up."""
-    return live_clock_scoring(spark, data_dir, output, start=TOPIC_OPENED, every=None)
+    """Score a recorded topic as a live job that started before its first message, and end once caught up."""
+    return live_clock_scoring(spark, data_dir, output, start=datetime.fromtimestamp(0, UTC), every=None)
 
 
 def live_stream_lag(

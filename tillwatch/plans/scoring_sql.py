@@ -16,10 +16,8 @@ SCORED_TRANSACTIONS = f"WITH {_TOPIC} SELECT {SCORED_COLUMNS} FROM txn"
 
 SCORED_BY_THE_MINUTE = f"""
 WITH {DECODED},
-clocked AS (
-    SELECT * REPLACE (epoch_us(received_at) // 60000000 AS batch_id) FROM decoded
-    WHERE message_id > ALL (SELECT message_id FROM txn_messages WHERE received_at < TIMESTAMPTZ '2025-03-31 00:00:00+00')
-),
+minutes AS (SELECT message_id, epoch_us(received_at) // 60000000 AS batch_id FROM txn_messages),
+clocked AS (FROM (SELECT * EXCLUDE batch_id FROM decoded) JOIN minutes USING (message_id)),
 {accepted_from("clocked")}
 SELECT {SCORED_COLUMNS} FROM txn
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import HealthLimits, Rules
 from tillwatch.functions.times import utc_day
+from tillwatch.functions.values import or_else
 from tillwatch.operators import alerts
 from tillwatch.operators.skew import lookup
 from tillwatch.plans.alerts import alert_documents
@@ -76,13 +77,13 @@ def stream_profile_corrections(
     tables = Tables(spark, data_dir)
     job = ScoringJob(spark, output, None, rules, *tables.profiles)
     later = tables["txn_messages"].where(F.col("received_at") >= cutoff)
-    cuts = job.remembered("cuts", lambda: list(later.agg(F.coalesce(F.min("batch_id"), F.lit(_HIGHEST))).first()))
+    cuts = job.remembered("cuts", later.agg(or_else(F.min("batch_id"), _HIGHEST)).first)
     before, everything = tables.growing_streams("txn_messages", "batch_id", cuts)
     job.run(before)
     merge_staged_profiles(spark, data_dir, job.output)
     job.run(everything)
-    risks = {"risk_score_user": "double", "risk_score_merchant": "double"}
-    return job.tables().read("transactions", pick(EVENT, "transaction_id", "batch_id", "user_id", "merchant_id") | risks)
+    ids = pick(EVENT, "transaction_id", "batch_id", "user_id", "merchant_id")
+    return job.tables().read("transactions", ids | {"risk_score_user": "double", "risk_score_merchant": "double"})
 
 
 def monitor_scoring_job(
@@ -100,7 +101,7 @@ def monitor_scoring_job(
     tables, job = Tables(spark, data_dir), ScoringJob(spark, output)
     messages, folder = tables["txn_messages"], f"{job.output}/health"
     readings, earlier = Tables(spark, folder), messages.where(F.col("received_at") < cutoff)
-    cuts = job.remembered("cuts", lambda: list(earlier.agg(F.coalesce(F.max("message_id") + 1, F.lit(_LOWEST))).first()))
+    cuts = job.remembered("cuts", earlier.agg(or_else(F.max("message_id") + 1, _LOWEST)).first)
 
     def probe(number: int) -> int:
         scored = job.tables()

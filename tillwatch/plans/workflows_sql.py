@@ -1,6 +1,14 @@
 """The results of the chained jobs, stated in DuckDB SQL over the whole topic at once."""
 
-from tillwatch.plans.shared_sql import ALERT_COLUMNS, COMPLETE, DECODED, accepted_from, risk_or_default, seconds, utc_day
+from tillwatch.plans.shared_sql import (
+    ALERT_COLUMNS,
+    COMPLETE,
+    DECODED,
+    accepted_from,
+    risk_or_default,
+    seconds,
+    utc_day,
+)
 
 _TOPIC = f"{DECODED}, {accepted_from('decoded')}"
 _PAUSE = "TIMESTAMPTZ '2025-04-03 00:00:00+00'"
@@ -9,7 +17,8 @@ DISTRIBUTED_ALERTS = f"""
 WITH {_TOPIC},
 raised AS (SELECT message_id AS alert_id, {ALERT_COLUMNS} FROM txn WHERE flagged),
 spaced AS (
-    SELECT *, {seconds("lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at, alert_id)", "created_at")} AS gap
+    SELECT *, lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at, alert_id) AS previous,
+        {seconds("previous", "created_at")} AS gap
     FROM raised
 )
 SELECT transaction_id, alert_id, fraud_type, 1::BIGINT AS documents, (severity = 'HIGH')::BIGINT AS published,
@@ -66,7 +75,8 @@ FROM readings
 RECOVERY_OUTCOMES = rf"""
 WITH {_TOPIC},
 invalid AS (
-    SELECT *, TRY(decode(value)::JSON->>'$.amount') AS amount_text, TRY(decode(value)::JSON->>'$.timestamp') AS time_text
+    SELECT *, TRY(decode(value)::JSON->>'$.amount') AS amount_text,
+        TRY(decode(value)::JSON->>'$.timestamp') AS time_text
     FROM decoded WHERE NOT ({COMPLETE})
 ),
 mended AS (

@@ -79,8 +79,11 @@ class Store:
         """Put rows, each in its ``partition``, in place of a table or of ``only`` some of its partitions."""
         kept = {} if only is None else {key: old for key, old in self.partitions(name).items() if key not in only}
         folder = self._write(name, rows.withColumn("partition", partition).hint("rebalance", "partition"), "partition")
-        written = (child for child in files.names_in(self.spark, f"{self.root}/{folder}") if "=" in child)
-        self._point(name, rows.schema, kept | {int(child.partition("=")[2]): f"{folder}/{child}" for child in written})
+        children = files.names_in(self.spark, f"{self.root}/{folder}")
+        written = {int(child.partition("=")[2]): f"{folder}/{child}" for child in children if "=" in child}
+        if clash := kept.keys() & written.keys():
+            raise ValueError(f"rows of {name} fall into the partitions {sorted(clash)}, which were to be kept")
+        self._point(name, rows.schema, kept | written)
 
     def split(self, rows: DataFrame, table: Column, /, **columns: Sequence[str]) -> None:
         """Replace several tables in one pass: each row goes to the ``table`` it names, which has these ``columns``."""

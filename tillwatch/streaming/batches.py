@@ -19,6 +19,8 @@ from tillwatch.streaming.job import StreamJob
 # A trigger's new batches are spread over partitions of about so many transactions, which a late row makes it redo.
 PARTITION_ROWS = 5_000_000
 
+# Fewer rows are not worth a task of their own. A trigger that fits into one task aggregates without a shuffle.
+_ROWS_PER_TASK = 5_000
 _MARKS = ("is_new", "displaces", "low_batch", "high_batch", "last_message")
 
 
@@ -112,7 +114,8 @@ class BatchScoringJob(StreamJob):
     def write(self, rows: DataFrame, store: Store) -> None:
         with cached(rows) as arrivals:
             summary = self._summarize(arrivals, store)
-            events, steps = arrivals.where("is_new").drop(*_MARKS), []
+            tasks = (summary.transactions + summary.invalid) // _ROWS_PER_TASK + 1
+            events, steps = arrivals.where("is_new").drop(*_MARKS).coalesce(tasks), []
             if summary.transactions:
                 steps.append(lambda: self.score(Rescoring(store, events.where(is_complete()).select(*EVENT), summary)))
             if summary.invalid:

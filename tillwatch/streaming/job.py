@@ -91,7 +91,7 @@ class StreamJob(ABC):
             query.stop()
 
     def run(self, stream: DataFrame, every: str | None = None, stop_after: float | None = None) -> StreamingQuery:
-        """Run until the job ends by itself, or until the trigger under way after ``stop_after`` seconds is committed."""
+        """Run until the job ends by itself, or has committed the trigger under way after ``stop_after`` seconds."""
         with self.running(stream, every) as query:
             query.awaitTermination(stop_after)
             finished = _last_trigger(query)
