@@ -67,6 +67,18 @@ def test_restart_counters_carry_over_also_to_probes_with_an_equal_or_older_time(
     assert Store(spark, output).read("critical_notices").count() == checks.where("newly_tripped").count() > 0
 
 
+def test_neither_a_resent_probe_nor_a_slower_topic_makes_the_monitor_go_over_its_history(spark, landing, output):
+    first = {"probe_id": 1, "topic": "payments", "check_ts": at(60), "restart_failed": 1}
+    landing.send("health_probes", [first])
+    jobs.stream_health_monitor(spark, landing.data_dir, output)
+    before = Store(spark, output).partitions("health_checks")
+    landing.send("health_probes", [first, first | {"probe_id": 2, "topic": "refunds", "check_ts": at(59)}])
+    checks = jobs.stream_health_monitor(spark, landing.data_dir, output)
+
+    assert by_key(checks, "probe_id", "failed_restarts") == {1: 1, 2: 1}
+    assert before.items() < Store(spark, output).partitions("health_checks").items()
+
+
 def test_a_table_is_checked_at_the_given_time_or_now(spark):
     table = frame(spark, [event(0)])
     assert rows_of(health.table_checks(table, at(300))) == [("non_empty", 1.0, True), ("freshness", 300.0, True)]

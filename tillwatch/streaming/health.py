@@ -22,7 +22,7 @@ class HealthJob(OrderedJob):
     offsets of a probe must be in the ``topic_offsets`` of ``readings`` by the time the probe arrives.
     """
 
-    LOG, KEY, ORDER = "probes", "topic", "unix_micros(check_ts)"
+    LOG, KEY, ORDER = "probes", "topic", "check_micros"
     FOLLOW_UPS = {
         "health_notices": health.health_notices,
         "restart_requests": health.restart_requests,
@@ -53,7 +53,7 @@ class HealthJob(OrderedJob):
         self.limits = limits
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*HEALTH_PROBE)
+        return stream.select(*HEALTH_PROBE, F.unix_micros("check_ts").alias(self.ORDER))
 
     def advance(self, rows: DataFrame, restarted: DataFrame | None, store: Store) -> None:
         self.forget(restarted, store, "health_checks", *self.FOLLOW_UPS)

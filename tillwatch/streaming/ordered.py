@@ -12,7 +12,7 @@ from tillwatch.streaming.job import StreamJob
 
 
 class OrderedJob(StreamJob):
-    """Logs its input in the table ``LOG``, and takes the rows of each ``KEY`` by the whole number ``ORDER``.
+    """Logs its input in ``LOG``, and takes the rows of each ``KEY`` by the whole-number column ``ORDER``.
 
     While rows arrive in order, the log is only written. A key that gets a row out of order starts over from its logged
     rows, so the result never depends on the order in which files land. A row that is sent again counts once.
@@ -28,7 +28,7 @@ class OrderedJob(StreamJob):
 
     def write(self, rows: DataFrame, store: Store) -> None:
         logged = store.read(self.LOG) if self.LOG in store else None
-        added, order = store.append(self.LOG, rows), F.expr(self.ORDER)
+        added, order = store.append(self.LOG, rows), F.col(self.ORDER)
         first, last = added.agg(F.min(order), F.max(order)).first()
         if first is None:
             return
@@ -37,9 +37,16 @@ class OrderedJob(StreamJob):
         if first > reached:
             self.advance(added, None, store)
             return
-        late = added.where(order <= reached).select(self.KEY).distinct()
-        with cached(added.unionByName(lookup(logged, late, [self.KEY], added.columns, "inner")).distinct()) as redone:
-            self.advance(redone, late, store)
+        recent = logged.where(order >= first)
+        with cached(added.subtract(recent)) as unseen:
+            ends = recent.groupBy(self.KEY).agg(F.max(order).alias("end"))
+            starts = unseen.groupBy(self.KEY).agg(F.min(order).alias("start"))
+            with cached(starts.join(ends, self.KEY).where("start <= end").select(self.KEY)) as late:
+                if late.count():
+                    again = lookup(logged, late, [self.KEY], logged.columns, "inner").distinct()
+                    self.advance(unseen.unionByName(again), late, store)
+                elif unseen.count():
+                    self.advance(unseen, None, store)
 
     def without(self, table: DataFrame, restarted: DataFrame | None) -> DataFrame:
         """The rows of a table that belong to no restarted key."""
