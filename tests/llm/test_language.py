@@ -13,7 +13,7 @@ from tests.compare import records, rows_of
 from tests.llm.corpus import block, documents, prose, with_odd_rows
 from tillwatch.llm import jobs, sampling
 from tillwatch.llm.language import identify_languages, train_languages
-from tillwatch.llm.lattice import STRETCH, Lattice, PieceTrie
+from tillwatch.llm.lattice import STRETCH, Lattice, PieceTrie, cut_stretches
 
 TRIE = PieceTrie([b"ab", b"ba", b"aba", b"abbb", b"bb"])
 LOG_PROBABILITIES = np.log(np.random.default_rng(1).dirichlet(np.ones(len(TRIE.pieces))))
@@ -48,8 +48,9 @@ def test_the_lattice_sums_over_all_segmentations(words):
 
 def test_every_stretch_of_a_very_long_word_counts():
     stretch = ("ab" * STRETCH)[:STRETCH]
-    one, many = Lattice(TRIE, block([stretch, stretch * 40])).log_likelihoods(LOG_PROBABILITIES)
-    assert many == pytest.approx(40 * one)
+    stretches, bounds = cut_stretches(block([stretch, stretch * 40 + "b", "b"]))
+    one, many, rest = np.add.reduceat(Lattice(TRIE, stretches).log_likelihoods(LOG_PROBABILITIES), bounds[:-1])
+    assert bounds.tolist() == [0, 1, 42, 43] and many == pytest.approx(40 * one + rest)
 
 
 def test_odd_rows_in_languages_that_share_their_letters(spark):

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.lattice import Lattice, PieceTrie
+from tillwatch.llm.lattice import Lattice, PieceTrie, cut_stretches
 from tillwatch.llm.sampling import draw, label_counts, trim
 from tillwatch.llm.tasks import annotate, arrow_layout, block_ranges, record_batch, reduce_parts, whole_text
 from tillwatch.llm.words import LOWER_LETTERS, WordCache, split_words
@@ -89,9 +89,12 @@ def _word_likelihoods(model: LanguageModel, words: pa.Array) -> np.ndarray:
     """The log-likelihood of each word in each language; 0 for a word without a letter."""
     result = np.zeros((len(words), len(model.languages)), np.float32)
     numbers, spelt = _spell(words)
-    for start, count in block_ranges(spelt, _LATTICE_BYTES // len(model.languages)):
-        lattice = Lattice(model.trie, spelt.slice(start, count))
-        result[numbers[start : start + count]] = lattice.log_likelihoods(model.log_probabilities)
+    stretches, bounds = cut_stretches(spelt)
+    found = np.zeros((len(stretches), len(model.languages)), np.float32)
+    for start, count in block_ranges(stretches, _LATTICE_BYTES // len(model.languages)):
+        lattice = Lattice(model.trie, stretches.slice(start, count))
+        found[start : start + count] = lattice.log_likelihoods(model.log_probabilities)
+    result[numbers] = reduce_parts(np.add, found, bounds)
     return result
 
 
@@ -100,14 +103,14 @@ def _fit(trie: PieceTrie, texts: pa.Array, passes: int) -> np.ndarray | None:
     numbers, spelt = _spell(words)
     if not len(numbers):
         return None
-    counts = counts.to_numpy()[numbers]
-    parts = [
-        (Lattice(trie, spelt.slice(start, count)), counts[start : start + count])
-        for start, count in block_ranges(spelt, _LATTICE_BYTES)
-    ]
+    stretches, bounds = cut_stretches(spelt)
+    counts = np.repeat(counts.to_numpy()[numbers], np.diff(bounds))
     log_probabilities = np.full(len(trie.pieces), -np.log(len(trie.pieces)), np.float32)
     for _ in range(passes):
-        used = _SMOOTHING + sum(lattice.expected_counts(log_probabilities, weights) for lattice, weights in parts)
+        used = np.full(len(trie.pieces), _SMOOTHING)
+        for start, count in block_ranges(stretches, _LATTICE_BYTES):
+            lattice = Lattice(trie, stretches.slice(start, count))
+            used += lattice.expected_counts(log_probabilities, counts[start : start + count])
         log_probabilities = np.log(used / used.sum()).astype(np.float32)
     return log_probabilities
 

@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tillwatch.llm.tasks import flat_bytes, reduce_parts
+from tillwatch.llm.tasks import binary_array, bounds_of, flat_bytes
 
-# No piece spans a multiple of this offset in a word. That bounds the steps of a pass for words of any length.
+# No piece spans a multiple of this offset in a word. That bounds the steps and memory of a pass for words of any length.
 STRETCH = 255
 
 
@@ -30,17 +30,22 @@ class PieceTrie:
         return self._edges.get_indexer(nodes << 8 | data) + 1
 
 
+def cut_stretches(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Non-empty words cut after every ``STRETCH`` bytes, and the bounds of each word's parts among them."""
+    data, bounds = flat_bytes(words)
+    counts = -(-np.diff(bounds) // STRETCH)
+    parts = bounds_of(counts)
+    starts = np.repeat(bounds[:-1] - STRETCH * parts[:-1], counts) + STRETCH * np.arange(parts[-1])
+    return binary_array(data, np.append(starts, len(data))), parts
+
+
 class Lattice:
-    """Every occurrence of a piece in some non-empty words, as an arc between two byte boundaries."""
+    """Every occurrence of a piece in words of 1 to ``STRETCH`` bytes, as an arc between two byte boundaries."""
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, bounds = flat_bytes(words)
-        positions = np.arange(len(data))
-        offsets = ((positions - np.repeat(bounds[:-1], np.diff(bounds))) % STRETCH).astype(np.uint8)
-        starts = np.flatnonzero(offsets == 0)
-        ends = np.append(starts[1:], len(data))
-        stretch_at = np.repeat(np.arange(len(starts)), ends - starts)
-        room = ends[stretch_at] - positions
+        positions, word_at = np.arange(len(data)), np.repeat(np.arange(len(words)), np.diff(bounds))
+        offsets, room = (positions - bounds[word_at]).astype(np.uint8), bounds[word_at + 1] - positions
 
         arcs, nodes, size = [], np.zeros(len(data), np.int64), 0
         while len(positions):
@@ -53,17 +58,16 @@ class Lattice:
             positions, nodes = positions[going], nodes[going]
         places, sizes, self._pieces = map(np.concatenate, zip(*arcs))
 
-        # A stretch has one boundary more than it has bytes.
-        self._stretches = stretch_at[places]
-        self._tails = places + self._stretches
+        # A word has one boundary more than it has bytes.
+        self._words = word_at[places]
+        self._tails = places + self._words
         self._heads = self._tails + sizes
         self._tail_offsets, self._head_offsets = offsets[places], offsets[places] + sizes
-        self._firsts, self._lasts = starts + np.arange(len(starts)), ends + np.arange(len(starts))
-        self._word_bounds = np.searchsorted(starts, bounds)
+        self._firsts, self._lasts = bounds[:-1] + np.arange(len(words)), bounds[1:] + np.arange(len(words))
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word and per column of piece probabilities, the log of the sum over all of the word's segmentations."""
-        return reduce_parts(np.add, self._forward(log_probabilities)[self._lasts], self._word_bounds)
+        return self._forward(log_probabilities)[self._lasts]
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each segmentation of a word counts by its probability."""
@@ -71,9 +75,8 @@ class Lattice:
         steps = _by_offset(self._head_offsets)[::-1]
         backward = self._sweep(log_probabilities, self._lasts, self._heads, self._tails, steps)
         through = forward[self._tails] + log_probabilities[self._pieces] + backward[self._heads]
-        shares = np.exp(through - forward[self._lasts][self._stretches])
-        weights = np.repeat(word_counts, np.diff(self._word_bounds))[self._stretches]
-        return np.bincount(self._pieces, shares * weights, len(log_probabilities))
+        shares = np.exp(through - forward[self._lasts][self._words])
+        return np.bincount(self._pieces, shares * word_counts[self._words], len(log_probabilities))
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         return self._sweep(log_probabilities, self._firsts, self._tails, self._heads, _by_offset(self._tail_offsets))
