@@ -16,7 +16,7 @@ def brute_force(rows: list[tuple], every: int, k: int) -> list[tuple]:
     usable = {
         key: [math.floor(1024 * x) for x in vector]
         for key, vector in rows
-        if key is not None and vector is not None and all(x is not None and abs(x) < 1e20 for x in vector)
+        if key is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     }
     result = []
     for query in sorted(key for key in usable if key % every == 0):
@@ -38,7 +38,7 @@ def search(spark, rows: list[tuple], every: int, **options) -> list[tuple]:
 def test_ties_copies_negative_scores_and_odd_vectors_over_many_blocks(spark, as_at_scale, slices):
     draw = np.random.default_rng(slices)
     coarse = (draw.integers(-2, 3, (150, 7)) / 1024).tolist()
-    odd = [[0.0] * 7, None, [None] * 7, [math.nan] * 7, [], [math.inf], [1e30], [0.5], [-5e5 - 0.001] * 7, [5e5] * 7]
+    odd = [[0.0] * 7, None, [None] * 7, [math.nan] * 7, [], [math.inf], [3e6], [0.5], [-5e5 - 0.001] * 7, [5e5] * 7]
     rows = list(enumerate([*odd, *coarse, *[coarse[0]] * 120, *draw.normal(size=(120, 7)).tolist()], start=-8))
     rows += [rows[20], (None, coarse[1])]
     assert search(spark, rows, 4, k=3, slices=slices, block_rows=60) == brute_force(rows, 4, 3)
@@ -50,6 +50,11 @@ def test_fewer_rows_than_wanted_and_none(spark):
     assert search(spark, [], 2) == []
 
 
+def test_scores_beyond_the_range_of_a_long_keep_their_sign(spark):
+    found = search(spark, [(0, [1e30, -1e30]), (1, [-1e30, 1e30]), (2, [0.0, 0.0]), (3, [1e300, -1.0])], 4, k=3)
+    assert [(row[2], round(row[3] / 2**63)) for row in found] == [(3, 1), (2, 0), (1, -1)]
+
+
 def test_the_job_on_the_sample(spark, sample_dir, sample):
     found = jobs.nearest_embeddings(spark, sample_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]

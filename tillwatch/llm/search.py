@@ -14,13 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.values import is_finite
 from tillwatch.llm.tasks import arrow_layout, freeing_shuffles, record_batch
 from tillwatch.sources.scratch import materialize, materialize_with
 
 _ENTRIES = "query_id long, vec_id long, slice int, score long"
 _PAIR = ["query_id", "vec_id"]
-# Two vectors below this squared length have an inner product, and bounds on it, that fit into a long.
-_MAX_SQUARED_LENGTH = 2.0**61
+_MAX_SCORE = 2**63 - 2**16
 _QUERIES_PER_PRODUCT = 256
 # A slice's first list has this many entries per wanted result. Longer lists give a higher cutoff.
 _LIST_FACTOR = 10
@@ -32,13 +32,12 @@ Choice = Callable[[dict, np.ndarray, np.ndarray], np.ndarray]
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` floor(scale * x) of each usable ``embedding``.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component, and vectors so
-    long that their scores could overflow a long. Of several vectors under one id, the least is used.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite component. Of several
+    vectors under one id, the least is used. A component beyond the range of a long stops at its end.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.isnotnull("vec_id") & (squared_length < _MAX_SQUARED_LENGTH))
-    vectors = usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    usable = embeddings.where(F.isnotnull("vec_id") & F.forall("embedding", is_finite))
+    floored = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    vectors = usable.select(F.col("vec_id").cast("long"), floored.alias("vector"))
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -47,7 +46,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10, slices: int = 2, blo
 
     Both tables are as :func:`quantize` returns them; other columns are ignored. A query never finds the row with
     its own id, and gets all others if there are fewer than ``k``. Ties go to the smaller id. A shorter vector counts
-    as padded with zeros. If either table is empty, so is the result.
+    as padded with zeros. A partial score stops at its share of the range of a long. If either table is empty, so is
+    the result.
 
     1. Each slice lists its best rows for a query. The k-th best whole score among them is a safe cutoff.
     2. The cutoff goes to all tasks. A row that reaches it has at least an equal share of it in some slice, and
@@ -104,9 +104,9 @@ class _Grid:
             return sliced.groupBy("query_block", "row_block", "slice")
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_report(layout, choose, asked, rows), layout)
+            return pa.Table.from_batches(_report(layout, choose, limit, asked, rows), layout)
 
-        layout = arrow_layout(_ENTRIES)
+        layout, limit = arrow_layout(_ENTRIES), _MAX_SCORE // self._slices
         questions = questions.withColumn("query_block", _block_of("query_id", self._query_blocks))
         rows = self._rows.withColumn("row_block", _block_of("vec_id", self._row_blocks))
         rows = rows.withColumn("query_block", _each(self._query_blocks))
@@ -148,13 +148,13 @@ def _requested(query: dict, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return np.searchsorted(ids, query["wanted"])
 
 
-def _report(layout: pa.Schema, choose: Choice, queries: pa.Table, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+def _report(layout: pa.Schema, choose: Choice, limit: int, queries: pa.Table, rows: pa.Table) -> Iterator:
     if not len(queries) or not len(rows):
         return
     rows = rows.sort_by("vec_id")
     ids, row_matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
     for batch in queries.to_batches(_QUERIES_PER_PRODUCT):
-        scores = _inner_products(_matrix(batch["vector"]), row_matrix)
+        scores = _inner_products(_matrix(batch["vector"]), row_matrix, limit)
         chosen = [choose(query, ids, line) for query, line in zip(batch.drop_columns("vector").to_pylist(), scores)]
         asking, places = np.repeat(np.arange(len(batch)), [len(line) for line in chosen]), np.concatenate(chosen)
         columns = [batch["query_id"].take(asking), ids[places], batch["slice"].take(asking), scores[asking, places]]
@@ -169,10 +169,11 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact products of integer rows: in floating point, which is faster, wherever that cannot lose a digit."""
+def _inner_products(left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+    """Exact products of integer rows, up to a limit: in floating point wherever that cannot lose a digit."""
     width = min(left.shape[1], right.shape[1])
     left, right = left[:, :width], right[:, :width]
-    if width * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) < 2**53:
-        return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return left @ right.T
+    quick_left, quick_right = left.astype(float), right.astype(float)
+    if width * np.abs(quick_left).max(initial=0) * np.abs(quick_right).max(initial=0) < 2**53:
+        return (quick_left @ quick_right.T).astype(np.int64)
+    return (left.astype(object) @ right.astype(object).T).clip(-limit, limit).astype(np.int64)
