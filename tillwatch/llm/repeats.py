@@ -26,7 +26,7 @@ from tillwatch.sources.scratch import materialize, materialize_with
 # A text is known by two numbers: a document by its id and a hash of its text, a piece by its anchor and digest.
 _TEXT = ["id", "check"]
 _CONTENT = ["anchor", "digest"]
-_PIECES = "id long, check long, start int, size int, anchor long, digest long, periodic boolean"
+_PIECES = "id long, check long, copies int, start int, size int, anchor long, digest long, periodic boolean"
 _MARKS = "anchor long, digest long, spans array<array<int>>"
 _RESULT = "n_bytes long, n_removed long, removed_spans array<array<long>>, kept_bytes binary"
 _ID, _CHECK, _SPANS = "_tillwatch_id", "_tillwatch_check", "_tillwatch_spans"
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_index_bytes: int
         raise ValueError(f"max_index_bytes must hold two windows, and be at most {MAX_SYMBOLS}")
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     keyed = docs.withColumns({_ID: F.coalesce("doc_id", F.lit(0)).cast("long"), _CHECK: F.hash("text").cast("long")})
-    texts = keyed.select(_ID, _CHECK, data).toDF(*_TEXT, "data")
+    texts = keyed.select(_ID, _CHECK, F.lit(1), data).toDF(*_TEXT, "copies", "data")
     with freeing_shuffles(docs.sparkSession):
         spans = _repeated_spans(texts, min_length, max(1, min_length // 4), max_index_bytes)
     marked = keyed.join(spans.toDF(_ID, _CHECK, _SPANS), [_ID, _CHECK], "left")
@@ -64,17 +64,16 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_index_bytes: int
 
 
 def _repeated_spans(texts: DataFrame, window: int, gram: int, max_index_bytes: int) -> DataFrame:
-    """The ``spans`` that repeated windows cover in each text that has any. They may overlap."""
+    """The ``spans`` that repeated windows cover in each text that has any. A text stands for so many ``copies``."""
     place = [*_TEXT, "start"]
     pieces = materialize(texts.mapInArrow(partial(_cut_pieces, arrow_layout(_PIECES), window, gram), _PIECES))
-    occurrences = pieces.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("occurrences"))
-    shared = occurrences.where("occurrences > 1").select("anchor")
+    occurrences = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("occurrences")
+    shared = pieces.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
     candidates = materialize(lookup(pieces.drop("periodic"), shared, ["anchor"], place, "inner"))
 
     # Two copies of a piece match each other in full, so the index would learn nothing from a third.
-    distinct = candidates.groupBy(*_CONTENT).agg(
-        F.min(F.struct(*place, "size")).alias("first"), F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
-    )
+    copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+    distinct = candidates.groupBy(*_CONTENT).agg(F.min(F.struct(*place, "size")).alias("first"), copies)
     distinct = materialize(distinct.select(*_CONTENT, "copies", "first.*"))
     sized = with_totals(distinct, ["anchor"], ["digest"], load=sum_of((F.col("size") + 1) * F.col("copies")))
     crowded = F.col("load") > max_index_bytes if gram < window else F.lit(False)
@@ -90,9 +89,9 @@ def _repeated_spans(texts: DataFrame, window: int, gram: int, max_index_bytes: i
     if figures["crowded"]:
         # A phrase in too many different contexts is sharded again by longer grams, which take in more of the
         # context. At the latest, a gram is a whole window, and an anchor has just one piece.
-        again = contents.where(crowded).select(*_CONTENT, F.explode(F.array_repeat("data", "copies")))
+        again = contents.where(crowded).select(*_CONTENT, "copies", "data").toDF(*texts.columns)
         longer = window - (window - gram) // 3
-        marks = marks.union(_repeated_spans(again.toDF(*_TEXT, "data"), window, longer, max_index_bytes))
+        marks = marks.union(_repeated_spans(again, window, longer, max_index_bytes))
 
     moved = F.transform("spans", lambda span: F.array(span[0] + F.col("start"), span[1] + F.col("start")))
     found = lookup(candidates, materialize(marks), _CONTENT, place, "inner")
