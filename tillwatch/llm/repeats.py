@@ -101,11 +101,12 @@ def _repeated_spans(texts: DataFrame, window: int, gram: int, max_index_bytes: i
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Give pieces their ``data``. Each text is met once, however many pieces it has."""
 
-    def cut(piece: Column) -> Column:
-        return piece.withField("data", F.substring("data", piece["start"] + 1, piece["size"]))
+    def cut(data: Column) -> Column:
+        return F.transform("pieces", lambda piece: piece.withField("data", data.substr(piece.start + 1, piece.size)))
 
     wanted = pieces.groupBy(*_TEXT).agg(F.collect_list(F.struct(*pieces.drop(*_TEXT).columns)).alias("pieces"))
-    return texts.join(wanted, _TEXT).select(F.inline(F.transform("pieces", cut))).drop("start", "size")
+    # As the argument of a lambda, the text is copied out of its row once instead of once per piece.
+    return texts.join(wanted, _TEXT).select(F.inline(F.transform(F.array("data"), cut)[0])).drop("start", "size")
 
 
 def _cut_pieces(layout: pa.Schema, window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
