@@ -31,7 +31,9 @@ _MINING_STEPS = 10
 _SHORTEST_STEM, _LONGEST_STEM = 4, 16
 # A stem's log-likelihood ratio must reach this, which one in about 100,000 does by chance.
 _MIN_EVIDENCE = 9.0
-# So much of a stem's use must be toxic; and one that shares so many documents with a stronger one only follows it.
+# It must also be so many times as frequent in toxic text as in ordinary text.
+_MIN_LIFT = 9.0
+# A stem that shares so much of its documents with a stronger one only follows it.
 _NEARLY_ALL = 0.9
 
 
@@ -145,29 +147,34 @@ def _train(windows: Iterable[bytes]) -> bytes:
 
 
 def _telling_words(holders: dict[bytes, list[int]], usual: Counter) -> list[bytes]:
-    """The words of toxic documents that start with a stem which ordinary documents nearly never use.
+    """The words of toxic documents that start with a stem which ordinary documents seldom use.
 
     A stem may include the space after a word. Copies of one toxic document would make all of its words look telling,
-    so a stem is dropped if it nearly always comes with one stronger stem.
+    so a stem has to stand out also without the documents that it shares with any one stronger stem.
     """
     toxic = _StemCounts({word: len(numbers) for word, numbers in holders.items()})
     ordinary = _StemCounts(usual)
     share = (toxic.total + 1) / (toxic.total + ordinary.total + 2)
+
+    def stands_out(hits: float, stem: bytes) -> bool:
+        return hits / share >= _MIN_LIFT * ordinary.count(stem) / (1 - share)
+
     evidence = {}
     for stem in {word[:size] for word in toxic.words for size in range(_SHORTEST_STEM, _LONGEST_STEM + 1)}:
         hits = toxic.count(stem)
-        if hits * -math.log(share) >= _MIN_EVIDENCE:
+        if hits * -math.log(share) >= _MIN_EVIDENCE and stands_out(hits, stem):
             misses = ordinary.count(stem)
             purity = hits / (hits + misses)
             ratio = hits * math.log(purity / share) + (misses and misses * math.log((1 - purity) / (1 - share)))
-            if purity >= max(share, _NEARLY_ALL) and ratio >= _MIN_EVIDENCE:
+            if ratio >= _MIN_EVIDENCE:
                 evidence[stem] = ratio
 
     telling, explained = set(), []
     for stem in sorted(evidence, key=lambda stem: (-evidence[stem], -len(stem), stem)):
         words = [word[:-1] for word in toxic.words[slice(*toxic.range(stem))]]
         documents = set(chain.from_iterable(holders[word] for word in words))
-        if all(len(documents & others) < _NEARLY_ALL * len(documents) for others in explained):
+        followed = max((len(documents & others) for others in explained), default=0) / len(documents)
+        if followed < _NEARLY_ALL and stands_out((1 - followed) * toxic.count(stem), stem):
             explained.append(documents)
             telling.update(word for word in words if usual[word] < len(holders[word]))
     return sorted(telling)
