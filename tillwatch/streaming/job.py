@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ STATE_DEFAULTS = {
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 0.05
+# A start changes the session's settings for a moment, so jobs in different threads take turns.
+_STARTING = threading.Lock()
 
 
 class ProgressMismatch(RuntimeError):
@@ -77,9 +80,10 @@ class StreamJob(ABC):
         """Start the job. It triggers at the interval ``every``; without one, it takes what is there and ends."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(stream).writeStream.outputMode("update").trigger(**trigger).foreachBatch(self.handle)
-        unset = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with overridden(self.spark, unset):
-            return writer.start(checkpointLocation=self.progress)
+        with _STARTING:
+            unset = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+            with overridden(self.spark, unset):
+                return writer.start(checkpointLocation=self.progress)
 
     @contextmanager
     def running(self, stream: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
