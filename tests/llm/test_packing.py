@@ -19,7 +19,9 @@ from tillwatch.llm.packing import pack_related
 from tillwatch.llm.tasks import bounds_of
 from tillwatch.llm.vocabularies import tokenizer_file
 
-FRAGMENTS = [*"aZ9.,!$<|' \n\t\r\x1c\x85\xa0 　àñÅ×漢🙂́", "'s", "'ll", " the", "\n\n", "  ", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+CHARACTERS = "aZ9.,!$<|'àñÅ×漢🙂\N{COMBINING ACUTE ACCENT}"
+FRAGMENTS = [*SPACES, *CHARACTERS, "'s", "'ll", " the", "\n\n", "  ", "<|endoftext|>"]
 TOPICS = ["apple pear plum cherry", "iron copper zinc nickel", "violin piano guitar drum", "river lake ocean creek"]
 
 

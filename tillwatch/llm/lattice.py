@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from tillwatch.llm.tasks import binary_array, bounds_of, flat_bytes
 
-# No piece spans a multiple of this offset in a word. That bounds the steps and memory of a pass for words of any length.
+# No piece spans a multiple of this offset in a word. That bounds the steps and memory of a pass for any word.
 STRETCH = 255
 
 
