@@ -2,18 +2,22 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import block, documents, prose, with_odd_rows
 from tillwatch.llm import jobs
+from tillwatch.llm.crowds import sift
 from tillwatch.llm.linking import components
 from tillwatch.llm.lsh_forest import LshForest
 from tillwatch.llm.near_duplicates import find_near_duplicates
 from tillwatch.llm.shingles import shingle_sets
+from tillwatch.llm.tasks import whole_text
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -35,6 +39,19 @@ def edited(words: list[str], seed: int, edits: int) -> str:
     return " ".join(f"edit{seed % 3}" if place in places else word for place, word in enumerate(words))
 
 
+def template_pages() -> list[str]:
+    """Sixty pages that are 0.68 alike, a near copy each of the first five, and twenty of the sixth."""
+    pages = [" ".join(prose("template", 160) + prose(seed, 36)) for seed in range(60)]
+    return [*pages, *(f"{page} twin" for page in pages[:5]), *(f"{pages[5]} copy{number}" for number in range(20))]
+
+
+def sifted(spark, rows: list[tuple], **options) -> tuple[set[int], set[frozenset]]:
+    crowd = documents(spark, rows, "family").withColumn("text", whole_text())
+    alike, ends = sift(crowd, 5, Fraction(3, 4), **options)
+    pairs = ends.groupBy("one", "other").agg(F.collect_set("doc_id"))
+    return {key for key, *_ in rows_of(alike)}, {frozenset(pair) for *_, pair in rows_of(pairs)}
+
+
 def test_odd_rows_the_exact_threshold_and_a_chain(spark):
     words, chain = prose(1, 104), prose(2, 400)
     texts = [
@@ -63,6 +80,28 @@ def test_a_crowd_that_exceeds_leaves_and_blocks_loses_no_link(spark, as_at_scale
     assert Counter(rows_of(find_near_duplicates(documents(spark, rows), block_docs=20))) == wanted
 
 
+def test_pages_of_one_template_stay_apart_and_their_copies_do_not(spark, as_at_scale):
+    rows = with_odd_rows(template_pages())
+    assert Counter(rows_of(find_near_duplicates(documents(spark, rows), block_docs=8))) == brute_force(rows)
+
+
+def test_sifting_leaves_only_the_copies_among_pages_of_one_template(spark):
+    alike, pairs = sifted(spark, list(enumerate(template_pages())))
+    assert alike == {5, *range(65, 85)}
+    assert pairs == {frozenset((page, 60 + page)) for page in range(5)}
+
+
+def test_sifting_loses_no_link_between_texts_of_any_length(spark):
+    words = prose(1, 104)
+    texts = [edited(words[: 60 + seed % 45], seed, seed % 4) for seed in range(120)]
+    rows = list(enumerate([*texts, " ".join(prose(2, 104)), " ".join(prose(2, 79))]))
+    sets = [(key, shingles_of(text)) for key, text in rows]
+    links = {frozenset((i, j)) for (i, a), (j, b) in combinations(sets, 2) if 4 * len(a & b) >= 3 * len(a | b)}
+    alike, pairs = sifted(spark, rows + rows[-3:], rare_holders=4)
+    assert frozenset((120, 121)) in links & pairs and len(alike) < len(texts)
+    assert all(link <= alike or link in pairs for link in links)
+
+
 def test_pairs_at_the_threshold_share_roots_as_often_as_theory_says():
     texts = [" ".join(prose(seed, 204)[:length]) for seed in range(500) for length in (204, 154)]
     roots = np.array(LshForest().sign(list(shingle_sets(block(texts), 5)))[0])

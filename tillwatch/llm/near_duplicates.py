@@ -5,6 +5,7 @@
    documents share a family even where a crowd stands between them in every tree.
 3. Within a family, the components are worked out exactly. A large family is cut into blocks that each also hold its
    most central document. Whatever a block ties to that centre is settled, and only the rest meets the other blocks.
+4. If that rest is itself more than a block, shingle counts first rule out those that cannot be linked.
 """
 
 from fractions import Fraction
@@ -16,10 +17,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.crowds import sift
 from tillwatch.llm.linking import components
 from tillwatch.llm.lsh_forest import SIGNATURE, LshForest
 from tillwatch.llm.shingles import join_similar, shingle_sets
-from tillwatch.llm.tasks import annotate, arrow_layout, freeing_shuffles, record_batch, whole_text
+from tillwatch.llm.tasks import annotate, arrow_layout, freeing_shuffles, growing, record_batch, whole_text
 from tillwatch.operators.skew import lookup
 from tillwatch.sources.scratch import materialize, materialize_with
 
@@ -54,11 +56,11 @@ def find_near_duplicates(
         copies = lookup(sets.select("doc_id", "digest"), copied, ["digest"], ["doc_id"], "inner")
         copies = materialize(copies.where("doc_id > hub"))
 
-        distinct = materialize(sets.join(_growing(copies), ["doc_id", "digest"], "left_anti").drop("digest"))
+        distinct = materialize(sets.join(growing(copies), ["doc_id", "digest"], "left_anti").drop("digest"))
         members = _families(forest.neighbours(distinct, threshold), threshold)
         members = members.join(distinct.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id")
-        compare = partial(_compare, width, Fraction(str(threshold)))
-        links = _confirm(materialize(members), texts, compare, block_docs).union(copies.select("doc_id", "hub"))
+        links = _confirm(materialize(members), texts, width, Fraction(str(threshold)), block_docs)
+        links = links.union(copies.select("doc_id", "hub"))
         links, figures = materialize_with(links.where("node > hub"), count=F.count("*"))
         found = components(links, figures["count"]).toDF("doc_id", "hub")
 
@@ -68,15 +70,10 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, that :func:`find_near_duplicates` keeps under these options."""
-    surplus = _growing(find_near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
+    surplus = growing(find_near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
-def _growing(rows: DataFrame) -> DataFrame:
-    """Mark a list of documents that grows with the corpus, so that it is not broadcast at any size."""
-    return rows.hint("merge")
-
-
 def _sign_block(width: int, forest: LshForest, texts: pa.Array) -> list:
     sets = list(shingle_sets(texts, width))
     return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), *forest.sign(sets)]
@@ -91,14 +88,13 @@ def _families(neighbours: DataFrame, threshold: float) -> DataFrame:
     return members.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
 
 
-def _confirm(members: DataFrame, texts: DataFrame, compare: partial, block_docs: int) -> DataFrame:
+def _confirm(members: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_docs: int) -> DataFrame:
     """Links that span the exact components of every family."""
-    seats = F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_SEAT)
-    blocks = F.ceil(seats / block_docs).cast("int")
+    compare = partial(_compare, width, threshold)
     centre = F.max(F.struct("centrality", "doc_id"))["doc_id"]
-    families = members.groupBy("family").agg(blocks.alias("blocks"), centre.alias("centre"))
+    families = members.groupBy("family").agg(_blocks_for(F.lit(True), block_docs).alias("blocks"), centre.alias("centre"))
     worded = texts.where(F.col("text").rlike(r"\S"))
-    seated = _growing(lookup(members, families, ["family"], ["doc_id"], "inner")).join(worded, "doc_id")
+    seated = growing(lookup(members, families, ["family"], ["doc_id"], "inner")).join(worded, "doc_id")
     seated = materialize(seated.withColumns({"text": whole_text(), "centre": F.col("centre") == F.col("doc_id")}))
 
     block = F.explode(F.when(F.col("centre"), _all_of("blocks")).otherwise(F.array(_one_of("blocks"))))
@@ -109,8 +105,12 @@ def _confirm(members: DataFrame, texts: DataFrame, compare: partial, block_docs:
 
     classes = first.groupBy(F.col("node").alias("doc_id")).agg(F.min("hub").alias("hub"), F.every("settled"))
     crowds = materialize(seated.where("blocks > 1").join(classes.toDF("doc_id", "hub", "settled"), "doc_id"))
-    sides = crowds.where("NOT settled").groupBy("family").agg(blocks.alias("sides"))
-    crowds = lookup(crowds, sides, ["family"], ["doc_id"], "inner")
+    crowds = _dealt(crowds, block_docs)
+    if not crowds.where("sides > 1").isEmpty():
+        alike, pairs = sift(crowds.where("sides > 1"), width, threshold)
+        first = first.union(compare(pairs.withColumn("probe", F.lit(True)), "one", "other"))
+        crowds = crowds.where("sides = 1").unionByName(_dealt(alike, block_docs))
+
     hosts = crowds.withColumn("side", F.explode(_all_of("sides"))).withColumn("block", _one_of("blocks"))
     guests = crowds.where("NOT settled").withColumn("block", F.explode(_all_of("blocks")))
     guests = guests.withColumns({"side": _one_of("sides"), "probe": F.lit(True)})
@@ -118,6 +118,18 @@ def _confirm(members: DataFrame, texts: DataFrame, compare: partial, block_docs:
     return first.union(second).drop("settled").distinct()
 
 
+def _dealt(crowds: DataFrame, block_docs: int) -> DataFrame:
+    """The families with unsettled members. All members fill so many ``blocks``, and the unsettled so many ``sides``."""
+    blocks, sides = _blocks_for(F.lit(True), block_docs), _blocks_for(~F.col("settled"), block_docs)
+    counts = crowds.groupBy("family").agg(blocks.alias("blocks"), sides.alias("sides")).where("sides > 0")
+    return lookup(crowds.drop("blocks", "sides"), counts, ["family"], ["doc_id"], "inner")
+
+
+def _blocks_for(counted: Column, block_docs: int) -> Column:
+    seats = F.greatest(F.count_if(counted), F.sum(F.when(counted, F.col("n_shingles"))) / _SHINGLES_PER_SEAT)
+    return F.ceil(seats / block_docs).cast("int")
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.hash("doc_id"), F.col(count))
 

@@ -101,6 +101,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a list of documents that grows with the corpus, so that it is not broadcast at any size."""
+    return rows.hint("merge")
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Inside this block, Spark gives back a step's shuffle space as soon as the step has written its table."""
     return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
