@@ -17,15 +17,19 @@ from tillwatch.llm.vocabularies import tokenizer_file
 from tillwatch.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
+# A foreign word costs 2.3 at most, so a handful of names or keys is never enough to reject a text.
+MIN_LANGUAGE_EVIDENCE = -12.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are less likely to be in their best language than in another.
+    """Drop the texts that are null, have no letter, or are not clearly in one of the learned languages.
 
+    A text is unclear if its best language is less likely than the others together, or if it fits none of them.
     The languages are learned from the documents' own labels. Without any label, nothing is recognised or kept.
     """
     found = identify_languages(_wrapped(docs), learn_languages(docs))
-    return found.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    clear = (F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (F.col("lang_evidence") >= MIN_LANGUAGE_EVIDENCE)
+    return found.where(clear).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

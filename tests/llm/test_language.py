@@ -75,6 +75,17 @@ def test_a_tie_and_nothing_to_learn_from(spark, examples, wanted):
     assert rows_of(found.select("lang_pred", "lang_score")) == [wanted]
 
 
+def test_an_unknown_language_lacks_evidence_and_one_odd_word_decides_nothing(spark):
+    examples = [(lang, " ".join(prose(seed, 500, parts))) for lang, parts in SYLLABLES.items() for seed in range(5)]
+    model = train_languages(labelled(spark, [*examples, ("xb", "qwq " * 50)]), PIECES)
+    known, unknown = " ".join(prose("new", 20, SYLLABLES["xb"])), " ".join(prose("new", 20, "жа ту мо ры"))
+    found = identify_languages(documents(spark, enumerate([known, f"{known} {'zy' * 100}", unknown, None])), model)
+    alone, with_odd_word, foreign, null = (row["lang_evidence"] for row in records(found.orderBy("doc_id")))
+
+    assert alone > 20 and with_odd_word == pytest.approx(alone + np.log(0.1), abs=0.01)
+    assert foreign == pytest.approx(20 * np.log(0.1), abs=0.01) and null == 0
+
+
 def test_a_sample_is_bounded_for_each_label(spark):
     rows = spark.range(3000).select((F.col("id") < 20).alias("label"), F.lpad("id", 10, "0").alias("text"))
     drawn = sampling.draw(rows, "text", sampling.label_counts(rows), 100)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -42,6 +43,14 @@ def test_every_decision_shows_in_the_packed_sequences(spark, folder):
     assert {key: tokenizer.decode(tokens[:-1]) for key, tokens in ids.items()} == dict(enumerate(wanted))
 
 
+def test_only_the_texts_in_no_learned_language_are_rejected(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
+    foreign = [(-1, " ".join(prose(1, 40, "жа ту мо ры"))), (-2, " ".join(prose(2, 40, "qz xk wj vq")))]
+    unlabelled = documents(spark, foreign).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(unlabelled), sample_dir)
+    assert sorted(rows_of(kept.select("doc_id"))) == sorted(rows_of(docs.select("doc_id")))
+
+
 def test_the_length_follows_a_changed_text(spark, folder):
     masked = corpus_pipeline.mask_secrets(spark, read_table(spark, folder, "documents"), folder)
     assert all(n_chars == len(text or "") for text, n_chars in rows_of(masked.select("text", "n_chars")))

@@ -94,7 +94,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has seen nothing of the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
     found = identify_languages(docs, learn_languages(docs))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+    figures = F.col("lang_score").alias("score"), F.col("lang_evidence").alias("evidence")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", *figures)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

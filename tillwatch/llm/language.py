@@ -1,6 +1,7 @@
 """Identifying languages with one unigram model each over a shared, fixed vocabulary of byte pieces.
 
-No tokenizer decides how a word is cut: a language's score for it is the sum over all its segmentations.
+No tokenizer decides how a word is cut: a language's score for it is the sum over all its segmentations. One more
+model, in which all pieces are equally likely, stands for the languages that were not learned.
 """
 
 from collections.abc import Iterable
@@ -20,9 +21,12 @@ from tillwatch.llm.words import LOWER_LETTERS, WordCache, split_words
 
 UNDETERMINED = "und"
 
+_COLUMNS = "lang_pred string, lang_score double, lang_evidence double"
 _FITTED = "label string, log_probabilities array<float>"
 # What every piece is counted as before any text is seen, so that no text is impossible.
 _SMOOTHING = 0.01
+# The share of a language's words that are foreign to it, such as names, code and keys. It bounds what one word costs.
+_FOREIGN_SHARE = 0.1
 # These two are shared between the languages, so memory does not grow with their number.
 _LATTICE_BYTES, _CACHE_BYTES = 256 << 10, 48 << 20
 
@@ -64,36 +68,44 @@ def train_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each text's likeliest language as ``lang_pred``, and that language's probability as ``lang_score``.
 
-    All words of a text count, and nothing is shuffled. A text that is null or has no letter is ``und`` with score 0,
-    as is every text if no language was learned. A tie goes to the language that sorts first. Equal texts get equal
-    results, an empty table stays empty, and columns of these names are replaced.
+    That probability is among the learned languages. ``lang_evidence`` tells whether the text is in any of them: it is
+    the log of how much likelier the text is in that language than as pieces drawn at random.
+
+    All words of a text count, and nothing is shuffled. A text that is null or has no letter is ``und`` with score and
+    evidence 0, as is every text if no language was learned. A tie goes to the language that sorts first. Equal texts
+    get equal results, an empty table stays empty, and columns of these names are replaced.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
+        nothing = {"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0), "lang_evidence": F.lit(0.0)}
+        return docs.withColumns(nothing)
     likelihoods = WordCache(partial(_word_likelihoods, model), _CACHE_BYTES // max(4, len(model.languages)))
-    return annotate(docs, "lang_pred string, lang_score double", partial(_identify_block, model, likelihoods))
+    return annotate(docs, _COLUMNS, partial(_identify_block, model, likelihoods))
 
 
-def _identify_block(model: LanguageModel, likelihoods: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _identify_block(model: LanguageModel, likelihoods: WordCache, texts: pa.Array) -> tuple[np.ndarray, ...]:
     words, bounds = split_words(texts, LOWER_LETTERS)
     table, codes = likelihoods.encode(words)
     totals = np.column_stack([reduce_parts(np.add, column[codes].astype(float), bounds) for column in table.T])
-    has_letters = totals[:, 0] < 0
-    totals += model.log_priors
-    scores = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+    joint, at_random = totals[:, :-1] + model.log_priors, totals[:, -1]
+    has_letters = at_random < 0
+    best = np.where(has_letters, joint.argmax(axis=1), -1)
+    scores = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     names = np.array([*model.languages, UNDETERMINED], object)
-    return names[np.where(has_letters, totals.argmax(axis=1), -1)], np.where(has_letters, scores, 0.0)
+    return names[best], np.where(has_letters, scores, 0.0), totals[np.arange(len(totals)), best] - at_random
 
 
 def _word_likelihoods(model: LanguageModel, words: pa.Array) -> np.ndarray:
-    """The log-likelihood of each word in each language; 0 for a word without a letter."""
-    result = np.zeros((len(words), len(model.languages)), np.float32)
+    """The log-likelihood of each word in each language, and lastly as random pieces; 0 for a word without a letter."""
+    log_probabilities = np.column_stack([model.log_probabilities, _equally_likely(model.trie)])
+    models = log_probabilities.shape[1]
+    result = np.zeros((len(words), models), np.float32)
     numbers, spelt = _spell(words)
     stretches, bounds = cut_stretches(spelt)
-    found = np.zeros((len(stretches), len(model.languages)), np.float32)
-    for start, count in block_ranges(stretches, _LATTICE_BYTES // len(model.languages)):
+    found = np.zeros((len(stretches), models), np.float32)
+    for start, count in block_ranges(stretches, _LATTICE_BYTES // models):
         lattice = Lattice(model.trie, stretches.slice(start, count))
-        found[start : start + count] = lattice.log_likelihoods(model.log_probabilities)
+        found[start : start + count] = lattice.log_likelihoods(log_probabilities)
+    found[:, :-1] = np.logaddexp(found[:, :-1] + np.log1p(-_FOREIGN_SHARE), found[:, -1:] + np.log(_FOREIGN_SHARE))
     result[numbers] = reduce_parts(np.add, found, bounds)
     return result
 
@@ -105,7 +117,7 @@ def _fit(trie: PieceTrie, texts: pa.Array, passes: int) -> np.ndarray | None:
         return None
     stretches, bounds = cut_stretches(spelt)
     counts = np.repeat(counts.to_numpy()[numbers], np.diff(bounds))
-    log_probabilities = np.full(len(trie.pieces), -np.log(len(trie.pieces)), np.float32)
+    log_probabilities = _equally_likely(trie)
     for _ in range(passes):
         used = np.full(len(trie.pieces), _SMOOTHING)
         for start, count in block_ranges(stretches, _LATTICE_BYTES):
@@ -115,6 +127,10 @@ def _fit(trie: PieceTrie, texts: pa.Array, passes: int) -> np.ndarray | None:
     return log_probabilities
 
 
+def _equally_likely(trie: PieceTrie) -> np.ndarray:
+    return np.full(len(trie.pieces), -np.log(len(trie.pieces)), np.float32)
+
+
 def _spell(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The numbers of the words that have a letter, and those words as vocabularies spell them: after a space."""
     words = words.cast(pa.string())
