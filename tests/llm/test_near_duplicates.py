@@ -18,6 +18,7 @@ from tillwatch.llm.lsh_forest import LshForest
 from tillwatch.llm.near_duplicates import find_near_duplicates
 from tillwatch.llm.shingles import shingle_sets
 from tillwatch.llm.tasks import whole_text
+from tillwatch.session import overridden
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -85,6 +86,40 @@ def test_pages_of_one_template_stay_apart_and_their_copies_do_not(spark, as_at_s
     assert Counter(rows_of(find_near_duplicates(documents(spark, rows), block_docs=8))) == brute_force(rows)
 
 
+def test_near_copies_that_share_only_the_passage_of_an_unlike_crowd(spark):
+    passage = prose("passage", 300)
+    crowd = [" ".join(passage + prose(seed, 300)) for seed in range(3000)]
+    pages = [" ".join(passage + prose(f"page{seed}", 45)) for seed in (50, 51)]
+    rows = list(enumerate([*pages, *crowd]))
+    wanted = brute_force(rows[:100])
+    assert [row for row in wanted if not row[3]] == [(1, 341, 0, False)]
+    found = rows_of(find_near_duplicates(documents(spark, rows)))
+    assert Counter(row for row in found if row[0] < 100 or not row[3]) == wanted
+
+
+def test_a_root_stays_connected_across_tasks_and_batches_whatever_the_sketches_say(spark):
+    sketch = F.unhex(F.sha2(F.col("id").cast("string"), 384)).alias("sketch")
+    labels = F.array(F.lit(1 << 40)).alias("roots"), F.array(F.hash("id")).alias("paths")
+    signed = spark.range(60).select(F.col("id").alias("doc_id"), *labels, sketch)
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with overridden(spark, settings):
+        pairs = [{node, hub} for node, hub, _ in rows_of(LshForest().neighbours(signed, 0.75))]
+    reached = {0}
+    for _ in pairs:
+        reached = reached.union(*(pair for pair in pairs if pair & reached))
+    assert reached >= set(range(60))
+
+
+def test_a_tiny_text_does_not_keep_a_half_alike_crowd_from_being_sifted(spark):
+    passage = prose("passage", 60)
+    texts = [" ".join(passage[:6]), *(" ".join(passage + prose(seed, 50)) for seed in range(30))]
+    assert sifted(spark, list(enumerate(texts))) == ({0}, set())
+
+
 def test_sifting_leaves_only_the_copies_among_pages_of_one_template(spark):
     alike, pairs = sifted(spark, list(enumerate(template_pages())))
     assert alike == {5, *range(65, 85)}

@@ -40,6 +40,8 @@ def sift(crowds: DataFrame, width: int, threshold: Fraction, rare_holders: int =
     plain = sized.where(enough(F.col("common"), 2 * F.col("size")))
     smallest = plain.groupBy("family").agg(F.min("size").alias("smallest"))
     alike = F.isnotnull("smallest") & enough(F.col("common"), F.col("size") + F.col("smallest"))
+    # However small the partner, the union is no smaller than the document itself.
+    alike &= F.col("common") * threshold.denominator >= F.col("size") * threshold.numerator
     judged = materialize(lookup(sized, smallest, ["family"], ["doc_id"]).withColumn("alike", alike))
 
     pairs = _shared_counts(circles)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.tasks import arrow_layout, flat_bytes, record_batch
+from tillwatch.llm.tasks import arrow_layout, flat_bytes, record_batch, run_starts
 
 SIGNATURE = "roots array<long>, paths array<int>, sketch binary"
 
@@ -55,6 +55,10 @@ class LshForest:
 
         Their ``estimate`` is the similarity that the sketches suggest. The orders are partitioned by range, so a
         crowded region is spread over tasks, and a set has fewer than ``leaf_size`` later neighbours in a tree.
+
+        Sketches rule sets out only under a root where all pairs meet. Under one with more than ``leaf_size`` sets, or
+        one that may go on in another task, all sets are chained whatever their estimates. The chains of several tasks
+        meet in the root's own hash, which stands in for an id; a set with that id is just one more candidate.
         """
         agreement = threshold + (1 - threshold) / 4
         error = math.sqrt(agreement * (1 - agreement) / len(self._permutations)) * 4 / 3
@@ -65,18 +69,27 @@ class LshForest:
         return ordered.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, _NEIGHBOURS)
 
     def _search(self, layout: pa.Schema, floor: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = []
+        carried, opening = [], []
         for batch in batches:
             rows = pa.concat_batches([*carried, batch])
+            if sum(map(len, opening)) < self._leaf_size:
+                opening = [rows[: self._leaf_size]]
             carried = [rows[-self._leaf_size :]]
-            left, right = self._candidates(rows["root"].to_numpy(), rows["path"].to_numpy().view(np.uint32))
+            roots = rows["root"].to_numpy()
+            left, right = self._candidates(roots, rows["path"].to_numpy().view(np.uint32))
             ids, sketches = rows["doc_id"].to_numpy(), flat_bytes(rows["sketch"])[0].reshape(len(rows), -1)
             differs = sketches[left] ^ sketches[right]
             mismatches = np.bitwise_count((differs | differs >> 1) & 0x55).sum(axis=1)
             estimates = (1 - mismatches / len(self._permutations) * 4 / 3).astype(np.float32)
-            likely = np.flatnonzero((estimates >= floor) & (ids[left] != ids[right]))
+            sizes = np.diff(run_starts(roots), append=len(roots))
+            chained = np.repeat(sizes > self._leaf_size, sizes)[left] & (right == left + 1)
+            likely = np.flatnonzero((chained | (estimates >= floor)) & (ids[left] != ids[right]))
             one, other = ids[left[likely]], ids[right[likely]]
             yield record_batch(layout, [np.maximum(one, other), np.minimum(one, other), estimates[likely]])
+        for rows, end in zip(opening + carried, (0, -1)):
+            roots = rows["root"].to_numpy()
+            root, ids = roots[end], rows["doc_id"].to_numpy()[roots == roots[end]]
+            yield record_batch(layout, [np.maximum(ids, root), np.minimum(ids, root), np.zeros(len(ids), np.float32)])
 
     def _candidates(self, roots: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of places in a sorted order: those within one leaf, and adjacent ones under one root."""

@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents: an LSH forest proposes who belongs together, and full shingle sets decide.
 
 1. Documents with equal sets are represented by the lowest of them.
-2. Neighbours in the forest that may be similar are chained into *families*. The bar for that is low, so two similar
-   documents share a family even where a crowd stands between them in every tree.
+2. Neighbours in the forest that may be similar are chained into *families*. So are all documents under a crowded
+   root, however unlike, so two similar ones share a family even where a crowd stands between them in every tree.
 3. Within a family, the components are worked out exactly. A large family is cut into blocks that each also hold its
    most central document. Whatever a block ties to that centre is settled, and only the rest meets the other blocks.
 4. If that rest is itself more than a block, shingle counts first rule out those that cannot be linked.
