@@ -77,7 +77,29 @@ def test_the_index_scores_by_the_formula():
         rarity, count = math.log(1 + (4 - holders[term] + 0.5) / (holders[term] + 0.5)), text.count(term)
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / (13 / 4)))
 
-    assert index.scores(0, 32) == pytest.approx([sum(weight(term, text) for term in (1, 2, 3)) for text in texts])
+    assert index.scores(0) == pytest.approx([sum(weight(term, text) for term in (1, 2, 3)) for text in texts])
+
+
+@pytest.mark.parametrize("table_documents", [0, 1000])
+def test_long_seeds_are_scored_by_all_their_rare_and_frequent_terms(table_documents):
+    draw = np.random.default_rng(1)
+    texts = [draw.zipf(1.2, 200 + number) % 3000 for number in range(60)] * 2
+    ids, bounds = np.concatenate(texts).astype(np.uint16), bounds_of(list(map(len, texts)))
+    found = bm25.count_terms(ids, bounds)
+    statistics = bm25.Statistics(len(texts), len(ids) / len(texts), np.bincount(found.terms))
+    weights = statistics.weights(found, np.diff(bounds))
+    index = bm25.InvertedIndex(statistics, ids, bounds, table_documents)
+
+    for seed, text in enumerate(texts):
+        scores = index.scores(seed)
+        assert scores == pytest.approx(np.bincount(found.documents, weights * np.isin(found.terms, text)))
+        assert scores[:60].tolist() == scores[60:].tolist()
+
+
+def test_a_neighbour_is_found_through_the_lightest_terms_of_a_long_seed(spark, path):
+    own = " ".join(map(str, range(100, 160)))
+    rows = [(0, f" {own} {TOPICS[0]}"), (1, f" {TOPICS[1]}"), (2, f" {TOPICS[0]} {TOPICS[2]}")]
+    assert rows_of(pack_related(documents(spark, rows), path).orderBy("offset").select("doc_id")) == [(0,), (2,), (1,)]
 
 
 def test_a_window_is_filled_with_the_neighbours_of_its_seed(spark, path):

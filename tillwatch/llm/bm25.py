@@ -8,6 +8,11 @@ from tillwatch.llm.tasks import bounds_of, run_starts
 
 K1, B = 1.2, 0.75
 
+# Multiples of this add up without rounding, so equal documents tie in whatever order their weights are summed.
+_WEIGHT_STEP = 2.0**-30
+# A term is frequent if more than one in so many of a shard's documents hold it.
+_FREQUENT_ONE_IN = 16
+
 
 class Terms(NamedTuple):
     """The distinct terms of some documents, ordered by document and term, and how often each occurs there."""
@@ -44,22 +49,38 @@ class Statistics(NamedTuple):
 
 
 class InvertedIndex:
-    """The postings of one shard's documents."""
+    """The postings of one shard's documents: a list for each rare term, and a row of a matrix for each frequent one.
+
+    With ``table_documents`` at most, one matrix product scores the frequent terms for all seeds ahead. That takes a
+    number per pair of documents, so a larger shard sums the rows seed by seed. The scores are the same either way.
+    """
 
-    def __init__(self, statistics: Statistics, ids: np.ndarray, bounds: np.ndarray):
+    def __init__(self, statistics: Statistics, ids: np.ndarray, bounds: np.ndarray, table_documents: int = 2560):
         found = count_terms(ids, bounds)
         self._size = len(bounds) - 1
-        self._terms, self._weights = found.terms, statistics.weights(found, np.diff(bounds))
-        self._document_bounds = bounds_of(np.bincount(found.documents, minlength=self._size))
-        by_term = np.argsort(found.terms, kind="stable")
-        self._posted_documents, self._posted_weights = found.documents[by_term], self._weights[by_term]
-        self._term_bounds = bounds_of(np.bincount(found.terms)).tolist()
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the query that is made of a seed document's weightiest terms."""
-        own = slice(*self._document_bounds[seed : seed + 2])
-        query = self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]]
-        postings = [slice(self._term_bounds[term], self._term_bounds[term + 1]) for term in query.tolist()]
-        documents = np.concatenate([self._posted_documents[posting] for posting in postings])
-        weights = np.concatenate([self._posted_weights[posting] for posting in postings])
-        return np.bincount(documents, weights, self._size)
+        weights = np.ceil(statistics.weights(found, np.diff(bounds)) / _WEIGHT_STEP) * _WEIGHT_STEP
+        holders = np.bincount(found.terms)
+        frequent = holders * _FREQUENT_ONE_IN > self._size
+        dense = frequent[found.terms]
+
+        self._rows = np.zeros((frequent.sum(), self._size))
+        self._rows[(np.cumsum(frequent) - 1)[found.terms[dense]], found.documents[dense]] = weights[dense]
+        self._table = np.sign(self._rows).T @ self._rows if self._size <= table_documents else None
+
+        self._terms, documents, weights = found.terms[~dense], found.documents[~dense], weights[~dense]
+        self._document_bounds = bounds_of(np.bincount(documents, minlength=self._size))
+        by_term = np.argsort(self._terms, kind="stable")
+        self._posted_documents, self._posted_weights = documents[by_term], weights[by_term]
+        self._term_sizes = holders * ~frequent
+        self._term_starts = bounds_of(self._term_sizes)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's score for the query that is made of all of a seed document's distinct terms."""
+        query = self._terms[slice(*self._document_bounds[seed : seed + 2])]
+        sizes = self._term_sizes[query]
+        postings = np.repeat(self._term_starts[query] - bounds_of(sizes)[:-1], sizes)
+        postings += np.arange(len(postings))
+        rare = np.bincount(self._posted_documents[postings], self._posted_weights[postings], self._size)
+        if self._table is None:
+            return rare + self._rows[self._rows[:, seed] > 0].sum(axis=0)
+        return rare + self._table[seed]

@@ -35,7 +35,6 @@ def pack_related(
     tokenizer_path: str,
     window: int = 1024,
     end_id: int = 0,
-    query_terms: int = 32,
     shard_tokens: int = 2 << 20,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens, and return one row per piece.
@@ -46,7 +45,7 @@ def pack_related(
 
     Documents are ordered by their weightiest term and cut into shards of about ``shard_tokens``, so related ones
     meet, and a term that leads a third of the corpus simply fills many shards. In a shard, the document that opens a
-    window is its seed. The shard's BM25 index ranks the unused documents for the seed's ``query_terms`` weightiest
+    window is its seed. The shard's BM25 index ranks the unused documents for all of the seed's distinct
     terms, and the best fill the window. The one that overflows is cut, and seeds the next. So only a shard's last
     sequence needs padding. The result does not depend on how the input is partitioned.
 
@@ -73,7 +72,7 @@ def pack_related(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids, bounds = _unpack(id_type, shard["ids"].combine_chunks())
-        order = _related_order(InvertedIndex(statistics, ids, bounds), np.diff(bounds).tolist(), window, query_terms)
+        order = _related_order(InvertedIndex(statistics, ids, bounds), np.diff(bounds).tolist(), window)
         return pa.table(record_batch(layout, _cut_windows(id_type, shard.take(order), window)))
 
     layout = arrow_layout(_PIECES)
@@ -112,7 +111,7 @@ def _leading_terms(id_type: np.dtype, statistics: Statistics, block: pa.Array) -
     return found.terms[best[run_starts(found.documents[best])]].astype(np.int64), np.diff(bounds) + _DOCUMENT_OVERHEAD
 
 
-def _related_order(index: InvertedIndex, lengths: list[int], window: int, query_terms: int) -> list[int]:
+def _related_order(index: InvertedIndex, lengths: list[int], window: int) -> list[int]:
     """The order in which a shard's documents are laid end to end."""
     used = np.zeros(len(lengths), bool)
     scores = np.zeros(len(lengths))
@@ -122,7 +121,7 @@ def _related_order(index: InvertedIndex, lengths: list[int], window: int, query_
         order.append(best)
         used[best] = True
         if filled == 0 or filled + lengths[best] > window:
-            scores = index.scores(best, query_terms)
+            scores = index.scores(best)
         scores[used] = -1
         filled = (filled + lengths[best]) % window
     return order
