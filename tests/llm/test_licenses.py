@@ -3,6 +3,7 @@
 import hashlib
 import re
 import textwrap
+from importlib import resources
 
 from tests.builders import frame
 from tests.compare import records, rows_of
@@ -38,6 +39,23 @@ def test_only_a_change_of_wording_makes_another_text(spark):
     assert rows_of(found.select("licenses", "scope")) == [case[1:] for case in cases]
 
 
+def test_the_entire_texts_of_long_licences_are_known(spark):
+    folder = resources.files("tillwatch.llm") / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"} <= set(texts)
+    apache = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2031 A. Nobody")
+    cases = [
+        *((text, [name], "text") for name, text in texts.items()),
+        *((text.upper().replace("\n", "\r\n"), [name], "text") for name, text in texts.items()),
+        (apache, ["Apache-2.0"], "text"),
+        (apache.partition("APPENDIX:")[0], ["Apache-2.0"], "text"),
+        (apache[apache.index("Copyright 2031") :], ["Apache-2.0"], "text"),
+        (texts["MPL-2.0"].replace("royalty-free", "paid"), [], None),
+    ]
+    found = find_licenses(documents(spark, enumerate(case[0] for case in cases))).orderBy("doc_id")
+    assert rows_of(found.select("licenses", "scope")) == [case[1:] for case in cases]
+
+
 def test_odd_rows_and_an_odd_catalogue_that_is_too_large_to_broadcast(spark, as_at_scale):
     wordings = [("B", "Do as you like"), ("A", "do, as you LIKE!"), ("A", "Do as you like"), (None, "1234")]
     layout = {"license": "string", "text": "string"}

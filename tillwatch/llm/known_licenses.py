@@ -1,5 +1,6 @@
-"""The licences that are recognised out of the box: short public licence texts, and the usual one-line notices."""
+"""The licences that are recognised out of the box: entire public texts, standard headers and one-line notices."""
 
+from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,16 @@ _TEXTS = {
     ALL_RIGHTS_RESERVED: ("", "All rights reserved."),
 }
 
+# What follows this line in a long text is advice on applying the licence, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# The entire header that such advice quotes: what it declares, its first words and its last.
+_QUOTED_HEADERS = {
+    "Apache-2.0": ("Apache-2.0", "Licensed under", "limitations under the License."),
+    "GPL-2.0-only": ("GPL-2.0-or-later", "This program is free software", "USA."),
+    "GPL-3.0-only": ("GPL-3.0-or-later", "This program is free software", "/licenses/>."),
+}
+
 # What notices call a licence besides its identifier.
 _NAMES = {
     "AGPL-3.0-only": ("AGPLv3", "GNU Affero General Public License, version 3"),
@@ -98,7 +109,7 @@ def common_licenses(spark: SparkSession) -> DataFrame:
     names = _table(spark, [(name, called) for name, others in _NAMES.items() for called in (name, *others)])
     openings = F.lit([" ".join(parts) for parts in product(*_NOTICE_PARTS)])
     notices = F.explode(F.transform(openings, lambda opening: F.concat_ws(" ", opening, "text")))
-    return _table(spark, texts + tags).union(names.select("license", notices))
+    return _table(spark, texts + _long_texts() + tags).union(names.select("license", notices))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +118,19 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
 
 
+def _long_texts() -> list[tuple[str, str]]:
+    """The texts in ``license_texts``, each with and without its closing advice, and the headers quoted there."""
+    texts = []
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda file: file.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, advice = text.partition(_END_OF_TERMS)
+        texts += [(name, wording) for wording in sorted({text, terms, terms + end})]
+        if name in _QUOTED_HEADERS:
+            declared, first, last = _QUOTED_HEADERS[name]
+            texts.append((declared, advice[advice.index(first) : advice.index(last) + len(last)]))
+    return texts
+
+
 def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     columns = (F.lit(list(values)) for values in zip(*rows))
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF("license", "text")
