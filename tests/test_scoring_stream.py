@@ -241,6 +241,24 @@ def test_the_lag_report_accounts_for_every_message(spark, odd, landing):
         assert trigger["messages_per_sec"] == pytest.approx(trigger["messages"] / trigger["busy_sec"])
 
 
+def test_the_lag_report_keeps_triggers_that_spark_has_forgotten_and_those_of_earlier_runs(spark, topic):
+    def report(**options) -> list[tuple]:
+        triggers = jobs.live_stream_lag(spark, topic.landing.data_dir, topic.output, **options)
+        return sorted(rows_of(triggers.select("trigger", "messages", "backlog")))
+
+    def send(*numbers: int) -> None:
+        os.utime(topic.send(*map(event, numbers)), (numbers[0], numbers[0]))
+
+    for number in (1, 2, 3):
+        send(number)
+    with overridden(spark, {feeds.TRIGGER_BYTES: "1", "spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        assert (earlier := report()) == [(0, 1, 2), (1, 1, 1), (2, 1, 0)]
+
+    send(4)
+    send(5, 6)
+    assert report(trigger_bytes=1) == [*earlier, (3, 1, 2), (4, 2, 0)] == report()
+
+
 def test_kafka_records_get_distinct_ids_that_rise_with_the_offset(spark):
     positions = [{"partition": partition, "offset": offset} for offset in (0, 1, 2**40) for partition in (0, 5)]
     layout = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
+from tillwatch.session import overridden
+from tillwatch.sources.feeds import TRIGGER_BYTES
 from tillwatch.sources.probes import stored_offsets
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming import live
@@ -113,9 +115,17 @@ def live_stream_lag(
     output: str | None = None,
     every: str | None = None,
     stop_after: float | None = None,
+    trigger_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Run the scoring job, and report its backlog, throughput and end-to-end delay trigger by trigger."""
+    """Run the scoring job, and report its backlog, throughput and end-to-end delay trigger by trigger.
+
+    A trigger takes whole files up to ``trigger_bytes``, and one at least; the session's own limit wins over that.
+    The report includes the triggers of earlier calls with the same ``output``.
+    """
     tables, job = Tables(spark, data_dir), ScoringJob(spark, output)
-    query = job.run(live.with_arrival_times(tables.stream("txn_messages")), every, stop_after)
+    with overridden(spark, {TRIGGER_BYTES: spark.conf.get(TRIGGER_BYTES, None) or str(trigger_bytes)}):
+        messages = live.with_arrival_times(tables.stream("txn_messages"))
+    with live.recording_triggers(job, lambda: tables["txn_messages"].count()):
+        job.run(messages, every, stop_after)
     position = stored_offsets(job.tables(), tables["txn_messages"]).first()
-    return live.lag_report(spark, query, position.end_offset - (position.committed or 0))
+    return live.lag_report(job, position.committed or 0)

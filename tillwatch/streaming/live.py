@@ -1,14 +1,23 @@
 """Scoring against the clock, and what the running query's own progress says about it."""
 
+import json
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from uuid import UUID
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.functions.times import SECOND, seconds_between, slot
 from tillwatch.functions.values import ratio
+from tillwatch.sources import files
 from tillwatch.sources.literals import constant_table
+from tillwatch.sources.store import Store, transact
+from tillwatch.streaming.job import StreamJob
 
 _ARRIVALS = "arrivals"
 _TRIGGER = {
@@ -17,8 +26,10 @@ _TRIGGER = {
     "messages": "bigint",
     "busy_sec": "double",
     "oldest_arrival": "bigint",
-    "backlog": "bigint",
+    "end_offset": "bigint",
+    "taken": "bigint",
 }
+_LAST_EVENT_SECONDS = 600
 
 
 def in_clock_batches(messages: DataFrame, after: int | None, batch_seconds: int) -> DataFrame:
@@ -35,27 +46,87 @@ def with_arrival_times(messages: DataFrame) -> DataFrame:
     return messages.observe(_ARRIVALS, F.min(F.unix_micros("received_at")).alias("oldest"))
 
 
-def lag_report(spark: SparkSession, query: StreamingQuery, backlog: int) -> DataFrame:
-    """Throughput, worst end-to-end delay and backlog of each recent trigger of a query :func:`with_arrival_times`.
+@contextmanager
+def recording_triggers(job: StreamJob, end_offset: Callable[[], int]) -> Iterator[None]:
+    """Append the progress of each trigger to the table ``triggers`` in ``<output>/lag``, as soon as it has ended.
 
-    ``backlog`` is the number of messages that wait now. A trigger's own backlog adds what later triggers have taken.
-    Spark keeps as many triggers as ``spark.sql.streaming.numRecentProgressUpdates`` says, and this may be called
-    while the query runs.
+    The ``with`` block must run the job once, on messages :func:`with_arrival_times`. ``end_offset`` tells how many
+    messages the source holds at the moment.
     """
-    triggers = []
-    for progress in reversed(query.recentProgress):
-        if messages := progress.numInputRows:
-            busy = progress.durationMs["triggerExecution"] / 1000
-            finished_at = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=busy)
-            oldest = progress.observedMetrics[_ARRIVALS]["oldest"]
-            triggers.append((progress.batchId, finished_at, messages, busy, oldest, backlog))
-            backlog += messages
-    return constant_table(spark, _TRIGGER, triggers).select(
+    recorder = _Recorder(job, end_offset)
+    job.spark.streams.addListener(recorder)
+    try:
+        yield
+        recorder.finish()
+    finally:
+        job.spark.streams.removeListener(recorder)
+
+
+def lag_report(job: StreamJob, committed: int) -> DataFrame:
+    """Throughput, worst end-to-end delay and backlog of every trigger that :func:`recording_triggers` has seen.
+
+    ``committed`` is the number of messages that the job has read by now. A trigger's backlog is what the source held
+    at its end, less what had been read until then.
+    """
+    log = Store(job.spark, _log_folder(job))
+    taken_later = log.notes.get("taken", 0) - F.col("taken")
+    return log.read("triggers", _TRIGGER).select(
         "trigger",
         "finished_at",
         "messages",
         "busy_sec",
         ratio("messages", "busy_sec").alias("messages_per_sec"),
         seconds_between(F.timestamp_micros("oldest_arrival"), "finished_at").alias("max_delay_sec"),
-        "backlog",
+        (F.col("end_offset") - committed + taken_later).alias("backlog"),
     )
+
+
+def _log_folder(job: StreamJob) -> str:
+    return f"{job.output}/lag"
+
+
+class _Recorder(StreamingQueryListener):
+    """Saves the progress of one job's triggers, of which Spark itself keeps only the latest."""
+
+    def __init__(self, job: StreamJob, end_offset: Callable[[], int]):
+        self._job, self._end_offset = job, end_offset
+        self._ended = threading.Event()
+        self._failure: Exception | None = None
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        # Spark only logs what a listener raises, which would leave a silent gap in the report.
+        try:
+            if event.progress.numInputRows and self._is_own(event.progress.id):
+                self._save(event.progress)
+        except Exception as failure:
+            self._failure = failure
+
+    def onQueryTerminated(self, event) -> None:
+        if self._is_own(event.id):
+            self._ended.set()
+
+    def finish(self) -> None:
+        """Wait for the query's last event, and raise if any trigger could not be saved."""
+        if not self._ended.wait(_LAST_EVENT_SECONDS):
+            raise TimeoutError(f"the last triggers of the job in {self._job.output} were not reported")
+        if self._failure:
+            raise self._failure
+
+    def _is_own(self, query_id: UUID) -> bool:
+        spark, metadata = self._job.spark, f"{self._job.progress}/metadata"
+        return files.exists(spark, metadata) and json.loads(files.read_text(spark, metadata))["id"] == str(query_id)
+
+    def _save(self, progress: StreamingQueryProgress) -> None:
+        busy = progress.durationMs["triggerExecution"] / 1000
+        finished_at = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=busy)
+        oldest = progress.observedMetrics[_ARRIVALS]["oldest"]
+        figures = progress.batchId, finished_at, progress.numInputRows, busy, oldest, self._end_offset()
+
+        def append(log: Store) -> None:
+            log.notes["taken"] = log.notes.get("taken", 0) + progress.numInputRows
+            log.append("triggers", constant_table(log.spark, _TRIGGER, [(*figures, log.notes["taken"])]))
+
+        transact(self._job.spark, _log_folder(self._job), append)
