@@ -3,13 +3,16 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, event, frame, message
 from tests.compare import assert_matches_sql, by_key, records, rows_of
 from tests.landing import Landing, cut
+from tillwatch.config import Rules
 from tillwatch.operators import profiles
 from tillwatch.plans import scoring as jobs
 from tillwatch.plans import scoring_sql
@@ -89,6 +92,40 @@ def test_a_late_row_makes_an_old_batch_rapid_and_leaves_other_partitions_alone(s
         assert len(old) == len(new) == 3 and len(old.items() & new.items()) == 2
 
 
+def test_late_rows_do_not_rewrite_a_long_history(spark, topic):
+    def run() -> int:
+        jobs.live_stream_lag(spark, topic.landing.data_dir, topic.output)
+        return sum(pq.read_metadata(path).num_rows for path in Path(topic.output, "transactions").rglob("*.parquet"))
+
+    guests = [event(number, user_id="guest") for number in range(100, 12_100)]
+    topic.send(*guests, event(11), event(12), event(13), *(event(number, user_id="u2") for number in range(21, 25)))
+    before = run()
+    topic.send(event(1), event(2, user_id="guest"), event(3, transaction_id="t21", user_id="u3"))
+    assert run() - before == 9
+
+    rapid = sorted([1, 2, 11, 12, 13, *range(100, 12_100)])
+    flags = rows_of(topic.job().tables().read("transactions").select("message_id", "fraud_rapid_txn"))
+    assert sorted(flags) == sorted([*((number, 1) for number in rapid), (3, 0), (22, 0), (23, 0), (24, 0)])
+    published, streamed = Tables(spark, topic.output), []
+    assert sorted(row.alert_id for row in published["alert_log"].select("alert_id").collect()) == rapid
+    writer = published.stream("alert_log").select("alert_id").writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda rows, _: streamed.extend(rows.collect())).start().awaitTermination()
+    assert sorted(row.alert_id for row in streamed) == rapid
+
+
+def test_amending_and_then_rewriting_partitions_changes_no_table(spark, odd, odd_dir, landing, output, monkeypatch):
+    job, messages = ScoringJob(spark, output, None, Rules(), *Tables(spark, odd_dir).profiles), odd["txn_messages"]
+    for piece, limit in ((messages[::2], 0), (messages[1::6], 0), (messages[3::6], 0), (messages[5::6], 1000)):
+        monkeypatch.setattr(batches, "REWRITE_ROWS", limit)
+        landing.send("txn_messages", piece)
+        job.run(landing.stream("txn_messages"))
+
+    assert_matches_sql(job.result(), scoring_sql.SCORED_TRANSACTIONS, odd_dir)
+    assert_matches_sql(job.alerts(), scoring_sql.ALERTS, odd_dir)
+    assert_matches_sql(job.profiles("user_profiles"), scoring_sql.USER_PROFILES, odd_dir)
+    assert_matches_sql(job.profiles("merchant_profiles"), scoring_sql.MERCHANT_PROFILES, odd_dir)
+
+
 def test_a_trigger_reads_each_message_once_and_runs_few_jobs(spark, topic):
     topic.send(event(0, batch_id=0))
     topic.run()

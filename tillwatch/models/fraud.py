@@ -20,6 +20,9 @@ from tillwatch.operators.scoring import score
 from tillwatch.sources.scratch import materialize_with
 from tillwatch.sources.store import Store
 
+# The model does not tell larger numbers of a user's transactions in one batch apart.
+MAX_BATCH_COUNT = 32
+
 
 def with_model_inputs(
     transactions: DataFrame, users: DataFrame, merchants: DataFrame, rules: Rules = Rules()
@@ -41,7 +44,7 @@ def with_model_inputs(
         "unknown_device": signals.unknown_device(),
         "repeated_in_batch": F.col("batch_count") > 1,
         "rapid": F.col("fraud_rapid_txn"),
-        "log_batch_count": F.log(clamp(F.col("batch_count"), 1, 32)),
+        "log_batch_count": F.log(clamp(F.col("batch_count"), 1, MAX_BATCH_COUNT)),
         "user_risk": risk("user_risk"),
         "merchant_risk": risk("merchant_risk"),
         "risky_merchant": signals.risky_merchant(rules),

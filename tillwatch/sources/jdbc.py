@@ -96,12 +96,12 @@ def mirror(
     since, seen = position.notes.get("version", 0), set(position.notes.get("folders", []))
     changes = {}
     for name, (target, key) in tables.items():
-        if written := [number for number, folder in store.partitions(name).items() if folder not in seen]:
+        if written := {number for folder, number in store.folders(name).items() if folder not in seen}:
             layout = dict(store.read(name, only=[]).drop("alert_id").dtypes) | {"_version": "bigint"}
             changes[target] = store.read(name, layout, written).where(f"_version IS NULL OR _version > {since}"), key
     if changes:
         database.upsert(changes)
-        folders = [folder for name in tables for folder in store.partitions(name).values()]
+        folders = [folder for name in tables for folder in store.folders(name)]
         position.notes.update(version=store.version, folders=folders)
         position.commit()
     return list(changes)

@@ -3,25 +3,28 @@
 from abc import abstractmethod
 from bisect import bisect_right
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import Rules
-from tillwatch.operators.dedup import is_complete
+from tillwatch.operators.dedup import is_complete, top_rows
 from tillwatch.operators.ingest import quarantined
 from tillwatch.schemas import ALERT, EVENT
 from tillwatch.session import side_by_side
-from tillwatch.sources.scratch import cached
+from tillwatch.sources.scratch import cached, key_list, materialize
 from tillwatch.sources.store import Store
 from tillwatch.streaming.arrivals import first_arrivals
 from tillwatch.streaming.job import StreamJob
 
-# A trigger's new batches are spread over partitions of about so many transactions, which a late row makes it redo.
+# A trigger's new batches are spread over partitions of about so many transactions, which a late row makes it scan.
 PARTITION_ROWS = 5_000_000
+# Reopened partitions are rewritten if they hold no more rows than the trigger brings, or than this.
+REWRITE_ROWS = 10_000
 
 # Fewer rows are not worth a task of their own. A trigger that fits into one task aggregates without a shuffle.
 _ROWS_PER_TASK = 5_000
 _MARKS = ("is_new", "displaces", "low_batch", "high_batch", "last_message")
+_GROUP = ["user_id", "batch_id"]
 
 
 class Rescoring:
@@ -31,28 +34,35 @@ class Rescoring:
     partitions, and the newest gets one of its own, because the next trigger may continue it. Older partitions are
     reopened only if they gain or lose a row.
 
+    Rewriting those at every trigger would cost the whole history each time that files land out of order. So large
+    ones are amended instead, with the fresh rows and the stored ones whose score these can change. A score depends on
+    other rows only through the user's count in the batch, and is the same for all counts above ``telling_count``.
+
     Attributes:
         summary: the trigger's figures, those of :meth:`BatchScoringJob.figures` among them.
-        stored: the transactions that stay in the reopened partitions; ``None`` if there are none.
-        displaced: the stored transactions that a message with a lower id replaces; ``None`` if there are none.
+        stored: the stored transactions that are scored and written again; ``None`` if no partition is reopened.
+        displaced: the stored transactions that the ``winners``, ids with a lower message, replace; or ``None``.
         history: with those, all the stored transactions that stay.
     """
 
-    def __init__(self, store: Store, fresh: DataFrame, summary: Row):
+    def __init__(self, store: Store, fresh: DataFrame, summary: Row, winners: DataFrame, telling_count: int):
         self.store, self.fresh, self.summary = store, fresh, summary
-        self.stored = self.displaced = self.history = None
+        self.stored = self.displaced = self.history = self._winners = self._settled = self._withdrawn = None
+        self._added: dict[str, DataFrame] = {}
         starts = sorted(store.partitions("transactions"))
         reopened = {starts[place - 1] for batch in summary.old_batches if (place := bisect_right(starts, batch))}
         if summary.low_batch is not None:
             first = max(bisect_right(starts, summary.low_batch) - 1, 0)
             reopened.update(starts[first : bisect_right(starts, summary.high_batch)])
-        if reopened:
-            self.stored = store.read("transactions", only=reopened)
+        self._reopened, self._before = reopened, store.snapshot()
         if reopened and summary.low_batch is not None:
-            winners = fresh.select("transaction_id")
-            self.displaced = self.stored.join(winners, "transaction_id", "left_semi")
-            self.stored = self.stored.join(winners, "transaction_id", "left_anti")
-            self.history = store.read("transactions").join(winners, "transaction_id", "left_anti")
+            self._winners = key_list(winners)
+            self.displaced = materialize(store.read("transactions", only=reopened, among=self._winners))
+            self.history = self._staying()
+        if reopened and store.rows_written("transactions", reopened) > max(summary.transactions, REWRITE_ROWS):
+            self._choose_amendments(telling_count)
+        elif reopened:
+            self.stored = self._staying(reopened)
 
         self._partitions = reopened | set(sorted(b for b in summary.old_batches if not bisect_right(starts, b))[:1])
         if summary.first_batch is not None:
@@ -61,18 +71,53 @@ class Rescoring:
             store.notes["last_batch"] = summary.last_batch
 
     def whole(self, fresh: DataFrame) -> DataFrame:
-        """The fresh transactions in some form, and the stored ones with the same columns."""
-        return fresh if self.stored is None else fresh.union(self.stored.select(*fresh.columns))
+        """The fresh transactions in some form, and with the same columns the stored ones that decide their scores."""
+        for rows in (self.stored, self._settled):
+            fresh = fresh if rows is None else fresh.union(rows.select(*fresh.columns))
+        return fresh
+
+    def beside(self, key: str) -> DataFrame | None:
+        """At least the stored transactions that stay, and share their ``key`` and batch with a fresh one."""
+        if self._withdrawn is None:
+            return self.stored
+        return self._staying(self._reopened, key_list(self.fresh.select(key, "batch_id").distinct()))
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Make these the rows that a table has for the batches."""
+        """Make these the rows that a table has for the ``fresh`` and ``stored`` transactions."""
         starts = ", ".join(f"{start}L" for start in self._partitions)
         partition = F.expr(f"array_max(filter(array({starts}), start -> start <= batch_id))")
-        self.store.overwrite(name, rows, partition, self._partitions)
+        rows = self.store.versioned(rows)
+        if self._withdrawn is None:
+            self.store.overwrite(name, rows, partition, self._partitions)
+        else:
+            changed = rows.join(self._settled_ids, "transaction_id", "left_anti").select(*rows.columns)
+            self._added[name] = self.store.amend(name, changed, partition, self._withdrawn)
 
     def written(self, name: str) -> DataFrame:
-        """The rows that a table has for the batches."""
-        return self.store.read(name, only=self._partitions)
+        """The rows that :meth:`write` gave a table."""
+        return self._added[name] if name in self._added else self.store.read(name, only=self._partitions)
+
+    def _staying(self, only: set[int] | None = None, among: DataFrame | None = None) -> DataFrame:
+        rows = self._before.read("transactions", only=only, among=among)
+        return rows if self._winners is None else rows.join(self._winners, "transaction_id", "left_anti")
+
+    def _choose_amendments(self, telling_count: int) -> None:
+        """A group that keeps more rows than ``telling_count`` is settled: its stored scores hold, whatever comes.
+
+        One row more than that count is enough to give the group's fresh rows the same scores as all of them would.
+        """
+
+        def with_displaced(rows: DataFrame, *columns: str) -> DataFrame:
+            rows = rows.select(*columns)
+            return rows if self.displaced is None else rows.union(self.displaced.select(*columns))
+
+        groups = key_list(with_displaced(self.fresh, *_GROUP).distinct())
+        peers = top_rows(self._staying(self._reopened, groups), _GROUP, ["message_id"], telling_count + 1)
+        settled = F.max("position").over(Window.partitionBy(*_GROUP)) > telling_count
+        peers = materialize(peers.withColumn("settled", settled).drop("position"))
+        self.stored, self._settled = peers.where("NOT settled").drop("settled"), peers.where("settled")
+        self._settled_ids = key_list(self._settled.select("transaction_id"))
+        self._withdrawn = with_displaced(self.stored, "transaction_id", "merchant_id", *_GROUP)
 
 
 class BatchScoringJob(StreamJob):
@@ -102,6 +147,11 @@ class BatchScoringJob(StreamJob):
     def score(self, work: Rescoring) -> None:
         """Write the batches' rows. ``transactions`` must keep all event columns."""
 
+    @property
+    def telling_count(self) -> int:
+        """Above this many transactions of a user in a batch, their number makes no difference to a score."""
+        return self.rules.rapid_count
+
     def figures(self, store: Store, fresh: Column) -> dict[str, Column]:
         """Further aggregates that :meth:`score` needs of the events that meet the condition ``fresh``."""
         return {}
@@ -117,7 +167,9 @@ class BatchScoringJob(StreamJob):
             tasks = (summary.transactions + summary.invalid) // _ROWS_PER_TASK + 1
             events, steps = arrivals.where("is_new").drop(*_MARKS).coalesce(tasks), []
             if summary.transactions:
-                steps.append(lambda: self.score(Rescoring(store, events.where(is_complete()).select(*EVENT), summary)))
+                fresh = events.where(is_complete()).select(*EVENT)
+                winners = arrivals.where(F.col("displaces") & is_complete()).select("transaction_id").coalesce(tasks)
+                steps.append(lambda: self.score(Rescoring(store, fresh, summary, winners, self.telling_count)))
             if summary.invalid:
                 steps.append(lambda: store.append("quarantine", quarantined(events).hint("rebalance")))
             side_by_side(self.spark, *steps)

@@ -157,7 +157,8 @@ class ScoringJob(BatchScoringJob):
         def marked(rows: DataFrame, is_new: bool, counts: bool) -> DataFrame:
             return rows.selectExpr(*EVENT, f"{is_new} AS is_new", f"{counts} AS changed")
 
-        key, batches, unchanged = f"{entity}_id", marked(work.fresh, True, True), work.stored
+        key = f"{entity}_id"
+        batches, unchanged = marked(work.fresh, True, True), work.beside(key)
         if work.displaced is not None:
             # A profile may have come from the displaced row, so it is worked out again from its start.
             losers = work.displaced.select(key).distinct()
