@@ -17,6 +17,7 @@ from tillwatch.functions import signals
 from tillwatch.functions.values import clamp, finite, or_else
 from tillwatch.operators.enrich import with_profiles
 from tillwatch.operators.scoring import score
+from tillwatch.operators.skew import place
 from tillwatch.sources.scratch import materialize_with
 from tillwatch.sources.store import Store
 
@@ -49,11 +50,13 @@ def with_model_inputs(
         "merchant_risk": risk("merchant_risk"),
         "risky_merchant": signals.risky_merchant(rules),
     }
-    scored = score(transactions, rules)
+    by_user, placed = place(transactions, ["user_id"], ["transaction_id"])
+    scored = score(by_user, rules, placed)
     user_columns = "avg_amount", "home_country", "normal_devices", "user_risk"
-    profiled = with_profiles(scored, users, merchants, *user_columns, like=transactions)
+    profiled = with_profiles(scored, users, merchants, *user_columns, like=transactions, placed=placed)
     numbers = (or_else(value.cast("double"), 0.0).alias(name) for name, value in inputs.items())
-    return profiled.select(*scored.columns, F.struct(*numbers).alias("inputs"))
+    kept = [name for name in scored.columns if name in profiled.columns]
+    return profiled.select(*kept, F.struct(*numbers).alias("inputs"))
 
 
 @dataclass(frozen=True)

@@ -8,16 +8,17 @@ from tillwatch.functions.measures import count_of
 from tillwatch.functions.signals import high_amount
 from tillwatch.functions.values import flag, or_else
 from tillwatch.operators.enrich import with_display_columns
-from tillwatch.operators.skew import lookup, with_totals
+from tillwatch.operators.skew import Placement, lookup, with_totals
 from tillwatch.schemas import LOGGED_ALERT
 
 
-def score(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def score(transactions: DataFrame, rules: Rules = Rules(), placed: Placement | None = None) -> DataFrame:
     """Add the rule flags and ``batch_count``, the number of the user's transactions in the same batch.
 
     The rapid rule marks all of those transactions, the first ones too, so the input must hold whole batches.
+    Transactions that are ``placed`` by user are not shuffled again.
     """
-    counted = with_totals(transactions, ["user_id", "batch_id"], ["transaction_id"], batch_count=count_of())
+    counted = with_totals(transactions, ["user_id", "batch_id"], ["transaction_id"], placed, batch_count=count_of())
     return _with_flags(counted, F.col("batch_count") > rules.rapid_count, rules)
 
 

@@ -42,7 +42,7 @@ def stream_model_scored_alerts(
     output = output or new_folder(spark, "output")
     models = Store(spark, f"{output}/models")
     if not FraudModel.load(models).version:
-        _train(_with_inputs(tables), tables.labels, cutoff, models)
+        _train(_examples(tables, cutoff), models)
     job = ModelScoringJob(spark, models.root, *tables.profiles, alerts_from=cutoff, output=output)
     job.consume(tables, "txn_events")
     return job.alerts().select("transaction_id", "severity", "model_score")
@@ -80,7 +80,8 @@ def user_behavior_segments(spark: SparkSession, data_dir: str, count: int = 5) -
 
 def _later_scores(tables: Tables, cutoff: datetime, models: Store) -> DataFrame:
     transactions = materialize(_with_inputs(tables).select(*REQUIRED_FIELDS, "inputs"))
-    model = FraudModel.load(_train(transactions, tables.labels, cutoff, models))
+    earlier = transactions.where(F.col("timestamp") < F.lit(cutoff))
+    model = FraudModel.load(_train(earlier.join(tables.labels, "transaction_id"), models))
     return transactions.where(F.col("timestamp") >= F.lit(cutoff)).withColumn("model_score", model.score())
 
 
@@ -88,8 +89,25 @@ def _with_inputs(tables: Tables) -> DataFrame:
     return with_model_inputs(tables.transactions, *tables.profiles)
 
 
-def _train(transactions: DataFrame, labels: DataFrame, cutoff: datetime, models: Store) -> Store:
-    earlier = transactions.where(F.col("timestamp") < F.lit(cutoff))
-    FraudModel.train(earlier.join(labels, "transaction_id")).save(models)
+def _examples(tables: Tables, cutoff: datetime) -> DataFrame:
+    """The decided transactions before the cutoff, with their inputs.
+
+    Labels are attached while the rows still lie by id. The other transactions only add to their user's count in a
+    batch, so they go on without their details. From there on ids only spread hot users, for which a short hash does.
+    """
+    details = F.struct("merchant_id", "amount", "country", "city", "device_type", "label")
+    is_example = F.isnotnull("label") & (F.col("timestamp") < F.lit(cutoff))
+    slim = tables.transactions.join(tables.labels, "transaction_id", "left").select(
+        F.hash("transaction_id").alias("transaction_id"),
+        "user_id",
+        "batch_id",
+        F.when(is_example, details).alias("details"),
+    )
+    rows = materialize(slim.select("*", "details.*").drop("details"))
+    return with_model_inputs(rows, *tables.profiles).where(F.isnotnull("label"))
+
+
+def _train(examples: DataFrame, models: Store) -> Store:
+    FraudModel.train(examples).save(models)
     models.commit()
     return models

@@ -23,6 +23,8 @@ REWRITE_ROWS = 10_000
 
 # Fewer rows are not worth a task of their own. A trigger that fits into one task aggregates without a shuffle.
 _ROWS_PER_TASK = 5_000
+# A trigger writes few partitions, so its rows need no shuffle to make files of a fair size.
+_ROWS_PER_WRITER = 50_000
 _MARKS = ("is_new", "displaces", "low_batch", "high_batch", "last_message")
 _GROUP = ["user_id", "batch_id"]
 
@@ -59,6 +61,7 @@ class Rescoring:
             self._winners = key_list(winners)
             self.displaced = materialize(store.read("transactions", only=reopened, among=self._winners))
             self.history = self._staying()
+        self._writers = summary.transactions // _ROWS_PER_WRITER + 1
         if reopened and store.rows_written("transactions", reopened) > max(summary.transactions, REWRITE_ROWS):
             self._choose_amendments(telling_count)
         elif reopened:
@@ -88,10 +91,10 @@ class Rescoring:
         partition = F.expr(f"array_max(filter(array({starts}), start -> start <= batch_id))")
         rows = self.store.versioned(rows)
         if self._withdrawn is None:
-            self.store.overwrite(name, rows, partition, self._partitions)
+            self.store.overwrite(name, rows, partition, self._partitions, self._writers)
         else:
             changed = rows.join(self._settled_ids, "transaction_id", "left_anti").select(*rows.columns)
-            self._added[name] = self.store.amend(name, changed, partition, self._withdrawn)
+            self._added[name] = self.store.amend(name, changed, partition, self._withdrawn, self._writers)
 
     def written(self, name: str) -> DataFrame:
         """The rows that :meth:`write` gave a table."""
