@@ -13,9 +13,11 @@ from tests.builders import accepted, at, event, finite, frame, write_tables
 from tests.compare import by_key, records
 from tests.landing import cut
 from tillwatch.models.fraud import with_model_inputs
+from tillwatch.operators.skew import lookup
 from tillwatch.plans import learning
 from tillwatch.plans.learning import TRAINING_CUTOFF
 from tillwatch.schemas import EVENT, MERCHANT_PROFILE, USER_PROFILE
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming.learning import ModelScoringJob, RetrainingJob
 
@@ -153,6 +155,23 @@ def test_each_day_is_scored_by_a_model_of_the_days_before(spark, data_dir, payme
     assert roc_area({key: row["model_score"] for key, row in scored.items() if row["model_version"]}, labels) > 0.85
 
 
+def test_only_reviewed_transactions_travel_to_their_verdicts(spark, as_at_scale, landing, output, monkeypatch):
+    def counting(verdicts, transactions, *more):
+        met.append(transactions.count())
+        return lookup(verdicts, transactions, *more)
+
+    met, reviewed = [], {f"t{number}": 0 for number in range(0, 500, 25)}
+    monkeypatch.setattr("tillwatch.streaming.learning.lookup", counting)
+    landing.send("txn_events", map(event, range(500)))
+    landing.send("txn_labels", [{"transaction_id": key, "confirmed_fraud": 0} for key in (*reviewed, "unseen", None)])
+    assert learning.stream_model_refresh(spark, landing.data_dir, output).count() == 500
+
+    store = Store(spark, output)
+    assert met == [len(reviewed)]
+    assert by_key(store.read("examples"), "transaction_id", "confirmed_fraud") == reviewed
+    assert by_key(store.read("waiting_verdicts"), "transaction_id", "confirmed_fraud") == {"unseen": 0, None: 0}
+
+
 def test_retrained_models_take_over_while_the_stream_runs_and_lose_no_verdict(spark, landing):
     def verdict(number: int, fraud: int, time: float | None) -> dict:
         return {"transaction_id": f"t{number}", "confirmed_fraud": fraud, "labeled_at": time and at(time)}
