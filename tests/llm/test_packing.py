@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -62,6 +63,20 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of,
     assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
+def test_plain_words_cost_no_call_of_the_tokenizer_each(path, ids_of):
+    # The words are made up for the test: random letters, some from so few that equal pairs overlap.
+    draw = np.random.default_rng(1)
+    alphabets = "a", "ab", "etaoinshr", "etaoinshrdluTHEéñßž"
+    words = [" " + "".join(draw.choice(list(letters), 1 + n % 15)) for letters in alphabets for n in range(1500)]
+    texts = ["".join(words), "", "".join(" " + "the" * 10 + "n" * extra for extra in range(4))]
+    encoder = Encoder(path, 0)
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+
+    encoded = encoder.encode(block(texts))
+    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == list(map(ids_of, texts))
+    assert len(encoder._tokenizer.mock_calls) == 2
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Encoder(tokenizer_file("word_bpe_49k.json"), 0)

@@ -1,4 +1,4 @@
-"""Turning texts into token ids with a byte-level BPE tokenizer, which is asked once per distinct word."""
+"""Turning texts into token ids with a byte-level BPE tokenizer, once per distinct word of a block."""
 
 import json
 import re
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillwatch.llm.merges import MAX_WORD_BYTES, Merges
 from tillwatch.llm.tasks import binary_array, flat_bytes
 from tillwatch.llm.words import WordCache
 
@@ -54,7 +55,7 @@ class Encoder:
         self.vocabulary_size = 1 + max(end_id, *settings["model"]["vocab"].values(), *(tag["id"] for tag in added))
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._symbols, self._endings = _byte_symbols(), _endings()
+        self._merges, self._endings = Merges(settings["model"], _byte_symbols()), _endings()
         self._splits_after = np.array([_SPLITS_AFTER.get(chr(byte), 0) for byte in range(256)], np.uint8)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -67,30 +68,29 @@ class Encoder:
         cuts[1:-1] |= cuts[:-2] & (data[:-1] == ord("\n")) & (data[1:] > ord(" ")) & (data[1:] < 127)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
-        ids = self._words(binary_array(data, edges)).tolist()
-        firsts = np.searchsorted(edges, bounds).tolist()
-        return [b"".join(ids[start:end]) + self._end for start, end in zip(firsts, firsts[1:])]
+        words = binary_array(data, edges).dictionary_encode()
+        ids, ends = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        return [text + self._end for text in binary_array(ids, ends[np.searchsorted(edges, bounds)]).to_pylist()]
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache(self._ask_tokenizer)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    def _encode_words(self, words: pa.Array) -> np.ndarray:
-        """A plain word needs no splitting, and goes straight to the merges, which is four times as fast."""
-        texts, merge, encode = words.cast(pa.large_string()), self._tokenizer.model.tokenize, self._tokenizer.encode
-        is_plain = pc.match_substring_regex(texts, f"^{_LATIN_WORD.pattern}$").to_numpy(zero_copy_only=False)
-        data, bounds = flat_bytes(words)
-        symbols, edges = self._symbols[data].tobytes().decode("utf-16-le"), bounds.tolist()
-        ids, ends = [], [0]
-        for number, plain in enumerate(is_plain.tolist()):
-            if plain:
-                ids += [token.id for token in merge(symbols[edges[number] : edges[number + 1]])]
-            else:
-                ids += encode(texts[number].as_py(), add_special_tokens=False).ids
-            ends.append(len(ids))
-        packed = binary_array(np.array(ids, self.id_type), np.array(ends) * self.id_type.itemsize)
-        return packed.to_numpy(zero_copy_only=False)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Short plain words need no splitting, and go through the merges together. The tokenizer takes the others."""
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), f"^{_LATIN_WORD.pattern}$")
+        is_short = np.diff(flat_bytes(words)[1]) <= MAX_WORD_BYTES
+        together = is_plain.to_numpy(zero_copy_only=False) & is_short & self._merges.is_plain
+        ids, ends = self._merges.apply(*flat_bytes(words.filter(together)))
+        merged = binary_array(ids.astype(self.id_type), ends * self.id_type.itemsize)
+        others = pa.array(self._words(words.filter(~together)), pa.large_binary())
+        places = np.where(together, together.cumsum(), len(merged) + (~together).cumsum()) - 1
+        return pa.concat_arrays([merged, others]).take(places)
+
+    def _ask_tokenizer(self, words: pa.Array) -> np.ndarray:
+        encodings = (self._tokenizer.encode(word.decode(), add_special_tokens=False) for word in words.to_pylist())
+        return np.array([np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings], object)
