@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.builders import write_file
 from tests.compare import rows_of
-from tests.llm.corpus import documents, prose, with_odd_rows
+from tests.llm.corpus import DOCUMENT, documents, prose, with_odd_rows
 from tillwatch.llm import jobs, run_index
 from tillwatch.llm.repeats import remove_repeats
 
@@ -33,6 +34,24 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return result
 
 
+def repeated_words(rows: list[tuple], length: int) -> list[tuple]:
+    """Per row, the places of the words that lie in a repeated window of so many words."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [[hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)] for words in texts]
+    seen = Counter(window for own in windows for window in own)
+    starts = [[at for at, window in enumerate(own) if seen[window] > 1] for own in windows]
+    return [tuple(sorted({place for at in own for place in range(at, at + length)})) for own in starts]
+
+
+def assert_finds_repeated_words(spark, rows: list[tuple], min_words: int, **options) -> None:
+    found = remove_repeats(documents(spark, rows, "repeated_word_spans"), min_words=min_words, **options)
+    places = Counter(
+        (doc_id, count, tuple(place for span in spans for place in range(*span)))
+        for doc_id, count, spans in found.select("doc_id", "n_repeated_words", "repeated_word_spans").collect()
+    )
+    assert places == Counter((row[0], len(own), own) for row, own in zip(rows, repeated_words(rows, min_words)))
+
+
 def outcome(docs, **options) -> Counter:
     cut = remove_repeats(docs, **options)
     return Counter(rows_of(cut.selectExpr("doc_id", "n_bytes", "n_removed", "size(removed_spans)", "kept_bytes")))
@@ -92,7 +111,56 @@ def test_an_empty_table_and_an_impossible_index_size(spark):
         remove_repeats(documents(spark, []), max_index_bytes=500)
 
 
+def test_repeated_words_in_odd_rows(spark):
+    words = prose(1, 400)
+    texts = [
+        " ".join(words[:60]),
+        " ".join(["é", *words[100:151], "é", *words[200:250], "é"]),
+        "\r\n".join(["ñ", *words[100:151], "ñ", *words[200:250], "ñ"]),
+        " ".join(words[100:151]).upper(),
+        "q " * 51,
+        "w " * 52,
+        " ".join(words[300:330]),
+        " ".join(words[330:360]),
+        " ".join(words[300:360]),
+        " ".join([*prose(2, 131_050), *words[:60], *prose(3, 100)]),
+    ]
+    assert_finds_repeated_words(spark, with_odd_rows(texts), 51)
+
+
+def test_repeated_words_in_more_contexts_than_one_index_holds(spark, as_at_scale):
+    draw = random.Random(1)
+    contexts = [" ".join(draw.choices("abc", k=12)) for _ in range(240)]
+    phrase = " ".join(prose(1, 19))
+    rows = list(enumerate(f"{before} {phrase} {after}" for before, after in zip(contexts, contexts[1:])))
+    assert len(set(map(len, repeated_words(rows, 26)))) > 4
+    assert_finds_repeated_words(spark, rows, 26, max_index_bytes=1000)
+
+
+@pytest.mark.parametrize("min_words", [0, 200])
+def test_an_impossible_number_of_words(spark, min_words):
+    with pytest.raises(ValueError, match="two windows"):
+        remove_repeats(documents(spark, []), max_index_bytes=1000, min_words=min_words)
+
+
+def test_the_job_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, under = " ".join(prose(1, 51)), " ".join(prose(2, 50))
+    texts = [f"a {over} b", f"c {over} d", f"e {under} f", f"g {under} h", "x" * 401]
+    write_file(tmp_path / "documents.parquet", [dict(zip(DOCUMENT, row)) for row in enumerate(texts)], DOCUMENT)
+    found = jobs.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words", "has_repeat")
+    assert sorted(rows_of(found)) == [
+        (0, 0, 51, True),
+        (1, 0, 51, True),
+        (2, 0, 0, False),
+        (3, 0, 0, False),
+        (4, 401, 0, True),
+    ]
+
+
 def test_the_job_on_the_sample(spark, sample_dir, sample):
-    wanted = brute_force([(row["doc_id"], row["text"]) for row in sample("documents")], 400)
-    digested = [(*row[:-1], hashlib.sha256(row[-1]).hexdigest()) for row in wanted]
+    rows = [(row["doc_id"], row["text"]) for row in sample("documents")]
+    digested = [
+        (*row[:-1], hashlib.sha256(row[-1]).hexdigest(), len(words), bool(row[2] or words))
+        for row, words in zip(brute_force(rows, 400), repeated_words(rows, 51))
+    ]
     assert sorted(rows_of(jobs.repeated_passages(spark, sample_dir))) == sorted(digested)

@@ -24,6 +24,7 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_PIECE_VOCABULARY = "piece_bpe_32k.model"
 
+PASSAGE_WORDS = 51
 TOXIC_FROM = 0.3
 QUERY_EVERY = 100
 
@@ -70,13 +71,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """Per document, how much lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    Then how many words lie in repeats of over 50 words, however few their bytes, and whether it has either kind.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated_words",
+        ((F.col("n_removed") > 0) | (F.col("n_repeated_words") > 0)).alias("has_repeat"),
     )
 
 

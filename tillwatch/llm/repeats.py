@@ -4,6 +4,9 @@ One index cannot hold a corpus, and indexes of arbitrary shards would miss the r
 is sharded by content. The *anchor* of a window is the least hash among the shorter strings, or grams, inside it;
 equal windows have equal anchors. A *piece* is a stretch of consecutive windows with one anchor. All pieces of an
 anchor go into the same :mod:`~tillwatch.llm.run_index`, whose matching statistics mark what is repeated.
+
+Windows and grams are counted in symbols of ``width`` bytes, which are a text's bytes or the hashes of its words.
+Pieces and their spans are measured in bytes either way.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,17 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import sum_of
 from tillwatch.llm.run_index import MAX_SYMBOLS, long_repeats
 from tillwatch.llm.spans import merge_spans, outside
-from tillwatch.llm.tasks import annotate, arrow_layout, block_ranges, freeing_shuffles, record_batch, run_starts
+from tillwatch.llm.tasks import (
+    annotate,
+    arrow_layout,
+    binary_array,
+    block_ranges,
+    flat_bytes,
+    freeing_shuffles,
+    record_batch,
+    run_starts,
+)
+from tillwatch.llm.words import NON_SPACES, split_words
 from tillwatch.operators.skew import lookup, with_totals
 from tillwatch.sources.scratch import materialize, materialize_with
 
@@ -30,7 +43,9 @@ _PIECES = "id long, check long, copies int, start int, size int, anchor long, di
 _MARKS = "anchor long, digest long, spans array<array<int>>"
 _RESULT = "n_bytes long, n_removed long, removed_spans array<array<long>>, kept_bytes binary"
 _ID, _CHECK, _SPANS = "_tillwatch_id", "_tillwatch_check", "_tillwatch_spans"
+_WORD_RESULT = f"{_ID} long, {_CHECK} long, n_repeated_words long, repeated_word_spans array<array<long>>"
 
+_WORD_BYTES = 4
 _WINDOWS_PER_PIECE = 2048
 _WINDOWS_PER_STEP = 64 * _WINDOWS_PER_PIECE
 # Small groups share an index of about this size, which is sorted within the processor's cache.
@@ -38,7 +53,9 @@ _INDEX_BYTES = 30_000
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, max_index_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, max_index_bytes: int = 1 << 20, min_words: int | None = None
+) -> DataFrame:
     """Cut from each document every byte inside a string of ``min_length`` bytes that also starts somewhere else.
 
     Texts are UTF-8 bytes. The other start may be in the same document, even overlapping, but no match crosses a
@@ -46,27 +63,50 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_index_bytes: int
     [start, end) offsets) and ``kept_bytes``, in place of any columns of those names. A cut may fall inside a
     character, which is why what is kept is binary.
 
+    A passage of many short words can stay under ``min_length``. With ``min_words``, a second pass finds the runs of so
+    many words that repeat by the same rule, and adds ``n_repeated_words`` and ``repeated_word_spans`` (in words). It
+    removes nothing. Words lie between ASCII white space, keep their case and are told apart by 32-bit hashes.
+
     A null text is empty. Repeated rows are copies of each other, also where ``doc_id`` repeats or is null, and each
     gets its result. An empty table stays empty.
 
     No index holds more than ``max_index_bytes``, however often a passage occurs; the result does not depend on it.
     """
-    if not 2 < 2 * (min_length + 1) <= max_index_bytes <= MAX_SYMBOLS:
-        raise ValueError(f"max_index_bytes must hold two windows, and be at most {MAX_SYMBOLS}")
+    _require_room(1, min_length, max_index_bytes)
+    if min_words is not None:
+        _require_room(_WORD_BYTES, min_words, max_index_bytes)
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     keyed = docs.withColumns({_ID: F.coalesce("doc_id", F.lit(0)).cast("long"), _CHECK: F.hash("text").cast("long")})
     texts = keyed.select(_ID, _CHECK, F.lit(1), data).toDF(*_TEXT, "copies", "data")
     with freeing_shuffles(docs.sparkSession):
-        spans = _repeated_spans(texts, min_length, max(1, min_length // 4), max_index_bytes)
+        spans = _repeated_spans(texts, 1, min_length, max(1, min_length // 4), max_index_bytes)
     marked = keyed.join(spans.toDF(_ID, _CHECK, _SPANS), [_ID, _CHECK], "left")
+    if min_words is not None:
+        marked = _with_repeated_words(marked, texts, min_words, max_index_bytes)
     cut = annotate(marked, _RESULT, _cut_block, data, F.col(_SPANS)).drop(_ID, _CHECK, _SPANS)
     return cut.withColumn("kept_bytes", F.coalesce("kept_bytes", data))
 
 
-def _repeated_spans(texts: DataFrame, window: int, gram: int, max_index_bytes: int) -> DataFrame:
+def _require_room(width: int, window: int, max_index_bytes: int) -> None:
+    if not 2 < 2 * (window * width + 1) <= max_index_bytes <= MAX_SYMBOLS:
+        raise ValueError(f"max_index_bytes must hold two windows, and be at most {MAX_SYMBOLS}")
+
+
+def _with_repeated_words(keyed: DataFrame, texts: DataFrame, window: int, max_index_bytes: int) -> DataFrame:
+    """Give documents the number and the spans of their words that repeated windows of words cover."""
+    with freeing_shuffles(keyed.sparkSession):
+        hashed = annotate(texts, "data binary", _hash_words, F.col("data"))
+        spans = _repeated_spans(materialize(hashed), _WORD_BYTES, window, max(1, window // 4), max_index_bytes)
+    found = spans.mapInArrow(partial(_count_words, arrow_layout(_WORD_RESULT)), _WORD_RESULT)
+    nothing = {"n_repeated_words": F.lit(0), "repeated_word_spans": F.array()}
+    marked = keyed.drop(*nothing).join(found, [_ID, _CHECK], "left")
+    return marked.withColumns({name: F.coalesce(name, default) for name, default in nothing.items()})
+
+
+def _repeated_spans(texts: DataFrame, width: int, window: int, gram: int, max_index_bytes: int) -> DataFrame:
     """The ``spans`` that repeated windows cover in each text that has any. A text stands for so many ``copies``."""
     place = [*_TEXT, "start"]
-    pieces = materialize(texts.mapInArrow(partial(_cut_pieces, arrow_layout(_PIECES), window, gram), _PIECES))
+    pieces = materialize(texts.mapInArrow(partial(_cut_pieces, arrow_layout(_PIECES), width, window, gram), _PIECES))
     occurrences = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("occurrences")
     shared = pieces.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
     candidates = materialize(lookup(pieces.drop("periodic"), shared, ["anchor"], place, "inner"))
@@ -84,14 +124,14 @@ def _repeated_spans(texts: DataFrame, window: int, gram: int, max_index_bytes: i
         .select(*_CONTENT, "copies", "data")
         .repartition("anchor")
         .sortWithinPartitions(*_CONTENT)
-        .mapInArrow(partial(_mark_pieces, arrow_layout(_MARKS), window), _MARKS)
+        .mapInArrow(partial(_mark_pieces, arrow_layout(_MARKS), width, window), _MARKS)
     )
     if figures["crowded"]:
         # A phrase in too many different contexts is sharded again by longer grams, which take in more of the
         # context. At the latest, a gram is a whole window, and an anchor has just one piece.
         again = contents.where(crowded).select(*_CONTENT, "copies", "data").toDF(*texts.columns)
         longer = window - (window - gram) // 3
-        marks = marks.union(_repeated_spans(again, window, longer, max_index_bytes))
+        marks = marks.union(_repeated_spans(again, width, window, longer, max_index_bytes))
 
     moved = F.transform("spans", lambda span: F.array(span[0] + F.col("start"), span[1] + F.col("start")))
     found = lookup(candidates, materialize(marks), _CONTENT, place, "inner")
@@ -109,26 +149,35 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, _TEXT).select(F.inline(F.transform(F.array("data"), cut)[0])).drop("start", "size")
 
 
-def _cut_pieces(layout: pa.Schema, window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _cut_pieces(layout: pa.Schema, width: int, window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     step = _WINDOWS_PER_STEP + window - 1
-    powers, inverses = (np.full(step, base, np.uint64).cumprod() for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64)))
+    powers, inverses = _hash_weights(step)
     for batch in batches:
         for block in (batch.slice(*part) for part in block_ranges(batch["data"])):
             rows = []
             for *key, data in zip(*(column.to_pylist() for column in block.columns)):
-                for offset in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
-                    part = data[offset : offset + step]
-                    sums = np.zeros(len(part) + 1, np.uint64)
-                    np.cumsum(np.frombuffer(part, np.uint8) * powers[: len(part)], out=sums[1:])
-                    hashes = ((sums[gram:] - sums[:-gram]) * inverses[: len(sums) - gram]).view(np.int64)
+                for offset in range(0, len(data) - window * width + 1, _WINDOWS_PER_STEP * width):
+                    part = data[offset : offset + step * width]
+                    hashes = _rolling_hashes(np.frombuffer(part, f"<u{width}"), gram, powers, inverses)
                     for start, end, anchor, periodic in _stretches(hashes, window - gram + 1):
-                        piece = part[start : end + window - 1]
+                        piece = part[start * width : (end + window - 1) * width]
                         digest = xxhash.xxh3_64_intdigest(piece) - 2**63
-                        rows.append((*key, offset + start, len(piece), anchor, digest, periodic))
+                        rows.append((*key, offset + start * width, len(piece), anchor, digest, periodic))
             if rows:
                 yield record_batch(layout, list(zip(*rows)))
 
 
+def _hash_weights(count: int) -> list[np.ndarray]:
+    """So many powers of the base, and their inverses."""
+    return [np.full(count, base, np.uint64).cumprod() for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))]
+
+
+def _rolling_hashes(symbols: np.ndarray, length: int, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * powers[: len(symbols)], out=sums[1:])
+    return ((sums[length:] - sums[:-length]) * inverses[: len(sums) - length]).view(np.int64)
+
+
 def _stretches(hashes: np.ndarray, grams: int) -> Iterator[tuple[int, int, int, bool]]:
     """Start, end and anchor of each stretch of windows of so many grams, and whether it can match itself.
 
@@ -147,14 +196,28 @@ def _stretches(hashes: np.ndarray, grams: int) -> Iterator[tuple[int, int, int,
     return zip(starts.tolist(), bounds[1:].tolist(), anchors[starts].tolist(), periodic.tolist())
 
 
-def _mark_pieces(layout: pa.Schema, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pieces in _index_loads(batches):
+def _mark_pieces(layout: pa.Schema, width: int, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for pieces in filter(None, (_may_repeat(load, width, window) for load in _index_loads(batches))):
         texts = [data for *_, data in pieces] + [data for *_, copies, data in pieces if copies > 1]
-        rows = [(*piece[:2], spans) for piece, spans in zip(pieces, long_repeats(texts, window)) if spans]
+        rows = [(*piece[:2], spans) for piece, spans in zip(pieces, long_repeats(texts, window, width)) if spans]
         if rows:
             yield record_batch(layout, list(zip(*rows)))
 
 
+def _may_repeat(pieces: list[tuple], width: int, window: int) -> list[tuple]:
+    """The pieces that have a copy, or a window whose hash occurs again. No other can match, so none is indexed."""
+    symbols = np.frombuffer(b"".join(data for *_, data in pieces), f"<u{width}")
+    hashes = _rolling_hashes(symbols, window, *_hash_weights(len(symbols)))
+    owners = np.repeat(np.arange(len(pieces)), [len(data) // width for *_, data in pieces])
+    opening, closing = owners[: len(hashes)], owners[window - 1 :]
+    # The low bits of a key name the window's piece.
+    low = (1 << len(pieces).bit_length()) - 1
+    keys = np.sort((hashes & ~low | opening)[opening == closing])
+    equal = np.flatnonzero((keys[1:] | low) == (keys[:-1] | low))
+    matched = set((keys[np.append(equal, equal + 1)] & low).tolist())
+    return [pieces[at] for at, (*_, copies, _) in enumerate(pieces) if copies > 1 or at in matched]
+
+
 def _index_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Deal sorted pieces to indexes, keeping those of one anchor together."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -171,6 +234,24 @@ def _index_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield load
 
 
+def _hash_words(texts: pa.Array) -> list[pa.Array]:
+    words, bounds = split_words(texts, NON_SPACES)
+    encoded = words.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), f"<u{_WORD_BYTES}")
+    return [binary_array(hashes[encoded.indices.to_numpy()], bounds * _WORD_BYTES)]
+
+
+def _count_words(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for *key, found in zip(*(column.to_pylist() for column in batch.columns)):
+            spans = [(start // _WORD_BYTES, end // _WORD_BYTES) for start, end in merge_spans(found)]
+            rows.append((*key, sum(end - start for start, end in spans), spans))
+        if rows:
+            yield record_batch(layout, list(zip(*rows)))
+
+
 def _cut_block(texts: pa.Array, marks: pa.Array) -> list[tuple]:
     rows = []
     for text, found in zip(texts.to_pylist(), marks.to_pylist()):

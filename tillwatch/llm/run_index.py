@@ -26,9 +26,12 @@ class RunIndex(NamedTuple):
     lasts: np.ndarray
 
 
-def long_repeats(texts: Sequence[bytes], min_length: int) -> list[list[tuple[int, int]]]:
-    """For each text, the maximal spans covered by strings of ``min_length`` that also start somewhere else."""
-    symbols, bounds = join_texts(texts)
+def long_repeats(texts: Sequence[bytes], min_length: int, width: int = 1) -> list[list[tuple[int, int]]]:
+    """For each text, the maximal spans of bytes in strings of ``min_length`` symbols that also start somewhere else.
+
+    A symbol takes ``width`` bytes.
+    """
+    symbols, bounds = join_texts(texts, width)
     lengths = matching_statistics(build_index(symbols), symbols)
     starts = np.flatnonzero(lengths >= min_length)
     spans = [[] for _ in texts]
@@ -37,15 +40,18 @@ def long_repeats(texts: Sequence[bytes], min_length: int) -> list[list[tuple[int
         opening, closing = starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + min_length
         owners = np.searchsorted(bounds, opening, "right") - 1
         for owner, start, end in zip(owners, (opening - bounds[owners]).tolist(), (closing - bounds[owners]).tolist()):
-            spans[owner].append((start, end))
+            spans[owner].append((start * width, end * width))
     return spans
 
 
-def join_texts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def join_texts(texts: Sequence[bytes], width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The texts as one row of symbols, and their bounds. Each ends in a symbol of its own, which no match crosses."""
-    bounds = bounds_of([len(text) + 1 for text in texts])
-    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.min_scalar_type(256 + len(texts)))
-    symbols[bounds[1:] - 1] = 256 + np.arange(len(texts))
+    bounds = bounds_of([len(text) // width + 1 for text in texts])
+    symbols, alphabet = np.frombuffer(bytes(width).join(texts) + bytes(width), f"<u{width}"), range(256)
+    if width > 1:
+        alphabet, symbols = np.unique(symbols, return_inverse=True)
+    symbols = symbols.astype(np.min_scalar_type(len(alphabet) + len(texts)))
+    symbols[bounds[1:] - 1] = len(alphabet) + np.arange(len(texts))
     return symbols, bounds
 
 
