@@ -4,12 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.builders import event, frame
+from tests.builders import at, event, frame
 from tests.compare import assert_same_rows, rows_of
 from tillwatch.operators import enrich, skew
 from tillwatch.schemas import PROFILE_BOOKKEEPING
 from tillwatch.session import overridden
+from tillwatch.sources.store import Store
+from tillwatch.streaming.notices import ThrottledNoticesJob
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -76,3 +79,32 @@ def test_risk_with_null_ids_repeated_rows_and_no_device(spark, as_at_scale, thre
         found = rows_of(scored.select("user_id", "batch_id", "device_type", "risk_score_user"))
         assert enrich.with_current_risk(frame(spark, []), users, "user", frame(spark, [])).isEmpty()
     assert_same_rows(found, [*cases, cases[0], cases[-1]])
+
+
+def severe(alert_id: int, seconds: int | None, user_id: str | None = "u1") -> dict:
+    created_at = None if seconds is None else at(seconds)
+    return {"alert_id": alert_id, "user_id": user_id, "created_at": created_at, "severity": "HIGH"}
+
+
+def test_notices_go_through_their_logged_alerts_once(spark, landing, monkeypatch):
+    reads, append = spark.sparkContext.accumulator(0), Store.append
+    tally = F.udf(lambda _: reads.add(1) or True, "boolean")
+
+    def tallied(store, name, rows):
+        written = append(store, name, rows)
+        return written.where(tally("alert_id")) if name == ThrottledNoticesJob.LOG else written
+
+    monkeypatch.setattr(Store, "append", tallied)
+    landing.send("alert_log", [severe(number, number) for number in range(20)])
+    ThrottledNoticesJob(spark).run(landing.stream("alert_log"))
+    # The hot-key sample may add a few rows.
+    assert 20 <= reads.value < 30
+
+
+def test_notices_count_old_and_repeated_alerts_and_pass_over_empty_triggers(spark, landing):
+    job = ThrottledNoticesJob(spark, stretch_size=2)
+    unusable = [severe(1, 0, None), severe(2, None)]
+    backdated = [severe(3, 100), severe(4, 50), severe(5, 60), severe(5, 60), severe(6, 3700), severe(7, 0)]
+    for stream in landing.deliveries("alert_log", [[], unusable, backdated]):
+        job.run(stream)
+    assert sorted(rows_of(job.result())) == [(3, "u1", at(100), 3), (6, "u1", at(3700), 1)]

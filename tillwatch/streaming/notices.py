@@ -48,10 +48,9 @@ class ThrottledNoticesJob(OrderedJob):
         table = KeyedTable(store, "throttle", self.THROTTLE, [self.KEY])
         touched = table.touched_by(rows)
         stored = narrowed(self.without(table.read(touched), restarted), rows, "user_id")
-        users = rows.groupBy("user_id").count().join(stored, "user_id", "left").fillna({"alerts_seen": 0})
-        with cached(users), cached(self._candidates(rows)) as candidates:
-            raised = self._raise_notices(candidates, users.select(*self.THROTTLE), store)
-            table.upsert(self._advanced(users, raised), touched)
+        with cached(self._candidates(rows)) as marked, cached(self._stretches(marked, stored)) as stretches:
+            raised = self._raise_notices(marked.where("candidate"), stretches.where("size > 0"), store)
+            table.upsert(self._advanced(stretches, raised), touched)
 
     def result(self) -> DataFrame:
         store = self.tables()
@@ -64,27 +63,33 @@ class ThrottledNoticesJob(OrderedJob):
         )
 
     def _candidates(self, alerts: DataFrame) -> DataFrame:
+        """Mark each ``candidate``. The other alerts stay, so that the stretches can count them."""
         earlier = {"position": count_of(), "newest": max_of("created_at")}
-        return (
-            with_running(alerts, ["user_id"], ["alert_id"], before=earlier)
-            .where(or_else(F.col("created_at") > F.col("newest"), True))
-            .select(*alerts.columns, "position", floor_div(F.col("position"), self.stretch_size).alias("stretch"))
+        return with_running(alerts, ["user_id"], ["alert_id"], before=earlier).select(
+            *alerts.columns,
+            "position",
+            floor_div(F.col("position"), self.stretch_size).alias("stretch"),
+            or_else(F.col("created_at") > F.col("newest"), True).alias("candidate"),
         )
 
-    def _raise_notices(self, candidates: DataFrame, users: DataFrame, store: Store) -> list[DataFrame]:
-        extent = F.max("created_at").alias("reach"), F.count("*").alias("size")
+    def _stretches(self, marked: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each stretch with its user's stored throttle, and the ``count`` of their new alerts up to its end."""
+        extent = F.max("created_at").alias("reach"), F.count_if("candidate").alias("size")
+        stretches = marked.groupBy("user_id", "stretch").agg(*extent, (F.max("position") + 1).alias("count"))
+        return stretches.join(stored, "user_id", "left").fillna({"alerts_seen": 0})
+
+    def _raise_notices(self, candidates: DataFrame, stretches: DataFrame, store: Store) -> list[DataFrame]:
         fits = F.sum("size").over(Window.partitionBy("user_id").orderBy("stretch")) <= self.stretch_size
-        waiting, raised = users, []
-        with cached(candidates.groupBy("user_id", "stretch").agg(*extent)) as stretches:
-            while True:
-                due = stretches.join(waiting, "user_id").where(self._is_due(F.col("last_notice"), F.col("reach")))
-                with cached(due.withColumn("fits", fits)) as due:
-                    walked = self._walk(candidates.join(due.where("fits"), ["user_id", "stretch"]))
-                    raised.append(store.append("outbox", walked))
-                    if due.where("NOT fits").isEmpty():
-                        return raised
-                notified = raised[-1].groupBy("user_id").agg(F.max("created_at").alias("last_notice"))
-                waiting = notified.join(users.drop("last_notice"), "user_id")
+        waiting, raised = stretches, []
+        while True:
+            due = waiting.where(self._is_due(F.col("last_notice"), F.col("reach")))
+            with cached(due.withColumn("fits", fits)) as due:
+                walked = self._walk(candidates.join(due.where("fits"), ["user_id", "stretch"]))
+                raised.append(store.append("outbox", walked))
+                if due.where("NOT fits").isEmpty():
+                    return raised
+            notified = raised[-1].groupBy("user_id").agg(F.max("created_at").alias("last_notice"))
+            waiting = notified.join(stretches.drop("last_notice"), "user_id")
 
     def _walk(self, candidates: DataFrame) -> DataFrame:
         def step(notices: Column, alert: Column) -> Column:
@@ -100,8 +105,8 @@ class ThrottledNoticesJob(OrderedJob):
             .select(*self.OUTBOX)
         )
 
-    def _advanced(self, users: DataFrame, raised: list[DataFrame]) -> DataFrame:
-        facts = users.withColumn("alerts_seen", F.col("alerts_seen") + F.col("count")).select(*self.THROTTLE)
+    def _advanced(self, stretches: DataFrame, raised: list[DataFrame]) -> DataFrame:
+        facts = stretches.withColumn("alerts_seen", F.col("alerts_seen") + F.col("count")).select(*self.THROTTLE)
         for notices in raised:
             latest = notices.select("user_id", F.col("created_at").alias("last_notice"))
             facts = facts.unionByName(latest, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup
@@ -28,8 +28,9 @@ class OrderedJob(StreamJob):
 
     def write(self, rows: DataFrame, store: Store) -> None:
         logged = store.read(self.LOG) if self.LOG in store else None
-        added, order = store.append(self.LOG, rows), F.col(self.ORDER)
-        first, last = added.agg(F.min(order), F.max(order)).first()
+        span, order = Observation(), F.col(self.ORDER)
+        added = store.append(self.LOG, rows.observe(span, F.min(order).alias("first"), F.max(order).alias("last")))
+        first, last = span.get["first"], span.get["last"]
         if first is None:
             return
         reached = store.notes.get("reached", first - 1)
