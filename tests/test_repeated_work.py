@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import at, event, frame
-from tests.compare import assert_same_rows, rows_of
+from tests.builders import at, event, frame, message
+from tests.compare import assert_same_rows, by_key, rows_of
 from tillwatch.operators import enrich, skew
+from tillwatch.plans import workflows
 from tillwatch.schemas import PROFILE_BOOKKEEPING
 from tillwatch.session import overridden
 from tillwatch.sources.store import Store
@@ -81,6 +82,14 @@ def test_risk_with_null_ids_repeated_rows_and_no_device(spark, as_at_scale, thre
     assert_same_rows(found, [*cases, cases[0], cases[-1]])
 
 
+def test_corrected_profiles_are_looked_up_once_per_trigger(spark, landing, as_at_scale, samples):
+    landing.send("user_profiles_staging", [{"user_id": "u1", "risk_score": 0.9, "normal_devices": ["WEB"]}])
+    landing.send("txn_messages", [message(event(number, batch_id=number)) for number in (1, 2, 3)])
+    scored = workflows.stream_profile_corrections(spark, landing.data_dir, cutoff=at(2))
+    assert by_key(scored, "batch_id", "risk_score_user") == {1: 0.1, 2: 0.9, 3: 0.5}
+    assert samples.count(["user_id"]) == samples.count(["merchant_id"]) == 2
+
+
 def severe(alert_id: int, seconds: int | None, user_id: str | None = "u1") -> dict:
     created_at = None if seconds is None else at(seconds)
     return {"alert_id": alert_id, "user_id": user_id, "created_at": created_at, "severity": "HIGH"}
